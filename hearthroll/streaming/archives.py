@@ -1,0 +1,52 @@
+"""Validate and load ZIP archives as they arrive."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from hearthroll.catalog import job
+from hearthroll.operators.inspection import inspect_archives
+from hearthroll.schema import REGISTER_TYPES, ddl
+from hearthroll.sources.tables import ARCHIVES, MANIFEST, read_table
+from hearthroll.storage.versions import VersionedTable
+from hearthroll.storage.workspace import output_folder, stage
+from hearthroll.streaming.runner import batch_writer, replay
+
+
+def archive_records(spark: SparkSession, output_dir: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output_dir}/records", f"archive_id bigint, release_date date, {ddl(REGISTER_TYPES)}")
+
+
+def archive_verdicts(spark: SparkSession, output_dir: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output_dir}/verdicts", "archive_id bigint, verdict string")
+
+
+def archive_writer(archives: DataFrame, output_dir: str, manifest: DataFrame) -> DataStreamWriter:
+    """Judge each arriving archive on its own, record the verdict, and append its records if it is sound.
+
+    The verdicts are those of ``operators.inspection``, and ``unlisted``. An archive that was judged
+    in an earlier batch is ignored when it is sent again.
+    """
+
+    def store(batch: DataFrame, version: int) -> None:
+        spark = batch.sparkSession
+        verdicts = archive_verdicts(spark, output_dir)
+        new_ids = stage(batch.select("archive_id").join(verdicts.read(), "archive_id", "left_anti"))
+        inspection = inspect_archives(batch, new_ids.join(manifest, "archive_id"), ids_unique_in="archive_id")
+        archive_records(spark, output_dir).append(inspection.sound_records(), version)
+        # Verdicts come last: until they are stored, a replayed batch still counts its archives as new.
+        verdicts.append(new_ids.join(inspection.verdicts, "archive_id", "left").fillna({"verdict": "unlisted"}), version)
+
+    return batch_writer(archives, output_dir, store)
+
+
+@job
+def stream_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the archives in, across a restart, and list each one's verdict and what was stored of it."""
+    folder = output_folder(spark, output_dir, "archive-stream")
+    replay(spark, data_dir, ARCHIVES, folder, partial(archive_writer, manifest=read_table(spark, data_dir, MANIFEST)))
+    stored = archive_records(spark, folder).read().groupBy("archive_id")
+    totals = stored.agg(F.count("*").alias("stored_rows"), F.sum("square").alias("stored_square"))
+    return archive_verdicts(spark, folder).read().join(totals, "archive_id", "left").fillna({"stored_rows": 0})
