@@ -12,6 +12,15 @@ STREET_MARKERS = ("ул", "пер", "пр-кт", "мкр", "наб", "б-р")
 HOUSE_MARKER = "д"
 BLOCK_MARKER = "к"
 
+# The same spelled out, and the words that say what kind of place a locality is.
+STREET_WORDS = ("улица", "переулок", "проспект", "микрорайон", "набережная", "бульвар")
+HOUSE_WORD = "дом"
+SETTLEMENT_WORDS = ("город", "г", "посёлок", "пос", "село", "с", "деревня")
+
+# Latin letters that look like Cyrillic ones in either case, and Cyrillic ones whose accent gets lost.
+_MISTYPED_LETTERS = "abcehkmoptxyёй"
+_INTENDED_LETTERS = "авсенкмортхуеи"
+
 
 def _any_case(text: str) -> str:
     return "".join(f"[{letter}{letter.upper()}]" if letter.isalpha() else letter for letter in text)
@@ -38,9 +47,41 @@ def address_parts(address: Column) -> dict[str, Column]:
 
 def address_key(address: Column) -> Column:
     """The address in lower case with only its letters, digits and slashes; null if none remain."""
-    return F.nullif(F.regexp_replace(F.lower(address), r"[^\p{L}0-9/]+", ""), F.lit(""))
+    return _key(F.lower(address))
 
 
 def stated_year(description: Column) -> Column:
     """The digits of a description's first "built in NNNN"; empty text if it has none."""
     return F.regexp_extract(description, f"{_any_case('построен в')} ([0-9]{{4}}) {_any_case('году')}", 1)
+
+
+def _plain_letters(text: Column) -> Column:
+    return F.regexp_replace(F.translate(F.lower(text), _MISTYPED_LETTERS, _INTENDED_LETTERS), r"\p{M}+", "")
+
+
+def _key(text: Column) -> Column:
+    return F.nullif(F.regexp_replace(text, r"[^\p{L}0-9/]+", ""), F.lit(""))
+
+
+def _whole_words(words: Iterable[str]) -> str:
+    """A pattern for any of the words, as ``_plain_letters`` leaves them."""
+    choices = "|".join(words).translate(str.maketrans(_MISTYPED_LETTERS, _INTENDED_LETTERS))
+    return rf"(?<!\p{{L}})(?:{choices})(?!\p{{L}})"
+
+
+def loose_name(name: Column) -> Column:
+    """A region's or locality's name without case, punctuation, look-alike letters and "village of"."""
+    return _key(F.regexp_replace(_plain_letters(name), rf"\A{_whole_words(SETTLEMENT_WORDS)}", ""))
+
+
+def loose_address(address: Column) -> Column:
+    """A marked or free-form address as ``[street, number]``, spelled as in ``loose_name``.
+
+    The number includes any block and is absent if none is found. A leading village is dropped.
+    """
+    noise = rf"\A{_whole_words(SETTLEMENT_WORDS)}[^,]*+,|{_whole_words((*STREET_MARKERS, *STREET_WORDS))}|\|"
+    house_word = rf"{_whole_words((HOUSE_MARKER, HOUSE_WORD))}[. ]*+(?=[0-9])"
+    # The number starts at its marker or, if there is none, at the first digit that follows a word.
+    street = rf"(?s)\A(?:(.*?){house_word}|(.*?\p{{L}})[ ,.]++(?=[0-9]))"
+    divided = F.regexp_replace(F.regexp_replace(_plain_letters(address), noise, ""), street, "$1$2|")
+    return F.split(F.regexp_replace(divided, r"[^\p{L}0-9/|]+", ""), r"\|")

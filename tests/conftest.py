@@ -5,7 +5,9 @@ import pytest
 
 from hearthroll.session import build_session
 from hearthroll.settings import BROADCAST_BYTES, ROWS_PER_SALT
-from tests.support import configured
+from tests.awkward_tables import awkward_tables
+from tests.deliveries import damaged_files, four_releases
+from tests.support import configured, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +46,24 @@ def as_if_large(spark):
     }
     with configured(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(), **four_releases(), house_files=damaged_files())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(request):
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from hearthroll.schema import REGISTER_COLUMNS
 from hearthroll.sources.tables import SCHEMAS
+from hearthroll.storage.versions import VersionedFolder
 
 HEADER = ",".join(REGISTER_COLUMNS)
 
@@ -76,7 +77,7 @@ def read_rows(data_dir, table):
 
 
 def utf16(text, order="le"):
-    return ("﻿" + text).encode(f"utf-16-{order}", "surrogatepass")
+    return ("\N{BYTE ORDER MARK}" + text).encode(f"utf-16-{order}", "surrogatepass")
 
 
 def zipped(members, compression=zipfile.ZIP_DEFLATED):
@@ -122,3 +123,17 @@ def assert_same_rows(actual, expected):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def latest_folder(spark, output):
+    """The local folder of an output's newest version."""
+    return Path(VersionedFolder(spark, str(output)).latest_path().removeprefix("file:"))
+
+
+def latest(spark, output):
+    return spark.read.parquet(str(latest_folder(spark, output)))
+
+
+def files_under(folder):
+    """Every file under a folder, with the time it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
