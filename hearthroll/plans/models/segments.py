@@ -45,6 +45,8 @@ def _nearest(centres: list[list[float]]) -> Column:
 def _rough_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     cells = points.groupBy(*(F.floor(F.col(name) * _CELLS_PER_DEVIATION).alias(f"{name}_cell") for name in _FEATURES))
     summary = stage(cells.agg(F.array(*map(F.avg, _FEATURES)).alias("mean"), F.count("*").alias("weight")))
+    if len(first_cells := summary.take(k + 1)) <= k:
+        return sorted(cell.mean for cell in first_cells)
     summary = summary.withColumn("features", array_to_vector("mean"))
     model = KMeans(k=k, weightCol="weight", seed=seed, maxIter=50, tol=0.01).fit(summary)
     return [centre.tolist() for centre in model.clusterCenters()]

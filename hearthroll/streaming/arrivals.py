@@ -26,15 +26,16 @@ def archive_verdicts(spark: SparkSession, output_dir: str) -> VersionedTable:
 def archive_writer(archives: DataFrame, output_dir: str, manifest: DataFrame) -> DataStreamWriter:
     """Judge each arriving archive on its own, record the verdict, and append its records if it is sound.
 
-    The verdicts are those of ``operators.inspection``, and ``unlisted``. An archive that was judged
-    in an earlier batch is ignored when it is sent again.
+    The verdicts are those of ``operators.inspection``, and ``unlisted``. An archive that is sent
+    again, in the same batch or a later one, counts once.
     """
 
     def store(batch: DataFrame, version: int) -> None:
         spark = batch.sparkSession
         verdicts = archive_verdicts(spark, output_dir)
-        new_ids = stage(batch.select("archive_id").join(verdicts.read(), "archive_id", "left_anti"))
-        inspection = inspect_archives(batch, new_ids.join(manifest, "archive_id"), ids_unique_in="archive_id")
+        arrived = batch.dropDuplicates(["archive_id"])
+        new_ids = stage(arrived.select("archive_id").join(verdicts.read(), "archive_id", "left_anti"))
+        inspection = inspect_archives(arrived, new_ids.join(manifest, "archive_id"), ids_unique_in="archive_id")
         archive_records(spark, output_dir).append(inspection.sound_records(), version)
         # Verdicts come last: until they are stored, a replayed batch still counts its archives as new.
         verdicts.append(new_ids.join(inspection.verdicts, "archive_id", "left").fillna({"verdict": "unlisted"}), version)
