@@ -30,6 +30,11 @@ def all_jobs() -> dict[str, Job]:
     return dict(sorted(_jobs.items()))
 
 
+def job_options(function: Job) -> dict[str, object]:
+    """The parameters that a job takes after ``spark`` and ``data_dir``, with their defaults."""
+    return {option.name: option.default for option in list(inspect.signature(function).parameters.values())[2:]}
+
+
 def plain_sql(function: Job) -> str | None:
     """A job's result stated in DuckDB SQL, or None where SQL cannot state it.
 

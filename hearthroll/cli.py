@@ -9,9 +9,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from hearthroll.catalog import all_jobs
+from hearthroll.catalog import all_jobs, job_options
 from hearthroll.errors import LoadError, QualityError
-from hearthroll.operators.inspection import inspect_archives
 from hearthroll.operators.ranking import LARGEST_HOUSES
 from hearthroll.plans.releases.refresh import refresh_release, serving_table
 from hearthroll.session import build_session
@@ -22,9 +21,18 @@ from hearthroll.storage.versions import publish
 
 log = logging.getLogger("hearthroll")
 
+_OPTION_READERS = {int: int, float: float, date: date.fromisoformat}
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
-    return build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
+    return build_session(arguments.master, dict(arguments.conf))
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -32,10 +40,27 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}")
 
 
-def _run(arguments: argparse.Namespace) -> None:
+def _describe(arguments: argparse.Namespace) -> None:
     function = all_jobs()[arguments.job]
-    options = {"output_dir": arguments.output} if "output_dir" in inspect.signature(function).parameters else {}
-    result = function(_session(arguments), arguments.data_dir, **options)
+    print(inspect.getdoc(function))
+    for name, default in job_options(function).items():
+        print(f"  --set {name}={'' if default is None else default}")
+
+
+def _chosen_options(arguments: argparse.Namespace) -> dict[str, object]:
+    """The job's options from the command line, each read as the type of its default."""
+    defaults = job_options(all_jobs()[arguments.job])
+    chosen = {"output_dir": arguments.output} if "output_dir" in defaults else {}
+    for name, text in arguments.set:
+        if name not in defaults:
+            raise SystemExit(f"{arguments.job} has no option {name}; it has: {', '.join(defaults) or 'none'}")
+        chosen[name] = _OPTION_READERS.get(type(defaults[name]), str)(text)
+    return chosen
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    options = _chosen_options(arguments)
+    result = all_jobs()[arguments.job](_session(arguments), arguments.data_dir, **options)
     if arguments.output:
         result = publish(result, f"{arguments.output}/result")
     result.show(LARGEST_HOUSES, truncate=40)
@@ -48,8 +73,8 @@ def _refresh(arguments: argparse.Namespace) -> None:
         manifest = announce(archives, release, arguments.member, arguments.md5, arguments.rows)
     else:
         archives = read_table(spark, arguments.data_dir, ARCHIVES)
-        manifest = read_table(spark, arguments.data_dir, MANIFEST).where(F.col("release_date") == release)
-    answer = refresh_release(inspect_archives(archives, manifest), release, arguments.output, arguments.table)
+        manifest = read_table(spark, arguments.data_dir, MANIFEST)
+    answer = refresh_release(archives, manifest, release, arguments.output, arguments.table)
     if arguments.jdbc_url:
         served = serving_table(spark, arguments.output, arguments.table).read()
         DatabaseTable(spark, arguments.jdbc_url, arguments.table).load(served, F.col("source_filename"))
@@ -59,7 +84,8 @@ def _refresh(arguments: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; by default the one that spark-submit chose")
-    session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark or library setting")
+    assignments = {"action": "append", "type": _assignment, "default": [], "metavar": "NAME=VALUE"}
+    session.add_argument("--conf", **assignments, help="a Spark or library setting")
     targets = argparse.ArgumentParser(add_help=False, parents=[session])
     targets.add_argument("--output", required=True, help="folder for the table's files and the JSON results")
     targets.add_argument("--table", default="houses", help="serving table, as name or database.name")
@@ -69,10 +95,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
+    describe = commands.add_parser("describe", help="say what a job does and which options it has")
+    describe.add_argument("job", choices=all_jobs(), metavar="job")
+    describe.set_defaults(command=_describe)
+
     run = commands.add_parser("run", parents=[session], help="run one job on a folder of tables")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output", help="folder for the job's outputs and its whole result")
+    run.add_argument("--set", **assignments, help="an option of the job; see the describe command")
     run.set_defaults(command=_run)
 
     refresh = commands.add_parser("refresh", parents=[targets], help="publish one release from a folder of tables")

@@ -1,22 +1,24 @@
 """Cut a line of a register file into fields.
 
-``from_csv`` pads or trims a line to its schema, whereas the audits need a line's true fields.
+``from_csv`` pads or trims a line to its schema and misreads a quote left open at its end, whereas the
+audits need a line's true fields.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma and the field after it. Inside leading quotes, commas are text and quotes are doubled; a
-# quote left open runs to the end of the line.
-_FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+)?+[^,]*+)'
+# A comma and the field after it, without the quote that closes it. Inside leading quotes, commas are
+# text and quotes are doubled. A quote left open runs to the end of the line, and a closing quote with
+# more text after it is kept together with that text.
+_FIELD = r',("[^"]*(?:""[^"]*)*+(?:"[^,]+)?|[^,]*)'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields as an array, with their quotes still on."""
+    """The line's fields as an array. A quoted one still begins with its quote; see ``field_value``."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def field_value(field: Column) -> Column:
     """Undo a field's quoting. An empty field, quoted or not, is null; padding is kept."""
-    unquoted = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
-    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    unquoted = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '"'), None).when(field.startswith('"'), unquoted).otherwise(field)

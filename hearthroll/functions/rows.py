@@ -41,5 +41,7 @@ def fingerprint(types: Mapping[str, str]) -> Column:
     Shuffling it in place of a row keeps long texts off the network.
     """
     # Adding zero turns -0.0 into 0.0, which is the same number but another text.
-    fields = [(F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in types.items()]
-    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+    texts = [(F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string") for name, kind in types.items()]
+    # The lengths come first, so that no two rows are spelled alike whatever their texts hold.
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))

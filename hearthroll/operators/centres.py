@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthroll.functions.geo import AXES, EARTH_RADIUS_M, cartesian, cube, distance_m, position
+from hearthroll.functions.geo import AXES, cartesian, cube, distance_m, position
 from hearthroll.operators.joins import join_lookup
 
 # A grid cube's side is at most this fraction of its distance from the rough middle.
@@ -34,7 +34,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
 
 
-def _descend(points: np.ndarray, weights: np.ndarray, sizes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _descend(
+    points: np.ndarray, weights: np.ndarray, sizes: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Run Weiszfeld's method on the unit sphere for many searches at once; give centres and mean angles.
 
     Search ``i`` owns the next ``sizes[i]`` points, whose weights add up to one.

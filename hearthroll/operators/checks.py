@@ -67,7 +67,9 @@ def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
     Equal rows are paired one to one; ``only_in_source`` and ``only_in_target`` count what is left.
     """
     sides = source.withColumn("is_source", F.lit(True)).unionByName(target.withColumn("is_source", F.lit(False)))
-    per_row = sides.groupBy("digest").agg(F.count_if("is_source").alias("sent"), F.count_if(~F.col("is_source")).alias("held"))
+    per_row = sides.groupBy("digest").agg(
+        F.count_if("is_source").alias("sent"), F.count_if(~F.col("is_source")).alias("held")
+    )
     surplus = F.col("sent") - F.col("held")
     return per_row.agg(
         total("sent").alias("source_rows"),

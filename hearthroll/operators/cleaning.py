@@ -1,7 +1,7 @@
 """From raw text columns to typed ones, and the filters that most jobs start with."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +15,25 @@ from hearthroll.settings import reporting_year
 _PARSER_OF_TYPE = {"string": text_or_null, "double": to_double, "int": to_int, "bigint": to_bigint}
 
 
+def _parsers(last_year: int) -> dict[str, Callable[[Column], Column]]:
+    parsers = {name: _PARSER_OF_TYPE[kind] for name, kind in REGISTER_TYPES.items()}
+    return {**parsers, "house_id": to_id, "maintenance_year": partial(to_year, first=FIRST_YEAR, last=last_year)}
+
+
 def column_parsers(spark: SparkSession) -> dict[str, Callable[[Column], Column]]:
     """How each register column is read: by its type, except for the id and the year."""
-    parsers = {name: _PARSER_OF_TYPE[kind] for name, kind in REGISTER_TYPES.items()}
-    parsers["house_id"] = to_id
-    parsers["maintenance_year"] = partial(to_year, first=FIRST_YEAR, last=reporting_year(spark))
-    return parsers
+    return _parsers(reporting_year(spark))
+
+
+@cache
+def _typed_columns(last_year: int) -> dict[str, Column]:
+    """Building these takes hundreds of calls into the JVM, which a stream would repeat for every batch."""
+    return {name: parse(F.col(name)) for name, parse in _parsers(last_year).items()}
 
 
 def clean(raw: DataFrame) -> DataFrame:
     """Type the twelve register columns in place. Every row and every other column is kept."""
-    return raw.withColumns({name: parse(F.col(name)) for name, parse in column_parsers(raw.sparkSession).items()})
+    return raw.withColumns(_typed_columns(reporting_year(raw.sparkSession)))
 
 
 def has_valid_id() -> Column:

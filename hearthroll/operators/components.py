@@ -77,13 +77,10 @@ def link_equal_keys(rows: DataFrame, node: str, keys: Sequence[str], most_sharer
 
     The keys are kept on the edges. A key with more than ``most_sharers`` rows links nothing.
     """
-    sharers = F.col("sharers")
-    hubs = (
-        rows.groupBy(*keys)
-        .agg(F.min(node).alias("b"), F.count("*").alias("sharers"))
-        .where(sharers > 1 if most_sharers is None else sharers.between(2, most_sharers))
-        .drop("sharers")
-    )
+    is_shared = F.min(node) < F.max(node)
+    if most_sharers is not None:
+        is_shared &= F.count("*") <= most_sharers
+    hubs = rows.groupBy(*keys).agg(F.when(is_shared, F.min(node)).alias("b")).where(F.isnotnull("b"))
     return join_lookup(rows.select(F.col(node).alias("a"), *keys), hubs, keys).where(F.col("a") != F.col("b"))
 
 

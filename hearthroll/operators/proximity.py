@@ -8,7 +8,6 @@ pairs more than a fixed number of rows with each other, however many houses shar
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,57 +24,68 @@ _FEW_SITES = 32
 _SLACK_M = 1e-6
 _INDEX_BITS = 21
 
+_HOUSE = ("house_id", "latitude", "longitude")
 
-def _sites(houses: DataFrame) -> DataFrame:
-    """One row per position: its ``point`` in space, and as ``site`` its house with the lowest id."""
-    house = F.struct("house_id", *houses.drop("house_id").columns)
-    sites = houses.groupBy("latitude", "longitude").agg(F.min(house).alias("site"))
-    return sites.select("site", _point().alias("point"))
+# The least and the greatest coordinate on each axis.
+_Box = list[tuple[Column, Column]]
 
 
-def _point() -> Column:
-    return F.struct(*(value.alias(axis) for axis, value in cartesian(position()).items()))
+def _box(prefix: str) -> _Box:
+    return [(F.col(f"{prefix}low_{axis}"), F.col(f"{prefix}high_{axis}")) for axis in AXES]
 
 
-def _coordinates(point: str | Column) -> list[Column]:
-    point = F.col(point) if isinstance(point, str) else point
-    return [point[axis] for axis in AXES]
+def _own_point() -> _Box:
+    return [(F.col(axis), F.col(axis)) for axis in AXES]
 
 
-def _summarize(sites: DataFrame) -> DataFrame:
-    """Each ``cell`` as one struct ``part``, beside its ``parent``: id, site count, witness and box."""
-    low, high = (F.struct(*(end(f"point.{axis}").alias(axis) for axis in AXES)) for end in (F.min, F.max))
-    part = F.struct("cell", F.count("*").alias("sites"), F.min("site").alias("witness"), low.alias("low"), high.alias("high"))
-    return sites.groupBy("parent", "cell").agg(part.alias("part")).drop("cell")
+def _gap_m(box: _Box, other: _Box) -> Column:
+    """The straight distance between two boxes, less the slack: no sites of theirs are any closer."""
+    gaps = [F.greatest(low - top, bottom - high, F.lit(0.0)) for (low, high), (bottom, top) in zip(box, other)]
+    return F.sqrt(sum(gap * gap for gap in gaps)) - _SLACK_M
 
 
-def _on_grid(sites: DataFrame, side_m: float, cells_per_block: int) -> DataFrame:
-    """Put each site in a ``cell``, and the cell in a block of cells, its ``parent``."""
-    placed = sites.withColumn("cell", cube(_coordinates("point"), side_m))
-    return placed.withColumn("parent", cube([F.col("cell")[index] for index in range(3)], cells_per_block))
+def _own_cube(side_m: float) -> Column:
+    return cube([F.col(axis) for axis in AXES], side_m)
 
 
-def _cut(sites: DataFrame, parts: DataFrame, side_m: float) -> DataFrame:
-    """The sites inside the given ``part`` structs, each moved to a smaller cube or a cell of its own."""
-    inside = join_lookup(sites, parts.select("part.cell", "part.sites").distinct(), ["cell"])
-    stands_alone = (F.col("sites") <= _FEW_SITES) | F.lit(side_m < _SLACK_M)
-    cell = F.when(stands_alone, F.array("site.house_id")).otherwise(cube(_coordinates("point"), side_m))
-    return stage(inside.select("site", "point", F.col("cell").alias("parent"), cell.alias("cell")))
+def _sites_on_grid(houses: DataFrame, side_m: float, cells_per_block: int) -> DataFrame:
+    """The house with the lowest id at each position, in a ``cell`` that lies in a block of cells, its ``parent``."""
+    details = [F.min_by(name, "house_id").alias(name) for name in houses.drop("latitude", "longitude").columns]
+    return (
+        stage(houses.groupBy("latitude", "longitude").agg(*details))
+        .withColumns(cartesian(position()))
+        .withColumn("cell", _own_cube(side_m))
+        .withColumn("parent", cube([F.col("cell")[index] for index in range(3)], cells_per_block))
+    )
 
 
-def _with_blocks_in_reach(rows: DataFrame, low: str, high: str, reach_m: float, block_m: float) -> DataFrame:
-    """Repeat each row for every block, as ``parent``, that lies within reach of its box on all axes."""
-    for axis, least, most in zip(AXES, _coordinates(low), _coordinates(high)):
-        indexes = F.sequence(F.floor((least - reach_m) / block_m), F.floor((most + reach_m) / block_m))
-        rows = rows.withColumn(axis, F.explode(indexes))
-    return rows.withColumn("parent", F.array(*AXES)).drop(*AXES)
+def _cubes(sites: DataFrame) -> DataFrame:
+    """Each ``cell`` with its ``parent``, its number of ``sites``, its box and the columns of its witness."""
+    witness = [F.min_by(name, "house_id").alias(name) for name in sites.drop("parent", "cell", *AXES).columns]
+    box = [end(axis).alias(f"{name}_{axis}") for name, end in (("low", F.min), ("high", F.max)) for axis in AXES]
+    return sites.groupBy("parent", "cell").agg(F.count("*").alias("sites"), *witness, *box)
 
 
-def _gap_m(box: Sequence[str], other: Sequence[str]) -> Column:
-    """The straight distance between two boxes, less the slack: no sites of theirs are any closer."""
-    sides = zip(*map(_coordinates, (*box, *other)))
-    gaps = [F.greatest(low - other_high, other_low - high, F.lit(0.0)) for low, high, other_low, other_high in sides]
-    return F.sqrt(sum(gap * gap for gap in gaps)) - _SLACK_M
+def _prefixed(cubes: DataFrame, prefix: str) -> DataFrame:
+    """Mark all columns but the join key ``parent`` as one side of a pair."""
+    return cubes.toDF(*(name if name == "parent" else prefix + name for name in cubes.columns))
+
+
+def _cut(sites: DataFrame, cells: DataFrame, side_m: float) -> DataFrame:
+    """Move each site in ``cells``, rows of a cell and its size, to a smaller cube or a cell of its own."""
+    inside = join_lookup(sites, cells.toDF("cell", "sites").distinct(), ["cell"])
+    stands_alone = (F.col("sites") <= _FEW_SITES) | F.lit(side_m < _SLACK_M)
+    smaller = F.when(stands_alone, F.array("house_id")).otherwise(_own_cube(side_m))
+    return stage(inside.withColumns({"parent": F.col("cell"), "cell": smaller}).drop("sites"))
+
+
+def _with_blocks_in_reach(rows: DataFrame, box: _Box, reach_m: Column, block_m: float) -> DataFrame:
+    """Repeat each row for every block, as ``parent``, that lies within reach of its box on all axes."""
+    reach_m, indexes = reach_m + _SLACK_M, [f"block_{axis}" for axis in AXES]
+    for index, (low, high) in zip(indexes, box):
+        span = F.sequence(F.floor((low - reach_m) / block_m), F.floor((high + reach_m) / block_m))
+        rows = rows.withColumn(index, F.explode(span))
+    return rows.withColumn("parent", F.array(*indexes)).drop(*indexes)
 
 
 def nearest_within(seekers: DataFrame, targets: DataFrame, radius_m: float) -> DataFrame:
@@ -83,32 +93,40 @@ def nearest_within(seekers: DataFrame, targets: DataFrame, radius_m: float) -> D
 
     Both inputs have a unique ``house_id``, ``latitude`` and ``longitude``. Ties go to the lowest id.
     """
-    side_m, cells_per_block = radius_m / 4, 8
-    sites = _on_grid(stage(_sites(targets)), side_m, cells_per_block)
-    seeker = ("house_id", "latitude", "longitude", "point", "best_m")
-    searches = seekers.withColumns({"point": _point(), "best_m": F.lit(float(radius_m))}).select(*seeker)
-    searches = _with_blocks_in_reach(searches, "point", "point", radius_m + _SLACK_M, side_m * cells_per_block)
-
-    may_win = _gap_m(("point", "point"), ("part.low", "part.high")) <= F.col("best_m")
+    side_m, cells_per_block = radius_m / 4, 4
+    sites = _sites_on_grid(targets, side_m, cells_per_block)
+    seeker, best_m = (*_HOUSE, *AXES, "best_m"), F.col("best_m")
+    to_witness = distance_m(position(), position("target_"))
+
+    # In a town, the witness of a seeker's own cube already rules out nearly all the cubes around.
+    at_home = _prefixed(_cubes(sites), "target_").select("target_cell", "target_latitude", "target_longitude")
+    searches = seekers.withColumns(cartesian(position())).withColumn("target_cell", _own_cube(side_m))
+    searches = join_lookup(searches, at_home, ["target_cell"], "left")
+    searches = searches.withColumn("best_m", F.least(to_witness, F.lit(float(radius_m)))).select(*seeker)
+    searches = _with_blocks_in_reach(searches, _own_point(), best_m, side_m * cells_per_block)
+
+    may_win = _gap_m(_own_point(), _box("target_")) <= best_m
     closest_witness = F.min("distance_m").over(Window.partitionBy("house_id"))
     witnesses = []
     while True:
         candidates = stage(
-            join_lookup(searches, _summarize(sites), ["parent"])
+            join_lookup(searches, _prefixed(_cubes(sites), "target_"), ["parent"])
             .where(may_win)
-            .withColumn("distance_m", distance_m(position(), position("part.witness.")))
-            .withColumn("best_m", F.least("best_m", closest_witness))
+            .withColumn("distance_m", to_witness)
+            .withColumn("best_m", F.least(best_m, closest_witness))
             .where(may_win)
+            .select(*seeker, "distance_m", *(f"target_{name}" for name in ("cell", "sites", *targets.columns)))
         )
-        witnesses.append(candidates.where(F.col("distance_m") <= F.col("best_m")))
-        undecided = candidates.where(F.col("part.sites") > 1)
+        witnesses.append(candidates.where(F.col("distance_m") <= best_m))
+        undecided = candidates.where(F.col("target_sites") > 1)
         if undecided.isEmpty():
             break
         side_m /= _CUTS
-        sites = _cut(sites, undecided, side_m)
-        searches = undecided.select(*seeker, F.col("part.cell").alias("parent"))
+        sites = _cut(sites, undecided.select("target_cell", "target_sites"), side_m)
+        searches = undecided.select(*seeker, F.col("target_cell").alias("parent"))
 
-    nearest = F.min(F.struct("distance_m", F.col("part.witness").alias("neighbour")))
+    neighbour = F.struct(*(F.col(f"target_{name}").alias(name) for name in targets.columns))
+    nearest = F.min(F.struct("distance_m", neighbour.alias("neighbour")))
     return union_all(witnesses).groupBy("house_id").agg(nearest.alias("nearest")).select("house_id", "nearest.*")
 
 
@@ -117,42 +135,43 @@ def _cube_number(cell: Column) -> Column:
     return sum(cell[index] * 2 ** (_INDEX_BITS * index) for index in range(3))
 
 
-def _touching_cubes(sites: DataFrame, radius_m: float, side_m: float) -> DataFrame:
-    """Edges ``(a, b)`` between the numbers of cubes that have sites within the radius of each other."""
-    cells_per_block = 5
-    sites = _on_grid(sites, side_m, cells_per_block)
-    cubes = stage(_summarize(sites))
-    reaching = _with_blocks_in_reach(cubes, "part.low", "part.high", radius_m + _SLACK_M, side_m * cells_per_block)
+def _touching_cubes(houses: DataFrame, radius_m: float, side_m: float) -> DataFrame:
+    """Edges ``(a, b)`` between the numbers of cubes that have houses within the radius of each other."""
+    cells_per_block, sides = 5, ("one_", "other_")
+    sites = _sites_on_grid(houses, side_m, cells_per_block)
+    cubes = stage(_cubes(sites).withColumn("number", _cube_number(F.col("cell"))))
+    one, other = (_prefixed(cubes, side) for side in sides)
     pairs = (
-        reaching.withColumnRenamed("part", "one")
-        .join(cubes.withColumnRenamed("part", "other"), "parent")
-        .select(_cube_number(F.col("one.cell")).alias("a"), _cube_number(F.col("other.cell")).alias("b"), "one", "other")
+        _with_blocks_in_reach(one, _box("one_"), F.lit(radius_m), side_m * cells_per_block)
+        .join(other, "parent")
+        .withColumnsRenamed({"one_number": "a", "other_number": "b"})
         .where(F.col("a") < F.col("b"))
     )
 
     touch = F.col("touch")
-    may_touch = _gap_m(("one.low", "one.high"), ("other.low", "other.high")) <= radius_m
-    can_be_cut = F.greatest("one.sites", "other.sites") > 1
+    still_needed = [
+        F.when(~touch, F.col(side + name)).alias(side + name) for side in sides for name in ("cell", "sites")
+    ]
     edges = []
     while True:
         judged = stage(
-            pairs.where(may_touch)
-            .withColumn("touch", distance_m(position("one.witness."), position("other.witness.")) <= radius_m)
-            .where(touch | can_be_cut)
-            .select("a", "b", "touch", *(F.when(~touch, F.col(side)).alias(side) for side in ("one", "other")))
+            pairs.where(_gap_m(_box("one_"), _box("other_")) <= radius_m)
+            .withColumn("touch", distance_m(position("one_"), position("other_")) <= radius_m)
+            .select("a", "b", "touch", *still_needed)
         )
         edges.append(judged.where(touch).select("a", "b"))
-        if judged.where(~touch).isEmpty():
+        undecided = judged.where(~touch & (F.greatest("one_sites", "other_sites") > 1))
+        if undecided.isEmpty():
             return union_all(edges)
-        undecided = judged.where(~touch)
         if len(edges) > 1:
             undecided = undecided.join(edges[-1], ["a", "b"], "left_anti")
         side_m /= _CUTS
-        sites = _cut(sites, undecided.select(F.explode(F.array("one", "other")).alias("part")), side_m)
-        parts = _summarize(sites)
-        pairs = undecided.select("a", "b", *(F.col(f"{side}.cell").alias(f"{side}_cell") for side in ("one", "other")))
-        for side in ("one", "other"):
-            pairs = pairs.join(parts.toDF(f"{side}_cell", side), f"{side}_cell")
+        cells = [undecided.select(f"{side}cell", f"{side}sites") for side in sides]
+        sites = _cut(sites, cells[0].union(cells[1]), side_m)
+        pairs = undecided.select("a", "b", "one_cell", "other_cell")
+        for side in sides:
+            parts = _prefixed(_cubes(sites), side)
+            pairs = pairs.withColumnRenamed(f"{side}cell", "parent").join(parts, "parent").drop("parent")
 
 
 def distance_clusters(houses: DataFrame, radius_m: float) -> DataFrame:
@@ -164,7 +183,8 @@ def distance_clusters(houses: DataFrame, radius_m: float) -> DataFrame:
     side_m = (chord_m(radius_m) - _SLACK_M) / math.sqrt(3)
     if side_m * (2 ** (_INDEX_BITS - 1) - 1) < EARTH_RADIUS_M:
         raise ValueError(f"A radius of {radius_m} m is too small for the grid; use 11 m or more")
-    houses = stage(houses.select("house_id", "latitude", "longitude"))
-    members = houses.withColumn("point", _point()).withColumn("cell", cube(_coordinates("point"), side_m))
-    members = members.select(F.col("house_id").alias("member"), _cube_number(F.col("cell")).alias("node"))
-    return group_members(members, _touching_cubes(stage(_sites(houses)), radius_m, side_m))
+    houses = stage(houses.select(*_HOUSE))
+    members = houses.withColumns(cartesian(position())).select(
+        F.col("house_id").alias("member"), _cube_number(_own_cube(side_m)).alias("node")
+    )
+    return group_members(members, _touching_cubes(houses, radius_m, side_m))

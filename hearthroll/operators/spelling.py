@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A name is taken for a misspelling if a name one edit away is this many times as frequent.
+MISSPELLING_RATIO = 4
+
 
 def usual_spellings(counts: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``suggested_name`` and ``suggested_count`` to the names that have a more frequent similar one.
@@ -35,3 +38,8 @@ def usual_spellings(counts: DataFrame, column: str, by: Sequence[str] = ()) -> D
         .groupBy(*counts.columns)
         .agg(F.min("best")["name"].alias("suggested_name"), (-F.min("best")["rarity"]).alias("suggested_count"))
     )
+
+
+def misspellings(counts: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Those of the ``usual_spellings`` that are clear enough to be applied without review."""
+    return usual_spellings(counts, column, by).where(F.col("suggested_count") >= F.col("count") * MISSPELLING_RATIO)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.functions.parsing import is_valid_id, to_id
-from hearthroll.operators.cleaning import has_valid_id, having
+from hearthroll.operators.cleaning import having, with_valid_id
 from hearthroll.operators.deduplication import latest_rows
 from hearthroll.schema import REGISTER_TYPES, VALUE_COLUMNS, ddl
 from hearthroll.storage.versions import MergeTable, VersionedTable
@@ -27,7 +27,7 @@ def unusable(raw_updates: DataFrame) -> DataFrame:
 
 def usable(cleaned_updates: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """The updates that name a house and a time, with the given register columns."""
-    return cleaned_updates.where(F.isnotnull("changed_at") & has_valid_id()).select("house_id", *_CHANGE_TYPES, *columns)
+    return having(with_valid_id(cleaned_updates), "changed_at").select("house_id", *_CHANGE_TYPES, *columns)
 
 
 def as_opening_state(houses: DataFrame) -> DataFrame:

@@ -25,13 +25,20 @@ def house_versions(houses: DataFrame, cleaned_updates: DataFrame) -> DataFrame:
     The export's row has no ``valid_from``. Of updates at one instant only the greatest id counts,
     and an update that changes nothing starts no period.
     """
-    deciding = latest_rows(usable(cleaned_updates), ["house_id", "changed_at"], ["update_id"])
-    steps = union_all([as_opening_state(houses), deciding]).select(
+    updates = usable(cleaned_updates)
+    # Most houses never change. They go straight to the result, and are spared the windows' shuffles.
+    updated_ids = updates.select("house_id", F.lit(True).alias("is_updated")).distinct()
+    houses = houses.where(F.isnotnull("house_id")).join(updated_ids, "house_id", "left")
+    untouched = houses.where(F.isnull("is_updated")).select("house_id", F.lit(1).alias("version"), *VALUE_COLUMNS)
+
+    deciding = latest_rows(updates, ["house_id", "changed_at"], ["update_id"])
+    steps = union_all([as_opening_state(houses.where("is_updated")), deciding]).select(
         "house_id",
         F.col("changed_at").alias("valid_from"),
         F.when(~F.col("withdrawn"), F.struct(*VALUE_COLUMNS)).alias("state"),
     )
-    return validity_periods(steps, "house_id").select("house_id", "version", "valid_from", "valid_to", "state.*")
+    periods = validity_periods(steps, "house_id").select("house_id", "version", "valid_from", "valid_to", "state.*")
+    return union_all([periods, untouched])
 
 
 def stock_at_month_ends(houses: DataFrame, cleaned_updates: DataFrame, first_month: date, months: int) -> DataFrame:
@@ -53,8 +60,12 @@ def stock_at_month_ends(houses: DataFrame, cleaned_updates: DataFrame, first_mon
     return (
         standing.select(F.explode(F.sequence("month", "last_month")).alias("month"), *_STOCK_COLUMNS)
         .groupBy("month", "region")
-        .agg(F.count("*").alias("houses"), F.sum("square").alias("total_square"), F.sum("population").alias("residents"))
-        .select(F.last_day(F.add_months(start, month)).alias("month_end"), "region", "houses", "total_square", "residents")
+        .agg(
+            F.count("*").alias("houses"), F.sum("square").alias("total_square"), F.sum("population").alias("residents")
+        )
+        .select(
+            F.last_day(F.add_months(start, month)).alias("month_end"), "region", "houses", "total_square", "residents"
+        )
     )
 
 
@@ -66,7 +77,9 @@ def house_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 @job
-def month_end_stock(spark: SparkSession, data_dir: str, first_month: date = date(2025, 1, 1), months: int = 6) -> DataFrame:
+def month_end_stock(
+    spark: SparkSession, data_dir: str, first_month: date = date(2025, 1, 1), months: int = 6
+) -> DataFrame:
     """Reconstruct each region's housing stock as it stood at the end of each month."""
     houses, updates = read_houses(spark, data_dir, _STOCK_COLUMNS), read_cleaned(spark, data_dir, UPDATES)
     return stock_at_month_ends(houses, updates, first_month, months)

@@ -14,7 +14,9 @@ from hearthroll.storage.workspace import output_folder, stage
 
 _SIDES = ("prior", "current")
 _CELL = ("region", "decade")
-_COUNTS_SCHEMA = "region string, decade int, prior_count bigint, moved_in bigint, moved_out bigint, current_count bigint"
+_COUNTS_SCHEMA = (
+    "region string, decade int, prior_count bigint, moved_in bigint, moved_out bigint, current_count bigint"
+)
 
 
 def differing_houses(prior: DataFrame, current: DataFrame) -> DataFrame:
@@ -41,7 +43,9 @@ def drift_by_region(prior: DataFrame, current: DataFrame) -> DataFrame:
 
     ``decade_shift`` is the total variation distance between the two distributions over decades.
     """
-    rows = union_all(with_decade(houses).select(*_CELL, F.lit(side).alias("side")) for side, houses in zip(_SIDES, (prior, current)))
+    rows = union_all(
+        with_decade(houses).select(*_CELL, F.lit(side).alias("side")) for side, houses in zip(_SIDES, (prior, current))
+    )
     cells = rows.groupBy(*_CELL).agg(*(F.count_if(F.col("side") == side).alias(side) for side in _SIDES))
     for side in _SIDES:
         dated = F.when(F.isnotnull("decade"), F.col(side))
@@ -60,7 +64,10 @@ def cell_moves(prior_cells: DataFrame, current_cells: DataFrame) -> DataFrame:
     return (
         ends.where(F.isnotnull("cell"))
         .groupBy(*(F.col(f"cell.{name}").alias(name) for name in _CELL))
-        .agg(F.count_if(F.col("side") == "current").alias("moved_in"), F.count_if(F.col("side") == "prior").alias("moved_out"))
+        .agg(
+            F.count_if(F.col("side") == "current").alias("moved_in"),
+            F.count_if(F.col("side") == "prior").alias("moved_out"),
+        )
     )
 
 

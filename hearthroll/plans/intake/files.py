@@ -12,8 +12,10 @@ from hearthroll.operators.joins import join_lookup, union_all
 from hearthroll.schema import REGISTER_COLUMNS
 from hearthroll.sources.decoding import utf8_copies
 from hearthroll.sources.lines import (
+    BLANK_LINE,
     RECORD_KINDS,
     WELL_FORMED_KINDS,
+    cut_into_lines,
     measure_files,
     parse_lines,
     read_blocks,
@@ -21,7 +23,9 @@ from hearthroll.sources.lines import (
 )
 from hearthroll.sources.tables import FILES, read_table
 from hearthroll.storage.versions import publish
-from hearthroll.storage.workspace import output_folder, stage
+from hearthroll.storage.workspace import output_folder, stage, temporary_stages
+
+_FILE = ("file_id", "expected_rows", "fault")
 
 
 class Sorted(NamedTuple):
@@ -46,7 +50,9 @@ def audit_headers(files: DataFrame) -> DataFrame:
     first_blocks = read_blocks(files.select("file_id", "content")).where(F.col("first_line_no") <= 1)
     line = F.substring_index("text", "\n", 1)
     fields = F.transform(split_fields(line), lambda field: F.coalesce(field_value(field), F.lit("")))
-    headers = first_blocks.select("file_id", F.when(line != "", fields).when(F.isnull("fault"), F.array()).alias("names"))
+    headers = first_blocks.select(
+        "file_id", F.when(line != "", fields).when(F.isnull("fault"), F.array()).alias("names")
+    )
 
     names, expected = F.col("names"), F.lit(list(REGISTER_COLUMNS))
     verdict = (
@@ -65,25 +71,31 @@ def audit_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _counts_if_decodable(files: DataFrame, *counts: str) -> DataFrame:
-    lines = parse_lines(read_lines(files.select("file_id", "expected_rows", "content")))
-    return measure_files(lines, ["file_id", "expected_rows", "fault"]).select(
-        "file_id", "expected_rows", *(F.when(F.isnull("fault"), F.col(name)).alias(name) for name in counts)
-    )
+def _null_unless_decodable(counts: DataFrame, *names: str) -> DataFrame:
+    known = [F.when(F.isnull("fault"), F.col(name)).alias(name) for name in names]
+    return counts.select("file_id", "expected_rows", *known)
 
 
 def audit_lines(files: DataFrame) -> DataFrame:
-    """A file has ``passed`` if it has one line more than its ``expected_rows``, and none is blank."""
+    """A file has ``passed`` if it has one line more than its ``expected_rows``, and none is blank.
+
+    Counting lines costs less than shuffling them, so it is done by the task that decodes the file.
+    """
+    lines = cut_into_lines(read_blocks(files.select("file_id", "expected_rows", "content")))
+    counts = lines.groupBy(*_FILE).agg(
+        F.count("line").alias("line_count"), F.count_if(F.col("line").rlike(BLANK_LINE)).alias("blank_lines")
+    )
     sound = (F.col("line_count") - 1 == F.col("expected_rows")) & (F.col("blank_lines") == 0)
-    counts = _counts_if_decodable(files, "line_count", "blank_lines")
+    counts = _null_unless_decodable(counts, "line_count", "blank_lines")
     return counts.withColumn("passed", sound.eqNullSafe(True)).drop("expected_rows")
 
 
 def audit_records(files: DataFrame) -> DataFrame:
     """A file has ``passed`` if it has its ``expected_rows`` records, and none is malformed or empty."""
+    counts = measure_files(parse_lines(read_lines(files.select("file_id", "expected_rows", "content"))), _FILE)
     defects = F.col("malformed_records") + F.col("empty_records")
     sound = (F.col("record_count") == F.col("expected_rows")) & (defects == 0)
-    counts = _counts_if_decodable(files, "record_count", "malformed_records", "empty_records")
+    counts = _null_unless_decodable(counts, "record_count", "malformed_records", "empty_records")
     return counts.withColumn("passed", sound.eqNullSafe(True))
 
 
@@ -187,9 +199,10 @@ def csv_strict_scan(spark: SparkSession, data_dir: str, output_dir: str | None =
 def csv_quarantine_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the sound records of damaged files, quarantine the rest, and list where each line went."""
     folder = output_folder(spark, output_dir, "ingest")
-    accepted, rejected = scan_with_quarantine(read_table(spark, data_dir, FILES))
-    outputs = [
-        publish(accepted, f"{folder}/accepted").withColumn("outcome", F.lit("accepted")),
-        publish(rejected, f"{folder}/quarantine").withColumnRenamed("reason", "outcome"),
-    ]
+    with temporary_stages():
+        accepted, rejected = scan_with_quarantine(read_table(spark, data_dir, FILES))
+        outputs = [
+            publish(accepted, f"{folder}/accepted").withColumn("outcome", F.lit("accepted")),
+            publish(rejected, f"{folder}/quarantine").withColumnRenamed("reason", "outcome"),
+        ]
     return union_all(rows.select("file_id", "line_no", "outcome", "house_id") for rows in outputs)

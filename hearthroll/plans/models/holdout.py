@@ -18,7 +18,8 @@ def with_role(houses: DataFrame, target: str) -> DataFrame:
     The split depends on the id alone, so a house keeps its role from one export to the next.
     """
     is_held_out = F.col("house_id") % HOLDOUT_EVERY == 0
-    return houses.withColumn("role", F.when(F.isnull(target), "missing").when(is_held_out, "holdout").otherwise("training"))
+    role = F.when(F.isnull(target), "missing").when(is_held_out, "holdout").otherwise("training")
+    return houses.withColumn("role", role)
 
 
 def in_role(houses: DataFrame, *roles: str) -> DataFrame:

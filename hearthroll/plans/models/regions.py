@@ -50,6 +50,8 @@ def region_from_coordinates(spark: SparkSession, data_dir: str, output_dir: str
     """Place the houses that lack a region by their position, and store the accuracy on held-out houses."""
     predictions = stage(predict_regions(read_located_houses(spark, data_dir, ["region"])))
     is_right = (F.col("predicted_region") == F.col("actual_region")).cast("int")
-    quality = in_role(predictions, "holdout").agg(F.count("*").alias("holdout_houses"), F.avg(is_right).alias("accuracy"))
+    quality = in_role(predictions, "holdout").agg(
+        F.count("*").alias("holdout_houses"), F.avg(is_right).alias("accuracy")
+    )
     report_quality(quality, f"{output_folder(spark, output_dir, 'region-model')}/holdout_accuracy")
     return predictions

@@ -33,7 +33,11 @@ def fit_residents_by_area(houses: DataFrame, fewest_houses: int = 10) -> DataFra
         .drop("varies")
     )
     estimate = F.when(F.isnull("population"), F.exp(F.col("intercept") + F.col("slope") * x))
-    return join_lookup(houses, lines, ["region"]).groupBy(*lines.columns).agg(total(estimate).alias("estimated_missing_residents"))
+    return (
+        join_lookup(houses, lines, ["region"])
+        .groupBy(*lines.columns)
+        .agg(total(estimate).alias("estimated_missing_residents"))
+    )
 
 
 @job

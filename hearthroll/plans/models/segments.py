@@ -37,8 +37,12 @@ def _standardize(houses: DataFrame) -> DataFrame:
 
 def _nearest(centres: list[list[float]]) -> Column:
     """A struct of the squared ``distance`` to the nearest centre and that centre's ``index``."""
-    distances = [sum((F.col(name) - at) * (F.col(name) - at) for name, at in zip(_FEATURES, centre)) for centre in centres]
-    options = [F.struct(distance.alias("distance"), F.lit(index).alias("index")) for index, distance in enumerate(distances)]
+    distances = [
+        sum((F.col(name) - at) * (F.col(name) - at) for name, at in zip(_FEATURES, centre)) for centre in centres
+    ]
+    options = [
+        F.struct(distance.alias("distance"), F.lit(index).alias("index")) for index, distance in enumerate(distances)
+    ]
     return F.array_min(F.array(*options))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.catalog import job
-from hearthroll.functions.addresses import loose_address, loose_name
+from hearthroll.functions.addresses import address_parts
 from hearthroll.functions.geo import is_located, position
 from hearthroll.operators.joins import join_lookup
 from hearthroll.operators.statistics import year_figures
@@ -28,11 +28,11 @@ _RIDGE = 0.01
 
 def _peer_groups() -> dict[str, Column]:
     """For each way of grouping houses, a number for the house's group; null if it has none."""
-    region, locality = (loose_name(F.col(name)) for name in LOCALITY)
+    street = address_parts(F.col("address"))["street_name"]
     latitude, longitude = position()
     groupings = {
-        "street": (F.isnotnull("address"), region, locality, F.get(loose_address(F.col("address")), 0)),
-        "locality": (F.isnotnull("locality_name"), region, locality),
+        "street": (street.isNotNull(), *LOCALITY, street),
+        "locality": (F.isnotnull("locality_name"), *LOCALITY),
         "block": (is_located(position()), F.floor(latitude * 512), F.floor(longitude * 256)),
         "district": (is_located(position()), F.floor(latitude * 8), F.floor(longitude * 4)),
         "company": (F.isnotnull("communal_service_id"), F.col("communal_service_id")),
@@ -48,7 +48,9 @@ def predict_years(houses: DataFrame) -> tuple[DataFrame, DataFrame]:
     The figures set the model's mean absolute error beside that of always guessing the training median.
     """
     groups, carried = _peer_groups(), ["house_id", "role", "maintenance_year"]
-    houses = stage(with_role(houses, "maintenance_year").select(*carried, *(key.alias(name) for name, key in groups.items())))
+    houses = stage(
+        with_role(houses, "maintenance_year").select(*carried, *(key.alias(name) for name, key in groups.items()))
+    )
     mean_year, median_year = year_figures(in_role(houses, "training")).first()
 
     if mean_year is None:
@@ -89,7 +91,9 @@ def _peer_means(houses: DataFrame, carried: list[str], groupings: list[str], mea
 @job
 def year_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the year built, estimate it for held-out and undated houses, and store the holdout error."""
-    columns = ["latitude", "longitude", "maintenance_year", "square", "population", *LOCALITY, "address", "communal_service_id"]
+    columns = [
+        "latitude", "longitude", "maintenance_year", "square", "population", *LOCALITY, "address", "communal_service_id"
+    ]
     predictions, quality = predict_years(read_houses(spark, data_dir, columns))
     report_quality(quality, f"{output_folder(spark, output_dir, 'year-model')}/holdout_error")
     return predictions

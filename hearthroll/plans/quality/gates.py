@@ -11,7 +11,7 @@ from hearthroll.functions.aggregates import total
 from hearthroll.functions.rows import all_blank
 from hearthroll.operators.checks import check_export, defect_counts, require_passed
 from hearthroll.operators.cleaning import clean
-from hearthroll.operators.inspection import CHECKS
+from hearthroll.operators.inspection import CHECKS, failure_counts
 from hearthroll.plans.releases.validation import inspect_releases
 from hearthroll.schema import REGISTER_COLUMNS
 from hearthroll.sources.tables import CURRENT_EXPORT, read_cleaned, read_table
@@ -75,7 +75,7 @@ def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each release's checks in the order they are made, with the archives that fell at each."""
     verdicts = inspect_releases(spark, data_dir, columns=["house_id"]).verdicts
-    failures = verdicts.groupBy("release_date").agg(*(F.count_if(F.col("verdict") == name).alias(name) for name in CHECKS))
+    failures = verdicts.groupBy("release_date").agg(*failure_counts())
     steps = [
         F.struct(F.lit(step).alias("step"), F.lit(name).alias("check_name"), *_must_be_zero(F.col(name)))
         for step, name in enumerate(CHECKS, start=1)

@@ -10,7 +10,7 @@ from hearthroll.functions.aggregates import total
 from hearthroll.functions.parsing import ID_PATTERN, NUMBER_PATTERN, number_text, text_or_null
 from hearthroll.functions.rows import fingerprint
 from hearthroll.operators.cleaning import clean, column_parsers, having
-from hearthroll.operators.joins import union_all
+from hearthroll.operators.joins import join_lookup, union_all
 from hearthroll.operators.ranking import most_frequent
 from hearthroll.operators.statistics import missing_values
 from hearthroll.schema import NUMERIC_COLUMNS, REGISTER_TYPES
@@ -19,20 +19,18 @@ from hearthroll.sources.tables import CURRENT_EXPORT, read_cleaned, read_table
 PARSE_OUTCOMES = ("blank", "unreadable", "out_of_range", "usable")
 # The length of a SHA-256 digest in hex. Any shorter text stands for itself, so the two never clash.
 _DIGEST_LENGTH = 64
+_CELL_TYPE = "struct<column_name:string,number:double,whole:bigint,text:string,length:int>"
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
     """Each id that recurs, with how many ways it is spelled and how many different rows it has."""
-    rows = having(clean(raw.withColumn("spelling", F.col("house_id"))), "house_id")
-    variants = rows.groupBy("house_id", "spelling", fingerprint(REGISTER_TYPES).alias("version")).count()
+    rows = clean(raw.withColumn("spelling", F.col("house_id")))
+    repeated = having(rows, "house_id").groupBy("house_id").agg(F.count("*").alias("row_count"))
+    variants = rows.select("house_id", "spelling", fingerprint(REGISTER_TYPES).alias("version"))
     return (
-        variants.groupBy("house_id")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count_distinct("spelling").alias("spellings"),
-            F.count_distinct("version").alias("versions"),
-        )
-        .where(F.col("row_count") > 1)
+        join_lookup(variants, repeated.where(F.col("row_count") > 1), ["house_id"])
+        .groupBy("house_id", "row_count")
+        .agg(F.count_distinct("spelling").alias("spellings"), F.count_distinct("version").alias("versions"))
         .withColumn("conflicting", F.col("versions") > 1)
     )
 
@@ -65,10 +63,14 @@ def rejected_values(raw: DataFrame, k: int = 20) -> DataFrame:
     """For each numeric column, the ``k`` non-blank texts that cleaning most often turns into null."""
     parsers = column_parsers(raw.sparkSession)
     rejected = raw.select(
-        *(F.when(parsers[name](F.col(name)).isNull(), text_or_null(F.col(name))).alias(name) for name in NUMERIC_COLUMNS)
+        *(
+            F.when(parsers[name](F.col(name)).isNull(), text_or_null(F.col(name))).alias(name)
+            for name in NUMERIC_COLUMNS
+        )
     )
     cells = rejected.unpivot([], list(NUMERIC_COLUMNS), "column_name", "raw_value")
-    return most_frequent(cells, "raw_value", k, by=["column_name"]).select("column_name", "position", "raw_value", "count")
+    ranking = most_frequent(cells, "raw_value", k, by=["column_name"])
+    return ranking.select("column_name", "position", "raw_value", "count")
 
 
 def _cell(name: str, kind: str) -> Column:
@@ -79,7 +81,7 @@ def _cell(name: str, kind: str) -> Column:
         parts = (nothing, nothing, text, F.length(value))
     else:
         parts = (value, nothing if kind == "double" else value, nothing, nothing)
-    return F.struct(F.lit(name), *parts).cast("struct<column_name:string,number:double,whole:bigint,text:string,length:int>")
+    return F.struct(F.lit(name), *parts).cast(_CELL_TYPE)
 
 
 def profile_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -11,7 +11,7 @@ from hearthroll.operators.inspection import Inspection
 from hearthroll.plans.releases.validation import inspect_releases
 from hearthroll.schema import REGISTER_COLUMNS
 from hearthroll.storage.versions import MergeTable, VersionedTable, publish
-from hearthroll.storage.workspace import output_folder
+from hearthroll.storage.workspace import output_folder, temporary_stages
 
 
 def merge_partial_releases(inspection: Inspection, output_dir: str) -> DataFrame:
@@ -38,4 +38,5 @@ def merge_partial_releases(inspection: Inspection, output_dir: str) -> DataFrame
 @job
 def partial_release_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the last sound release up to date with whatever is sound in the failed ones after it."""
-    return merge_partial_releases(inspect_releases(spark, data_dir), output_folder(spark, output_dir, "salvage"))
+    with temporary_stages():
+        return merge_partial_releases(inspect_releases(spark, data_dir), output_folder(spark, output_dir, "salvage"))

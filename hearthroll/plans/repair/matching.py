@@ -13,7 +13,7 @@ Each rule is a key that matching records share, so no pairs are formed and no ca
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthroll.catalog import job
@@ -22,7 +22,7 @@ from hearthroll.functions.geo import AXES, cartesian, distance_m, is_located, po
 from hearthroll.operators.cleaning import having
 from hearthroll.operators.components import group_members, link_equal_keys
 from hearthroll.operators.joins import join_lookup, union_all
-from hearthroll.operators.spelling import usual_spellings
+from hearthroll.operators.spelling import misspellings
 from hearthroll.plans.repair.addresses import MOST_HOUSES_AT_ONE_POSITION
 from hearthroll.schema import LOCALITY
 from hearthroll.sources.tables import CURRENT_EXPORT, PRIOR_EXPORT, read_houses
@@ -30,8 +30,6 @@ from hearthroll.storage.workspace import stage
 
 # Positions up to this far apart always count as close together.
 SHIFT_TOLERANCE_M = 150.0
-# A name is taken for a misspelling if a name one edit away is this many times as frequent.
-MISSPELLING_RATIO = 4
 
 _NAMES = (*LOCALITY, "street")
 _COORDINATES = ("latitude", "longitude")
@@ -65,7 +63,7 @@ def _correct_spelling(records: DataFrame) -> DataFrame:
     for depth, column in enumerate(_NAMES):
         scope = _NAMES[:depth]
         counts = having(names, column).groupBy(*scope, column).agg(F.sum("count").alias("count"))
-        fixes = usual_spellings(counts, column, scope).where(F.col("suggested_count") >= F.col("count") * MISSPELLING_RATIO)
+        fixes = misspellings(counts, column, scope)
         names = join_lookup(names, fixes.select(*scope, column, "suggested_name"), [*scope, column], "left")
         names = names.withColumn(column, F.coalesce("suggested_name", column)).drop("suggested_name")
     changed = names.select("written", F.struct(*_NAMES).alias("meant")).where(F.col("written") != F.col("meant"))
@@ -73,34 +71,36 @@ def _correct_spelling(records: DataFrame) -> DataFrame:
     return corrected.withColumns({name: F.coalesce(f"meant.{name}", name) for name in _NAMES}).drop("written", "meant")
 
 
-def _forget_default_positions(records: DataFrame) -> DataFrame:
+def _default_positions(records: DataFrame) -> DataFrame:
     per_export = having(records, "latitude").groupBy(*_COORDINATES, _export("record")).count()
-    defaults = per_export.where(F.col("count") > MOST_HOUSES_AT_ONE_POSITION).select(*_COORDINATES).distinct()
-    marked = join_lookup(records, defaults.withColumn("is_default", F.lit(True)), _COORDINATES, "left")
-    return marked.withColumns({name: F.when(F.isnull("is_default"), F.col(name)) for name in _COORDINATES}).drop("is_default")
+    return per_export.where(F.col("count") > MOST_HOUSES_AT_ONE_POSITION).select(*_COORDINATES).distinct()
+
+
+def _forget_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
+    marked = join_lookup(records, positions.withColumn("forget", F.lit(True)), _COORDINATES, "left")
+    return marked.withColumns({name: F.when(F.isnull("forget"), F.col(name)) for name in _COORDINATES}).drop("forget")
 
 
 def _match_by_id(records: DataFrame) -> DataFrame:
     """Add ``node``, which the two records of an id share if they are ``id_matched``."""
 
     def same(name: str) -> Column:
-        return F.col(f"prior.{name}") == F.col(f"current.{name}")
+        return F.col(name) == F.col(f"twin.{name}")
 
     is_borne_out = (
-        (distance_m(position("prior."), position("current.")) <= SHIFT_TOLERANCE_M)
-        | (same("number") & (F.levenshtein("prior.street", "current.street", 2) >= 0))
+        (distance_m(position(), position("twin.")) <= SHIFT_TOLERANCE_M)
+        | (same("number") & (F.levenshtein("street", "twin.street", 2) >= 0))
         | (same("locality_name") & same("square"))
     )
-    record = F.struct(*records.columns)
-    prior, current = (
-        records.where(_export("record") == export).select(_house_id("record").alias("house_id"), record.alias(side))
-        for side, export in (("prior", PRIOR_EXPORT), ("current", CURRENT_EXPORT))
-    )
+    # An id has at most one record in each export.
+    pair = Window.partitionBy("house_id").orderBy("record")
+    evidence = F.struct(*_COORDINATES, "street", "number", "locality_name", "square")
     return (
-        prior.join(current, "house_id", "full")
-        .select("house_id", is_borne_out.eqNullSafe(True).alias("id_matched"), F.inline(F.array("prior", "current")))
-        .where(F.isnotnull("record"))
+        records.withColumns({"house_id": _house_id("record"), "evidence": evidence})
+        .withColumn("twin", F.coalesce(F.lag("evidence").over(pair), F.lead("evidence").over(pair)))
+        .withColumn("id_matched", is_borne_out.eqNullSafe(True))
         .withColumn("node", F.when(F.col("id_matched"), F.col("house_id")).otherwise(F.col("record")))
+        .drop("evidence", "twin", "square")
     )
 
 
@@ -114,7 +114,9 @@ def _match_by_keys(records: DataFrame) -> DataFrame:
     """Edges between the nodes that share a match key, each with its ``rule``."""
     has_street, has_position = F.isnotnull("street"), F.isnotnull("latitude")
     # Four grids, each shifted by a quarter of a cube: an axis can part two close points in only one of them.
-    grids = [[F.lit(shift), *(F.floor((F.col(axis) / SHIFT_TOLERANCE_M + shift) / 4) for axis in AXES)] for shift in range(4)]
+    grids = [
+        [F.lit(shift), *(F.floor((F.col(axis) / SHIFT_TOLERANCE_M + shift) / 4) for axis in AXES)] for shift in range(4)
+    ]
     keys = [
         _match_key("address", [*_NAMES, "number"], has_street & F.isnotnull("region") & F.isnotnull("locality_name")),
         _match_key("position", [*_COORDINATES, "number"], has_position),
@@ -132,7 +134,7 @@ def match_buildings(prior: DataFrame, current: DataFrame) -> DataFrame:
     records, and ``matched_by`` lists the rules that tie this record to others.
     """
     records = stage(union_all([_normalize(prior, is_current=False), _normalize(current, is_current=True)]))
-    records = stage(_match_by_id(_forget_default_positions(_correct_spelling(records))))
+    records = stage(_match_by_id(_forget_positions(_correct_spelling(records), _default_positions(records))))
     edges = stage(_match_by_keys(records))
     groups = group_members(records.select(F.col("record").alias("member"), "node"), edges)
 

@@ -33,7 +33,9 @@ def fill_years(houses: DataFrame) -> DataFrame:
     years in the ``locality`` and then in the ``region``. A house that they all fail has ``none``.
     """
     read_year = column_parsers(houses.sparkSession)["maintenance_year"]
-    houses = stage(houses.select("house_id", "maintenance_year", *LOCALITY, stated_year(F.col("description")).alias("stated")))
+    houses = stage(
+        houses.select("house_id", "maintenance_year", *LOCALITY, stated_year(F.col("description")).alias("stated"))
+    )
     sources = {"register": F.col("maintenance_year"), "description": read_year(F.col("stated"))}
     filled = houses
     for name, place in (("locality", LOCALITY), ("region", ("region",))):

@@ -35,7 +35,11 @@ def roll_up_stock(houses: DataFrame) -> DataFrame:
     )
     # One weightless row makes the grand total appear even when there are no houses.
     nothing = houses.sparkSession.range(1).select(F.lit(0).alias("houses"))
-    level = F.when(F.grouping("region") == 1, "total").when(F.grouping("locality_name") == 1, "region").otherwise("locality")
+    level = (
+        F.when(F.grouping("region") == 1, "total")
+        .when(F.grouping("locality_name") == 1, "region")
+        .otherwise("locality")
+    )
     return (
         union_all([localities, nothing])
         .rollup(*LOCALITY)

@@ -37,20 +37,24 @@ def read_blocks(files: DataFrame, member: Column | None = None, fault: Column |
     return inputs.mapInArrow(decode_batches, StructType(files.drop("content").schema.fields + block_fields))
 
 
+def cut_into_lines(blocks: DataFrame) -> DataFrame:
+    """Replace ``first_line_no`` and ``text`` by one ``line_no`` and ``line`` per row.
+
+    A file that has a fault or no lines gives one row, with ``line_no`` 0 and a null ``line``.
+    """
+    lines = blocks.select("*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line"))
+    line_no = F.col("first_line_no") + F.zeroifnull("offset")
+    return lines.withColumn("line_no", line_no).drop("first_line_no", "text", "offset")
+
+
 def read_lines(files: DataFrame, member: Column | None = None, fault: Column | None = None) -> DataFrame:
     """Replace ``content`` by ``fault``, ``line_no`` and ``line``; arguments as for ``read_blocks``.
 
-    A file that has a fault or no lines gives one row, with ``line_no`` 0 and a null ``line``.
     A compressed file cannot be split, so its blocks are shuffled: however large it is, all the work
     after inflating it is shared by the whole cluster.
     """
     blocks = read_blocks(files, member, fault)
-    labels = files.drop("content").columns
-    return (
-        blocks.repartition(*labels, "first_line_no")
-        .select("*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line"))
-        .select(*labels, "fault", (F.col("first_line_no") + F.zeroifnull("offset")).alias("line_no"), "line")
-    )
+    return cut_into_lines(blocks.repartition(*blocks.drop("text").columns))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -49,6 +49,11 @@ class VersionedFolder:
         start = max((index for index, version in enumerate(versions) if version.is_full), default=0)
         return versions[start:]
 
+    def superseded(self) -> list[Version]:
+        """The versions that a later full one has replaced. Whoever owns the folder may remove them."""
+        current = self.current()
+        return [version for version in self.published() if version.number < current[0].number] if current else []
+
     def next_number(self) -> int:
         return max((version.number + 1 for version in self.published()), default=0)
 

@@ -3,4 +3,7 @@
 Each ``*_writer`` function turns a streaming DataFrame into a configured ``DataStreamWriter``, to
 which the caller adds a trigger. Outputs are numbered by batch, so a batch that is replayed after a
 failure is stored once. None uses a watermark, because no update may be dropped for being late.
+
+A ``stream_*`` job works off whatever is new in its ``inbox`` and returns the stream's current result,
+so it can be put on a schedule. Without an inbox, it replays the stored table across a restart.
 """

@@ -12,11 +12,13 @@ from hearthroll.schema import REGISTER_TYPES, ddl
 from hearthroll.sources.tables import ARCHIVES, MANIFEST, read_table
 from hearthroll.storage.versions import VersionedTable
 from hearthroll.storage.workspace import output_folder, stage
-from hearthroll.streaming.runner import batch_writer, replay
+from hearthroll.streaming.runner import batch_writer, consume
 
 
 def archive_records(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/records", f"archive_id bigint, release_date date, {ddl(REGISTER_TYPES)}")
+    return VersionedTable(
+        spark, f"{output_dir}/records", f"archive_id bigint, release_date date, {ddl(REGISTER_TYPES)}"
+    )
 
 
 def archive_verdicts(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -38,16 +40,21 @@ def archive_writer(archives: DataFrame, output_dir: str, manifest: DataFrame) ->
         inspection = inspect_archives(arrived, new_ids.join(manifest, "archive_id"), ids_unique_in="archive_id")
         archive_records(spark, output_dir).append(inspection.sound_records(), version)
         # Verdicts come last: until they are stored, a replayed batch still counts its archives as new.
-        verdicts.append(new_ids.join(inspection.verdicts, "archive_id", "left").fillna({"verdict": "unlisted"}), version)
+        verdicts.append(
+            new_ids.join(inspection.verdicts, "archive_id", "left").fillna({"verdict": "unlisted"}), version
+        )
 
     return batch_writer(archives, output_dir, store)
 
 
 @job
-def stream_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the archives in, across a restart, and list each one's verdict and what was stored of it."""
+def stream_archive_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Stream the archives in, and list each one's verdict and what was stored of it."""
     folder = output_folder(spark, output_dir, "archive-stream")
-    replay(spark, data_dir, ARCHIVES, folder, partial(archive_writer, manifest=read_table(spark, data_dir, MANIFEST)))
+    make_writer = partial(archive_writer, manifest=read_table(spark, data_dir, MANIFEST))
+    consume(spark, data_dir, ARCHIVES, folder, make_writer, inbox)
     stored = archive_records(spark, folder).read().groupBy("archive_id")
     totals = stored.agg(F.count("*").alias("stored_rows"), F.sum("square").alias("stored_square"))
     return archive_verdicts(spark, folder).read().join(totals, "archive_id", "left").fillna({"stored_rows": 0})

@@ -1,7 +1,7 @@
 """Clean and monitor the update feed, and keep the latest record of each house in it.
 
 Two of these streams remember every update id in Spark's state store, in order to drop redeliveries.
-On a cluster, set ``spark.sql.streaming.stateStore.providerClass`` to RocksDB for them.
+On a cluster they need its RocksDB provider, which ``session.build_session`` selects.
 """
 
 from functools import partial
@@ -21,9 +21,11 @@ from hearthroll.schema import REGISTER_COLUMNS, REGISTER_TYPES, VALUE_COLUMNS, d
 from hearthroll.sources.tables import SCHEMAS, UPDATES
 from hearthroll.storage.versions import MergeTable, VersionedTable
 from hearthroll.storage.workspace import output_folder, stage
-from hearthroll.streaming.runner import batch_writer, replay
+from hearthroll.streaming.runner import batch_writer, consume
 
-_DAILY_COUNTS = ("updates", "withdrawals", "invalid_ids", "late_updates", "missing_years", "missing_squares", "missing_coordinates")
+_DAILY_COUNTS = (
+    "updates", "withdrawals", "invalid_ids", "late_updates", "missing_years", "missing_squares", "missing_coordinates"
+)
 
 
 def accepted_updates(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -48,8 +50,8 @@ def typed_log_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
 
 
 def latest_states(spark: SparkSession, output_dir: str) -> MergeTable:
-    values = ddl({name: REGISTER_TYPES[name] for name in VALUE_COLUMNS})
-    schema = f"house_id bigint, update_id bigint, changed_at timestamp, first_changed_at timestamp, withdrawn boolean, {values}"
+    change = "house_id bigint, update_id bigint, changed_at timestamp, first_changed_at timestamp, withdrawn boolean"
+    schema = f"{change}, {ddl({name: REGISTER_TYPES[name] for name in VALUE_COLUMNS})}"
 
     def resolve(rows: DataFrame) -> DataFrame:
         latest = latest_rows(rows, ["house_id"], UPDATE_ORDER, F.min("first_changed_at").alias("earliest"))
@@ -102,26 +104,32 @@ def daily_quality_writer(updates: DataFrame, output_dir: str) -> DataStreamWrite
 
 
 @job
-def stream_clean_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the feed into a typed log and a quarantine, across a restart, and list each update's outcome."""
+def stream_clean_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Stream the feed into a typed log and a quarantine, and list each update's outcome."""
     folder = output_folder(spark, output_dir, "typed-log")
-    replay(spark, data_dir, UPDATES, folder, typed_log_writer)
+    consume(spark, data_dir, UPDATES, folder, typed_log_writer, inbox)
     accepted = accepted_updates(spark, folder).read().withColumn("outcome", F.lit("accepted"))
     rejected = clean(quarantined_updates(spark, folder).read()).withColumnRenamed("reason", "outcome")
     return union_all([accepted, rejected]).select("update_id", "outcome", "changed_at", "withdrawn", *REGISTER_COLUMNS)
 
 
 @job
-def stream_latest_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the feed, across a restart, and return the latest record of every house that it touches."""
+def stream_latest_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Stream the feed, and return the latest record of every house that it touches."""
     folder = output_folder(spark, output_dir, "latest-state")
-    replay(spark, data_dir, UPDATES, folder, latest_state_writer)
+    consume(spark, data_dir, UPDATES, folder, latest_state_writer, inbox)
     return latest_states(spark, folder).read()
 
 
 @job
-def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the feed, across a restart, and return its volume, lateness and gaps by day and region."""
+def stream_daily_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Stream the feed, and return its volume, lateness and gaps by day and region."""
     folder = output_folder(spark, output_dir, "daily-quality")
-    replay(spark, data_dir, UPDATES, folder, daily_quality_writer)
+    consume(spark, data_dir, UPDATES, folder, daily_quality_writer, inbox)
     return daily_figures(spark, folder).read().drop("revision")

@@ -22,7 +22,10 @@ from hearthroll.schema import LISTING_COLUMNS, REGISTER_TYPES, ddl
 from hearthroll.sources.tables import UPDATES, read_houses
 from hearthroll.storage.versions import VersionedTable
 from hearthroll.storage.workspace import output_folder, stage
-from hearthroll.streaming.runner import batch_writer, replay
+from hearthroll.streaming.runner import batch_writer, consume
+
+_HISTOGRAM_SCHEMA = "region string, maintenance_year int, houses bigint"
+_RANKING_SCHEMA = "region string, position int, houses bigint, average_year double, median_year int"
 
 
 class RegionRanking:
@@ -32,24 +35,20 @@ class RegionRanking:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.register = stored_register(spark, f"{output_dir}/register", self.columns)
-        self.histogram = VersionedTable(spark, f"{output_dir}/histogram", "region string, maintenance_year int, houses bigint")
-        self.ranking = VersionedTable(
-            spark, f"{output_dir}/ranking", "region string, position int, houses bigint, average_year double, median_year int"
-        )
+        self.histogram = VersionedTable(spark, f"{output_dir}/histogram", _HISTOGRAM_SCHEMA)
+        self.ranking = VersionedTable(spark, f"{output_dir}/ranking", _RANKING_SCHEMA)
 
     def open(self, houses: DataFrame) -> None:
         """Start from the houses of an export, unless that has been done."""
         self.register.table.replace(as_opening_state(houses), number=0)
-        self._count([self._signed(self.register.read(), +1)], version=0)
+        self._publish([self._signed(self.register.read(), +1)], version=0)
 
     def apply(self, updates: DataFrame, version: int) -> None:
         """Take the touched houses out of the histogram as they were, and put them in as they are."""
         updates = stage(latest_per_house(updates))
         before = stage(self.register.read_keys(updates.select("house_id")))
         after = latest_per_house(before.unionByName(updates))
-        self._count([self.histogram.read(), self._signed(before, -1), self._signed(after, +1)], version)
-        regions = self.histogram.read().groupBy("region").agg(F.sum("houses").alias("houses"), *year_averages("houses"))
-        self.ranking.replace(numbered(regions, [F.desc("houses"), F.asc("region")]), version)
+        self._publish([self.histogram.read(), self._signed(before, -1), self._signed(after, +1)], version)
         self.register.merge(updates, version)
 
     def read(self) -> DataFrame:
@@ -58,9 +57,12 @@ class RegionRanking:
     def _signed(self, states: DataFrame, sign: int) -> DataFrame:
         return having(present(states), "region").select(*self.columns, F.lit(sign).alias("houses"))
 
-    def _count(self, terms: Sequence[DataFrame], version: int) -> None:
+    def _publish(self, terms: Sequence[DataFrame], version: int) -> None:
+        """Store the sum of the terms as the histogram, and the ranking that follows from it."""
         counts = union_all(terms).groupBy(*self.columns).agg(F.sum("houses").alias("houses"))
         self.histogram.replace(counts.where(F.col("houses") > 0), version)
+        regions = self.histogram.read().groupBy("region").agg(F.sum("houses").alias("houses"), *year_averages("houses"))
+        self.ranking.replace(numbered(regions, [F.desc("houses"), F.asc("region")]), version)
 
 
 class LargestHouses:
@@ -117,21 +119,25 @@ def ranking_writer(updates: DataFrame, output_dir: str, ranking: Ranking) -> Dat
     return batch_writer(usable(clean(updates), ranking.columns), output_dir, ranking.apply)
 
 
-def _follow_feed(spark: SparkSession, data_dir: str, folder: str, ranking: Ranking) -> DataFrame:
+def _follow_feed(spark: SparkSession, data_dir: str, folder: str, ranking: Ranking, inbox: str | None) -> DataFrame:
     ranking.open(read_houses(spark, data_dir, ranking.columns))
-    replay(spark, data_dir, UPDATES, folder, partial(ranking_writer, ranking=ranking))
+    consume(spark, data_dir, UPDATES, folder, partial(ranking_writer, ranking=ranking), inbox)
     return ranking.read()
 
 
 @job
-def stream_region_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_region_statistics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep the region ranking and year figures current as houses are added, corrected, moved and withdrawn."""
     folder = output_folder(spark, output_dir, "region-ranking")
-    return _follow_feed(spark, data_dir, folder, RegionRanking(spark, folder))
+    return _follow_feed(spark, data_dir, folder, RegionRanking(spark, folder), inbox)
 
 
 @job
-def stream_top_25(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_top_25(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep the 25 largest houses above 60 square metres current as areas are corrected and houses leave."""
     folder = output_folder(spark, output_dir, "largest-houses")
-    return _follow_feed(spark, data_dir, folder, LargestHouses(spark, folder))
+    return _follow_feed(spark, data_dir, folder, LargestHouses(spark, folder), inbox)

@@ -9,13 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from hearthroll.sources.tables import ARCHIVES, SCHEMAS, UPDATES, read_table
 from hearthroll.storage.workspace import temporary_stages
 
+# Given a streaming DataFrame and an output folder, sets up the writing of one to the other.
+WriterFactory = Callable[[DataFrame, str], DataStreamWriter]
+
+# A backlog is worked off in batches of about this size, so that a failure costs one batch and not all.
+BATCH_BYTES = 256 * 1024**3
+
 _ARRIVAL_COLUMN = {UPDATES: "published_at", ARCHIVES: "received_at"}
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+def read_inbox(spark: SparkSession, inbox: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of ``table``."""
-    limits = {} if max_bytes_per_batch is None else {"maxBytesPerTrigger": max_bytes_per_batch}
-    return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(inbox)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
 
 
 def batch_writer(stream: DataFrame, output_dir: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -37,21 +42,28 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 def replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    output_dir: str,
-    make_writer: Callable[[DataFrame, str], DataStreamWriter],
-    deliveries: int = 2,
+    spark: SparkSession, data_dir: str, table: str, output_dir: str, make_writer: WriterFactory, deliveries: int = 2
 ) -> None:
     """Backfill a stream from a stored table, in the order in which its rows once arrived.
 
     The time span is cut into equal deliveries. The stream stops after each, and resumes from its
     saved progress for the next.
     """
-    rows, arrival = read_table(spark, data_dir, table), F.unix_micros(_ARRIVAL_COLUMN[table])
-    first, last = rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
+    rows, arrival = read_table(spark, data_dir, table), F.col(_ARRIVAL_COLUMN[table])
+    first, last = rows.agg(*(F.zeroifnull(F.unix_micros(end(arrival))) for end in (F.min, F.max))).first()
     span, inbox = (last - first) // deliveries + 1, f"{output_dir}/inbox"
     for start in range(first, first + deliveries * span, span):
-        rows.where(arrival.between(start, start + span - 1)).write.mode("append").parquet(inbox)
+        # The bounds are timestamps, so that they reach the scan and it can skip the other deliveries.
+        since, until = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
+        rows.where(arrival.between(since, until)).write.mode("append").parquet(inbox)
+        catch_up(make_writer(read_inbox(spark, inbox, table), output_dir))
+
+
+def consume(
+    spark: SparkSession, data_dir: str, table: str, output_dir: str, make_writer: WriterFactory, inbox: str | None
+) -> None:
+    """Bring a stream up to date: from its live ``inbox``, or without one by replaying the stored ``table``."""
+    if inbox:
         catch_up(make_writer(read_inbox(spark, inbox, table), output_dir))
+    else:
+        replay(spark, data_dir, table, output_dir, make_writer)

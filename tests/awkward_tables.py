@@ -10,7 +10,23 @@ IDS = [
     *range(1, 140), "07", "7.0", " 7 ", "+8", "9,9", "1 0", "-0", -3, -3, None, "", "  ", "A-17", "4e5", ".5",
     2**53, 2**53 + 1, 2**53 + 1, 2**63 - 1, 2**63, -(2**63),
 ]
-JUNK = [None, "", " ", "\t", NBSP, "—", "NaN", "inf", "1e999", "1.5d", "0x1p3", "1_000", "1,2.3", "١٢", "12\N{LINE SEPARATOR}"]
+JUNK = [
+    None,
+    "",
+    " ",
+    "\t",
+    NBSP,
+    "—",
+    "NaN",
+    "inf",
+    "1e999",
+    "1.5d",
+    "0x1p3",
+    "1_000",
+    "1,2.3",
+    "١٢",
+    "12\N{LINE SEPARATOR}",
+]
 YEARS = [1799, 1800, "1799.9", 1969, 1970, "1 979", "1980.0", "1,98e3", 2020, "2025.9", 2026, -1970, 3e9]
 SQUARES = [0, "-0", -5, 0.001, 60, "60,01", 76, 76, 76, 344.4, "2 661.10", f"2{NBSP}661,1", 7e6, 7e6, "1e12"]
 POPULATIONS = [0, -2, 1, 4, "12.9", 55, 147, 2**31 - 1, 2**31 - 1, 2**31, "-0.5"]
@@ -20,21 +36,27 @@ POSITIONS = [
     (55.75, 37.61), (55.75, 37.61), (37.61, 55.75), (0, 0), ("-0", 0), (0, 10), (43.1, 131.9), (131.9, 43.1), (95, 200),
     (-33.4, -70.6), (65, 179.9995), (65, -179.9991), (90, 0), (89.9994, 120), (1e300, 5), (55.75, None), ("—", 37.61),
 ]
-REGIONS = ["Север"] * 6 + [" Север ", "север", "Север\t", "Cевер", "Юг", "Юг", "a/b=c%", "..", "007", "__HIVE_DEFAULT_PARTITION__",
-                           "Я" * 300, "😀", "\N{FULLWIDTH TILDE}", None, " "]
-LOCALITIES = ["Бор"] * 8 + ["бор", "БОР", "Бoр", "Бр", "Боры", "Обр", "Омск", "Омск", "Томск", "Я", "Ю", "Бор😀", None, ""]
+REGIONS = [
+    *["Север"] * 6, " Север ", "север", "Север\t", "Cевер", "Юг", "Юг", "a/b=c%", "..", "007",
+    "__HIVE_DEFAULT_PARTITION__", "Я" * 300, "😀", "\N{FULLWIDTH TILDE}", None, " ",
+]
+LOCALITIES = ["Бор"] * 8 + [
+    "бор", "БОР", "Бoр", "Бр", "Боры", "Обр", "Омск", "Омск", "Томск", "Я", "Ю", "Бор😀", None, ""
+]
 ADDRESSES = [
-    "ул. Мира, д. 7, к. 2", "УЛ.МИРА ,  Д.7 К.2", "с. Яр, пер. Новый, д. 14/2", "Мира 7", "д. , д. 5, пр-кт. им. Ленина",
-    " Б-Р . Южный,к.А", "ул\t. Мира, д 3", "наб.", "...", "стр. 3, ул. 8 Марта\nд. 1", None, " ",
+    "ул. Мира, д. 7, к. 2", "УЛ.МИРА ,  Д.7 К.2", "с. Яр, пер. Новый, д. 14/2", "Мира 7",
+    "д. , д. 5, пр-кт. им. Ленина", " Б-Р . Южный,к.А", "ул\t. Мира, д 3", "наб.", "...",
+    "стр. 3, ул. 8 Марта\nд. 1", None, " ",
     *(f"мкр. Лесной, д. {number}" for number in range(25)),
 ]
 DESCRIPTIONS = [
-    None, " ", "null", "Построен в 1961 году.", "был ПОСТРОЕН В 1700 ГОДУ, перепостроен в 1990 году", "построен  в 1950 году",
-    'дом "Заря", \\ путь\r\nвторая строка 😀', "длинный " * 6000, "длинный " * 6000 + "!",
+    None, " ", "null", "Построен в 1961 году.", "был ПОСТРОЕН В 1700 ГОДУ, перепостроен в 1990 году",
+    "построен  в 1950 году", 'дом "Заря", \\ путь\r\nвторая строка 😀', "длинный " * 6000, "длинный " * 6000 + "!",
 ]
 MOMENTS = [
     None, "1969-12-31 23:59:59.999999", "2024-12-15", "2025-01-31 23:59:59.999999", "2025-02-01", "2025-03-10 10:00",
-    "2025-03-10 10:05", "2025-03-10 10:20", "2025-03-10 10:40", "2025-03-10 11:00", "2025-03-10 11:30", "2025-06-30 23:59", "2025-07-01",
+    "2025-03-10 10:05", "2025-03-10 10:20", "2025-03-10 10:40", "2025-03-10 11:00", "2025-03-10 11:30",
+    "2025-06-30 23:59", "2025-07-01",
 ]
 PUBLICATIONS = ["2025-01-05", "2025-02-02", "2025-02-02 00:00:00.000001", "2025-03-11 10:05", "2025-07-01"]
 
@@ -68,7 +90,9 @@ def awkward_tables(seed=0):
     prior += [{**row, "square": "99"} for row in chance.sample(current, 20)]
 
     # A few busy houses switch between few states, so many of their updates change nothing.
-    states = [_values(chance), _values(chance), {name: value for name, value in current[0].items() if name != "house_id"}]
+    states = [
+        _values(chance), _values(chance), {name: value for name, value in current[0].items() if name != "house_id"}
+    ]
     updates = []
     for update_id in chance.sample(range(1000), 260):
         is_busy = chance.random() < 0.6

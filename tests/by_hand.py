@@ -145,7 +145,9 @@ class Archive:
 
 def judged_archives(data_dir, scope="release_date"):
     contents = {row["archive_id"]: row["content"] for row in read_rows(data_dir, "house_archives")}
-    archives = [Archive(**row, content=contents.get(row["archive_id"])) for row in read_rows(data_dir, "archive_manifest")]
+    archives = [
+        Archive(**row, content=contents.get(row["archive_id"])) for row in read_rows(data_dir, "archive_manifest")
+    ]
     for archive in archives:
         archive.verdict = archive.judge_alone()
     sound = [archive for archive in archives if archive.verdict == "ok"]

@@ -50,7 +50,9 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(), **four_releases(), house_files=damaged_files())
+    return write_tables(
+        tmp_path_factory.mktemp("awkward"), **awkward_tables(), **four_releases(), house_files=damaged_files()
+    )
 
 
 @pytest.fixture(scope="session")

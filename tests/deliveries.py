@@ -11,7 +11,8 @@ FIRST, SECOND, OVERLAPPING, DAMAGED = (date(2024, month, 1) for month in (3, 6,
 
 
 def record(house_id, square="100", year="1970", region="Север"):
-    return f'{house_id},"55,75",37.61,{year},{square},12.0,{region},Бор,"ул. Мира, д. {house_id}",,7001.0,"дом ""Заря"""'
+    address = f"ул. Мира, д. {house_id}"
+    return f'{house_id},"55,75",37.61,{year},{square},12.0,{region},Бор,"{address}",,7001.0,"дом ""Заря"""'
 
 
 def text_of(*lines, end="\n"):
@@ -26,8 +27,22 @@ def damaged_files():
         (utf16(text_of(record(4), end="\r").rstrip()), None),
         (utf16(f"{quoted_header}\n{record(5)}\r\n\r\n \t\n{record(6)}\n\n"), 2),
         (utf16(text_of("," * 11, '" ","",,,,,,,,,,', "\t" + "," * 11, record("abc"), record(-4))), 5),
-        (utf16(text_of(record(7), record(8) + ",extra", "9,short", "\N{NO-BREAK SPACE}", "\x1c\x85", "\N{ZERO WIDTH SPACE}")), 6),
-        (utf16(text_of('10, a "b" ,a""b,\\,null,"\\"," x ",,,,,"open, ""to the end', '11,,,,,,,,,,,"', '12,,,,,,,,,,,""""')), 3),
+        (
+            utf16(
+                text_of(
+                    record(7), record(8) + ",extra", "9,short", "\N{NO-BREAK SPACE}", "\x1c\x85", "\N{ZERO WIDTH SPACE}"
+                )
+            ),
+            6,
+        ),
+        (
+            utf16(
+                text_of(
+                    '10, a "b" ,a""b,\\,null,"\\"," x ",,,,,"open, ""to the end', '11,,,,,,,,,,,"', '12,,,,,,,,,,,""""'
+                )
+            ),
+            3,
+        ),
         (utf16(text_of('13,,,,,,,,,,,"broken', 'inside quotes"')), 1),
         (utf16(text_of("14,,,,,,😀,a\N{LINE SEPARATOR}b\x0b\x0c\x85,\x00,\N{BYTE ORDER MARK},," + "я" * 600_000)), 1),
         (utf16(HEADER), 0),
@@ -52,7 +67,13 @@ def damaged_files():
         (utf16(text_of(*map(record, range(10, 5000)), end="\r\n")), 4990),
     ]
     return [
-        {"file_id": number, "file_name": "same.csv", "received_at": utc("2024-12-01"), "expected_rows": rows, "content": content}
+        {
+            "file_id": number,
+            "file_name": "same.csv",
+            "received_at": utc("2024-12-01"),
+            "expected_rows": rows,
+            "content": content,
+        }
         for number, (content, rows) in enumerate(contents, start=1)
     ]
 
@@ -68,7 +89,9 @@ class Publisher:
         content = zipped({member: utf16(text_of(*lines))}) if content is None else content
         if received:
             arrival = utc("2024-01-01") + timedelta(days=self._last_id * 37 % 300)
-            self.archives.append({"archive_id": self._last_id, "file_name": "a.zip", "received_at": arrival, "content": content})
+            self.archives.append(
+                {"archive_id": self._last_id, "file_name": "a.zip", "received_at": arrival, "content": content}
+            )
         if release:
             self.manifest.append(
                 {
@@ -90,8 +113,19 @@ def four_releases():
     publisher = Publisher()
     add = publisher.add
     add(FIRST, record(1, "900"), record(2), record(3))
-    add(SECOND, record(1, "2 661.10", year="1799"), record(2, "60"), record(4, "—", region=""), record(2**53 + 1, "61", "1985"))
-    add(SECOND, rows=1, member="export/r.csv", content=zipped({MEMBER: b"x", "export/r.csv": utf16(text_of(record(5), end="\r"), "be")}))
+    add(
+        SECOND,
+        record(1, "2 661.10", year="1799"),
+        record(2, "60"),
+        record(4, "—", region=""),
+        record(2**53 + 1, "61", "1985"),
+    )
+    add(
+        SECOND,
+        rows=1,
+        member="export/r.csv",
+        content=zipped({MEMBER: b"x", "export/r.csv": utf16(text_of(record(5), end="\r"), "be")}),
+    )
     add(SECOND)
     add(OVERLAPPING, record(1), record(6))
     add(OVERLAPPING, record("06"))

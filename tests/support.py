@@ -98,7 +98,9 @@ def run_sql(data_dir, statement):
 def tuples(table):
     """The rows of a DataFrame or Arrow table, with times as naive UTC."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    columns = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
+    columns = (
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    )
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
@@ -115,7 +117,9 @@ def _same(left, right):
 
 def assert_same_rows(actual, expected):
     """Compare as multisets, allowing for the order in which doubles were added up."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else tuples(rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows if isinstance(rows, list) else tuples(rows), key=_sort_key) for rows in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected)

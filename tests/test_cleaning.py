@@ -58,7 +58,9 @@ def test_reporting_year_bounds_the_year_built(spark):
     this_year = date.today().year
     years = [1799, 1800, 2000, this_year, this_year + 1]
     raw = spark.createDataFrame([raw_row(1, maintenance_year=year) for year in years], ddl(RAW_TYPES))
-    for setting, expected in (("1999", [None, 1800, None, None, None]), ("current", [None, 1800, 2000, this_year, None])):
+    for setting, expected in (
+        ("1999", [None, 1800, None, None, None]), ("current", [None, 1800, 2000, this_year, None])
+    ):
         with configured(spark, {REPORTING_YEAR: setting}):
             assert [row.maintenance_year for row in clean(raw).collect()] == expected
 
@@ -77,7 +79,9 @@ def test_every_short_line_is_split_like_a_character_by_character_reading(spark):
     for _ in range(7):
         lines = ["", *(line + char for line in lines for char in '",a')]
     fields = F.transform(split_fields(F.col("line")), field_value)
-    for line, actual in tuples(spark.createDataFrame([(line,) for line in lines], "line string").select("line", fields)):
+    for line, actual in tuples(
+        spark.createDataFrame([(line,) for line in lines], "line string").select("line", fields)
+    ):
         expected = by_hand.fields_of(line)
         assert len(actual) == len(expected), line
         # The format does not say what text after a closing quote means.

@@ -46,5 +46,7 @@ def test_one_zip_file_goes_all_the_way_to_a_database(run, spark, tmp_path):
     assert run(*common, "--md5", "0" * 32) == 1
     assert not (tmp_path / "out").exists()
     assert run(*common, "--md5", hashlib.md5(archive.read_bytes()).hexdigest(), "--jdbc-url", url) == 0
-    assert json.loads((latest_folder(spark, tmp_path / "out" / "results") / REPORT_FILE).read_text("utf-8"))["row_count"] == 2
+    assert json.loads(
+        (latest_folder(spark, tmp_path / "out" / "results") / REPORT_FILE).read_text("utf-8")
+    )["row_count"] == 2
     assert spark.table(table).count() == DatabaseTable(spark, url, table).count() == 2

@@ -41,7 +41,9 @@ def _check_quantiles(estimates, houses):
         if region is not None:
             groups["region", region].append(square)
     estimates = tuples(estimates)
-    assert Counter(row[:3] for row in estimates) == {(*group, percent): 1 for group in groups for percent in (1, 25, 50, 75, 99)}
+    assert Counter(row[:3] for row in estimates) == {
+        (*group, percent): 1 for group in groups for percent in (1, 25, 50, 75, 99)
+    }
     for scope, region, percent, count, square in estimates:
         values = groups[scope, region]
         first, last, slack = bisect_left(values, square) + 1, bisect_right(values, square), count / 1000 + 1
@@ -51,12 +53,17 @@ def _check_quantiles(estimates, houses):
 
 def _check_distinct(estimates, houses):
     groups = defaultdict(list)
-    for region, *values in tuples(houses.select("region", "house_id", "full_address", "locality_name", "communal_service_id")):
+    for region, *values in tuples(
+        houses.select("region", "house_id", "full_address", "locality_name", "communal_service_id")
+    ):
         groups[region].append(values)
     estimates = tuples(estimates)
     assert {row[0]: row[1] for row in estimates} == {region: len(rows) for region, rows in groups.items()}
     for region, _, *counts in estimates:
-        assert all(_is_close(count, len(set(column) - {None})) for count, column in zip(counts, zip(*groups[region]), strict=True))
+        assert all(
+            _is_close(count, len(set(column) - {None}))
+            for count, column in zip(counts, zip(*groups[region]), strict=True)
+        )
 
 
 def _check_frequent(estimates, houses):
@@ -75,7 +82,9 @@ def _check_changed(estimates, updates):
     assert [row[0] for row in estimates] == sorted(days)
     for day, *counts in estimates:
         for count, reach in zip(counts, (0, 29, 100_000), strict=True):
-            assert _is_close(count, len(set().union(*(days[other] for other in days if day - timedelta(reach) <= other <= day))))
+            assert _is_close(
+                count, len(set().union(*(days[other] for other in days if day - timedelta(reach) <= other <= day)))
+            )
 
 
 def test_area_quantiles(spark, data_dir):

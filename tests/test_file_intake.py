@@ -38,11 +38,17 @@ def test_header_audit(spark, data_dir, delivered):
             return "encoding", None, None
         names = [name or "" for name in by_hand.fields_of(lines[0])] if lines and lines[0] else []
         wanted = list(REGISTER_COLUMNS)
-        verdicts = {"ok": names == wanted, "case": [name.lower() for name in names] == wanted, "order": sorted(names) == sorted(wanted)}
+        verdicts = {
+            "ok": names == wanted,
+            "case": [name.lower() for name in names] == wanted,
+            "order": sorted(names) == sorted(wanted),
+        }
         differences = (place for place, (got, name) in enumerate(zip_longest(names, wanted), start=1) if got != name)
         return next(filter(verdicts.get, verdicts), "other"), len(names), next(differences, None)
 
-    assert_same_rows(files.header_audit(spark, data_dir), [(file["file_id"], *audit(file["lines"])) for file in delivered])
+    assert_same_rows(
+        files.header_audit(spark, data_dir), [(file["file_id"], *audit(file["lines"])) for file in delivered]
+    )
 
 
 def test_line_audit(spark, data_dir, delivered):
@@ -138,7 +144,9 @@ def test_blocks_give_the_same_lines_wherever_they_are_cut(text, order, block_cha
 def test_no_damage_to_an_archive_raises(compression):
     archive = zipped({MEMBER: utf16(text_of(record(1)))}, compression)
     for place in range(len(archive)):
-        for damaged in (archive[:place], *(archive[:place] + byte + archive[place + 1 :] for byte in (b"\x00", b"\x01", b"\xff"))):
+        for damaged in (
+            archive[:place], *(archive[:place] + byte + archive[place + 1 :] for byte in (b"\x00", b"\x01", b"\xff"))
+        ):
             assert find_fault(damaged, MEMBER) == by_hand.member_lines(damaged, MEMBER)[1]
 
 

@@ -33,12 +33,17 @@ def test_spellings_of_a_name_fall_together(spark):
 
 
 def _house(house_id, address, latitude=None, locality="Борисово", region="Северный край", square=None):
-    return raw_row(house_id, address=address, latitude=latitude, longitude=40, locality_name=locality, region=region, square=square)
+    return raw_row(
+        house_id, address=address, latitude=latitude, longitude=40, locality_name=locality, region=region, square=square
+    )
 
 
 def test_each_rule_matches_what_it_should_and_no_more(spark, tmp_path):
     current = [_house(number, f"ул. Садовая, д. {number}", 50 + number / 5000) for number in range(1, 21)]
-    current += [_house(40 + index, f"ул. {street}, д. 1", 55) for index, street in enumerate(["Аа", "Бб", "Вв", "Гг", "Жж", "Зз"])]
+    current += [
+        _house(40 + index, f"ул. {street}, д. 1", 55)
+        for index, street in enumerate(["Аа", "Бб", "Вв", "Гг", "Жж", "Зз"])
+    ]
     prior = [
         _house(1, "ул. Прежняя, д. 90", 50.0003),
         _house(2, "ул. Чужая, д. 3", 60, locality="Омск"),
@@ -59,7 +64,11 @@ def test_every_record_belongs_to_one_building(spark, data_dir):
     buildings = defaultdict(list)
     for row in fuzzy_building_match(spark, data_dir).collect():
         buildings[row.building_export, row.building_id].append(row)
-    records = [(export, row.house_id) for export in ("houses_prior", "houses_raw") for row in read_houses(spark, data_dir, ["square"], export).collect()]
+    records = [
+        (export, row.house_id)
+        for export in ("houses_prior", "houses_raw")
+        for row in read_houses(spark, data_dir, ["square"], export).collect()
+    ]
     assert sorted((row.export, row.house_id) for rows in buildings.values() for row in rows) == sorted(records)
     for name, rows in buildings.items():
         assert name in [(row.export, row.house_id) for row in rows]

@@ -17,7 +17,11 @@ def _outside_training(houses, target):
     """The training values, and the id, role and actual value of each house that must get a prediction."""
     houses = tuples(houses.select("house_id", target))
     training = [value for house_id, value in houses if value is not None and house_id % 5]
-    others = [(house_id, "missing" if value is None else "holdout", value) for house_id, value in houses if value is None or not house_id % 5]
+    others = [
+        (house_id, "missing" if value is None else "holdout", value)
+        for house_id, value in houses
+        if value is None or not house_id % 5
+    ]
     return training, others if training else []
 
 
@@ -28,14 +32,18 @@ def _with_holdout_changed(houses, target, value):
 
 def test_every_house_outside_training_gets_a_possible_year(spark, data_dir):
     predictions = tuples(year_prediction(spark, data_dir))
-    assert_same_rows([row[:3] for row in predictions], _outside_training(read_houses(spark, data_dir), "maintenance_year")[1])
+    assert_same_rows(
+        [row[:3] for row in predictions], _outside_training(read_houses(spark, data_dir), "maintenance_year")[1]
+    )
     assert all(1800 <= row[3] <= 2025 for row in predictions)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_year_model_beats_the_median_on_the_holdout(spark, data_root, scale, tmp_path):
     data_dir = str(data_root / scale)
-    holdout = np.array([row[2:] for row in tuples(year_prediction(spark, data_dir, str(tmp_path))) if row[1] == "holdout"])
+    holdout = np.array(
+        [row[2:] for row in tuples(year_prediction(spark, data_dir, str(tmp_path))) if row[1] == "holdout"]
+    )
     median = lower_middle(_outside_training(read_houses(spark, data_dir), "maintenance_year")[0])
     error, baseline = np.abs(holdout[:, 0] - holdout[:, 1]).mean(), np.abs(holdout[:, 0] - median).mean()
     assert error < 0.6 * baseline
@@ -44,7 +52,9 @@ def test_year_model_beats_the_median_on_the_holdout(spark, data_root, scale, tmp
 
 def test_holdout_years_do_not_reach_the_model(spark, data_root):
     houses = read_houses(spark, str(data_root / "sf0.001"))
-    honest, tampered = (predict_years(rows)[0] for rows in (houses, _with_holdout_changed(houses, "maintenance_year", 1801)))
+    honest, tampered = (
+        predict_years(rows)[0] for rows in (houses, _with_holdout_changed(houses, "maintenance_year", 1801))
+    )
     assert_same_rows(tampered.drop("actual_year"), honest.drop("actual_year"))
 
 
@@ -56,7 +66,9 @@ def test_year_model_copes_with_next_to_no_training(spark, tmp_path, years):
 
 
 def test_models_predict_nothing_without_training(spark, tmp_path):
-    rows = [raw_row(5, latitude=1, longitude=1, maintenance_year=1950, region="Юг"), raw_row(6, latitude=1, longitude=1)]
+    rows = [
+        raw_row(5, latitude=1, longitude=1, maintenance_year=1950, region="Юг"), raw_row(6, latitude=1, longitude=1)
+    ]
     data_dir = write_tables(tmp_path, houses_raw=rows)
     assert year_prediction(spark, data_dir).isEmpty() and region_from_coordinates(spark, data_dir).isEmpty()
 
@@ -70,7 +82,9 @@ def test_every_located_house_outside_training_gets_a_known_region(spark, data_di
 
 def test_a_house_far_from_all_training_still_gets_a_region(spark, tmp_path):
     rows = [raw_row(1, latitude=60, longitude=100, region="Север"), raw_row(2, latitude=-60, longitude=-100)]
-    assert tuples(region_from_coordinates(spark, write_tables(tmp_path, houses_raw=rows))) == [(2, "missing", None, "Север")]
+    assert tuples(region_from_coordinates(spark, write_tables(tmp_path, houses_raw=rows))) == [
+        (2, "missing", None, "Север")
+    ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -125,7 +139,9 @@ def test_segments_explain_most_of_the_variance(spark, data_root, tmp_path):
     ids=["identical", "two kinds", "nearly identical"],
 )
 def test_segments_of_houses_that_hardly_differ(spark, tmp_path, squares):
-    rows = [raw_row(house_id, maintenance_year=1970, square=square, population=3) for house_id, square in enumerate(squares)]
+    rows = [
+        raw_row(house_id, maintenance_year=1970, square=square, population=3) for house_id, square in enumerate(squares)
+    ]
     _check_segments(spark, write_tables(tmp_path / "data", houses_raw=rows), tmp_path)
 
 
@@ -159,7 +175,13 @@ def test_planted_errors_score_highest_for_the_right_reason(spark, tmp_path):
         2006: ("local_year", {"maintenance_year": 1905}),
         2008: ("occupancy", {"square": 3900, "population": 5}),
     }
-    rows = [*map(house, range(2000)), raw_row(3000), *(house(house_id, **values) for house_id, (_, values) in errors.items())]
+    rows = [
+        *map(house, range(2000)),
+        raw_row(3000),
+        *(house(house_id, **values) for house_id, (_, values) in errors.items()),
+    ]
     scores = record_anomaly_scores(spark, write_tables(tmp_path, houses_raw=rows)).orderBy(F.desc("score")).collect()
-    assert {row.house_id: row.main_reason for row in scores[:5]} == {house_id: reason for house_id, (reason, _) in errors.items()}
+    assert {row.house_id: row.main_reason for row in scores[:5]} == {
+        house_id: reason for house_id, (reason, _) in errors.items()
+    }
     assert next((row.score, row.main_reason) for row in scores if row.house_id == 3000) == (0, None)

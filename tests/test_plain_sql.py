@@ -21,7 +21,9 @@ JOBS_WITH_LOOKUPS = [
 
 
 def _columns(table):
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def _compare(spark, name, data_dir):

@@ -45,12 +45,16 @@ def test_the_area_threshold_reaches_the_stored_table(plan_of):
     assert "GreaterThan(square,60.0)" in plan_of("top_25_houses_over_60")
 
 
-@pytest.mark.parametrize("name", ["top_houses_per_region", "top_localities_per_region", "regional_audit_sample", "rejected_value_ranking"])
+@pytest.mark.parametrize(
+    "name", ["top_houses_per_region", "top_localities_per_region", "regional_audit_sample", "rejected_value_ranking"]
+)
 def test_each_task_cuts_a_group_to_its_top_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["area_extremes_by_region", "deduplicate_houses", "column_profile", "parse_outcome_profile", "stock_rollup"])
+@pytest.mark.parametrize(
+    "name", ["area_extremes_by_region", "deduplicate_houses", "column_profile", "parse_outcome_profile", "stock_rollup"]
+)
 def test_the_export_is_scanned_once(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
 

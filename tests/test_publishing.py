@@ -58,7 +58,9 @@ def test_an_incomplete_load_fails_and_leaves_the_old_rows(spark, awkward_dir, tm
 
 
 def test_a_new_catalog_finds_the_published_rows(spark, awkward_dir, tmp_path):
-    summary = ServingTable(spark, unused_table_name(), str(tmp_path)).load(read_cleaned(spark, awkward_dir), F.lit("a.csv"))
+    summary = ServingTable(spark, unused_table_name(), str(tmp_path)).load(
+        read_cleaned(spark, awkward_dir), F.lit("a.csv")
+    )
     assert ServingTable(spark, unused_table_name(), str(tmp_path)).read().count() == summary.loaded_rows
 
 
@@ -68,7 +70,9 @@ def test_database_load_sends_short_batches_and_can_be_repeated(spark, awkward_di
         summary = table.load(read_cleaned(spark, awkward_dir, export), F.lit(export))
     assert summary == _load_summary(awkward_dir)
     assert table.read().where(F.isnull("loaded_at")).isEmpty()
-    assert_same_rows(table.read().drop("loaded_at"), rows_to_load(read_cleaned(spark, awkward_dir), F.lit(CURRENT_EXPORT)))
+    assert_same_rows(
+        table.read().drop("loaded_at"), rows_to_load(read_cleaned(spark, awkward_dir), F.lit(CURRENT_EXPORT))
+    )
     connections = spark.read.jdbc(table.url, "SYSCS_DIAG.TRANSACTION_TABLE").select("TYPE").collect()
     assert [row.TYPE for row in connections].count("UserTransaction") == 1
 

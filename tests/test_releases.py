@@ -8,7 +8,7 @@ from hearthroll.errors import QualityError
 from hearthroll.operators.inspection import CHECKS
 from hearthroll.plans.intake.archives import zip_member_scan
 from hearthroll.plans.quality.gates import quality_gate, row_count_check
-from hearthroll.plans.releases.refresh import refresh_release, registry_refresh, registry_refresh_restart
+from hearthroll.plans.releases.refresh import publish_release, registry_refresh, registry_refresh_restart
 from hearthroll.plans.releases.salvage import partial_release_merge
 from hearthroll.plans.releases.validation import inspect_releases, release_ingest, release_quality_gate, release_report
 from hearthroll.schema import LISTING_COLUMNS
@@ -30,7 +30,10 @@ def _newest_passing(archives):
 
 def _gate_rows(archives):
     passing = by_hand.passing_releases(archives)
-    return [(archive.archive_id, archive.release_date, archive.verdict, archive.release_date in passing) for archive in archives]
+    return [
+        (archive.archive_id, archive.release_date, archive.verdict, archive.release_date in passing)
+        for archive in archives
+    ]
 
 
 def _report(archives):
@@ -39,7 +42,10 @@ def _report(archives):
 
     def top_10(column):
         counts = Counter(house[column] for house in houses if house[column])
-        return [{column: name, "count": counts[name]} for name in sorted(counts, key=lambda name: (-counts[name], name))[:10]]
+        return [
+            {column: name, "count": counts[name]}
+            for name in sorted(counts, key=lambda name: (-counts[name], name))[:10]
+        ]
 
     sized = [house for house in houses if house["region"] and house["square"] is not None]
     extremes = []
@@ -60,12 +66,16 @@ def _report(archives):
             "missing_squares": sum(house["square"] is None for house in houses),
             "missing_coordinates": sum(None in (house["latitude"], house["longitude"]) for house in houses),
         },
-        "year_statistics": {"average_year": sum(years) / len(years) if years else None, "median_year": by_hand.lower_middle(years)},
+        "year_statistics": {
+            "average_year": sum(years) / len(years) if years else None, "median_year": by_hand.lower_middle(years)
+        },
         "top_10_regions": top_10("region"),
         "top_10_cities": top_10("locality_name"),
         "area_extremes_by_region": extremes,
         "buildings_by_decade": [
-            {"decade": decade, "count": count} for decade, count in sorted(Counter(year // 10 * 10 for year in years).items())
+            {"decade": decade, "count": count} for decade, count in sorted(
+                Counter(year // 10 * 10 for year in years).items()
+            )
         ],
     }
 
@@ -129,7 +139,10 @@ def test_row_count_check(spark, tmp_path):
 def test_ingest_keeps_only_whole_releases(spark, data_dir, archives, tmp_path):
     passing = by_hand.passing_releases(archives)
     expected = [
-        (release, archive.archive_id, *house.values()) for release in passing for archive in passing[release] for house in archive.houses
+        (release, archive.archive_id, *house.values())
+        for release in passing
+        for archive in passing[release]
+        for house in archive.houses
     ]
     assert_same_rows(release_ingest(spark, data_dir, str(tmp_path)), expected)
     partitions = {path.name for path in latest_folder(spark, tmp_path / "houses").iterdir() if path.is_dir()}
@@ -137,10 +150,15 @@ def test_ingest_keeps_only_whole_releases(spark, data_dir, archives, tmp_path):
 
 
 def _check_reports(spark, data_dir, output):
-    documents = {release: _report(parts) for release, parts in by_hand.passing_releases(by_hand.judged_archives(data_dir)).items()}
+    documents = {
+        release: _report(parts)
+        for release, parts in by_hand.passing_releases(by_hand.judged_archives(data_dir)).items()
+    }
     expected = []
     for release, document in documents.items():
-        sections = [section.values() if isinstance(section, dict) else [section] for section in list(document.values())[1:]]
+        sections = [
+            section.values() if isinstance(section, dict) else [section] for section in list(document.values())[1:]
+        ]
         expected.append((release, *(figure for section in sections for figure in section)))
     assert_same_rows(release_report(spark, data_dir, str(output)), expected)
     written = sorted(latest_folder(spark, output / "reports").glob("release_date=*/*.json"))
@@ -179,23 +197,25 @@ def test_interrupted_refresh_ends_like_an_undisturbed_one(spark, data_dir, archi
 
 def test_failed_release_names_its_checks_and_changes_nothing(spark, awkward_dir, tmp_path):
     inspection, table = inspect_releases(spark, awkward_dir), unused_table_name()
-    refresh_release(inspection, FIRST, str(tmp_path), table)
+    publish_release(inspection, FIRST, str(tmp_path), table)
     files, rows = files_under(tmp_path), tuples(spark.table(table))
 
     with pytest.raises(QualityError, match=r"2024-09-01.*duplicate_id \(2\)"):
-        refresh_release(inspection, OVERLAPPING, str(tmp_path), table)
+        publish_release(inspection, OVERLAPPING, str(tmp_path), table)
     with pytest.raises(QualityError) as failure:
-        refresh_release(inspection, DAMAGED, str(tmp_path), table)
+        publish_release(inspection, DAMAGED, str(tmp_path), table)
     assert tuple(failure.value.failures) == CHECKS
     with pytest.raises(LookupError):
-        refresh_release(inspection, date(1999, 1, 1), str(tmp_path), table)
+        publish_release(inspection, date(1999, 1, 1), str(tmp_path), table)
     assert (files_under(tmp_path), tuples(spark.table(table))) == (files, rows)
 
 
 def _check_salvage(spark, data_dir, output):
     archives = by_hand.judged_archives(data_dir)
     start = max(by_hand.passing_releases(archives), default=date.min)
-    considered = sorted((archive for archive in archives if archive.release_date >= start), key=lambda archive: archive.release_date)
+    considered = sorted(
+        (archive for archive in archives if archive.release_date >= start), key=lambda archive: archive.release_date
+    )
     standing = {
         house["house_id"]: (*house.values(), archive.release_date, archive.archive_id)
         for archive in considered
@@ -203,7 +223,9 @@ def _check_salvage(spark, data_dir, output):
         for house in archive.houses
     }
     assert_same_rows(partial_release_merge(spark, data_dir, str(output)), list(standing.values()))
-    skipped = [(archive.archive_id, archive.release_date, archive.verdict) for archive in considered if archive.verdict != "ok"]
+    skipped = [
+        (archive.archive_id, archive.release_date, archive.verdict) for archive in considered if archive.verdict != "ok"
+    ]
     assert_same_rows(latest(spark, output / "skipped_archives"), skipped)
 
 
@@ -212,7 +234,8 @@ def test_salvage_merges_sound_archives_of_later_releases(spark, data_dir, tmp_pa
 
 
 def test_salvage_without_any_sound_release_can_be_repeated(spark, tmp_path):
-    publisher = Publisher().add(FIRST, record(1), record(2)).add(FIRST, "bad").add(SECOND, record(2, "")).add(SECOND, "bad")
+    publisher = Publisher().add(FIRST, record(1), record(2)).add(FIRST, "bad")
+    publisher.add(SECOND, record(2, "")).add(SECOND, "bad")
     data_dir = write_tables(tmp_path / "data", **publisher.tables())
     _check_salvage(spark, data_dir, tmp_path)
     _check_salvage(spark, data_dir, tmp_path)

@@ -23,13 +23,22 @@ HOUSES = [
 ]
 REGIONS = [("Север", 3), ("Юг", 3), ("Восток", 1), ("Запад", 1)]
 CITIES = [("Бор", 3), ("Омск", 2), ("Яр", 2), ("Азов", 1)]
-EXTREMES = [("Восток", "max", 7), ("Восток", "min", 7), ("Север", "max", 1), ("Север", "min", 3), ("Юг", "max", 4), ("Юг", "min", 5)]
+EXTREMES = [
+    ("Восток", "max", 7),
+    ("Восток", "min", 7),
+    ("Север", "max", 1),
+    ("Север", "min", 3),
+    ("Юг", "max", 4),
+    ("Юг", "min", 5),
+]
 DECADES = [(1800, 1), (1960, 1), (1970, 2), (1980, 1), (2020, 1)]
 
 
 @pytest.fixture(scope="module")
 def nine(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("nine"), houses_raw=[raw_row(**dict(zip(COLUMNS, house))) for house in HOUSES])
+    return write_tables(
+        tmp_path_factory.mktemp("nine"), houses_raw=[raw_row(**dict(zip(COLUMNS, house))) for house in HOUSES]
+    )
 
 
 def test_either_missing_coordinate_counts_once(spark, nine):
@@ -79,4 +88,6 @@ def test_report_document_is_nested_and_ordered(spark, nine, tmp_path):
     assert report["year_statistics"]["median_year"] == 1970
     for section, expected in (("top_10_regions", REGIONS), ("top_10_cities", CITIES), ("buildings_by_decade", DECADES)):
         assert [tuple(entry.values()) for entry in report[section]] == expected
-    assert [(entry["region"], entry["extreme"], entry["house_id"]) for entry in report["area_extremes_by_region"]] == EXTREMES
+    assert [
+        (entry["region"], entry["extreme"], entry["house_id"]) for entry in report["area_extremes_by_region"]
+    ] == EXTREMES

@@ -52,7 +52,9 @@ def _archive_outcomes(data_dir):
         archive = listed.get(archive_id)
         houses = archive.houses if archive and archive.verdict == "ok" else []
         squares = [house["square"] for house in houses if house["square"] is not None]
-        outcomes.append((archive_id, archive.verdict if archive else "unlisted", len(houses), sum(squares) if squares else None))
+        outcomes.append(
+            (archive_id, archive.verdict if archive else "unlisted", len(houses), sum(squares) if squares else None)
+        )
         records += [(archive_id, archive.release_date, *house.values()) for house in houses]
     return outcomes, records
 
@@ -62,7 +64,9 @@ def test_archive_ingest(spark, data_dir):
 
 
 def test_each_archive_is_stored_exactly_once(spark, awkward_dir, tmp_path, rough_ride):
-    rough_ride(ARCHIVES, partial(arrivals.archive_writer, manifest=read_table(spark, awkward_dir, MANIFEST)), "verdicts")
+    rough_ride(
+        ARCHIVES, partial(arrivals.archive_writer, manifest=read_table(spark, awkward_dir, MANIFEST)), "verdicts"
+    )
     outcomes, records = _archive_outcomes(awkward_dir)
     assert_same_rows(arrivals.archive_verdicts(spark, str(tmp_path)).read(), [outcome[:2] for outcome in outcomes])
     assert_same_rows(arrivals.archive_records(spark, str(tmp_path)).read(), records)
@@ -80,7 +84,9 @@ def test_each_update_is_in_exactly_one_output(spark, awkward_dir, tmp_path, roug
 
 def test_latest_state(spark, awkward_dir, tmp_path, rough_ride):
     rough_ride(UPDATES, feed.latest_state_writer, "latest_states")
-    assert_same_rows(feed.latest_states(spark, str(tmp_path)).read(), run_sql(awkward_dir, plain_sql(feed.stream_latest_state)))
+    assert_same_rows(
+        feed.latest_states(spark, str(tmp_path)).read(), run_sql(awkward_dir, plain_sql(feed.stream_latest_state))
+    )
 
 
 def test_late_updates_revise_their_own_day(spark, awkward_dir, tmp_path, rough_ride):
@@ -91,7 +97,10 @@ def test_late_updates_revise_their_own_day(spark, awkward_dir, tmp_path, rough_r
 
 @pytest.mark.parametrize(
     ("make_ranking", "job"),
-    [(rankings.RegionRanking, rankings.stream_region_statistics), (partial(rankings.LargestHouses, reserve=3), rankings.stream_top_25)],
+    [
+        (rankings.RegionRanking, rankings.stream_region_statistics),
+        (partial(rankings.LargestHouses, reserve=3), rankings.stream_top_25),
+    ],
     ids=["regions", "largest houses"],
 )
 def test_rankings(spark, awkward_dir, tmp_path, rough_ride, make_ranking, job):
@@ -102,7 +111,9 @@ def test_rankings(spark, awkward_dir, tmp_path, rough_ride, make_ranking, job):
 
 
 def test_houses_from_beyond_the_shortlist_move_up(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "data", houses_raw=[raw_row(house_id, square=1000 - house_id) for house_id in range(1, 9)])
+    data_dir = write_tables(
+        tmp_path / "data", houses_raw=[raw_row(house_id, square=1000 - house_id) for house_id in range(1, 9)]
+    )
     ranking = rankings.LargestHouses(spark, str(tmp_path), k=2, reserve=1)
     ranking.open(read_houses(spark, data_dir, ranking.columns))
     batches = [
