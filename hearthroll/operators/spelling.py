@@ -10,6 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthroll.operators.cleaning import having
+from hearthroll.operators.joins import join_lookup
+from hearthroll.storage.workspace import stage
+
 # A name is taken for a misspelling if a name one edit away is this many times as frequent.
 MISSPELLING_RATIO = 4
 
@@ -40,6 +44,24 @@ def usual_spellings(counts: DataFrame, column: str, by: Sequence[str] = ()) -> D
     )
 
 
-def misspellings(counts: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Those of the ``usual_spellings`` that are clear enough to be applied without review."""
-    return usual_spellings(counts, column, by).where(F.col("suggested_count") >= F.col("count") * MISSPELLING_RATIO)
+def correct_spelling(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the clear misspellings in nested names: regions, say, and then localities within regions.
+
+    The corrections are worked out on the distinct names. ``rows`` is read more than once, so it should
+    be a scan or staged.
+    """
+    written = F.struct(*columns)
+    names = stage(rows.groupBy(*columns).count().withColumn("written", written))
+    is_clear = F.col("suggested_count") >= F.col("count") * MISSPELLING_RATIO
+    for depth, column in enumerate(columns):
+        scope = columns[:depth]
+        counts = having(names, column).groupBy(*scope, column).agg(F.sum("count").alias("count"))
+        fixes = usual_spellings(counts, column, scope).where(is_clear).select(*scope, column, "suggested_name")
+        names = join_lookup(names, fixes, [*scope, column], "left")
+        names = names.withColumn(column, F.coalesce("suggested_name", column)).drop("suggested_name")
+    changed = names.select("written", written.alias("meant")).where(F.col("written") != F.col("meant"))
+    return (
+        join_lookup(rows.withColumn("written", written), changed, ["written"], "left")
+        .withColumns({name: F.coalesce(f"meant.{name}", name) for name in columns})
+        .drop("written", "meant")
+    )

@@ -1,6 +1,6 @@
 """Addresses and place names: their parts, their misspellings, and the buildings registered twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthroll.catalog import job
@@ -18,6 +18,8 @@ from hearthroll.storage.workspace import stage
 MOST_HOUSES_AT_ONE_POSITION = 5
 
 _ADDRESS = (*LOCALITY, "address_key")
+_STREET = (*LOCALITY, "street_type", "street_name")
+_LEADING_NUMBER = r"\A[0-9]{1,4}(?![0-9])"
 
 
 def _with_address_key(houses: DataFrame) -> DataFrame:
@@ -50,6 +52,27 @@ def group_buildings(houses: DataFrame) -> DataFrame:
     return group_members(members, union_all([by_address, by_position])).toDF("house_id", "building_id", "group_size")
 
 
+def numbering_gaps(houses: DataFrame) -> DataFrame:
+    """Each run of numbers that is missing between two registered houses on the odd or even side of a street.
+
+    A house's number is the digits that its ``house_number`` starts with, so 7 and 7А are the same.
+    Five digits or more are no house number, which bounds the rows of a side however crowded it is.
+    """
+    number = F.col("number")
+    numbers = (
+        houses.withColumns(address_parts(F.col("address")))
+        .select(*_STREET, F.regexp_substr("house_number", F.lit(_LEADING_NUMBER)).cast("int").alias("number"))
+        .distinct()
+    )
+    side = Window.partitionBy(*_STREET, number % 2).orderBy(number)
+    return (
+        having(numbers, *numbers.columns)
+        .select(*_STREET, (number + 2).alias("first_missing"), (F.lead(number).over(side) - 2).alias("last_missing"))
+        .where(F.col("first_missing") <= F.col("last_missing"))
+        .withColumn("missing_numbers", ((F.col("last_missing") - F.col("first_missing")) / 2 + 1).cast("int"))
+    )
+
+
 @job
 def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each house's address into street type, street name, house number and block."""
@@ -75,3 +98,9 @@ def locality_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_building_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids that describe one building, through chains of equal addresses or positions."""
     return group_buildings(read_houses(spark, data_dir, ["latitude", "longitude", *LOCALITY, "address"]))
+
+
+@job
+def street_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the house numbers that each street skips, as places to look for houses that the register lacks."""
+    return numbering_gaps(read_houses(spark, data_dir, [*LOCALITY, "address"]))

@@ -22,7 +22,7 @@ from hearthroll.functions.geo import AXES, cartesian, distance_m, is_located, po
 from hearthroll.operators.cleaning import having
 from hearthroll.operators.components import group_members, link_equal_keys
 from hearthroll.operators.joins import join_lookup, union_all
-from hearthroll.operators.spelling import misspellings
+from hearthroll.operators.spelling import correct_spelling
 from hearthroll.plans.repair.addresses import MOST_HOUSES_AT_ONE_POSITION
 from hearthroll.schema import LOCALITY
 from hearthroll.sources.tables import CURRENT_EXPORT, PRIOR_EXPORT, read_houses
@@ -57,20 +57,6 @@ def _export(record: str) -> Column:
     return F.when(F.col(record) < 0, CURRENT_EXPORT).otherwise(PRIOR_EXPORT)
 
 
-def _correct_spelling(records: DataFrame) -> DataFrame:
-    """Correct regions, then localities within regions, then streets within localities."""
-    names = stage(records.groupBy(*_NAMES).count().withColumn("written", F.struct(*_NAMES)))
-    for depth, column in enumerate(_NAMES):
-        scope = _NAMES[:depth]
-        counts = having(names, column).groupBy(*scope, column).agg(F.sum("count").alias("count"))
-        fixes = misspellings(counts, column, scope)
-        names = join_lookup(names, fixes.select(*scope, column, "suggested_name"), [*scope, column], "left")
-        names = names.withColumn(column, F.coalesce("suggested_name", column)).drop("suggested_name")
-    changed = names.select("written", F.struct(*_NAMES).alias("meant")).where(F.col("written") != F.col("meant"))
-    corrected = join_lookup(records.withColumn("written", F.struct(*_NAMES)), changed, ["written"], "left")
-    return corrected.withColumns({name: F.coalesce(f"meant.{name}", name) for name in _NAMES}).drop("written", "meant")
-
-
 def _default_positions(records: DataFrame) -> DataFrame:
     per_export = having(records, "latitude").groupBy(*_COORDINATES, _export("record")).count()
     return per_export.where(F.col("count") > MOST_HOUSES_AT_ONE_POSITION).select(*_COORDINATES).distinct()
@@ -134,7 +120,7 @@ def match_buildings(prior: DataFrame, current: DataFrame) -> DataFrame:
     records, and ``matched_by`` lists the rules that tie this record to others.
     """
     records = stage(union_all([_normalize(prior, is_current=False), _normalize(current, is_current=True)]))
-    records = stage(_match_by_id(_forget_positions(_correct_spelling(records), _default_positions(records))))
+    records = stage(_match_by_id(_forget_positions(correct_spelling(records, _NAMES), _default_positions(records))))
     edges = stage(_match_by_keys(records))
     groups = group_members(records.select(F.col("record").alias("member"), "node"), edges)
 

@@ -10,7 +10,7 @@ from hearthroll.storage.versions import VersionedFolder
 from hearthroll.storage.workspace import stage
 
 # The register's CSV dialect: a header line, quotes escaped by doubling, and padding left as it is.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
@@ -60,11 +60,11 @@ def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-16LE", line_en
     name or a malformed record fails the read. Spark checks only the columns that a query uses, so
     all of them are staged here.
     """
-    options = {**_CSV_DIALECT, "encoding": encoding, "lineSep": line_end, "mode": "FAILFAST", "enforceSchema": False}
+    options = {**CSV_DIALECT, "encoding": encoding, "lineSep": line_end, "mode": "FAILFAST", "enforceSchema": False}
     return stage(spark.read.schema(ddl(RAW_TYPES)).options(**options).csv(path))
 
 
 def write_utf8_csv(raw: DataFrame, folder: str) -> None:
     """Publish raw rows as UTF-8 CSV files in the register's dialect, for tools that cannot read UTF-16."""
     with VersionedFolder(raw.sparkSession, folder).draft() as path:
-        raw.write.options(**_CSV_DIALECT).csv(path, encoding="UTF-8")
+        raw.write.options(**CSV_DIALECT).csv(path, encoding="UTF-8")

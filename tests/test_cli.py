@@ -1,6 +1,8 @@
 import hashlib
 import json
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from hearthroll import cli
@@ -8,8 +10,9 @@ from hearthroll.catalog import all_jobs
 from hearthroll.sinks.database import DatabaseTable, embedded_database
 from hearthroll.sinks.json_files import REPORT_FILE
 from hearthroll.sinks.serving import unused_table_name
+from hearthroll.sources.tables import UPDATES
 from tests.deliveries import FIRST, MEMBER, OVERLAPPING, record, text_of
-from tests.support import latest, latest_folder, utf16, zipped
+from tests.support import arrow_table, latest, latest_folder, update_row, utf16, zipped
 
 
 @pytest.fixture
@@ -31,6 +34,32 @@ def test_a_job_stores_its_whole_result(run, spark, awkward_dir, tmp_path, job):
     assert sorted(latest(spark, tmp_path / "result").collect()) == all_jobs()[job](spark, awkward_dir).collect()
 
 
+def test_a_job_is_described_with_its_options(run, capsys):
+    assert run("describe", "month_end_stock") == 0
+    assert capsys.readouterr().out.splitlines()[1:] == ["  --set first_month=2025-01-01", "  --set months=6"]
+
+
+def test_options_are_read_as_the_type_of_their_default(run, spark, awkward_dir, tmp_path):
+    options = ["--set", "first_month=2025-02-01", "--set", "months=1"]
+    assert run("run", "month_end_stock", awkward_dir, "--output", tmp_path, *options) == 0
+    assert {row.month_end for row in latest(spark, tmp_path / "result").collect()} == {date(2025, 2, 28)}
+
+
+def test_an_unknown_option_is_refused(run, awkward_dir):
+    with pytest.raises(SystemExit, match="no option month;"):
+        run("run", "month_end_stock", awkward_dir, "--set", "month=1")
+
+
+def test_a_scheduled_stream_takes_up_what_is_new_in_its_inbox(run, spark, empty_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+    for number in (1, 2):
+        pq.write_table(arrow_table(UPDATES, [update_row(number, number, "2025-02-01")]), inbox / f"{number}.parquet")
+        assert run("run", "stream_latest_state", empty_dir, "--output", output, "--set", f"inbox={inbox}") == 0
+        assert latest(spark, output / "result").count() == number
+        assert latest(spark, output / "latest_states").count() == 1
+
+
 def test_refresh_exits_with_failure_for_a_bad_release(run, spark, awkward_dir, tmp_path):
     table = unused_table_name()
     assert run("refresh", awkward_dir, FIRST, "--output", tmp_path, "--table", table) == 0

@@ -1,10 +1,14 @@
 import hashlib
-from itertools import zip_longest
+import re
+from itertools import product, zip_longest
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from hearthroll.functions.csv_fields import field_value, split_fields
 from hearthroll.plans.intake import files
 from hearthroll.schema import REGISTER_COLUMNS
 from hearthroll.sources.decoding import file_blocks, find_fault
@@ -12,7 +16,7 @@ from hearthroll.sources.files import read_register_files, scan_csv, write_utf8_c
 from hearthroll.storage.versions import VersionedFolder
 from tests import by_hand
 from tests.deliveries import MEMBER, record, text_of
-from tests.support import HEADER, assert_same_rows, configured, latest, read_rows, utf16, zipped
+from tests.support import HEADER, assert_same_rows, configured, latest, read_rows, tuples, utf16, zipped
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +36,15 @@ def test_transcoding_keeps_every_character(spark, data_dir, delivered, tmp_path)
     assert dict(latest(spark, tmp_path / "utf8_files").select("file_id", "content").collect()) == copies
 
 
+def test_fields_of_every_short_line(spark):
+    lines = ["".join(chars) for length in range(8) for chars in product('",a ', repeat=length)]
+    # The format does not say how to read text after a closing quote.
+    lines = [line for line in lines if re.fullmatch(r'(,("([^"]|"")*+"?|(?!")[^,]*))+', f",{line}")]
+    fields = F.transform(split_fields(F.col("line")), field_value)
+    found = dict(tuples(spark.createDataFrame(pa.table({"line": lines})).withColumn("fields", fields)))
+    assert found == {line: by_hand.fields_of(line) for line in lines}
+
+
 def test_header_audit(spark, data_dir, delivered):
     def audit(lines):
         if lines is None:

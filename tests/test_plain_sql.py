@@ -9,7 +9,9 @@ from tests.support import assert_same_rows, run_sql
 JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 JOBS_WITH_LOOKUPS = [
     "area_outliers",
+    "duplicate_key_report",
     "fill_missing_years",
+    "house_history",
     "misplaced_coordinates",
     "nearest_dated_house",
     "region_reload",

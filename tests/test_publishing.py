@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,11 +16,21 @@ from hearthroll.schema import REGISTER_COLUMNS, SERVING_TYPES
 from hearthroll.sinks import database, serving
 from hearthroll.sinks.database import DatabaseTable, embedded_database
 from hearthroll.sinks.regional import RegionalTable
-from hearthroll.sinks.serving import LoadSummary, ServingTable, rows_to_load, unused_table_name
+from hearthroll.sinks.serving import LoadSummary, ServingTable, in_order_of_id, rows_to_load, unused_table_name
 from hearthroll.sources.tables import CURRENT_EXPORT, PRIOR_EXPORT, UPDATES, read_cleaned, read_houses, read_table
 from hearthroll.storage.versions import MergeTable
 from tests import by_hand
-from tests.support import assert_same_rows, files_under, latest, latest_folder, raw_row, read_rows, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    configured,
+    files_under,
+    latest,
+    latest_folder,
+    raw_row,
+    read_rows,
+    tuples,
+    write_tables,
+)
 
 
 def _load_summary(data_dir):
@@ -47,6 +58,15 @@ def test_loads_replace_the_rows_and_store_them_in_order(spark, awkward_dir, tmp_
     assert len(parts) > 1 and stored_ids == sorted(stored_ids)
 
 
+def test_identical_copies_of_one_house_are_sorted_by_many_tasks(spark, as_if_large):
+    house_id = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("house_id")
+    ordered = in_order_of_id(spark.range(80_000, numPartitions=40).select(house_id))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ids, tasks = zip(*tuples(ordered.withColumn("task", F.spark_partition_id())))
+    assert list(ids) == sorted(ids)
+    assert max(Counter(tasks).values()) < len(ids) / 4
+
+
 def test_an_incomplete_load_fails_and_leaves_the_old_rows(spark, awkward_dir, tmp_path, monkeypatch):
     table = ServingTable(spark, unused_table_name(), str(tmp_path))
     table.load(read_cleaned(spark, awkward_dir, PRIOR_EXPORT), F.lit("old"))
@@ -77,6 +97,21 @@ def test_database_load_sends_short_batches_and_can_be_repeated(spark, awkward_di
     assert [row.TYPE for row in connections].count("UserTransaction") == 1
 
 
+def test_database_load_starts_over_if_a_retried_task_doubled_its_rows(spark, awkward_dir, monkeypatch):
+    insert, outages = DatabaseTable.insert, [True]
+
+    def insert_with_one_retried_task(table, rows):
+        insert(table, rows)
+        if outages and outages.pop():
+            insert(table, rows.where(F.spark_partition_id() == 0))
+
+    monkeypatch.setattr(DatabaseTable, "insert", insert_with_one_retried_task)
+    table, cleaned = DatabaseTable(spark, embedded_database(spark)), read_cleaned(spark, awkward_dir)
+    table.load(cleaned, F.lit("a.csv"))
+    assert not outages
+    assert_same_rows(table.read().drop("loaded_at"), rows_to_load(cleaned, F.lit("a.csv")))
+
+
 def test_database_load_fails_on_a_wrong_count(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(database, "summarize_load", lambda rows: LoadSummary(1, 0))
     with pytest.raises(LoadError):

@@ -10,6 +10,7 @@ from hearthroll.plans.intake.archives import zip_member_scan
 from hearthroll.plans.quality.gates import quality_gate, row_count_check
 from hearthroll.plans.releases.refresh import publish_release, registry_refresh, registry_refresh_restart
 from hearthroll.plans.releases.salvage import partial_release_merge
+from hearthroll.plans.releases.turnover import release_turnover
 from hearthroll.plans.releases.validation import inspect_releases, release_ingest, release_quality_gate, release_report
 from hearthroll.schema import LISTING_COLUMNS
 from hearthroll.sinks.json_files import LARGEST_HOUSES_FILE, REPORT_FILE
@@ -210,6 +211,25 @@ def test_failed_release_names_its_checks_and_changes_nothing(spark, awkward_dir,
     assert (files_under(tmp_path), tuples(spark.table(table))) == (files, rows)
 
 
+def _check_turnover(spark, data_dir):
+    expected, previous, before = [], None, {}
+    for release, archives in by_hand.passing_releases(by_hand.judged_archives(data_dir)).items():
+        now = {house["house_id"]: house for archive in archives for house in archive.houses}
+        changed = sum(now[house_id] != before[house_id] for house_id in now.keys() & before)
+        expected.append((release, previous, len(now), len(now.keys() - before), len(before.keys() - now), changed))
+        previous, before = release, now
+    assert_same_rows(release_turnover(spark, data_dir), expected)
+
+
+def test_turnover_between_sound_releases(spark, data_dir):
+    _check_turnover(spark, data_dir)
+
+
+def test_a_house_that_returns_after_an_empty_release_is_added_again(spark, tmp_path):
+    publisher = Publisher().add(FIRST, record(1), record(2)).add(SECOND).add(date(2025, 1, 1), record(1, "5"))
+    _check_turnover(spark, write_tables(tmp_path, **publisher.tables()))
+
+
 def _check_salvage(spark, data_dir, output):
     archives = by_hand.judged_archives(data_dir)
     start = max(by_hand.passing_releases(archives), default=date.min)

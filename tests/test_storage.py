@@ -29,6 +29,7 @@ def test_a_full_version_replaces_and_a_patch_adds(spark, tmp_path):
     table.replace(spark.range(7, 8))
     assert _ids(table) == [7]
     assert earlier.items() <= files_under(tmp_path).items()
+    assert [version.number for version in table.superseded()] == [0, 1]
 
 
 def test_a_numbered_write_happens_once(spark, tmp_path):
