@@ -14,7 +14,8 @@ from hearthroll.errors import LoadError, QualityError
 from hearthroll.operators.ranking import LARGEST_HOUSES
 from hearthroll.plans.releases.refresh import refresh_release, serving_table
 from hearthroll.session import build_session
-from hearthroll.sinks.database import DatabaseTable
+from hearthroll.settings import REPORTING_YEAR
+from hearthroll.sinks.database import STANDARD_TYPES, DatabaseTable
 from hearthroll.sources.files import announce, read_archives
 from hearthroll.sources.tables import ARCHIVES, MANIFEST, read_table
 from hearthroll.storage.versions import publish
@@ -32,7 +33,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
-    return build_session(arguments.master, dict(arguments.conf))
+    return build_session(arguments.master, {REPORTING_YEAR: arguments.year, **dict(arguments.conf)})
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -76,20 +77,29 @@ def _refresh(arguments: argparse.Namespace) -> None:
         manifest = read_table(spark, arguments.data_dir, MANIFEST)
     answer = refresh_release(archives, manifest, release, arguments.output, arguments.table)
     if arguments.jdbc_url:
-        served = serving_table(spark, arguments.output, arguments.table).read()
-        DatabaseTable(spark, arguments.jdbc_url, arguments.table).load(served, F.col("source_filename"))
+        database = DatabaseTable(
+            spark,
+            arguments.jdbc_url,
+            arguments.table,
+            column_types={**STANDARD_TYPES, **dict(arguments.jdbc_type)},
+            table_options=arguments.jdbc_table_options,
+        )
+        database.load(serving_table(spark, arguments.output, arguments.table).read(), F.col("source_filename"))
     answer.show(LARGEST_HOUSES, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; by default the one that spark-submit chose")
+    session.add_argument("--year", default="current", help="latest possible year built; by default the current one")
     assignments = {"action": "append", "type": _assignment, "default": [], "metavar": "NAME=VALUE"}
     session.add_argument("--conf", **assignments, help="a Spark or library setting")
     targets = argparse.ArgumentParser(add_help=False, parents=[session])
     targets.add_argument("--output", required=True, help="folder for the table's files and the JSON results")
     targets.add_argument("--table", default="houses", help="serving table, as name or database.name")
     targets.add_argument("--jdbc-url", help="also load the table of that name in this database")
+    targets.add_argument("--jdbc-type", **assignments, help="the database's name for a type, such as string=TEXT")
+    targets.add_argument("--jdbc-table-options", default="", help="the end of its CREATE TABLE, such as a sort key")
 
     parser = argparse.ArgumentParser(prog="hearthroll", description=__doc__)
     commands = parser.add_subparsers(required=True)

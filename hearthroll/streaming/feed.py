@@ -4,8 +4,11 @@ Two of these streams remember every update id in Spark's state store, in order t
 On a cluster they need its RocksDB provider, which ``session.build_session`` selects.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -28,6 +31,21 @@ _DAILY_COUNTS = (
 )
 
 
+def without_redeliveries(updates: DataFrame) -> DataFrame:
+    """A stream with each ``update_id`` once.
+
+    Spark's streaming deduplication combines nothing before its shuffle, so a storm of redeliveries of
+    one update would all go to one task. Each task therefore thins out its own copies first.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["update_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
+
+
 def accepted_updates(spark: SparkSession, output_dir: str) -> VersionedTable:
     schema = f"update_id bigint, changed_at timestamp, withdrawn boolean, {ddl(REGISTER_TYPES)}"
     return VersionedTable(spark, f"{output_dir}/accepted", schema)
@@ -46,7 +64,7 @@ def typed_log_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
         accepted_updates(raw.sparkSession, output_dir).append(usable(clean(raw)), version)
         quarantined_updates(raw.sparkSession, output_dir).append(unusable(raw), version)
 
-    return batch_writer(updates.dropDuplicates(["update_id"]), output_dir, store)
+    return batch_writer(without_redeliveries(updates), output_dir, store)
 
 
 def latest_states(spark: SparkSession, output_dir: str) -> MergeTable:
@@ -86,11 +104,9 @@ def daily_quality_writer(updates: DataFrame, output_dir: str) -> DataStreamWrite
         "late_updates": F.unix_micros("published_at") - F.unix_micros("changed_at") > MICROS_PER_DAY,
         **{name: is_missing & ~F.col("withdrawn") for name, is_missing in missing_value_tests().items()},
     }
+    examined = clean(having(updates, "changed_at")).withColumns({"day": utc_date(F.col("changed_at")), **findings})
     counts = (
-        clean(having(updates, "changed_at"))
-        .withColumns({"day": utc_date(F.col("changed_at")), **findings})
-        .select("update_id", "day", "region", *findings)
-        .dropDuplicates(["update_id"])
+        without_redeliveries(examined.select("update_id", "day", "region", *findings))
         .groupBy("day", "region")
         .agg(F.count("*").alias("updates"), *(F.count_if(name).alias(name) for name in findings))
     )

@@ -82,6 +82,18 @@ def test_each_update_is_in_exactly_one_output(spark, awkward_dir, tmp_path, roug
     assert_same_rows(feed.quarantined_updates(spark, str(tmp_path)).read(), rejected)
 
 
+def test_a_storm_of_redeliveries_does_not_reach_the_state_store(spark, tmp_path):
+    storm = [update_row(7 if number % 3 else number, 1, "2025-02-01") for number in range(30_000)]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(arrow_table(UPDATES, storm), inbox / "storm.parquet")
+    writer = feed.typed_log_writer(read_inbox(spark, str(inbox), UPDATES), str(tmp_path))
+    stream = writer.trigger(availableNow=True).start()
+    stream.awaitTermination()
+    assert feed.accepted_updates(spark, str(tmp_path)).read().count() == 10_001
+    assert stream.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_latest_state(spark, awkward_dir, tmp_path, rough_ride):
     rough_ride(UPDATES, feed.latest_state_writer, "latest_states")
     assert_same_rows(
@@ -110,6 +122,13 @@ def test_rankings(spark, awkward_dir, tmp_path, rough_ride, make_ranking, job):
     assert_same_rows(ranking.read(), run_sql(awkward_dir, plain_sql(job)))
 
 
+def test_regions_are_ranked_before_the_first_update(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", houses_raw=[raw_row(1, region="Юг", maintenance_year=1970)])
+    ranking = rankings.RegionRanking(spark, str(tmp_path))
+    ranking.open(read_houses(spark, data_dir, ranking.columns))
+    assert tuples(ranking.read()) == [("Юг", 1, 1, 1970.0, 1970)]
+
+
 def test_houses_from_beyond_the_shortlist_move_up(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "data", houses_raw=[raw_row(house_id, square=1000 - house_id) for house_id in range(1, 9)]
