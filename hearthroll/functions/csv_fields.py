@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 _FIELD = r',("[^"]*(?:""[^"]*)*+(?:"[^,]+)?|[^,]*)'
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields as an array. A quoted one still begins with its quote; see ``field_value``."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+def _unquote(field: Column) -> Column:
+    text = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '"'), None).when(field.startswith('"'), text).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
-    """Undo a field's quoting. An empty field, quoted or not, is null; padding is kept."""
-    unquoted = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '"'), None).when(field.startswith('"'), unquoted).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """The line's fields as an array, with their quoting undone. An empty field is null; padding is kept."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), _unquote)

@@ -1,4 +1,8 @@
-"""Read typed values from hand-entered text. What cannot be read becomes null; nothing raises."""
+"""Read typed values from hand-entered text. What cannot be read becomes null; nothing raises.
+
+Each rule avoids naming an intermediate result twice. Spark would generate its code twice, and a stage
+whose code passes 8,000 bytes is interpreted by the JVM instead of compiled, at a third of the speed.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,13 +10,14 @@ from pyspark.sql import functions as F
 # What may pad a number or separate its thousands: ASCII white space and the no-break space.
 NUMBER_SPACES = " \t\n\v\f\r\N{NO-BREAK SPACE}"
 
-# Accepted spellings, once the spaces are gone and commas have become dots.
-NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-ID_PATTERN = r"\A[+-]?[0-9]++(?:\.[0-9]*+)?\z"
-
-# Most cells are this plain. They need no rewriting and cannot overflow, so they skip both steps.
-_PLAIN_NUMBER = r"\A[0-9]{1,15}+(?:[.,][0-9]*+)?\z"
-_PLAIN_ID = r"\A[0-9]{1,18}+\z"
+# Accepted spellings. Spaces may stand anywhere, and the decimal point may be a comma.
+_SPACES = f"[{NUMBER_SPACES}]*"
+_SIGN = f"{_SPACES}(?:[+-]{_SPACES})?"
+_DIGITS = f"[0-9][0-9{NUMBER_SPACES}]*"
+_FRACTION = f"[.,][0-9{NUMBER_SPACES}]*"
+NUMBER_PATTERN = rf"\A{_SIGN}(?:{_DIGITS}(?:{_FRACTION})?|[.,]{_SPACES}{_DIGITS})(?:[eE]{_SIGN}{_DIGITS})?\z"
+ID_PATTERN = rf"\A{_SIGN}{_DIGITS}(?:{_FRACTION})?\z"
+BLANK_PATTERN = rf"\A{_SPACES}\z"
 
 
 def text_or_null(text: Column) -> Column:
@@ -22,15 +27,17 @@ def text_or_null(text: Column) -> Column:
 
 def number_text(text: Column) -> Column:
     """Delete white space and turn every comma into a dot: ``2 661,10`` gives ``2661.10``."""
-    return F.translate(text, "," + NUMBER_SPACES, ".")
+    # These byte searches together take less time than one ``translate``.
+    for space in NUMBER_SPACES:
+        text = F.replace(text, F.lit(space))
+    return F.replace(text, F.lit(","), F.lit("."))
 
 
 def to_double(text: Column) -> Column:
     """Read a finite decimal number, exponent allowed."""
-    digits = number_text(text)
-    number = F.when(digits.rlike(NUMBER_PATTERN), digits).cast("double")
-    plain = F.replace(text, F.lit(","), F.lit(".")).cast("double")
-    return F.when(text.rlike(_PLAIN_NUMBER), plain).when(F.abs(number) < float("inf"), number)
+    number = F.when(text.rlike(NUMBER_PATTERN), number_text(text)).cast("double")
+    # The remainder is the number itself, or NaN if the number overflowed to infinity.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def to_int(text: Column) -> Column:
@@ -46,9 +53,7 @@ def to_bigint(text: Column) -> Column:
 
 def to_id(text: Column) -> Column:
     """Read an integer digit by digit, so ids above 2^53 stay exact. A fraction is dropped."""
-    digits = number_text(text)
-    whole_part = F.substring_index(digits, ".", 1).try_cast("bigint")
-    return F.when(text.rlike(_PLAIN_ID), text.cast("bigint")).when(digits.rlike(ID_PATTERN), whole_part)
+    return F.when(text.rlike(ID_PATTERN), F.substring_index(number_text(text), ".", 1)).try_cast("bigint")
 
 
 def is_valid_id(house_id: Column) -> Column:
@@ -58,5 +63,5 @@ def is_valid_id(house_id: Column) -> Column:
 
 def to_year(text: Column, first: int, last: int) -> Column:
     """Read a year; null unless it lies in ``first..last`` once its fraction is cut off."""
-    year = to_int(text)
-    return F.when(year.between(first, last), year)
+    possible_years = F.sequence(F.lit(first), F.lit(last), F.lit(1))
+    return F.get(possible_years, F.try_subtract(to_int(text), F.lit(first)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.catalog import job
-from hearthroll.functions.csv_fields import field_value, split_fields
+from hearthroll.functions.csv_fields import split_fields
 from hearthroll.operators.cleaning import clean, has_valid_id
 from hearthroll.operators.joins import join_lookup, union_all
 from hearthroll.schema import REGISTER_COLUMNS
@@ -49,7 +49,7 @@ def audit_headers(files: DataFrame) -> DataFrame:
     """
     first_blocks = read_blocks(files.select("file_id", "content")).where(F.col("first_line_no") <= 1)
     line = F.substring_index("text", "\n", 1)
-    fields = F.transform(split_fields(line), lambda field: F.coalesce(field_value(field), F.lit("")))
+    fields = F.transform(split_fields(line), lambda field: F.coalesce(field, F.lit("")))
     headers = first_blocks.select(
         "file_id", F.when(line != "", fields).when(F.isnull("fault"), F.array()).alias("names")
     )

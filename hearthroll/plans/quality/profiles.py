@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthroll.catalog import job
 from hearthroll.functions.aggregates import total
-from hearthroll.functions.parsing import ID_PATTERN, NUMBER_PATTERN, number_text, text_or_null
+from hearthroll.functions.parsing import BLANK_PATTERN, ID_PATTERN, NUMBER_PATTERN, text_or_null
 from hearthroll.functions.rows import fingerprint
 from hearthroll.operators.cleaning import clean, column_parsers, having
 from hearthroll.operators.joins import join_lookup, union_all
@@ -40,11 +40,11 @@ def parse_outcomes(raw: DataFrame) -> DataFrame:
     parsers = column_parsers(raw.sparkSession)
 
     def outcome(name: str) -> Column:
-        digits = number_text(F.col(name))
+        text = F.col(name)
         return (
-            F.when(parsers[name](F.col(name)).isNotNull(), "usable")
-            .when(digits.rlike(ID_PATTERN if name == "house_id" else NUMBER_PATTERN), "out_of_range")
-            .when(digits != "", "unreadable")
+            F.when(parsers[name](text).isNotNull(), "usable")
+            .when(text.rlike(ID_PATTERN if name == "house_id" else NUMBER_PATTERN), "out_of_range")
+            .when(~text.rlike(BLANK_PATTERN), "unreadable")
             .otherwise("blank")
             .alias(name)
         )

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthroll.functions.csv_fields import field_value, split_fields
-from hearthroll.functions.rows import all_blank
+from hearthroll.functions.csv_fields import split_fields
 from hearthroll.schema import REGISTER_COLUMNS
 from hearthroll.sources.decoding import decode_batches
 
@@ -64,15 +63,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``empty_record`` and ``record``. The row that stands for a file without lines has none.
     """
     line, fields = F.col("line"), F.col("fields")
-    values = {name: field_value(F.get(fields, index)) for index, name in enumerate(REGISTER_COLUMNS)}
-    is_complete = F.size(fields) == len(REGISTER_COLUMNS)
-    is_header = is_complete & (F.array(*REGISTER_COLUMNS) == F.lit(list(REGISTER_COLUMNS)))
+    values = {name: F.get(fields, index) for index, name in enumerate(REGISTER_COLUMNS)}
+    is_header = fields == F.lit(list(REGISTER_COLUMNS))
     kind = (
         F.when(line.isNull(), None)
         .when(F.col("line_no") == 1, F.when(is_header, "header").otherwise("wrong_header"))
         .when(line.rlike(_SKIPPED_LINE), "skipped")
-        .when(~is_complete, "malformed")
-        .when(all_blank(REGISTER_COLUMNS), "empty_record")
+        .when(F.size(fields) != len(REGISTER_COLUMNS), "malformed")
+        .when(F.trim(F.concat_ws("", fields)) == "", "empty_record")
         .otherwise("record")
     )
     return (

@@ -1,10 +1,11 @@
 from datetime import date
+from itertools import product
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hearthroll.functions.csv_fields import field_value, split_fields
 from hearthroll.functions.parsing import text_or_null, to_bigint, to_double, to_id, to_int
 from hearthroll.operators.cleaning import clean
 from hearthroll.operators.deduplication import one_row_per_house
@@ -74,18 +75,11 @@ def test_cleaning_keeps_every_row_and_follows_the_rules(spark, cells):
     assert tuples(cleaned) == [tuple(by_hand.clean(row).values()) for row in rows]
 
 
-def test_every_short_line_is_split_like_a_character_by_character_reading(spark):
-    lines = [""]
-    for _ in range(7):
-        lines = ["", *(line + char for line in lines for char in '",a')]
-    fields = F.transform(split_fields(F.col("line")), field_value)
-    for line, actual in tuples(
-        spark.createDataFrame([(line,) for line in lines], "line string").select("line", fields)
-    ):
-        expected = by_hand.fields_of(line)
-        assert len(actual) == len(expected), line
-        # The format does not say what text after a closing quote means.
-        assert actual == expected or '"a' in line.lstrip('"') or '""a' in line, line
+def test_every_short_text_is_read_by_the_rules(spark):
+    texts = ["".join(chars) for length in range(7) for chars in product("1 ,.-e", repeat=length)]
+    text = F.col("text")
+    parsed = spark.createDataFrame(pa.table({"text": texts})).select(to_double(text), to_id(text))
+    assert tuples(parsed) == [(by_hand.number(text), by_hand.identifier(text)) for text in texts]
 
 
 def test_the_kept_row_is_the_same_whichever_columns_are_wanted(spark, awkward_dir):

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hearthroll.functions.csv_fields import field_value, split_fields
+from hearthroll.functions.csv_fields import split_fields
 from hearthroll.plans.intake import files
 from hearthroll.schema import REGISTER_COLUMNS
 from hearthroll.sources.decoding import file_blocks, find_fault
@@ -36,13 +36,15 @@ def test_transcoding_keeps_every_character(spark, data_dir, delivered, tmp_path)
     assert dict(latest(spark, tmp_path / "utf8_files").select("file_id", "content").collect()) == copies
 
 
-def test_fields_of_every_short_line(spark):
+def test_every_short_line_is_split_like_a_character_by_character_reading(spark):
     lines = ["".join(chars) for length in range(8) for chars in product('",a ', repeat=length)]
-    # The format does not say how to read text after a closing quote.
-    lines = [line for line in lines if re.fullmatch(r'(,("([^"]|"")*+"?|(?!")[^,]*))+', f",{line}")]
-    fields = F.transform(split_fields(F.col("line")), field_value)
-    found = dict(tuples(spark.createDataFrame(pa.table({"line": lines})).withColumn("fields", fields)))
-    assert found == {line: by_hand.fields_of(line) for line in lines}
+    split = spark.createDataFrame(pa.table({"line": lines})).withColumn("fields", split_fields(F.col("line")))
+    for line, actual in tuples(split):
+        expected = by_hand.fields_of(line)
+        assert len(actual) == len(expected), line
+        # The format does not say what text after a closing quote means.
+        if re.fullmatch(r'(,("([^"]|"")*+"?|(?!")[^,]*))+', f",{line}"):
+            assert actual == expected, line
 
 
 def test_header_audit(spark, data_dir, delivered):

@@ -5,7 +5,12 @@ import re
 import pytest
 
 from hearthroll.catalog import all_jobs
-from tests.support import physical_plan
+from hearthroll.operators.cleaning import clean
+from hearthroll.operators.updates import latest_per_house, usable
+from hearthroll.plans.quality.profiles import parse_outcome_profile
+from hearthroll.sources.lines import parse_lines, read_lines
+from hearthroll.sources.tables import FILES, UPDATES, read_cleaned, read_houses, read_table
+from tests.support import configured, physical_plan
 
 
 @pytest.fixture
@@ -64,5 +69,21 @@ def test_copies_of_a_house_are_combined_before_its_one_shuffle(plan_of):
     assert "partial_min" in plan and len(_shuffles(plan)) == 1
 
 
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda spark, data_dir: clean(parse_lines(read_lines(read_table(spark, data_dir, FILES)))),
+        lambda spark, data_dir: latest_per_house(usable(read_cleaned(spark, data_dir, UPDATES))),
+        read_houses,
+        parse_outcome_profile,
+    ],
+    ids=["files", "updates", "houses", "outcomes"],
+)
+def test_the_code_that_runs_for_every_row_is_small_enough_to_be_compiled(spark, sample_dir, capsys, build):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        build(spark, sample_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8_000
+
+
 def test_the_blocks_of_one_archive_are_shared_between_tasks(plan_of):
     assert re.search(r"Exchange hashpartitioning\(.*first_line_no", plan_of("zip_member_scan"))
