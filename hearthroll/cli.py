@@ -6,17 +6,17 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.catalog import all_jobs, job_options
 from hearthroll.errors import LoadError, QualityError
 from hearthroll.operators.ranking import LARGEST_HOUSES
-from hearthroll.plans.releases.refresh import refresh_release, serving_table
+from hearthroll.plans.releases.refresh import refresh_release, refresh_unpacked, serving_table
 from hearthroll.session import build_session
 from hearthroll.settings import REPORTING_YEAR
 from hearthroll.sinks.database import STANDARD_TYPES, DatabaseTable
-from hearthroll.sources.files import announce, read_archives
+from hearthroll.sources.files import announce, read_archives, read_unpacked_lines
 from hearthroll.sources.tables import ARCHIVES, MANIFEST, read_table
 from hearthroll.storage.versions import publish
 
@@ -68,14 +68,29 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    spark, release = _session(arguments), arguments.release
-    if "archive" in arguments:
-        archives = read_archives(spark, arguments.archive)
-        manifest = announce(archives, release, arguments.member, arguments.md5, arguments.rows)
-    else:
-        archives = read_table(spark, arguments.data_dir, ARCHIVES)
-        manifest = read_table(spark, arguments.data_dir, MANIFEST)
-    answer = refresh_release(archives, manifest, release, arguments.output, arguments.table)
+    spark = _session(arguments)
+    archives, manifest = (read_table(spark, arguments.data_dir, table) for table in (ARCHIVES, MANIFEST))
+    answer = refresh_release(archives, manifest, arguments.release, arguments.output, arguments.table)
+    _finish_refresh(answer, arguments)
+
+
+def _refresh_zip(arguments: argparse.Namespace) -> None:
+    archive = read_archives(_session(arguments), arguments.path)
+    manifest = announce(archive, arguments.release, arguments.member, arguments.md5, arguments.rows)
+    answer = refresh_release(archive, manifest, arguments.release, arguments.output, arguments.table)
+    _finish_refresh(answer, arguments)
+
+
+def _refresh_csv(arguments: argparse.Namespace) -> None:
+    lines = read_unpacked_lines(_session(arguments), arguments.path, arguments.encoding)
+    file_name = arguments.path.rpartition("/")[2]
+    answer = refresh_unpacked(lines, file_name, arguments.rows, arguments.release, arguments.output, arguments.table)
+    _finish_refresh(answer, arguments)
+
+
+def _finish_refresh(answer: DataFrame, arguments: argparse.Namespace) -> None:
+    """Copy the serving table to the database, if one is named, and show the largest houses."""
+    spark = answer.sparkSession
     if arguments.jdbc_url:
         database = DatabaseTable(
             spark,
@@ -121,13 +136,19 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("release", type=date.fromisoformat, help="the release's date")
     refresh.set_defaults(command=_refresh)
 
-    single = commands.add_parser("refresh-zip", parents=[targets], help="publish a release that is one ZIP file")
-    single.add_argument("archive")
-    single.add_argument("--member", required=True, help="path of the register file in the ZIP")
-    single.add_argument("--md5", required=True, help="the ZIP's announced digest")
-    single.add_argument("--rows", required=True, type=int, help="the announced number of records")
-    single.add_argument("--release", type=date.fromisoformat, default=date.today(), help="the release's date")
-    single.set_defaults(command=_refresh)
+    one_file = argparse.ArgumentParser(add_help=False, parents=[targets])
+    one_file.add_argument("path")
+    one_file.add_argument("--rows", required=True, type=int, help="the announced number of records")
+    one_file.add_argument("--release", type=date.fromisoformat, default=date.today(), help="the release's date")
+
+    zipped = commands.add_parser("refresh-zip", parents=[one_file], help="publish a release that is one ZIP file")
+    zipped.add_argument("--member", required=True, help="path of the register file in the ZIP")
+    zipped.add_argument("--md5", required=True, help="the ZIP's announced digest")
+    zipped.set_defaults(command=_refresh_zip)
+
+    unpacked = commands.add_parser("refresh-csv", parents=[one_file], help="publish a release that is one CSV file")
+    unpacked.add_argument("--encoding", choices=["UTF-16LE", "UTF-16BE"], default="UTF-16LE")
+    unpacked.set_defaults(command=_refresh_csv)
     return parser
 
 

@@ -1,7 +1,7 @@
 """From raw text columns to typed ones, and the filters that most jobs start with."""
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +25,16 @@ def column_parsers(spark: SparkSession) -> dict[str, Callable[[Column], Column]]
     return _parsers(reporting_year(spark))
 
 
-@cache
-def _typed_columns(last_year: int) -> dict[str, Column]:
-    """Building these takes hundreds of calls into the JVM, which a stream would repeat for every batch."""
+@lru_cache(maxsize=4)
+def _typed_columns(last_year: int, _application: str) -> dict[str, Column]:
+    """Building these takes hundreds of calls into the JVM, so they are kept for as long as the application."""
     return {name: parse(F.col(name)) for name, parse in _parsers(last_year).items()}
 
 
 def clean(raw: DataFrame) -> DataFrame:
     """Type the twelve register columns in place. Every row and every other column is kept."""
-    return raw.withColumns(_typed_columns(reporting_year(raw.sparkSession)))
+    spark = raw.sparkSession
+    return raw.withColumns(_typed_columns(reporting_year(spark), spark.sparkContext.applicationId))
 
 
 def has_valid_id() -> Column:

@@ -12,10 +12,10 @@ from hearthroll.operators.joins import join_lookup, union_all
 from hearthroll.schema import REGISTER_COLUMNS
 from hearthroll.sources.decoding import utf8_copies
 from hearthroll.sources.lines import (
-    BLANK_LINE,
     RECORD_KINDS,
     WELL_FORMED_KINDS,
     cut_into_lines,
+    is_blank,
     measure_files,
     parse_lines,
     read_blocks,
@@ -83,7 +83,7 @@ def audit_lines(files: DataFrame) -> DataFrame:
     """
     lines = cut_into_lines(read_blocks(files.select("file_id", "expected_rows", "content")))
     counts = lines.groupBy(*_FILE).agg(
-        F.count("line").alias("line_count"), F.count_if(F.col("line").rlike(BLANK_LINE)).alias("blank_lines")
+        F.count("line").alias("line_count"), F.count_if(is_blank(F.col("line"))).alias("blank_lines")
     )
     sound = (F.col("line_count") - 1 == F.col("expected_rows")) & (F.col("blank_lines") == 0)
     counts = _null_unless_decodable(counts, "line_count", "blank_lines")

@@ -53,6 +53,27 @@ def announce(archive: DataFrame, release: date, member_name: str, md5: str, expe
     )
 
 
+def read_unpacked_lines(spark: SparkSession, path: str, encoding: str = "UTF-16LE") -> DataFrame:
+    """The lines of an unpacked register file of any size, read by many tasks, as ``lines.read_lines`` gives them.
+
+    A task cannot know how many lines lie before its own, so only the header, which follows the byte
+    order mark, has a ``line_no``. Bytes that are not in the ``encoding`` fail the read.
+    """
+    pieces = spark.read.option("encoding", encoding).text(path, lineSep="\n")
+    text = F.decode(F.col("value").cast("binary"), encoding)
+    lines = pieces.select(
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        F.explode(F.split(F.regexp_replace(text, r"\r\z", ""), "\r")).alias("line"),
+    )
+    line = F.col("line")
+    is_header = F.col("in_first_split") & line.startswith("\N{BYTE ORDER MARK}")
+    return lines.select(
+        F.lit(None).cast("string").alias("fault"),
+        F.when(is_header, 1).cast("bigint").alias("line_no"),
+        F.when(is_header, F.substr(line, F.lit(2))).otherwise(line).alias("line"),
+    )
+
+
 def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-16LE", line_end: str = "\n") -> DataFrame:
     """Read unpacked register files of any size as twelve text columns, many tasks to a file.
 

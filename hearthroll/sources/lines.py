@@ -15,7 +15,7 @@ from hearthroll.schema import REGISTER_COLUMNS
 from hearthroll.sources.decoding import decode_batches
 
 # Unicode white space, and the four separator controls that are commonly stripped with it.
-BLANK_LINE = r"\A[\p{IsWhite_Space}\x1c-\x1f]*+\z"
+_BLANK_LINE = r"\A[\p{IsWhite_Space}\x1c-\x1f]*+\z"
 _SKIPPED_LINE = r"\A[ \t]*+\z"
 
 WELL_FORMED_KINDS = ("record", "empty_record")
@@ -56,6 +56,11 @@ def read_lines(files: DataFrame, member: Column | None = None, fault: Column | N
     return cut_into_lines(blocks.repartition(*blocks.drop("text").columns))
 
 
+def is_blank(line: Column) -> Column:
+    """True for a line of white space only. Looking for a comma first spares nearly all lines the pattern."""
+    return ~line.contains(",") & line.rlike(_BLANK_LINE)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the twelve register columns as raw text, ``is_blank`` and the ``kind`` of each line.
 
@@ -68,7 +73,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     kind = (
         F.when(line.isNull(), None)
         .when(F.col("line_no") == 1, F.when(is_header, "header").otherwise("wrong_header"))
-        .when(line.rlike(_SKIPPED_LINE), "skipped")
+        .when((F.size(fields) == 1) & line.rlike(_SKIPPED_LINE), "skipped")
         .when(F.size(fields) != len(REGISTER_COLUMNS), "malformed")
         .when(F.trim(F.concat_ws("", fields)) == "", "empty_record")
         .otherwise("record")
@@ -76,7 +81,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("fields", split_fields(line))
         .withColumns(values)
-        .withColumns({"kind": kind, "is_blank": line.rlike(BLANK_LINE)})
+        .withColumns({"kind": kind, "is_blank": is_blank(line)})
         .drop("fields")
     )
 

@@ -79,3 +79,10 @@ def test_one_zip_file_goes_all_the_way_to_a_database(run, spark, tmp_path):
         (latest_folder(spark, tmp_path / "out" / "results") / REPORT_FILE).read_text("utf-8")
     )["row_count"] == 2
     assert spark.table(table).count() == DatabaseTable(spark, url, table).count() == 2
+
+
+def test_one_unpacked_file_is_loaded_under_its_own_name(run, spark, tmp_path):
+    path, table = tmp_path / MEMBER, unused_table_name()
+    path.write_bytes(utf16(text_of(record(1))))
+    assert run("refresh-csv", path, "--rows", 1, "--output", tmp_path / "out", "--table", table) == 0
+    assert [row.source_filename for row in spark.table(table).collect()] == [MEMBER]

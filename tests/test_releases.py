@@ -8,16 +8,22 @@ from hearthroll.errors import QualityError
 from hearthroll.operators.inspection import CHECKS
 from hearthroll.plans.intake.archives import zip_member_scan
 from hearthroll.plans.quality.gates import quality_gate, row_count_check
-from hearthroll.plans.releases.refresh import publish_release, registry_refresh, registry_refresh_restart
+from hearthroll.plans.releases.refresh import (
+    publish_release,
+    refresh_unpacked,
+    registry_refresh,
+    registry_refresh_restart,
+)
 from hearthroll.plans.releases.salvage import partial_release_merge
 from hearthroll.plans.releases.turnover import release_turnover
 from hearthroll.plans.releases.validation import inspect_releases, release_ingest, release_quality_gate, release_report
 from hearthroll.schema import LISTING_COLUMNS
 from hearthroll.sinks.json_files import LARGEST_HOUSES_FILE, REPORT_FILE
 from hearthroll.sinks.serving import unused_table_name
+from hearthroll.sources.files import read_unpacked_lines
 from tests import by_hand
-from tests.deliveries import DAMAGED, FIRST, OVERLAPPING, SECOND, Publisher, record
-from tests.support import assert_same_rows, files_under, latest, latest_folder, tuples, write_tables
+from tests.deliveries import DAMAGED, FIRST, MEMBER, OVERLAPPING, SECOND, Publisher, record, text_of
+from tests.support import assert_same_rows, configured, files_under, latest, latest_folder, tuples, utf16, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -211,6 +217,37 @@ def test_failed_release_names_its_checks_and_changes_nothing(spark, awkward_dir,
     assert (files_under(tmp_path), tuples(spark.table(table))) == (files, rows)
 
 
+def _refresh_unpacked(spark, folder, text, rows, order="le"):
+    (folder / MEMBER).write_bytes(utf16(text, order))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10001"}):
+        lines = read_unpacked_lines(spark, str(folder / MEMBER), f"UTF-16{order.upper()}")
+        return refresh_unpacked(lines, MEMBER, rows, FIRST, str(folder / "out"), unused_table_name())
+
+
+@pytest.mark.parametrize(("order", "end"), [("le", "\r\n"), ("be", "\n"), ("le", "\r")])
+def test_an_unpacked_file_read_by_many_tasks_is_published_like_its_archive(spark, tmp_path, order, end):
+    records = [record(house_id, square=house_id % 97, year=1900 + house_id % 90) for house_id in range(500)]
+    _refresh_unpacked(spark, tmp_path, text_of(*records, end=end), len(records), order)
+    archives = by_hand.judged_archives(write_tables(tmp_path / "data", **Publisher().add(FIRST, *records).tables()))
+    _assert_results_describe(spark, tmp_path / "out", archives)
+
+
+@pytest.mark.parametrize(
+    ("check", "text"),
+    [
+        ("header", text_of(record(1), record(2)).upper()),
+        ("line_count", text_of(record(1), record(2), "", end="\r\n")),
+        ("duplicate_id", text_of(record(1), record("01"))),
+    ],
+    ids=["upper case", "blank last line", "two spellings of an id"],
+)
+def test_an_unpacked_file_meets_the_same_checks(spark, tmp_path, check, text):
+    with pytest.raises(QualityError) as failure:
+        _refresh_unpacked(spark, tmp_path, text, rows=2)
+    assert failure.value.failures == {check: 1}
+    assert not (tmp_path / "out").exists()
+
+
 def _check_turnover(spark, data_dir):
     expected, previous, before = [], None, {}
     for release, archives in by_hand.passing_releases(by_hand.judged_archives(data_dir)).items():
