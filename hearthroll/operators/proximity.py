@@ -102,7 +102,7 @@ def nearest_within(seekers: DataFrame, targets: DataFrame, radius_m: float) -> D
     at_home = _prefixed(_cubes(sites), "target_").select("target_cell", "target_latitude", "target_longitude")
     searches = seekers.withColumns(cartesian(position())).withColumn("target_cell", _own_cube(side_m))
     searches = join_lookup(searches, at_home, ["target_cell"], "left")
-    searches = searches.withColumn("best_m", F.least(to_witness, F.lit(float(radius_m)))).select(*seeker)
+    searches = searches.withColumn("best_m", F.least(to_witness + _SLACK_M, F.lit(radius_m))).select(*seeker)
     searches = _with_blocks_in_reach(searches, _own_point(), best_m, side_m * cells_per_block)
 
     may_win = _gap_m(_own_point(), _box("target_")) <= best_m

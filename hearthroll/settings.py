@@ -20,8 +20,8 @@ def reporting_year(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest stored size at which a lookup table is broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(8 * 1024 * 1024)))
+    """The largest uncompressed size at which a lookup table is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
 def rows_per_salt(spark: SparkSession) -> int:

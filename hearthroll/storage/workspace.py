@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import logging
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.storage.filesystem import ScratchFolder, stored_bytes
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
@@ -29,16 +32,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """The folder that the caller chose, or else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    folder = chosen or f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return folder
 
 
-def _write_stage(rows: DataFrame, partition_by: Sequence[str]) -> tuple[DataFrame, str]:
-    spark = rows.sparkSession
+def _scratch_path(spark: SparkSession) -> str:
     scratch = ScratchFolder(spark, shared_folder(spark))
     if (cleanup := _cleanup.get()) is not None:
         cleanup.callback(scratch.remove)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(scratch.path)
-    return spark.read.schema(rows.schema).parquet(scratch.path), scratch.path
+    return scratch.path
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -47,13 +50,19 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This cuts the lineage as a checkpoint does. Being Parquet, the copy also lets each later step
     read only the columns it needs, and tells the optimizer its true size.
     """
-    return _write_stage(rows, partition_by)[0]
+    path = _scratch_path(rows.sparkSession)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def stage_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``stage``, and also give the stored size in bytes."""
-    staged, path = _write_stage(rows, ())
-    return staged, stored_bytes(rows.sparkSession, path)
+    """Like ``stage``, and also give the size in bytes.
+
+    The copy is neither compressed nor dictionary-encoded, so a small size cannot hide a large table.
+    """
+    spark, path = rows.sparkSession, _scratch_path(rows.sparkSession)
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(path, compression="none")
+    return spark.read.schema(rows.schema).parquet(path), stored_bytes(spark, path)
 
 
 @contextmanager

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from hearthroll.operators.deduplication import latest_rows
 from hearthroll.storage.versions import MergeTable, VersionedTable
-from hearthroll.storage.workspace import SHARED_FOLDER_SETTING, shared_folder, stage, temporary_stages
+from hearthroll.storage.workspace import (
+    SHARED_FOLDER_SETTING,
+    shared_folder,
+    stage,
+    stage_and_measure,
+    temporary_stages,
+)
 from tests.support import files_under, tuples
 
 
@@ -66,6 +72,11 @@ def test_stages_lie_in_the_configured_shared_folder(spark):
     assert all(path.is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING)) for path in _files(stage(spark.range(3))))
 
 
+def test_repetitive_rows_are_measured_at_their_full_size(spark):
+    _, size = stage_and_measure(spark.range(1_000).withColumn("name", F.lit("x" * 1_000)))
+    assert size > 1_000 * 1_000
+
+
 def test_temporary_stages_remove_only_their_own(spark):
     before = _files(stage(spark.range(3)))
     with temporary_stages():
