@@ -1,4 +1,4 @@
-"""Expressions over several columns of one row."""
+"""Expressions that test, order and identify rows."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The length of a SHA-256 digest in hex. Only a shorter text stands for itself, so the two never clash.
+_DIGEST_LENGTH = 64
+
 
 def all_present(columns: Iterable[str]) -> Column:
     """True if none of the columns is null."""
@@ -35,6 +38,11 @@ def sort_key(first: Column, columns: Iterable[str]) -> Column:
     return F.struct(*fields)
 
 
+def short_form(text: Column) -> Column:
+    """A stand-in of at most 64 bytes that is equal for equal texts: the text itself, or its SHA-256 digest."""
+    return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
 def fingerprint(types: Mapping[str, str]) -> Column:
     """A SHA-256 digest that is equal for equal rows, null being equal to null.
 

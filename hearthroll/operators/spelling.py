@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthroll.functions.rows import short_form
 from hearthroll.operators.cleaning import having
 from hearthroll.operators.joins import join_lookup
 from hearthroll.storage.workspace import stage
@@ -31,7 +32,8 @@ def usual_spellings(counts: DataFrame, column: str, by: Sequence[str] = ()) -> D
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(folded))))
         .withColumn("replaced", F.explode(F.lit([0, 1])))
         .where(at + F.col("replaced") <= F.length(folded))
-        .select(*counts.columns, "at", remainder.alias("remainder"))
+        .withColumn("remainder", remainder)
+        .select(*counts.columns, "at", short_form(F.col("remainder")).alias("remainder"))
     )
     # The rows are distinct names, so the alphabet limits how many can share a pattern.
     sharing = Window.partitionBy(*by, "at", "remainder")

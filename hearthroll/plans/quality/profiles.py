@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthroll.catalog import job
 from hearthroll.functions.aggregates import total
 from hearthroll.functions.parsing import BLANK_PATTERN, ID_PATTERN, NUMBER_PATTERN, text_or_null
-from hearthroll.functions.rows import fingerprint
+from hearthroll.functions.rows import fingerprint, short_form
 from hearthroll.operators.cleaning import clean, column_parsers, having
 from hearthroll.operators.joins import join_lookup, union_all
 from hearthroll.operators.ranking import most_frequent
@@ -17,8 +17,6 @@ from hearthroll.schema import NUMERIC_COLUMNS, REGISTER_TYPES
 from hearthroll.sources.tables import CURRENT_EXPORT, read_cleaned, read_table
 
 PARSE_OUTCOMES = ("blank", "unreadable", "out_of_range", "usable")
-# The length of a SHA-256 digest in hex. Any shorter text stands for itself, so the two never clash.
-_DIGEST_LENGTH = 64
 _CELL_TYPE = "struct<column_name:string,number:double,whole:bigint,text:string,length:int>"
 
 
@@ -77,8 +75,7 @@ def _cell(name: str, kind: str) -> Column:
     """A value of any type in one shape. Integers stay exact, and long texts travel as digests."""
     value, nothing = F.col(name), F.lit(None)
     if kind == "string":
-        text = F.when(F.octet_length(value) < _DIGEST_LENGTH, value).otherwise(F.sha2(value, 256))
-        parts = (nothing, nothing, text, F.length(value))
+        parts = (nothing, nothing, short_form(value), F.length(value))
     else:
         parts = (value, nothing if kind == "double" else value, nothing, nothing)
     return F.struct(F.lit(name), *parts).cast(_CELL_TYPE)

@@ -29,10 +29,11 @@ def _with_address_key(houses: DataFrame) -> DataFrame:
 def shared_addresses(houses: DataFrame) -> DataFrame:
     """The addresses that several houses of one locality have, case and punctuation aside."""
     return (
-        having(_with_address_key(houses), *_ADDRESS)
+        _with_address_key(having(houses, *LOCALITY, "address"))
         .groupBy(*_ADDRESS)
         .agg(
-            F.count("*").alias("houses"),
+            # Houses without a key count for nothing. Filtering them out would compute every key twice.
+            F.count("address_key").alias("houses"),
             F.min("house_id").alias("first_house_id"),
             F.max("house_id").alias("last_house_id"),
             F.count_distinct("square").alias("distinct_squares"),
@@ -66,7 +67,7 @@ def numbering_gaps(houses: DataFrame) -> DataFrame:
     )
     side = Window.partitionBy(*_STREET, number % 2).orderBy(number)
     return (
-        having(numbers, *numbers.columns)
+        having(numbers, *LOCALITY, "street_name")
         .select(*_STREET, (number + 2).alias("first_missing"), (F.lead(number).over(side) - 2).alias("last_missing"))
         .where(F.col("first_missing") <= F.col("last_missing"))
         .withColumn("missing_numbers", ((F.col("last_missing") - F.col("first_missing")) / 2 + 1).cast("int"))

@@ -47,6 +47,11 @@ def test_every_short_line_is_split_like_a_character_by_character_reading(spark):
             assert actual == expected, line
 
 
+def test_very_many_quotes_and_commas_do_not_exhaust_the_pattern(spark):
+    lines = spark.createDataFrame([('"' + 'a""' * 100_000 + '"' + "," * 100_000,)], "line string")
+    assert lines.select(split_fields(F.col("line"))).first()[0] == ['a"' * 100_000] + [None] * 100_000
+
+
 def test_header_audit(spark, data_dir, delivered):
     def audit(lines):
         if lines is None:
