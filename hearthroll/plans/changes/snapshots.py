@@ -109,8 +109,13 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def incremental_decade_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the prior export's counts by region and decade, and update them from the houses that moved."""
+def incremental_decade_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export_number: int = 1
+) -> DataFrame:
+    """Store the prior export's counts by region and decade, and update them from the houses that moved.
+
+    To carry the counts on to a later export, give the same ``output_dir`` and the next ``export_number``.
+    """
     prior, current = (
         with_decade(read_houses(spark, data_dir, ["maintenance_year", "region"], export)).select("house_id", *_CELL)
         for export in (PRIOR_EXPORT, CURRENT_EXPORT)
@@ -118,5 +123,5 @@ def incremental_decade_counts(spark: SparkSession, data_dir: str, output_dir: st
     prior = stage(prior)
     counts = CellCounts(spark, f"{output_folder(spark, output_dir, 'counts')}/decade_counts")
     counts.start_from(prior)
-    counts.apply(cell_moves(prior, current), export_number=1)
+    counts.apply(cell_moves(prior, current), export_number)
     return counts.table.read()

@@ -10,6 +10,7 @@ Readers see a version only once its marker exists. That needs no rename, so it i
 object store as on HDFS. Nothing is overwritten or deleted. An output has one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 
 from hearthroll.storage.filesystem import child_names, create_file, qualified
 
+_VERSION_NAME = re.compile(r"(?P<number>[0-9]+)-(?P<kind>full|patch)-[0-9a-f]+")
+
 
 class Version(NamedTuple):
     number: int
@@ -36,12 +39,11 @@ class VersionedFolder:
         self.path = qualified(spark, path)
 
     def published(self) -> list[Version]:
-        """Every finished version, oldest first."""
-        versions = []
-        for name in child_names(self.spark, f"{self.path}/_published"):
-            number, kind, _ = name.split("-")
-            versions.append(Version(int(number), kind == "full", f"{self.path}/{name}"))
-        return versions
+        """Every finished version, oldest first. A full version follows a patch of the same number."""
+        markers = filter(None, map(_VERSION_NAME.fullmatch, child_names(self.spark, f"{self.path}/_published")))
+        return sorted(
+            Version(int(name["number"]), name["kind"] == "full", f"{self.path}/{name[0]}") for name in markers
+        )
 
     def current(self) -> list[Version]:
         """The newest full version and the patches after it. No reader needs any other."""
@@ -52,7 +54,7 @@ class VersionedFolder:
     def superseded(self) -> list[Version]:
         """The versions that a later full one has replaced. Whoever owns the folder may remove them."""
         current = self.current()
-        return [version for version in self.published() if version.number < current[0].number] if current else []
+        return [version for version in self.published() if current and version < current[0]]
 
     def next_number(self) -> int:
         return max((version.number + 1 for version in self.published()), default=0)
@@ -125,9 +127,13 @@ class MergeTable:
             self.table.append(self.resolve(batch), number)
 
     def compact(self) -> None:
-        """Fold the patches in now, so that reading needs no shuffle."""
-        if len(self.table.current()) > 1:
-            self.table.replace(self.read())
+        """Fold the patches in now, so that reading needs no shuffle.
+
+        The result keeps the number of the last patch, since the next number belongs to the next batch.
+        """
+        if len(versions := self.table.current()) > 1:
+            with self.table.draft(versions[-1].number) as path:
+                self.read().write.parquet(path)
 
     def read(self) -> DataFrame:
         rows = self.table.read()

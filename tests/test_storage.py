@@ -68,6 +68,23 @@ def test_patches_are_folded_in_without_changing_the_table(spark, tmp_path):
     assert sorted(tuples(table.read())) == sorted(expected.items())
 
 
+def test_compacting_between_batches_does_not_use_up_the_next_number(spark, tmp_path):
+    table = MergeTable(VersionedTable(spark, str(tmp_path), "id bigint"), lambda rows: rows.distinct())
+    for number in (1, 2):
+        table.merge(spark.range(number, number + 1), number)
+    table.compact()
+    table.merge(spark.range(3, 4), number=3)
+    assert _ids(table) == [1, 2, 3]
+    assert [(version.number, version.is_full) for version in table.table.superseded()] == [(1, False), (2, False)]
+
+
+def test_a_stray_file_among_the_markers_is_ignored(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    table.replace(spark.range(1))
+    (tmp_path / "_published" / "notes.txt").touch()
+    assert _ids(table) == [0]
+
+
 def test_stages_lie_in_the_configured_shared_folder(spark):
     assert all(path.is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING)) for path in _files(stage(spark.range(3))))
 
