@@ -28,6 +28,7 @@ def house_versions(houses: DataFrame, cleaned_updates: DataFrame) -> DataFrame:
     updates = usable(cleaned_updates)
     # Most houses never change. They go straight to the result, and are spared the windows' shuffles.
     updated_ids = updates.select("house_id", F.lit(True).alias("is_updated")).distinct()
+    # Spark would add this filter to one branch only. With it on both, they share one scan and shuffle.
     houses = houses.where(F.isnotnull("house_id")).join(updated_ids, "house_id", "left")
     untouched = houses.where(F.isnull("is_updated")).select("house_id", F.lit(1).alias("version"), *VALUE_COLUMNS)
 
