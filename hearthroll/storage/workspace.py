@@ -2,9 +2,11 @@
 
 import logging
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +16,26 @@ from hearthroll.storage.filesystem import ScratchFolder, stored_bytes
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+Arguments = ParamSpec("Arguments")
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="hearthroll-")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session in one process may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthroll-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
@@ -37,11 +45,27 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return folder
 
 
-def _scratch_path(spark: SparkSession) -> str:
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, rather than at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
+def _write_scratch(rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
     scratch = ScratchFolder(spark, shared_folder(spark))
     if (cleanup := _cleanup.get()) is not None:
         cleanup.callback(scratch.remove)
-    return scratch.path
+    with freeing_shuffles(spark):
+        rows.write.mode("append").partitionBy(*partition_by).options(**options).parquet(scratch.path)
+    return spark.read.schema(rows.schema).parquet(scratch.path), scratch.path
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -50,9 +74,7 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This cuts the lineage as a checkpoint does. Being Parquet, the copy also lets each later step
     read only the columns it needs, and tells the optimizer its true size.
     """
-    path = _scratch_path(rows.sparkSession)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_scratch(rows, partition_by)[0]
 
 
 def stage_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -60,14 +82,34 @@ def stage_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
 
     The copy is neither compressed nor dictionary-encoded, so a small size cannot hide a large table.
     """
-    spark, path = rows.sparkSession, _scratch_path(rows.sparkSession)
-    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(path, compression="none")
-    return spark.read.schema(rows.schema).parquet(path), stored_bytes(spark, path)
+    staged, path = _write_scratch(rows, compression="none", **{"parquet.enable.dictionary": "false"})
+    return staged, stored_bytes(rows.sparkSession, path)
+
+
+@contextmanager
+def _stages_owned_by(cleanup: ExitStack) -> Iterator[None]:
+    token = _cleanup.set(cleanup)
+    try:
+        yield
+    finally:
+        _cleanup.reset(token)
 
 
 @contextmanager
 def temporary_stages() -> Iterator[None]:
     """Remove what is staged inside the block when it ends, not when the application does."""
-    with ExitStack() as cleanup:
-        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+    with ExitStack() as cleanup, _stages_owned_by(cleanup):
         yield
+
+
+def keeps_only_result(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Stage what a function returns, then remove everything that it staged on the way."""
+
+    @wraps(build)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with ExitStack() as cleanup:
+            with _stages_owned_by(cleanup):
+                result = build(*args, **kwargs)
+            return stage(result)
+
+    return run
