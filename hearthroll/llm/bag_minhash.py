@@ -86,37 +86,42 @@ def _roots(bags: list[np.ndarray]) -> _Processes:
     return _Processes(owners[first], shingle, np.repeat(weights, octaves), low, rate, state, time)
 
 
-def _next_points(state: np.ndarray, time: np.ndarray, rate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The new state, and the time and the random bits of each process's next point."""
-    state = state + _STEP
-    bits = mix(state)
-    return state, time - np.log(((bits >> 24).view(np.int64) + 0.5) * 2.0**-40) / rate, bits
+def _next_points(state: np.ndarray, time: np.ndarray, rate: np.ndarray | int, count: int) -> tuple[np.ndarray, ...]:
+    """The generator states, times and random bits of the processes' next points, one row per point."""
+    states = state + _STEP * np.arange(1, count + 1, dtype=np.uint64)[:, None]
+    bits = mix(states)
+    times = np.log(((bits >> 24).view(np.int64) + 0.5) * 2.0**-40) / -rate
+    for row in times:
+        row += time
+        time = row
+    return states, times, bits
 
 
 def _earliest_points(bags: list[np.ndarray], horizons: np.ndarray, size: int) -> np.ndarray:
     """For each bag and component, the time of the first point, or infinity if there is none within the horizon."""
-    earliest = np.full(len(bags) * size, np.inf)
+    earliest = np.full((len(bags), size), np.inf)
 
-    def record(bag: np.ndarray, time: np.ndarray, bits: np.ndarray) -> None:
-        np.minimum.at(earliest, bag * size + ((bits & 0xFFFFFF) * size >> 24).view(np.int64), time)
+    def record(bag: np.ndarray, times: np.ndarray, bits: np.ndarray) -> None:
+        components = ((bits & 0xFFFFFF) * size >> 24).view(np.int64)
+        np.minimum.at(earliest.ravel(), (bag * size + components).ravel(), times.ravel())
 
-    def run_to_horizon(processes: _Processes) -> None:
-        bag, rate, state, time = processes.bag, processes.rate, processes.state, processes.time
+    def run_single_levels(bag: np.ndarray, state: np.ndarray, time: np.ndarray) -> None:
         while len(bag):
-            state, time, bits = _next_points(state, time, rate)
-            live = np.flatnonzero(time <= horizons[bag])
-            bag, rate, state, time = bag[live], rate[live], state[live], time[live]
-            record(bag, time, bits[live])
+            states, times, bits = _next_points(state, time, 1, min(64, 1 + _WORK_AT_ONCE // 4 // len(bag)))
+            record(bag, times, bits)
+            live = np.flatnonzero(times[-1] <= horizons[bag])
+            bag, state, time = bag[live], states[-1, live], times[-1, live]
 
     waiting = [_roots(bags)]
     while waiting:
         processes = _Processes(*map(np.concatenate, zip(*waiting)))
-        is_within = processes.low + processes.rate <= processes.weight
-        run_to_horizon(processes.at(np.flatnonzero(is_within)))
+        is_relevant = processes.low < processes.weight
+        single = np.flatnonzero(is_relevant & (processes.rate == 1))
+        run_single_levels(processes.bag[single], processes.state[single], processes.time[single])
 
-        # The others straddle their weight. Halve each until it is clear on which side its next point falls.
-        owner = processes.at(np.flatnonzero(~is_within & (processes.low < processes.weight)))
-        state, time, bits = _next_points(owner.state, owner.time, owner.rate)
+        # A process of several levels is halved until one level owns its next point. The other halves start afresh.
+        owner = processes.at(np.flatnonzero(is_relevant & (processes.rate > 1)))
+        (state,), (time,), (bits,) = _next_points(owner.state, owner.time, owner.rate, 1)
         live = time <= horizons[owner.bag]
         owner, bits, waiting = owner._replace(state=state, time=time).at(live), bits[live], []
         while len(bits):
@@ -125,12 +130,12 @@ def _earliest_points(bags: list[np.ndarray], horizons: np.ndarray, size: int) ->
             other_low = owner.low + rate * ~is_upper
             waiting.append(owner._replace(low=other_low, rate=rate, state=_seed(owner.shingle, other_low, rate)))
             owner = owner._replace(low=owner.low + rate * is_upper, rate=rate, state=state)
-            is_within = owner.low + rate <= owner.weight
-            record(owner.bag[is_within], owner.time[is_within], bits[is_within])
-            waiting.append(owner.at(is_within))
-            straddles = ~is_within & (owner.low < owner.weight)
-            owner, bits = owner.at(straddles), bits[straddles]
-    return earliest.reshape(len(bags), size)
+            is_relevant = owner.low < owner.weight
+            found, undecided = is_relevant & (rate == 1), is_relevant & (rate > 1)
+            record(owner.bag[found], owner.time[found], bits[found])
+            waiting.append(owner.at(found))
+            owner, bits = owner.at(undecided), bits[undecided]
+    return np.where(earliest <= horizons[:, None], earliest, np.inf)
 
 
 def signatures(bags: list[np.ndarray], size: int) -> np.ndarray:
@@ -138,8 +143,8 @@ def signatures(bags: list[np.ndarray], size: int) -> np.ndarray:
 
     Every weight level of every shingle is a Poisson process whose points fall on random components, and a
     component's hash names its earliest point. Levels are grouped in a binary hierarchy that is unfolded only
-    where it straddles a shingle's count, so a count of a million costs about 20 processes. Points are made only
-    up to a horizon by which nearly every bag has filled its signature; for the others it is doubled.
+    along the way to a point, so the work does not grow with the counts. Points are made only up to a horizon
+    by which most bags have filled their signature; for the others it is doubled.
     """
     weights = np.array([len(bag) for bag in bags])
     horizons = size * (math.log(size) + 2) / weights
@@ -150,4 +155,5 @@ def signatures(bags: list[np.ndarray], size: int) -> np.ndarray:
             times[rows] = _earliest_points([bags[row] for row in rows], horizons[rows], size)
         unfilled = unfilled[np.isinf(times[unfilled]).any(axis=1)]
         horizons[unfilled] *= 2
-    return mix(times.view(np.uint64))
+    # The last bits of a logarithm can differ between processors.
+    return mix(times.view(np.uint64) >> 24)

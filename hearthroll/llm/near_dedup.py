@@ -255,8 +255,9 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), blo
     of each class. ``block_nodes`` bounds how many texts are compared in one place, not which are.
 
     Every row is kept. A text of fewer words than a shingle matches only the same words, so all blank texts form
-    one class. A row with a null text is a class of its own. Null ids, tied ids and repeated rows follow
-    ``hearthroll.llm.documents``. Other columns pass through, except those named like the three results.
+    one class. A row with a null text is a class of its own. ``class_id`` is null if all ids in the class are;
+    otherwise null ids, tied ids and repeated rows follow ``hearthroll.llm.documents``. Other columns pass through,
+    except those named like the three results.
     """
     name = unused_name()
     results = {field: F.col(name)[field] for field in ("class_id", "class_size", "keep")}
