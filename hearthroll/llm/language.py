@@ -15,14 +15,15 @@ UNDETERMINED = "und"
 # Texts are compressed in blocks of this size. In one long frame a text would soon be its own best
 # dictionary, and the margin between languages would shrink with its length.
 _BLOCK_BYTES = 4096
-_COMPRESSION_LEVEL = 3
+# Thorough enough to find the short matches, a syllable or two, that tell languages apart.
+_COMPRESSION_LEVEL, _SHORTEST_MATCH = 6, 4
 _EXCERPT_CHARS = 2048
 
 
 def fit_dictionaries(
     labelled: DataFrame, sample_rows: int = 256, dictionary_chars: int = 100_000, most_languages: int = 500
 ) -> dict[str, bytes]:
-    """A raw-content dictionary for each ``lang``, made of excerpts from a sample of its texts.
+    """A raw-content dictionary for each ``lang``, most common first, made of excerpts from a sample of its texts.
 
     The sample has at most ``sample_rows`` rows per language: texts are dealt into that many slots by
     their hash and the least hash of each slot wins. That is a partial aggregate, takes a much-copied
@@ -38,16 +39,16 @@ def fit_dictionaries(
         labelled.where(F.isnotnull("lang") & text.rlike(r"\p{L}"))
         .select(F.col("lang").cast("string"), F.pmod(digest, sample_rows).alias("slot"), drawn.alias("drawn"))
         .groupBy("lang", "slot")
-        .agg(F.min("drawn").alias("drawn"))
+        .agg(F.min("drawn").alias("drawn"), F.count("*").alias("rows"))
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list("drawn"))["excerpt"].alias("excerpts"))
+        .agg(F.sort_array(F.collect_list("drawn"))["excerpt"].alias("excerpts"), F.sum("rows").alias("rows"))
+        .orderBy(F.desc("rows"), "lang")
         .select("lang", content)
-        .orderBy("lang")
         .take(most_languages + 1)
     )
     if len(languages) > most_languages:
         raise ValueError(f"The labels name more than {most_languages} languages")
-    return {language: sample.encode() for language, sample in languages}
+    return {language: sample.lower().encode() for language, sample in languages}
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -56,6 +57,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         _COMPRESSION_LEVEL,
         source_size=_BLOCK_BYTES,
         dict_size=len(content),
+        min_match=_SHORTEST_MATCH,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )
@@ -65,7 +67,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 class CompressionClassifier:
-    """Chooses the language whose dictionary encodes a text in the fewest bytes."""
+    """Chooses the language whose dictionary encodes a text, in lower case, in the fewest bytes."""
 
     def __init__(self, dictionaries: Mapping[str, bytes]) -> None:
         self._compressors = {language: _compressor(content) for language, content in dictionaries.items()}
@@ -75,15 +77,16 @@ class CompressionClassifier:
         """The language, if any, and the share of the runner-up's bytes that it saves."""
         if not self._compressors or not any(map(str.isalpha, text)):
             return None, 0.0
-        data = memoryview(text.encode())
+        data = memoryview(text.lower().encode())
         blocks = [data[start : start + _BLOCK_BYTES] for start in range(0, len(data), _BLOCK_BYTES)]
 
         def size(compressor: zstandard.ZstdCompressor) -> int:
             return sum(len(compressor.compress(block)) for block in blocks)
 
-        (best, language), *others = sorted((size(primed), name) for name, primed in self._compressors.items())
-        runner_up = others[0][0] if others else size(self._unprimed)
-        return language, max(0.0, 1 - best / runner_up)
+        sizes = {language: size(primed) for language, primed in self._compressors.items()}
+        best, *others = sorted(sizes, key=sizes.get)
+        runner_up = sizes[others[0]] if others else size(self._unprimed)
+        return best, max(0.0, 1 - sizes[best] / runner_up)
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], least_margin: float = 0.02) -> DataFrame:
@@ -92,7 +95,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], least
     The score is the margin, from 0 to 1: the share of the second-best size that the best language
     saves. A lone language is measured against no dictionary. A text is rejected if its margin is below
     ``least_margin``, and ``lang_pred`` is then only a guess. A tie has margin 0 and goes to the first
-    name. A text that is null or has no letter is ``und``, with score 0, and rejected; so is every text
+    dictionary. A text that is null or has no letter is ``und``, with score 0, and rejected; so is every text
     if there is no dictionary.
 
     Every row is kept, repeated ones too. Other columns pass through, except those named like the results.
