@@ -54,7 +54,7 @@ def _order_pivots(embeddings: pa.Array, pivots: np.ndarray, depth: int) -> list[
     return [pa.ListArray.from_arrays(np.arange(len(ordered) + 1) * depth, ordered.ravel().astype(np.int32))]
 
 
-class _InvertedFiles:
+class InvertedFiles:
     """For each pivot, the vectors that count it among their nearest, and how far from last they place it."""
 
     def __init__(self, permutations: np.ndarray, pivot_count: int) -> None:
@@ -79,7 +79,7 @@ def _search_shard(
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(shard):
         ids, (vectors, norms) = shard["vec_id"].to_numpy(), _with_norms(_matrix(shard["embedding"]))
-        files = _InvertedFiles(_matrix(shard["permutation"]), pivot_count)
+        files = InvertedFiles(_matrix(shard["permutation"]), pivot_count)
         last = min(len(ids), 1 + max(k, least_reranked, math.ceil(rerank_share * len(ids)))) - 1
         asked = zip(queries["vec_id"].to_numpy(), *_with_norms(_matrix(queries["embedding"])))
         for (query_id, query, norm), permutation in zip(asked, _matrix(queries["permutation"])):

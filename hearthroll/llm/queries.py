@@ -67,7 +67,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each page: by the longest site rule that fits, or else by the unwanted patterns."""
     rules = [*site_rules(SITES), *(GlobRule(glob, BLOCK) for glob in UNWANTED_URLS)]
     pages = read_corpus_table(spark, data_dir, "pages")
-    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict", "glob")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
