@@ -8,6 +8,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from hearthroll.storage.workspace import keeps_only_result
+
 Job = Callable[..., DataFrame]
 
 _JOB_PACKAGES = ("hearthroll.plans", "hearthroll.streaming")
@@ -16,9 +18,9 @@ _jobs: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """List a function of ``(spark, data_dir)`` as a job, under its own name."""
-    _jobs[function.__name__] = function
-    return function
+    """List a function of ``(spark, data_dir)`` as a job, under its own name. A job tidies up what it staged."""
+    _jobs[function.__name__] = keeps_only_result(function)
+    return _jobs[function.__name__]
 
 
 def all_jobs() -> dict[str, Job]:
@@ -41,7 +43,7 @@ def plain_sql(function: Job) -> str | None:
     The statement lies beside the job's module, in a file named after the job. It is an independent
     definition to test against, and may use the views of ``register_views.sql``.
     """
-    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(function))).with_name(f"{function.__name__}.sql")
     if not path.exists():
         return None
     views, statement = _SHARED_VIEWS.read_text("utf-8"), path.read_text("utf-8")

@@ -17,3 +17,10 @@ class LoadError(RuntimeError):
 
     def __init__(self, target: str, sent: int, stored: int) -> None:
         super().__init__(f"{sent} rows were sent to {target}, but it holds {stored}")
+
+
+class ChangedSourceError(ValueError):
+    """An output that is kept up to date step by step was built from other data than it is now given."""
+
+    def __init__(self, output: str) -> None:
+        super().__init__(f"{output} was built from another export. Give a new output folder to start from this one.")

@@ -42,7 +42,7 @@ class RegionalTable:
 
     def replace_regions(self, regions: DataFrame, rows: DataFrame) -> None:
         """Give each listed ``region`` its share of ``rows``, all at once. It may be left with none."""
-        with self.files.draft(full=False) as path:
+        with self.files.draft(kind="patch") as path:
             _write_by_region(regions, f"{path}/replaced")
             _write_by_region(join_lookup(rows, regions, ["region"], "left_semi"), f"{path}/rows")
 

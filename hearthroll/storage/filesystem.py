@@ -33,10 +33,21 @@ def stored_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a new, small UTF-8 file. It is an error if the file exists."""
+def read_bytes(spark: SparkSession, path: str, start: int = 0, size: int = 4096) -> bytes:
+    """Up to ``size`` bytes of a file. A negative ``start`` counts from its end."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, False)
+    stream = system.open(location)
+    try:
+        stream.seek(start if start >= 0 else max(0, system.getFileStatus(location).getLen() + start))
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str = "", overwrite: bool = False) -> None:
+    """Write a small UTF-8 file. Unless ``overwrite`` is set, it is an error if the file exists."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, overwrite)
     try:
         stream.write(text.encode("utf-8"))
     finally:

@@ -4,12 +4,14 @@ An output is a folder of numbered versions::
 
     houses/00000000-full-3f2a9c1e/     replaces everything before it
     houses/00000001-patch-77b0d2aa/    adds to what is before it
-    houses/_published/                 an empty file of the same name for each finished version
+    houses/00000009-since4-c01d55e0/   the rows of versions 4 to 9, in fewer files
+    houses/_published/                 a marker file of the same name for each finished version
 
 Readers see a version only once its marker exists. That needs no rename, so it is as safe on an
 object store as on HDFS. Nothing is overwritten or deleted. An output has one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -20,16 +22,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthroll.storage.filesystem import child_names, create_file, qualified
+from hearthroll.errors import ChangedSourceError
+from hearthroll.storage.filesystem import child_names, create_file, qualified, read_bytes, stored_bytes
 
-_VERSION_NAME = re.compile(r"(?P<number>[0-9]+)-(?P<kind>full|patch)-[0-9a-f]+")
+FILE_BYTES = 128 * 1024 * 1024
+
+_VERSION_NAME = re.compile(r"(?P<number>[0-9]+)-(?P<kind>full|patch|since(?P<first>[0-9]+))-[0-9a-f]+")
 
 
 class Version(NamedTuple):
+    """It stands for all versions from ``first`` to ``number``. Only a patch holds rows that no other has."""
+
     number: int
-    is_full: bool
+    first: int
+    is_patch: bool
     path: str
 
+    @property
+    def is_full(self) -> bool:
+        return self.first == 0 and not self.is_patch
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A digest of a table's rows that does not depend on their order."""
+    # A hash skips nulls, so without the flags a value could change columns unnoticed.
+    row = F.xxhash64(*map(F.isnull, rows.columns), *rows.columns).cast("decimal(20)")
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(row)).first())
+
 
 class VersionedFolder:
     """An output of any format."""
@@ -39,22 +58,34 @@ class VersionedFolder:
         self.path = qualified(spark, path)
 
     def published(self) -> list[Version]:
-        """Every finished version, oldest first. A full version follows a patch of the same number."""
-        markers = filter(None, map(_VERSION_NAME.fullmatch, child_names(self.spark, f"{self.path}/_published")))
-        return sorted(
-            Version(int(name["number"]), name["kind"] == "full", f"{self.path}/{name[0]}") for name in markers
-        )
+        """Every finished version, oldest first. Of two with one number, the one that stands for more is newer."""
+        versions = []
+        for name in filter(None, map(_VERSION_NAME.fullmatch, child_names(self.spark, f"{self.path}/_published"))):
+            number, is_patch = int(name["number"]), name["kind"] == "patch"
+            first = number if is_patch else int(name["first"] or 0)
+            versions.append(Version(number, first, is_patch, f"{self.path}/{name[0]}"))
+        return sorted(versions, key=lambda version: (version.number, -version.first, not version.is_patch))
 
     def current(self) -> list[Version]:
-        """The newest full version and the patches after it. No reader needs any other."""
-        versions = self.published()
-        start = max((index for index, version in enumerate(versions) if version.is_full), default=0)
-        return versions[start:]
+        """The versions that no later one stands for. No reader needs any other."""
+        current: list[Version] = []
+        for version in reversed(self.published()):
+            if not current or version.number < current[-1].first:
+                current.append(version)
+        return current[::-1]
 
     def superseded(self) -> list[Version]:
-        """The versions that a later full one has replaced. Whoever owns the folder may remove them."""
+        """All other versions. Whoever owns the folder may remove their files, but should leave their markers."""
         current = self.current()
-        return [version for version in self.published() if current and version < current[0]]
+        return [version for version in self.published() if version not in current]
+
+    def require_source(self, number: int, source: DataFrame) -> None:
+        """Raise a ``ChangedSourceError`` if a version's marker records the digest of other rows than these."""
+        for version in self.published():
+            if version.number == number:
+                recorded = read_bytes(self.spark, f"{self.path}/_published/{version.path.rpartition('/')[2]}")
+                if recorded and recorded.decode() != content_digest(source):
+                    raise ChangedSourceError(self.path)
 
     def next_number(self) -> int:
         return max((version.number + 1 for version in self.published()), default=0)
@@ -71,12 +102,12 @@ class VersionedFolder:
         return versions[-1].path
 
     @contextmanager
-    def draft(self, number: int | None = None, full: bool = True) -> Iterator[str]:
-        """Give a fresh path to write to, and publish it if the block ends without an error."""
+    def draft(self, number: int | None = None, kind: str = "full", note: Callable[[], str] = str) -> Iterator[str]:
+        """Give a fresh path to write to. If the block ends without an error, publish it with a ``note`` as marker."""
         number = self.next_number() if number is None else number
-        name = f"{number:08d}-{'full' if full else 'patch'}-{uuid4().hex[:8]}"
+        name = f"{number:08d}-{kind}-{uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
-        create_file(self.spark, f"{self.path}/_published/{name}")
+        create_file(self.spark, f"{self.path}/_published/{name}", note())
 
 
 class VersionedTable(VersionedFolder):
@@ -95,13 +126,44 @@ class VersionedTable(VersionedFolder):
             with self.draft(number) as path:
                 rows.select(*self.schema.names).write.partitionBy(*partition_by).parquet(path)
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
+    def start_with(self, rows: DataFrame) -> None:
+        """Store ``rows`` as version 0. If there is one already, it must have been made of the same rows."""
+        rows = rows.select(*self.schema.names)
+        if self.has(0):
+            self.require_source(0, rows)
+            return
+        with self.draft(0, note=lambda: content_digest(read_folders(self.spark, self.schema, [path]))) as path:
+            rows.write.parquet(path)
+
+    def append(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Add rows. ``partition_by`` names columns outside the schema, which only decide each row's file."""
         if not self.has(number):
-            with self.draft(number, full=False) as path:
-                rows.select(*self.schema.names).write.parquet(path)
+            with self.draft(number, "patch") as path:
+                rows.select(*self.schema.names, *partition_by).write.partitionBy(*partition_by).parquet(path)
+
+    def compact(self, file_bytes: int = FILE_BYTES, fewest_patches: int = 1) -> None:
+        """Rewrite what has been appended into files of about ``file_bytes``, once enough patches have gathered.
+
+        What an earlier compaction has already brought to that size is left alone, so a growing log is not
+        rewritten again and again. The result keeps the number of the last patch.
+        """
+        versions = self.current()
+        start = next((index for index, version in enumerate(versions) if version.is_patch), len(versions))
+        if len(versions) - start < fewest_patches:
+            return
+        while start and stored_bytes(self.spark, versions[start - 1].path) < file_bytes:
+            start -= 1
+        loose = versions[start:]
+        files = math.ceil(sum(stored_bytes(self.spark, version.path) for version in loose) / file_bytes)
+        with self.draft(loose[-1].number, f"since{loose[0].first}") as path:
+            self._read(loose).repartition(max(1, files)).write.parquet(path)
 
     def read(self) -> DataFrame:
-        return read_folders(self.spark, self.schema, [version.path for version in self.current()])
+        return self._read(self.current())
+
+    def _read(self, versions: Sequence[Version]) -> DataFrame:
+        nested = any(version.is_patch for version in versions)
+        return read_folders(self.spark, self.schema, [version.path for version in versions], nested)
 
 
 class MergeTable:
@@ -144,11 +206,14 @@ class MergeTable:
         return self.resolve(self.table.read().join(keys, keys.columns, "left_semi"))
 
 
-def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
-    """The rows of some Parquet folders; an empty table if there are none."""
+def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str], nested: bool = False) -> DataFrame:
+    """The rows of some Parquet folders; an empty table if there are none.
+
+    With ``nested``, subfolders are searched for files rather than read as partitions.
+    """
     if not folders:
         return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-    return spark.read.schema(schema).parquet(*folders).select(*schema.names)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=nested).select(*schema.names)
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
 from typing import ParamSpec
@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_owned_folders: ContextVar[list[ScratchFolder]] = ContextVar("owned_folders")
 Arguments = ParamSpec("Arguments")
 
 
@@ -46,7 +46,7 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files when it ends, rather than at some later garbage collection."""
     if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
         yield
@@ -61,9 +61,8 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 def _write_scratch(rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     scratch = ScratchFolder(spark, shared_folder(spark))
-    if (cleanup := _cleanup.get()) is not None:
-        cleanup.callback(scratch.remove)
-    with freeing_shuffles(spark):
+    _owned_folders.get([]).append(scratch)
+    with _freeing_shuffles(spark):
         rows.write.mode("append").partitionBy(*partition_by).options(**options).parquet(scratch.path)
     return spark.read.schema(rows.schema).parquet(scratch.path), scratch.path
 
@@ -87,29 +86,30 @@ def stage_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def _stages_owned_by(cleanup: ExitStack) -> Iterator[None]:
-    token = _cleanup.set(cleanup)
+def temporary_stages() -> Iterator[list[ScratchFolder]]:
+    """Remove what is staged inside the block when it ends, not when the application does."""
+    folders: list[ScratchFolder] = []
+    token = _owned_folders.set(folders)
     try:
-        yield
+        yield folders
     finally:
-        _cleanup.reset(token)
-
-
-@contextmanager
-def temporary_stages() -> Iterator[None]:
-    """Remove what is staged inside the block when it ends, not when the application does."""
-    with ExitStack() as cleanup, _stages_owned_by(cleanup):
-        yield
+        _owned_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def keeps_only_result(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
-    """Stage what a function returns, then remove everything that it staged on the way."""
+    """Make a function leave at most one staged table: if it staged several, its result takes their place."""
 
     @wraps(build)
     def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
-        with ExitStack() as cleanup:
-            with _stages_owned_by(cleanup):
-                result = build(*args, **kwargs)
-            return stage(result)
+        callers_folders = _owned_folders.get([])
+        with temporary_stages() as folders:
+            result = build(*args, **kwargs)
+            if len(folders) > 1:
+                result = stage(result)
+            if folders:
+                callers_folders.append(folders.pop())
+            return result
 
     return run

@@ -24,7 +24,7 @@ from hearthroll.schema import REGISTER_COLUMNS, REGISTER_TYPES, VALUE_COLUMNS, d
 from hearthroll.sources.tables import SCHEMAS, UPDATES
 from hearthroll.storage.versions import MergeTable, VersionedTable
 from hearthroll.storage.workspace import output_folder, stage
-from hearthroll.streaming.runner import batch_writer, consume
+from hearthroll.streaming.runner import append_batch, batch_writer, consume
 
 _DAILY_COUNTS = (
     "updates", "withdrawals", "invalid_ids", "late_updates", "missing_years", "missing_squares", "missing_coordinates"
@@ -61,8 +61,8 @@ def typed_log_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
     def store(batch: DataFrame, version: int) -> None:
         # Staging runs the stateful step exactly once, whichever of the two outputs is still to be written.
         raw = stage(batch)
-        accepted_updates(raw.sparkSession, output_dir).append(usable(clean(raw)), version)
-        quarantined_updates(raw.sparkSession, output_dir).append(unusable(raw), version)
+        append_batch(accepted_updates(raw.sparkSession, output_dir), usable(clean(raw)), version)
+        append_batch(quarantined_updates(raw.sparkSession, output_dir), unusable(raw), version)
 
     return batch_writer(without_redeliveries(updates), output_dir, store)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hearthroll.sources.tables import ARCHIVES, SCHEMAS, UPDATES, read_table
+from hearthroll.storage.versions import VersionedTable
 from hearthroll.storage.workspace import temporary_stages
 
 # Given a streaming DataFrame and an output folder, sets up the writing of one to the other.
@@ -14,6 +15,7 @@ WriterFactory = Callable[[DataFrame, str], DataStreamWriter]
 
 # A backlog is worked off in batches of about this size, so that a failure costs one batch and not all.
 BATCH_BYTES = 256 * 1024**3
+BATCHES_PER_COMPACTION = 16
 
 _ARRIVAL_COLUMN = {UPDATES: "published_at", ARCHIVES: "received_at"}
 
@@ -36,6 +38,12 @@ def batch_writer(stream: DataFrame, output_dir: str, store: Callable[[DataFrame,
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{output_dir}/progress")
 
 
+def append_batch(table: VersionedTable, rows: DataFrame, version: int) -> None:
+    """Append a batch exactly once, and now and then compact the batches, so that readers open few folders."""
+    table.append(rows, version)
+    table.compact(fewest_patches=BATCHES_PER_COMPACTION)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process what has arrived since the stream last ran, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -31,7 +31,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return Path(folder)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """The sample tables with added nulls, repeated rows and repeated keys."""
+    if not (data_root / "odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return str(data_root / "odd")
 
 
 @pytest.fixture

@@ -129,6 +129,23 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_run(spark):
+    """Gives a list that holds, once the block ends, the physical plan of each query that ran in it."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    plans, newest_first = [], executions()
+    last_before = newest_first.next().executionId() if newest_first.hasNext() else -1
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans
+    newest_first = executions()
+    while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last_before:
+        plans.append(execution.physicalPlanDescription())
+
+
 def latest_folder(spark, output):
     """The local folder of an output's newest version."""
     return Path(VersionedFolder(spark, str(output)).latest_path().removeprefix("file:"))

@@ -107,3 +107,18 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)
+
+
+def test_compaction_leaves_alone_what_is_large_enough(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for rows in (spark.range(5_000), spark.range(5_000, 5_001), spark.range(5_001, 5_002)):
+        table.append(rows.coalesce(1))
+        table.compact(file_bytes=10_000)
+    assert [(version.first, version.number) for version in table.current()] == [(0, 0), (1, 2)]
+    assert _ids(table) == list(range(5_002))
+
+
+def test_staging_leaves_the_session_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    stage(spark.range(3).distinct())
+    assert spark.conf.getAll == before

@@ -12,7 +12,7 @@ from hearthroll.operators.cleaning import clean
 from hearthroll.operators.updates import usable
 from hearthroll.sources.tables import ARCHIVES, MANIFEST, UPDATES, read_houses, read_table
 from hearthroll.storage import versions
-from hearthroll.streaming import arrivals, feed, rankings
+from hearthroll.streaming import arrivals, feed, rankings, runner
 from hearthroll.streaming.runner import catch_up, read_inbox
 from tests import by_hand
 from tests.support import arrow_table, assert_same_rows, raw_row, read_rows, run_sql, tuples, update_row, write_tables
@@ -29,10 +29,10 @@ def rough_ride(spark, awkward_dir, tmp_path, monkeypatch):
         inbox.mkdir()
         create_file = versions.create_file
 
-        def crash_on_marker(session, path):
+        def crash_on_marker(session, path, text):
             if f"/{last_output}/_published/" in path:
                 raise OSError("made-up outage")
-            create_file(session, path)
+            create_file(session, path, text)
 
         for number, delivery in enumerate([rows[:third], rows[third // 2 : 2 * third], rows[:5] + rows[2 * third :]]):
             pq.write_table(arrow_table(table, delivery + delivery[-2:]), inbox / f"{number}.parquet")
@@ -82,6 +82,14 @@ def test_each_update_is_in_exactly_one_output(spark, awkward_dir, tmp_path, roug
     assert_same_rows(feed.quarantined_updates(spark, str(tmp_path)).read(), rejected)
 
 
+def test_the_batches_of_an_append_table_are_compacted(spark, awkward_dir, tmp_path, rough_ride, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
+    rough_ride(UPDATES, feed.typed_log_writer, "quarantine")
+    accepted = feed.accepted_updates(spark, str(tmp_path))
+    assert [(version.first, version.number) for version in accepted.current()] == [(1, 2), (3, 3)]
+    assert_same_rows(accepted.read(), usable(clean(read_table(spark, awkward_dir, UPDATES))).distinct())
+
+
 def test_a_storm_of_redeliveries_does_not_reach_the_state_store(spark, tmp_path):
     storm = [update_row(7 if number % 3 else number, 1, "2025-02-01") for number in range(30_000)]
     inbox = tmp_path / "inbox"
