@@ -12,19 +12,20 @@ def decade_of(year: Column) -> Column:
     return (F.floor(year / 10) * 10).cast("int")
 
 
-def _periods_since_1970(moment: Column, period_micros: int) -> Column:
+def periods_since_1970(moment: Column, period_micros: int) -> Column:
+    """How many whole periods lie between 1970 and a timestamp; negative before."""
     micros = F.unix_micros(moment)
     return F.call_function("div", micros - F.pmod(micros, period_micros), F.lit(period_micros))
 
 
 def utc_hour(moment: Column) -> Column:
     """The number of the hour in which a timestamp falls, counted from 1970."""
-    return _periods_since_1970(moment, MICROS_PER_HOUR)
+    return periods_since_1970(moment, MICROS_PER_HOUR)
 
 
 def utc_date(moment: Column) -> Column:
     """The date of a timestamp in UTC."""
-    return F.date_from_unix_date(_periods_since_1970(moment, MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(periods_since_1970(moment, MICROS_PER_DAY).cast("int"))
 
 
 def utc_month(moment: Column) -> Column:

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthroll.settings import broadcast_bytes, rows_per_salt
-from hearthroll.storage.workspace import stage_and_measure
+from hearthroll.storage.workspace import stage, stage_and_measure
 
-# Bounds the broadcast list of keys to split. A key that misses the list is joined unsplit, and
-# holds at most one row in this many.
-MAX_SALTED_KEYS = 50_000
+# All hot keys together are split into about this many parts at most, which bounds their broadcast list.
+_SALT_BUDGET = 50_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -44,14 +43,11 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Only the lookup rows of hot keys are replicated. The salt is the number of the input partition:
     it separates even identical rows, and a retried task computes the same one.
     """
-    limit = rows_per_salt(rows.sparkSession)
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / limit).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_SALTED_KEYS)
-    )
+    least_rows = rows_per_salt(rows.sparkSession)
+    counts = stage(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > least_rows))
+    part_rows = max(least_rows, (counts.agg(F.sum("_rows")).first()[0] or 0) / _SALT_BUDGET)
+    parts = F.ceil(F.col("_rows") / part_rows).cast("int")
+    hot_keys = F.broadcast(counts.select(*keys, parts.alias("_salts")).where(F.col("_salts") > 1))
     salts = F.coalesce("_salts", F.lit(1))
     left = join_null_safe(rows, hot_keys, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
     right = join_null_safe(lookup, hot_keys, keys, "left").withColumn(

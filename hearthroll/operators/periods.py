@@ -1,54 +1,82 @@
 """Turn a log of states into periods of validity, without sorting any key's whole log in one task.
 
-Three windows share the work. The first runs within one hour of one key. The second joins up a key's
-hours, and sees only the first and the last step of each. The third hands the resulting version
-numbers back to the steps in between.
+Each key's log is cut into stretches of bounded size, and three windows share the work. The first runs
+within one stretch. The second joins up a key's stretches, and sees only the first and the last step of
+each. The third hands the resulting version numbers back to the steps in between. Only a digest of each
+state passes through them.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthroll.functions.dates import utc_hour
+from hearthroll.functions.dates import periods_since_1970, utc_hour
+from hearthroll.functions.rows import fingerprint
+from hearthroll.operators.joins import join_lookup, join_null_safe
+from hearthroll.settings import rows_per_salt
+from hearthroll.storage.workspace import stage
 
 
-def validity_periods(steps: DataFrame, key: str) -> DataFrame:
-    """``version``, ``valid_from``, ``valid_to`` and ``state`` of each period of one unchanged state.
+def with_stretches(steps: DataFrame, key: str) -> DataFrame:
+    """Add ``stretch``: the step's hour and, if the key has too many steps in that hour, a part of it by count."""
+    limit, time = rows_per_salt(steps.sparkSession), F.col("valid_from")
+    # A key has at most one step per microsecond, so no slot holds more steps than the limit.
+    slotted = steps.withColumns({"hour": utc_hour(time), "slot": periods_since_1970(time, limit)})
+    so_far = F.sum("count").over(Window.partitionBy(key, "hour").orderBy("slot"))
+    parts = slotted.groupBy(key, "hour", "slot").count().withColumn("part", F.floor(so_far / limit)).drop("count")
+    return (
+        join_lookup(slotted, parts.where(F.col("part") > 0), [key, "hour", "slot"], "left")
+        .withColumn("stretch", F.struct("hour", "part"))
+        .drop("hour", "slot", "part")
+    )
 
-    ``steps`` has at most one ``state`` per key and ``valid_from``. A null state means absent: it ends
-    a period and starts none. A null time lies before all others. ``valid_to`` is exclusive, and null
-    while the period lasts.
-    """
-    state, opens_hour, is_repeat = F.col("state"), F.col("opens_hour"), F.col("is_repeat")
 
-    in_hour = Window.partitionBy(key, "hour").orderBy("valid_from")
-    hourly = (
-        steps.withColumn("hour", utc_hour(F.col("valid_from")))
-        .withColumns({"opens_hour": F.row_number().over(in_hour) == 1, "previous": F.lag(state).over(in_hour)})
-        .where(opens_hour | ~state.eqNullSafe(F.col("previous")))
+def _period_bounds(steps: DataFrame, key: str) -> DataFrame:
+    state, opens, is_repeat = F.col("state"), F.col("opens"), F.col("is_repeat")
+
+    in_stretch = Window.partitionBy(key, "stretch").orderBy("valid_from")
+    changes = (
+        with_stretches(steps, key)
+        .withColumns({"opens": F.row_number().over(in_stretch) == 1, "previous": F.lag(state).over(in_stretch)})
+        .where(opens | ~state.eqNullSafe(F.col("previous")))
         .withColumns(
             {
-                "valid_to": F.lead("valid_from").over(in_hour),
-                "begun_since_opening": F.count_if(~opens_hour & state.isNotNull()).over(in_hour),
+                "valid_to": F.lead("valid_from").over(in_stretch),
+                "begun_since_opening": F.count_if(~opens & state.isNotNull()).over(in_stretch),
             }
         )
     )
 
-    # Steps inside an hour pass through this window in a lane of their own, and are not affected by it.
+    # Steps inside a stretch pass through this window in a lane of their own, and are not affected by it.
     lane = Window.partitionBy(key, "lane")
     forward = lane.orderBy("valid_from")
     later_steps = lane.orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
-    begun = F.when(opens_hour, (state.isNotNull() & ~is_repeat).cast("int")).otherwise(F.col("begun_since_opening"))
+    begun = F.when(opens, (state.isNotNull() & ~is_repeat).cast("int")).otherwise(F.col("begun_since_opening"))
     first_change = F.when(is_repeat, F.col("valid_to")).otherwise(F.col("valid_from"))
     joined_up = (
-        hourly.withColumn("lane", F.when(~opens_hour & F.isnotnull("valid_to"), F.col("hour")))
-        .withColumn("is_repeat", opens_hour & state.eqNullSafe(F.lag(state).over(forward)))
+        changes.withColumn("lane", F.when(~opens & F.isnotnull("valid_to"), F.col("stretch")))
+        .withColumn("is_repeat", opens & state.eqNullSafe(F.lag(state).over(forward)))
         .withColumn("begun_so_far", F.sum(begun).over(forward))
         .withColumn("valid_to", F.coalesce("valid_to", F.min(first_change).over(later_steps)))
     )
 
-    version = F.first("begun_so_far").over(in_hour) + F.col("begun_since_opening")
+    version = F.first("begun_so_far").over(in_stretch) + F.col("begun_since_opening")
     return (
         joined_up.withColumn("version", version.cast("int"))
         .where(state.isNotNull() & ~is_repeat)
-        .select(key, "version", "valid_from", "valid_to", "state")
+        .select(key, "version", "valid_from", "valid_to")
     )
+
+
+def validity_periods(steps: DataFrame, key: str) -> DataFrame:
+    """``version``, ``valid_from``, ``valid_to`` and ``state`` of each period of one unchanged state.
+
+    ``steps`` has at most one ``state`` per key and ``valid_from``. A null state means absent: it ends
+    a period and starts none. A null time lies before all others. ``valid_to`` is exclusive, and null
+    while the period lasts.
+    """
+    state = steps.schema["state"].dataType
+    fields = {f"state.{field.name}": field.dataType.simpleString() for field in getattr(state, "fields", ())}
+    digest = F.when(F.isnotnull("state"), fingerprint(fields or {"state": state.simpleString()}))
+    steps = stage(steps.withColumn("digest", digest))
+    periods = _period_bounds(steps.select(key, "valid_from", F.col("digest").alias("state")), key)
+    return join_null_safe(periods, steps.select(key, "valid_from", "state"), [key, "valid_from"])

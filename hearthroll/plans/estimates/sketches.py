@@ -1,5 +1,9 @@
-"""Each task sends on a sketch of bounded size in place of its rows, so these jobs shuffle very little."""
+"""Each task sends on a sketch of bounded size in place of its rows, so these jobs shuffle very little.
 
+Sketches are merged in two levels, first within lanes of tasks, so that no one task has to merge them all.
+"""
+
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,15 +17,15 @@ from hearthroll.sources.tables import UPDATES, read_cleaned
 from hearthroll.storage.versions import publish
 from hearthroll.storage.workspace import output_folder
 
-# Quantiles are off by at most one rank in this many.
-QUANTILE_ACCURACY = 4_000
+# Each of the two levels moves a quantile by at most one rank in this many.
+QUANTILE_ACCURACY = 2_500
 # Distinct counts keep the 2^14 least hashes. They are exact below that, and have a standard error of
 # 0.8% above it. Unlike HyperLogLog's, the estimate depends only on the set of values.
 DISTINCT_LOG2_ENTRIES = 14
 # With this many counters, a frequent item's count is off by less than one row in 4,000.
 TRACKED_ITEMS = 10_000
-# One task merges a group's partial sketches, so their number is bounded however large the input is.
-MAX_PARTIAL_SKETCHES = 20_000
+# Two levels of this many cover a million tasks.
+TASKS_PER_LANE = 1_000
 
 _COUNTED_COLUMNS = {
     "house_ids": "house_id",
@@ -31,60 +35,88 @@ _COUNTED_COLUMNS = {
 }
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.floor(F.spark_partition_id() / TASKS_PER_LANE))
+
+
 def area_quantiles(houses: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
-    """Percentiles of the area, for ``scope`` ``region`` and ``all``. Each is an area that occurs."""
-    squares = F.percentile_approx("square", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    return (
-        having(houses, "square")
-        .coalesce(MAX_PARTIAL_SKETCHES)
-        .rollup("region")
+    """Percentiles of the area, for ``scope`` ``region`` and ``all``. Each is an area that occurs.
+
+    Spark cannot hand on its quantile sketch, so a lane passes on the middle value of each of many equal shares.
+    """
+    shares = QUANTILE_ACCURACY // 2
+    middles = F.from_json(F.lit(json.dumps([(share + 0.5) / shares for share in range(shares)])), "array<double>")
+    weighted = (
+        _in_lanes(having(houses, "square"))
+        .groupingSets([["lane", "region"], ["lane"]], "lane", "region")
         .agg(
             F.when(F.grouping("region") == 1, "all").otherwise("region").alias("scope"),
-            F.count("*").alias("value_count"),
-            F.map_from_arrays(F.lit(list(percents)), squares).alias("squares"),
+            F.count("*").alias("rows"),
+            F.percentile_approx("square", middles, QUANTILE_ACCURACY).alias("squares"),
         )
         .where((F.col("scope") == "all") | F.isnotnull("region"))
-        .select("*", F.explode("squares").alias("percent", "square"))
-        .select("scope", "region", "percent", "value_count", "square")
+        .withColumn("square", F.explode("squares"))
+        .groupBy("scope", "region", "square")
+        .agg(F.sum("rows").alias("weight"))
+    )
+    group, goal = Window.partitionBy("scope", "region"), F.greatest(F.col("total") / 100 * F.col("percent"), F.lit(1))
+    return (
+        weighted.withColumns({"total": F.sum("weight").over(group), "reach": F.sum("weight").over(group.orderBy("square"))})
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where((F.col("reach") - F.col("weight") < goal) & (goal <= F.col("reach")))
+        .select("scope", "region", "percent", (F.col("total") / shares).cast("bigint").alias("value_count"), "square")
     )
 
 
 def _distinct_sketch(column: str) -> Column:
-    return F.theta_sketch_agg(column, DISTINCT_LOG2_ENTRIES)
+    return F.theta_sketch_agg(column, DISTINCT_LOG2_ENTRIES).alias(column)
+
+
+def _merged(sketches: str) -> Column:
+    return F.theta_union_agg(sketches, DISTINCT_LOG2_ENTRIES)
 
 
 def distinct_counts(houses: DataFrame) -> DataFrame:
     """Each region's exact ``row_count``, and estimates of its distinct ids, addresses, localities and companies."""
     # With many regions Spark sorts the rows before it sketches them, so texts are first cut down to hashes.
     hashes = [F.when(F.isnotnull(column), F.xxhash64(column)).alias(name) for name, column in _COUNTED_COLUMNS.items()]
-    estimates = [F.theta_sketch_estimate(_distinct_sketch(name)).alias(name) for name in _COUNTED_COLUMNS]
-    rows = houses.select("region", *hashes).coalesce(MAX_PARTIAL_SKETCHES)
-    return rows.groupBy("region").agg(F.count("*").alias("row_count"), *estimates)
+    estimates = [F.theta_sketch_estimate(_merged(name)).alias(name) for name in _COUNTED_COLUMNS]
+    return (
+        _in_lanes(houses.select("region", *hashes))
+        .groupBy("region", "lane")
+        .agg(F.count("*").alias("rows"), *map(_distinct_sketch, _COUNTED_COLUMNS))
+        .groupBy("region")
+        .agg(F.sum("rows").alias("row_count"), *estimates)
+    )
 
 
 def frequent_values(rows: DataFrame, column: str) -> DataFrame:
     """Every value with one row in 500, and none with fewer than one in 1,000, with its ``estimated_count``."""
-    leaders = F.call_function("approx_top_k", F.col(column), F.lit(1_000), F.lit(TRACKED_ITEMS))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(TRACKED_ITEMS))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_ITEMS))
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(1_000))
     halfway = F.col("total_rows") * (1 / 500 + 1 / 1_000) / 2
     return (
-        having(rows, column)
-        .coalesce(MAX_PARTIAL_SKETCHES)
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
-        .select(F.inline("leaders").alias(column, "estimated_count"), "total_rows")
+        _in_lanes(having(rows, column))
+        .groupBy("lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select(F.inline(leaders).alias(column, "estimated_count"), "total_rows")
         .where(F.col("estimated_count") >= halfway)
     )
 
 
 def daily_sketches(cleaned_updates: DataFrame) -> DataFrame:
     """One ``sketch`` of the changed houses for each UTC ``day``."""
-    updates = usable(cleaned_updates, columns=()).coalesce(MAX_PARTIAL_SKETCHES)
-    return updates.groupBy(utc_date(F.col("changed_at")).alias("day")).agg(_distinct_sketch("house_id").alias("sketch"))
+    lanes = _in_lanes(usable(cleaned_updates, columns=())).groupBy(utc_date(F.col("changed_at")).alias("day"), "lane")
+    return lanes.agg(_distinct_sketch("house_id")).groupBy("day").agg(_merged("house_id").alias("sketch"))
 
 
 def changed_houses(sketches: DataFrame) -> DataFrame:
     """Distinct houses changed on each day, in the 30 days up to it, and so far. The windows see one row per day."""
     to_date = Window.orderBy(F.unix_date("day"))
-    merged = F.theta_union_agg("sketch", DISTINCT_LOG2_ENTRIES)
+    merged = _merged("sketch")
     return sketches.select(
         "day",
         F.theta_sketch_estimate("sketch").alias("houses_day"),

@@ -105,7 +105,9 @@ def test_changed_houses_come_from_stored_sketches(spark, data_dir, tmp_path):
     assert set(estimates.inputFiles()) == set(latest(spark, tmp_path / "daily_sketches").inputFiles())
 
 
-def test_errors_stay_within_bounds_once_the_sketches_are_full(many):
+@pytest.mark.parametrize("tasks_per_lane", [sketches.TASKS_PER_LANE, 5])
+def test_errors_stay_within_bounds_once_the_sketches_are_full(many, monkeypatch, tasks_per_lane):
+    monkeypatch.setattr(sketches, "TASKS_PER_LANE", tasks_per_lane)
     _check_quantiles(sketches.area_quantiles(many), many)
     _check_distinct(sketches.distinct_counts(many), many)
     _check_frequent(sketches.frequent_values(many, "locality_name"), many)
