@@ -1,129 +1,121 @@
 """The point with the least mean great-circle distance to a group's houses: its geometric median.
 
-The search is iterative, and a pass over all houses per step would be slow. So Spark first condenses
-each group into weighted points, on a grid that is fine near the group's rough middle and coarser in
-proportion to the distance from it. Their number is bounded whatever the group's size, and no house
-moves by more than a small fraction of its distance. The search then runs inside the tasks.
+On a sphere the mean distance can have several local minima, so it is searched by branch and bound. A
+square around a first guess is cut into cells. One aggregate over the houses gives the mean distance from
+each cell's middle, and from its slope a bound on the mean anywhere in the cell. Only the cells that could
+still beat the best point by more than the tolerance are cut again. The search ends when none can, which
+proves the result. Houses stay rows throughout, so a large city is shared out like any other data.
 """
 
-import sys
+import math
 from collections.abc import Sequence
+from itertools import product
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthroll.functions.geo import AXES, cartesian, cube, distance_m, position
-from hearthroll.operators.joins import join_lookup
+from hearthroll.functions.geo import AXES, EARTH_RADIUS_M, cartesian, position
+from hearthroll.operators.joins import join_lookup, union_all
+from hearthroll.storage.workspace import stage
 
-# A grid cube's side is at most this fraction of its distance from the rough middle.
-_GRID_FINENESS = 1 / 64
-# A search ends when the mean pull is this weak. The mean distance then exceeds the least in its
-# basin by at most twice this fraction.
-_WEAK_PULL = 1e-3
-_MAX_STEPS = 5_000
-# A group whose mean distance exceeds this angle, about 300 km, may have several basins on the
-# sphere. Its search is repeated from some of its own points.
-_SCATTERED_RADIANS = 0.05
-_EXTRA_STARTS = 24
+Vector = Sequence[Column]
 
+# A cell is cut into this many parts along each side.
+_CUTS = 4
+# A cell lies ``east`` and ``north`` of its group's first guess, and reaches ``half_side`` each way. All are radians.
+_CELL = ("guess_latitude", "guess_longitude", "east", "north", "half_side")
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
 
+def _vector(prefix: str) -> Vector:
+    return [F.col(prefix + axis) for axis in AXES]
 
-def _descend(
-    points: np.ndarray, weights: np.ndarray, sizes: np.ndarray, starts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Run Weiszfeld's method on the unit sphere for many searches at once; give centres and mean angles.
 
-    Search ``i`` owns the next ``sizes[i]`` points, whose weights add up to one.
-    """
-    centres, means = starts.copy(), np.zeros(len(starts))
-    running = np.arange(len(starts))
-    for _ in range(_MAX_STEPS):
-        offsets, here = np.cumsum(sizes) - sizes, np.repeat(centres[running], sizes, axis=0)
-        along = np.einsum("ij,ij->i", points, here)
-        across = points - along[:, None] * here
-        angles = np.arctan2(np.linalg.norm(across, axis=1), along)
-        means[running] = np.add.reduceat(weights * angles, offsets)
-        # A point's pull fades out within a thousandth of the mean, so a search can rest on it or leave it.
-        grip = weights / np.maximum(angles, np.repeat(means[running] / 1000 + 1e-9, sizes))
-        pull = np.add.reduceat(_unit(across) * (grip * angles)[:, None], offsets)
-        moving = np.linalg.norm(pull, axis=1) > _WEAK_PULL
-        if not moving.any():
-            break
-        step = (pull / np.add.reduceat(grip, offsets)[:, None])[moving]
-        length = np.linalg.norm(step, axis=1, keepdims=True)
-        kept, running = np.repeat(moving, sizes), running[moving]
-        centres[running] = _unit(centres[running] * np.cos(length) + _unit(step) * np.sin(length))
-        points, weights, sizes = points[kept], weights[kept], sizes[moving]
-    return centres, means
-
-
-def _geometric_medians(groups: pa.Array) -> pa.Array:
-    """``[latitude, longitude]`` for each list of weighted points, which begins with its most central."""
-    if len(groups) == 0:
-        return pa.array([], pa.list_(pa.float64()))
-    sizes, flat = groups.value_lengths().to_numpy(), groups.flatten()
-    offsets = np.cumsum(sizes) - sizes
-    points = _unit(np.column_stack([flat.field(axis).to_numpy() for axis in AXES]))
-    weights = flat.field("weight").to_numpy()
-    weights = weights / np.repeat(np.add.reduceat(weights, offsets), sizes)
-
-    centres, means = _descend(points, weights, sizes, points[offsets])
-    for group in np.flatnonzero(means > _SCATTERED_RADIANS):
-        own = slice(offsets[group], offsets[group] + sizes[group])
-        picks = np.searchsorted(np.cumsum(weights[own]), (np.arange(_EXTRA_STARTS) + 0.5) / _EXTRA_STARTS)
-        starts = np.vstack([centres[group], points[own][np.unique(picks)]])
-        tries = len(starts)
-        found, found_means = _descend(
-            np.tile(points[own], (tries, 1)), np.tile(weights[own], tries), np.full(tries, sizes[group]), starts
-        )
-        centres[group] = found[found_means.argmin()]
-
-    x, y, z = centres.T
-    degrees = np.degrees(np.column_stack([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)]))
-    return pa.array(degrees.tolist(), pa.list_(pa.float64()))
-
-
-def _condense(houses: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's weighted ``points``, nearest first to its rough middle, the median on each axis."""
-    points = houses.withColumns(cartesian(position())).select(*by, *AXES)
-    middles = points.groupBy(*by).agg(*(F.percentile_approx(axis, 0.5, 100).alias(f"middle_{axis}") for axis in AXES))
-    offsets = [F.col(axis) - F.col(f"middle_{axis}") for axis in AXES]
-    ring = F.floor(F.log2(F.greatest(F.sqrt(sum(offset * offset for offset in offsets)), F.lit(1.0))))
+def _length(vector: Vector) -> Column:
+    return F.sqrt(sum(part * part for part in vector))
+
+
+def _angles(vector: Vector) -> tuple[Column, Column]:
+    x, y, z = vector
+    return F.atan2(z, F.hypot(x, y)), F.atan2(y, x)
+
+
+def _middle() -> dict[str, Column]:
+    """A cell's middle as a unit vector. Laying the plane onto the sphere this way stretches no distance."""
+    latitude, longitude, east, north = map(F.col, _CELL[:4])
+    arc = F.hypot(east, north)
+    shrink = F.coalesce(F.try_divide(F.sin(arc), arc), F.lit(1.0))
+    outward = F.cos(arc) * F.cos(latitude) - shrink * north * F.sin(latitude)
+    return {
+        "middle_x": outward * F.cos(longitude) - shrink * east * F.sin(longitude),
+        "middle_y": outward * F.sin(longitude) + shrink * east * F.cos(longitude),
+        "middle_z": F.cos(arc) * F.sin(latitude) + shrink * north * F.cos(latitude),
+    }
+
+
+def _measure(houses: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add each cell's ``mean`` distance, the ``bound`` below it within the cell, and the group's ``best`` so far."""
+    cells = cells.select("group", *_CELL, "best").withColumns(_middle())
+    radius, distance, sine, cosine = F.col("half_side") * math.sqrt(2), *map(F.col, ("distance", "sine", "cosine"))
+    house, middle = _vector(""), _vector("middle_")
+    # Up to a quarter circle away distance is convex, and never falls below its tangent. Beyond, it can sag.
+    sag = (
+        F.when(distance + radius <= math.pi / 2, 0.0)
+        .when(distance + radius < math.pi, F.least(2 * radius, radius**2 / 2 * F.tan(distance + radius - math.pi / 2)))
+        .otherwise(2 * radius)
+    )
+    slope = _length([F.avg(F.zeroifnull(F.try_divide(part, sine))) for part in _vector("toward_")])
     return (
-        join_lookup(points, middles, by)
-        .withColumn("ring", ring)
-        .groupBy(*by, "ring", cube(offsets, F.pow(2.0, "ring") * _GRID_FINENESS).alias("cube"))
-        .agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in AXES))
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(F.struct("ring", *AXES, "weight"))).alias("points"))
+        join_lookup(houses, cells, ["group"])
+        .withColumn("cosine", sum(own * other for own, other in zip(house, middle)))
+        .withColumns({f"toward_{axis}": own - cosine * other for axis, own, other in zip(AXES, house, middle)})
+        .withColumn("sine", _length(_vector("toward_")))
+        .withColumn("distance", F.atan2(sine, cosine))
+        .groupBy(*cells.columns)
+        .agg(F.avg(distance).alias("mean"), (F.avg(distance - sag) - radius * slope).alias("bound"))
+        .withColumn("best", F.least("best", F.min("mean").over(Window.partitionBy("group"))))
     )
 
 
-def central_points(houses: DataFrame, by: Sequence[str]) -> DataFrame:
+def _cut(cells: DataFrame) -> DataFrame:
+    offsets = [(2 * index + 1) / _CUTS - 1 for index in range(_CUTS)]
+    part, half_side = F.col("part"), F.col("half_side")
+    return cells.withColumn("part", F.explode(F.lit([list(pair) for pair in product(offsets, repeat=2)]))).withColumns(
+        {
+            "east": F.col("east") + part[0] * half_side,
+            "north": F.col("north") + part[1] * half_side,
+            "half_side": half_side / _CUTS,
+        }
+    )
+
+
+def central_points(houses: DataFrame, by: Sequence[str], tolerance: float = 0.01, tolerance_m: float = 1.0) -> DataFrame:
     """Each group's ``houses``, central ``latitude`` and ``longitude``, and ``mean_distance_m`` from there.
 
-    The mean is measured over the real houses, and is within 1% or a metre of the least possible.
-    ``houses`` must all be located; it is read more than once, so it should be a scan or staged.
+    That mean exceeds the least possible by at most the share ``tolerance`` or by ``tolerance_m``, whichever
+    is more. ``houses`` must all be located; it is read more than once, so it should be a scan or staged.
     """
-    centre = F.arrow_udf(_geometric_medians, "array<double>")("points")
-    centres = _condense(houses, by).select(*by, centre[0].alias("centre_latitude"), centre[1].alias("centre_longitude"))
-    return (
-        join_lookup(houses, centres, by)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("houses"),
-            F.first("centre_latitude").alias("latitude"),
-            F.first("centre_longitude").alias("longitude"),
-            F.avg(distance_m(position("centre_"), position())).alias("mean_distance_m"),
-        )
+    unit = {axis: metres / EARTH_RADIUS_M for axis, metres in cartesian(position()).items()}
+    points = houses.withColumns(unit).select(*by, *AXES)
+    guess = _angles([F.percentile_approx(axis, 0.5, 100) for axis in AXES])
+    groups = stage(
+        points.groupBy(*by)
+        .agg(F.count("*").alias("houses"), *(angle.alias(name) for angle, name in zip(guess, _CELL)))
+        .withColumn("group", F.monotonically_increasing_id())
+    )
+    points = stage(join_lookup(points, groups.select(*by, "group"), by).select("group", *AXES))
+
+    unmeasured = {"east": F.lit(0.0), "north": F.lit(0.0), "half_side": F.lit(0.0), "best": F.lit(math.pi)}
+    # By the triangle inequality, no better point is further from the guess than twice its mean distance.
+    whole_square = {"half_side": F.least(2 * F.col("mean"), F.lit(math.pi)), "bound": F.lit(0.0)}
+    measured = [stage(_measure(points, groups.withColumns(unmeasured)).withColumns(whole_square))]
+    bound = F.greatest("bound", F.lit(0.0))
+    could_win = F.col("best") > bound + F.greatest(bound * tolerance, F.lit(tolerance_m / EARTH_RADIUS_M))
+    while not (promising := measured[-1].where(could_win)).isEmpty():
+        measured.append(stage(_measure(points, _cut(promising))))
+
+    winners = union_all(measured).groupBy("group").agg(F.min(F.struct("mean", *_vector("middle_"))).alias("winner"))
+    latitude, longitude = map(F.degrees, _angles(_vector("winner.middle_")))
+    mean_distance = (F.col("winner.mean") * EARTH_RADIUS_M).alias("mean_distance_m")
+    return groups.join(winners, "group").select(
+        *by, "houses", latitude.alias("latitude"), longitude.alias("longitude"), mean_distance
     )
-
-
-# Tasks receive this module's code with their closure, so executors need not install the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
