@@ -20,6 +20,7 @@ SETTLEMENT_WORDS = ("город", "г", "посёлок", "пос", "село",
 # Latin letters that look like Cyrillic ones in either case, and Cyrillic ones whose accent gets lost.
 _MISTYPED_LETTERS = "abcehkmoptxyёй"
 _INTENDED_LETTERS = "авсенкмортхуеи"
+_PLAIN_LETTERS = str.maketrans(_MISTYPED_LETTERS, _INTENDED_LETTERS)
 
 
 def _any_case(text: str) -> str:
@@ -65,7 +66,7 @@ def _key(text: Column) -> Column:
 
 def _whole_words(words: Iterable[str]) -> str:
     """A pattern for any of the words, as ``_plain_letters`` leaves them."""
-    choices = "|".join(words).translate(str.maketrans(_MISTYPED_LETTERS, _INTENDED_LETTERS))
+    choices = "|".join(words).translate(_PLAIN_LETTERS)
     return rf"(?<!\p{{L}})(?:{choices})(?!\p{{L}})"
 
 
@@ -85,3 +86,11 @@ def loose_address(address: Column) -> Column:
     street = rf"(?s)\A(?:(.*?){house_word}|(.*?\p{{L}})[ ,.]++(?=[0-9]))"
     divided = F.regexp_replace(F.regexp_replace(_plain_letters(address), noise, ""), street, "$1$2|")
     return F.split(F.regexp_replace(divided, r"[^\p{L}0-9/|]+", ""), r"\|")
+
+
+def loose_street_type(address: Column) -> Column:
+    """The marker for the kind of street that an address names, abbreviated or spelled out; null if it names none."""
+    spellings = [*STREET_MARKERS, *STREET_WORDS]
+    plain = [spelling.translate(_PLAIN_LETTERS) for spelling in spellings]
+    found = F.regexp_extract(_plain_letters(address), _whole_words(spellings), 0)
+    return F.try_element_at(F.map_from_arrays(F.lit(plain), F.lit([*STREET_MARKERS] * 2)), found)

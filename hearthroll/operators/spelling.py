@@ -19,22 +19,27 @@ from hearthroll.storage.workspace import stage
 MISSPELLING_RATIO = 4
 
 
-def usual_spellings(counts: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``suggested_name`` and ``suggested_count`` to the names that have a more frequent similar one.
-
-    ``counts`` has one ``count`` per group and name. Case is ignored in comparing. The most frequent
-    similar name is suggested, and ties go to the smaller.
-    """
+def with_edit_patterns(rows: DataFrame, column: str) -> DataFrame:
+    """Each row once per pattern of a name, case aside: where the wildcard is ``at``, and the ``remainder``."""
     folded, at = F.col("folded"), F.col("at")
     remainder = F.concat(F.left(folded, at), F.substr(folded, at + 1 + F.col("replaced")))
-    patterns = (
-        counts.withColumn("folded", F.lower(column))
+    return (
+        rows.withColumn("folded", F.lower(column))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(folded))))
         .withColumn("replaced", F.explode(F.lit([0, 1])))
         .where(at + F.col("replaced") <= F.length(folded))
         .withColumn("remainder", remainder)
-        .select(*counts.columns, "at", short_form(F.col("remainder")).alias("remainder"))
+        .select(*rows.columns, "at", short_form(F.col("remainder")).alias("remainder"))
     )
+
+
+def usual_spellings(counts: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``suggested_name`` and ``suggested_count`` to the names that have a more frequent similar one.
+
+    ``counts`` has one ``count`` per group and name. Case is ignored in comparing. The most frequent
+    similar name is suggested, and ties go to the smaller.
+    """
+    patterns = with_edit_patterns(counts, column)
     # The rows are distinct names, so the alphabet limits how many can share a pattern.
     sharing = Window.partitionBy(*by, "at", "remainder")
     standing = F.struct((-F.col("count")).alias("rarity"), F.col(column).alias("name"))

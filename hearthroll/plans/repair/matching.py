@@ -7,6 +7,7 @@ match under any of these rules, and matches are chained:
 ``address``   the same region, locality, street and number
 ``nearby``    the same street and number close together, whatever the locality is called
 ``position``  the same number at exactly the same position, whatever the street is called
+``typo``      the same number close together, on streets one letter apart, however rare both are
 
 Each rule is a key that matching records share, so no pairs are formed and no candidates are cut off.
 """
@@ -22,16 +23,20 @@ from hearthroll.functions.geo import AXES, cartesian, distance_m, is_located, po
 from hearthroll.operators.cleaning import having
 from hearthroll.operators.components import group_members, link_equal_keys
 from hearthroll.operators.joins import join_lookup, union_all
-from hearthroll.operators.spelling import correct_spelling
-from hearthroll.plans.repair.addresses import MOST_HOUSES_AT_ONE_POSITION
+from hearthroll.operators.spelling import correct_spelling, with_edit_patterns
 from hearthroll.schema import LOCALITY
 from hearthroll.sources.tables import CURRENT_EXPORT, PRIOR_EXPORT, read_houses
 from hearthroll.storage.workspace import stage
 
 # Positions up to this far apart always count as close together.
 SHIFT_TOLERANCE_M = 150.0
+# Neighbouring streets can have similar names, so a typo is forgiven over a shorter distance.
+TYPO_TOLERANCE_M = 50.0
+# A position with more addresses than this is a geocoder's default point, not a building.
+MOST_ADDRESSES_AT_ONE_POSITION = 5
 
 _NAMES = (*LOCALITY, "street")
+_KEY = ("rule", "high", "low")
 _COORDINATES = ("latitude", "longitude")
 # A record is numbered by its id, with the sign bit set in the current export so that those come first.
 _CURRENT_BIT = -(2**63)
@@ -58,8 +63,11 @@ def _export(record: str) -> Column:
 
 
 def _default_positions(records: DataFrame) -> DataFrame:
-    per_export = having(records, "latitude").groupBy(*_COORDINATES, _export("record")).count()
-    return per_export.where(F.col("count") > MOST_HOUSES_AT_ONE_POSITION).select(*_COORDINATES).distinct()
+    """The positions that one export gives to many different addresses. Many ids of one address do not count."""
+    export = _export("record").alias("export")
+    addresses = having(records, "latitude", "street").select(*_COORDINATES, export, "street", "number")
+    per_export = addresses.distinct().groupBy(*_COORDINATES, "export").count()
+    return per_export.where(F.col("count") > MOST_ADDRESSES_AT_ONE_POSITION).select(*_COORDINATES).distinct()
 
 
 def _forget_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
@@ -96,20 +104,40 @@ def _match_key(rule: str, fields: Sequence[Column | str], applies: Column) -> Co
     return F.struct(F.lit(rule).alias("rule"), *halves)
 
 
+def _cubes(tolerance_m: float) -> list[list[Column]]:
+    """A record's cube in four grids, each shifted by a quarter: an axis parts two close points in only one."""
+    return [[F.lit(shift), *(F.floor((F.col(axis) / tolerance_m + shift) / 4) for axis in AXES)] for shift in range(4)]
+
+
 def _match_by_keys(records: DataFrame) -> DataFrame:
     """Edges between the nodes that share a match key, each with its ``rule``."""
     has_street, has_position = F.isnotnull("street"), F.isnotnull("latitude")
-    # Four grids, each shifted by a quarter of a cube: an axis can part two close points in only one of them.
-    grids = [
-        [F.lit(shift), *(F.floor((F.col(axis) / SHIFT_TOLERANCE_M + shift) / 4) for axis in AXES)] for shift in range(4)
-    ]
+    grids = _cubes(SHIFT_TOLERANCE_M)
     keys = [
         _match_key("address", [*_NAMES, "number"], has_street & F.isnotnull("region") & F.isnotnull("locality_name")),
         _match_key("position", [*_COORDINATES, "number"], has_position),
         *(_match_key("nearby", ["street", "number", *cube], has_street & has_position) for cube in grids),
     ]
     keyed = having(records, "number").withColumns(cartesian(position())).select("node", F.inline(F.array(*keys)))
-    return link_equal_keys(having(keyed, "high"), "node", ["rule", "high", "low"]).select("a", "b", "rule").distinct()
+    return link_equal_keys(having(keyed, "high"), "node", _KEY).select("a", "b", "rule").distinct()
+
+
+def _match_by_typos(records: DataFrame) -> DataFrame:
+    """Edges under the ``typo`` rule. Digits in a street's name are never a typo: 1st Lane is not 2nd Lane."""
+    digits = F.regexp_replace("street", "[^0-9]+", "")
+    spots = [_match_key("typo", ["number", digits, *cube], F.lit(True)) for cube in _cubes(TYPO_TOLERANCE_M)]
+    # Records with equal streets are matched already, so one of them stands for all.
+    streets = stage(
+        having(records, "number", "street", "latitude")
+        .withColumns(cartesian(position()))
+        .select("node", "street", F.inline(F.array(*spots)))
+        .groupBy(*_KEY, "street")
+        .agg(F.min("node").alias("node"))
+    )
+    # Few spots have a second street, and only those are worth the patterns.
+    contested = streets.groupBy(*_KEY).count().where(F.col("count") > 1)
+    patterns = with_edit_patterns(join_lookup(streets, contested, _KEY, "left_semi"), "street")
+    return link_equal_keys(patterns, "node", [*_KEY, "at", "remainder"]).select("a", "b", "rule").distinct()
 
 
 def match_buildings(prior: DataFrame, current: DataFrame) -> DataFrame:
@@ -120,8 +148,9 @@ def match_buildings(prior: DataFrame, current: DataFrame) -> DataFrame:
     records, and ``matched_by`` lists the rules that tie this record to others.
     """
     records = stage(union_all([_normalize(prior, is_current=False), _normalize(current, is_current=True)]))
-    records = stage(_match_by_id(_forget_positions(correct_spelling(records, _NAMES), _default_positions(records))))
-    edges = stage(_match_by_keys(records))
+    records = correct_spelling(records, _NAMES)
+    records = stage(_match_by_id(_forget_positions(records, _default_positions(records))))
+    edges = stage(_match_by_keys(records).unionByName(_match_by_typos(records)))
     groups = group_members(records.select(F.col("record").alias("member"), "node"), edges)
 
     rules = edges.select(F.explode(F.array("a", "b")).alias("node"), "rule").groupBy("node")

@@ -60,6 +60,18 @@ def test_each_rule_matches_what_it_should_and_no_more(spark, tmp_path):
     assert Counter(row.records for row in matches) == {2: 8, 1: len(current) + len(prior) - 8}
 
 
+def test_a_typo_and_a_shift_together_and_many_ids_of_one_building(spark, tmp_path):
+    current = [
+        _house(1, "Садовая 7", 50),
+        _house(2, "ул. 1-я Линия, д. 3", 51),
+        *(_house(number, "Мира 1", 52) for number in range(10, 16)),
+    ]
+    prior = [_house(101, "Садвая 7", 50.0001), _house(102, "ул. 2-я Линия, д. 3", 51.0001), _house(110, "Ленина 1", 52)]
+    matches = fuzzy_building_match(spark, write_tables(tmp_path, houses_raw=current, houses_prior=prior)).collect()
+    matched = {row.house_id: (row.building_id, row.matched_by) for row in matches if row.export != row.building_export}
+    assert matched == {101: (1, "typo"), 110: (10, "position")}
+
+
 def test_every_record_belongs_to_one_building(spark, data_dir):
     buildings = defaultdict(list)
     for row in fuzzy_building_match(spark, data_dir).collect():

@@ -2,9 +2,11 @@
 
 import re
 from collections import defaultdict
-from itertools import pairwise
 
-from hearthroll.plans.repair.addresses import address_components, street_number_gaps
+from pyspark.sql import functions as F
+
+from hearthroll.functions.addresses import loose_address, loose_name, loose_street_type
+from hearthroll.plans.repair.gaps import street_number_gaps
 from hearthroll.plans.repair.register import repaired_register
 from hearthroll.schema import LOCALITY, VALUE_COLUMNS
 from hearthroll.sources.tables import read_houses
@@ -54,25 +56,37 @@ def test_every_house_is_kept_and_nothing_changes_without_a_note(spark, data_dir)
         assert {"position" if name in NO_POSITION else name for name in changed} == noted
 
 
-def test_the_two_sides_of_a_street_are_numbered_apart(spark, tmp_path):
-    numbers = ["1", "3А", "3", "9/2", "2", "6", "8", "123456", "б/н"]
-    rows = [raw_row(house_id, **SOUND, address=f"ул. Мира, д. {number}") for house_id, number in enumerate(numbers)]
-    rows.append(raw_row(99, **SOUND, address="пер. Мира, д. 5"))
-    gaps = street_number_gaps(spark, write_tables(tmp_path, houses_raw=rows)).drop(*LOCALITY)
-    assert_same_rows(gaps, [("ул", "Мира", 5, 7, 2), ("ул", "Мира", 4, 4, 1)])
+def _gaps(spark, folder, addresses):
+    rows = [raw_row(house_id, **SOUND, address=address) for house_id, address in enumerate(addresses)]
+    return street_number_gaps(spark, write_tables(folder, houses_raw=rows)).drop(*LOCALITY)
 
 
-def test_gaps_match_a_walk_along_each_street(spark, data_dir):
-    houses = read_houses(spark, data_dir, LOCALITY).join(address_components(spark, data_dir), "house_id")
-    sides = defaultdict(set)
-    for _, *street, number, _ in tuples(houses):
-        digits = re.match("[0-9]*", number or "")[0]
-        if None not in street and 0 < len(digits) < 5:
-            sides[*street, int(digits) % 2].add(int(digits))
+def test_the_two_sides_of_a_street_are_numbered_apart_however_high(spark, tmp_path):
+    addresses = [f"ул. Мира, д. {number}" for number in ["1", "3А", "3", "9/2", "2", "6", "8", "б/н", "9" * 30]]
+    addresses += ["пер. Мира, д. 5", *(f"наб. Длинная, д. {number}" for number in (9997, 10003, 2**63 - 1))]
     expected = [
-        (*side[:-1], missing[0], missing[-1], len(missing))
-        for side, numbers in sides.items()
-        for number, following in pairwise(sorted(numbers))
-        if (missing := range(number + 2, following, 2))
+        ("ул", "Мира", 5, 7, 2),
+        ("ул", "Мира", 4, 4, 1),
+        ("наб", "Длинная", 9999, 10001, 2),
+        ("наб", "Длинная", 10005, 2**63 - 3, 2**62 - 5003),
     ]
-    assert_same_rows(street_number_gaps(spark, data_dir), expected)
+    assert_same_rows(_gaps(spark, tmp_path, addresses), expected)
+
+
+def test_a_house_fills_its_gap_however_its_street_is_written(spark, tmp_path):
+    addresses = [f"ул. Мира, д. {number}" for number in (1, 13, 17)] + ["пер. Мира, д. 3", "переулок Мира дом 7"]
+    addresses += ["ул. МИРА, д. 3", "Мира 5", "улица Миpa дом 7", "ул. Мирра, д. 9", "Мира 11"]
+    assert_same_rows(_gaps(spark, tmp_path, addresses), [("ул", "Мира", 15, 15, 1)])
+
+
+def test_no_reported_number_is_registered_under_any_spelling(spark, data_dir):
+    locality, address = [loose_name(F.col(name)) for name in LOCALITY], F.col("address")
+    houses = read_houses(spark, data_dir, [*LOCALITY, "address"])
+    registered = defaultdict(set)
+    for *place, kind, parts in tuples(houses.select(*locality, loose_street_type(address), loose_address(address))):
+        if parts and len(parts) > 1 and (digits := re.match("[0-9]+", parts[1])):
+            registered[*place, parts[0], kind].add(int(digits[0]))
+    street = loose_name(F.col("street_name"))
+    gaps = street_number_gaps(spark, data_dir).select(*locality, street, "street_type", "first_missing", "last_missing")
+    for *street, kind, first, last in tuples(gaps):
+        assert not any(number in range(first, last + 1, 2) for number in registered[*street, kind] | registered[*street, None])
