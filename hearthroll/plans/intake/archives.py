@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.catalog import job
-from hearthroll.operators.inspection import audit_checksums
+from hearthroll.operators.inspection import audit_checksums, with_listing
 from hearthroll.operators.joins import union_all
 from hearthroll.sources.lines import read_lines
 from hearthroll.sources.tables import ARCHIVES, MANIFEST, read_table
@@ -16,7 +16,7 @@ def member_lines(archives: DataFrame, manifest: DataFrame) -> DataFrame:
     An archive that fails gives one row at line 0, whose ``error`` is ``missing``, ``member`` or
     ``encoding``. Nothing is extracted to disk, and a member path that climbs out is refused anyway.
     """
-    listed = archives.join(manifest, "archive_id").select("archive_id", "member_name", "content")
+    listed = with_listing(archives, manifest, ["member_name"])
     lines = read_lines(listed, member=F.col("member_name")).where(F.isnotnull("line") | F.isnotnull("fault"))
     missing = manifest.join(archives, "archive_id", "left_anti").select(
         "archive_id", F.lit(0).alias("line_no"), F.lit("missing").alias("fault")

@@ -10,7 +10,7 @@ from hearthroll.functions.csv_fields import split_fields
 from hearthroll.operators.cleaning import clean, has_valid_id
 from hearthroll.operators.joins import join_lookup, union_all
 from hearthroll.schema import REGISTER_COLUMNS
-from hearthroll.sources.decoding import utf8_copies
+from hearthroll.sources.decoding import first_line, utf8_copies
 from hearthroll.sources.lines import (
     RECORD_KINDS,
     WELL_FORMED_KINDS,
@@ -47,10 +47,9 @@ def audit_headers(files: DataFrame) -> DataFrame:
     ``verdict`` is ``ok``, ``case``, ``order``, ``other``, or ``encoding`` for an unreadable file.
     ``first_difference`` is the first position at which the two lists of names part.
     """
-    first_blocks = read_blocks(files.select("file_id", "content")).where(F.col("first_line_no") <= 1)
-    line = F.substring_index("text", "\n", 1)
+    first_lines, line = read_blocks(files.select("file_id", "content"), cut=first_line), F.col("text")
     fields = F.transform(split_fields(line), lambda field: F.coalesce(field, F.lit("")))
-    headers = first_blocks.select(
+    headers = first_lines.select(
         "file_id", F.when(line != "", fields).when(F.isnull("fault"), F.array()).alias("names")
     )
 

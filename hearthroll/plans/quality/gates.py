@@ -11,7 +11,7 @@ from hearthroll.functions.aggregates import total
 from hearthroll.functions.rows import all_blank
 from hearthroll.operators.checks import check_export, defect_counts, require_passed
 from hearthroll.operators.cleaning import clean
-from hearthroll.operators.inspection import CHECKS, failure_counts
+from hearthroll.operators.inspection import CHECKS
 from hearthroll.plans.releases.validation import inspect_releases
 from hearthroll.schema import REGISTER_COLUMNS
 from hearthroll.sources.tables import CURRENT_EXPORT, read_cleaned, read_table
@@ -60,24 +60,40 @@ def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return defect_counts(read_table(spark, data_dir, CURRENT_EXPORT)).select(*_must_be_zero(F.col("duplicate_ids")))
 
 
+def _reached(check: str) -> Column:
+    """True for an archive that passed all checks before this one."""
+    return ~F.col("verdict").isin(list(CHECKS[: CHECKS.index(check)]))
+
+
 @job
 def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold the records that could be read from each release against the number its manifest announces."""
-    expected, observed = F.try_sum("expected_rows"), total("record_count")
+    """Hold the records that could be read from each release against the number its manifest announces.
+
+    A release has ``passed`` only if each of its archives has its own number, so errors cannot cancel out.
+    """
+    is_right = _reached("header") & F.col("record_count").eqNullSafe(F.col("expected_rows"))
     return (
         inspect_releases(spark, data_dir, columns=["house_id"])
         .verdicts.groupBy("release_date")
-        .agg(expected.alias("expected"), observed.alias("observed"), observed.eqNullSafe(expected).alias("passed"))
+        .agg(
+            F.try_sum("expected_rows").alias("expected"),
+            total("record_count").alias("observed"),
+            F.bool_and(is_right).alias("passed"),
+        )
     )
 
 
 @job
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each release's checks in the order they are made, with the archives that fell at each."""
+    """List each release's checks in the order they are made, with the archives that fell at each.
+
+    ``examined`` counts the archives that got as far as a check. Where none did, ``passed`` is null.
+    """
+    steps = []
+    for step, check in enumerate(CHECKS, start=1):
+        examined, fallen = F.count_if(_reached(check)), F.count_if(F.col("verdict") == check)
+        figures = {"observed": fallen, "passed": F.when(examined > 0, fallen == 0), "examined": examined}
+        named = (figure.alias(name) for name, figure in figures.items())
+        steps.append(F.struct(F.lit(step).alias("step"), F.lit(check).alias("check_name"), *named))
     verdicts = inspect_releases(spark, data_dir, columns=["house_id"]).verdicts
-    failures = verdicts.groupBy("release_date").agg(*failure_counts())
-    steps = [
-        F.struct(F.lit(step).alias("step"), F.lit(name).alias("check_name"), *_must_be_zero(F.col(name)))
-        for step, name in enumerate(CHECKS, start=1)
-    ]
-    return failures.select("release_date", F.inline(F.array(*steps)))
+    return verdicts.groupBy("release_date").agg(F.array(*steps).alias("steps")).select("release_date", F.inline("steps"))

@@ -1,7 +1,7 @@
 """The part of reading a file that Spark has no function for: unzipping and strict UTF-16.
 
-This runs inside tasks. It streams, so a task never holds a whole inflated member, and hands back
-blocks of text. Lines, fields and values are cut from those by Spark.
+This runs inside tasks, and hands back blocks of text. Lines, fields and values are cut from those by Spark.
+A file is inflated and decoded once. Its blocks are held back until its last byte has proved sound.
 """
 
 import codecs
@@ -12,8 +12,10 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO, NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from itertools import islice
+from typing import BinaryIO, NamedTuple, TextIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,8 +23,9 @@ from pyspark import cloudpickle
 BLOCK_CHARS = 256 * 1024
 _BATCH_CHARS = 32 * BLOCK_CHARS
 _READ_BYTES = 1024 * 1024
+_PLAIN_BLOCKS = 32
 
-_BYTE_ORDER_MARKS = (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
 _ESCAPING_PATH = re.compile(r"\A(?:[A-Za-z]:)?[/\\]|(?:\A|[/\\])\.\.(?:[/\\]|\Z)")
 # Every way in which ``zipfile`` reports a damaged, encrypted or absent member.
 _ZIP_ERRORS = (
@@ -47,45 +50,66 @@ def _open(content: bytes, member: str | None) -> BinaryIO:
     return stream if member is None else zipfile.ZipFile(stream).open(member)
 
 
-def _is_utf16(stream: BinaryIO) -> bool:
-    mark = stream.read(2)
-    if mark not in _BYTE_ORDER_MARKS:
-        return False
-    decoder = codecs.getincrementaldecoder("utf-16")()
-    try:
-        decoder.decode(mark)
-        while chunk := stream.read(_READ_BYTES):
-            decoder.decode(chunk)
-        decoder.decode(b"", final=True)
-    except UnicodeError:
-        return False
-    return True
+class HeldBlocks:
+    """Blocks of text in memory. All but the first few are compressed, so they need about as much as their ZIP."""
+
+    def __init__(self, texts: Iterable[str] = ()) -> None:
+        texts = iter(texts)
+        self._plain = list(islice(texts, _PLAIN_BLOCKS))
+        self._packed = [(pa.compress(data, "zstd", asbytes=True), len(data)) for data in map(str.encode, texts)]
+
+    def __iter__(self) -> Iterator[str]:
+        yield from self._plain
+        for data, size in self._packed:
+            yield pa.decompress(data, size, "zstd", asbytes=True).decode()
+
+
+def text_blocks(stream: TextIO, block_chars: int = BLOCK_CHARS) -> Iterator[str]:
+    """A stream's text in blocks of whole lines."""
+    while text := stream.read(block_chars) + stream.readline():
+        yield text
+
 
+def first_line(stream: TextIO) -> Iterator[str]:
+    """Only the first line. The rest is still read, to find any fault in it."""
+    yield from filter(None, [stream.readline()])
+    while stream.read(BLOCK_CHARS):
+        pass
 
-def find_fault(content: bytes, member: str | None) -> str | None:
-    """``member`` if the ZIP does not yield the file, ``encoding`` if it is not UTF-16, else None."""
+
+Cutter = Callable[[TextIO], Iterator[str]]
+
+
+def verified_blocks(
+    content: bytes, member: str | None, cut: Cutter = text_blocks, newline: str | None = None
+) -> tuple[str | None, HeldBlocks]:
+    """A file's fault or else its blocks, with line ends treated as ``open`` treats them for ``newline``.
+
+    The fault is ``member`` if the ZIP does not yield the file, and ``encoding`` if it is not UTF-16.
+    """
     if member is not None and _ESCAPING_PATH.search(member):
-        return "member"
+        return "member", HeldBlocks()
     try:
         with _open(content, member) as stream:
-            decodable = _is_utf16(stream)
+            if encoding := _BYTE_ORDER_MARKS.get(stream.read(2)):
+                decoded = io.TextIOWrapper(stream, encoding, newline=newline)
+                with suppress(UnicodeError):
+                    return None, HeldBlocks(cut(decoded))
             # A member's CRC is checked at its end, and corruption outranks a wrong encoding.
             while stream.read(_READ_BYTES):
                 pass
     except _ZIP_ERRORS:
-        return "member"
-    return None if decodable else "encoding"
+        return "member", HeldBlocks()
+    return "encoding", HeldBlocks()
 
 
-def file_blocks(content: bytes, member: str | None, block_chars: int = BLOCK_CHARS) -> Iterator[Block]:
-    """At least one block for a file. It is verified to its last byte before any text is given."""
-    fault = find_fault(content, member)
+def file_blocks(content: bytes, member: str | None, cut: Cutter = text_blocks) -> Iterator[Block]:
+    """At least one block for a file."""
+    fault, texts = verified_blocks(content, member, cut)
     line_no = 1
-    if fault is None:
-        with io.TextIOWrapper(_open(content, member), encoding="utf-16", newline=None) as stream:
-            while text := stream.read(block_chars) + stream.readline():
-                yield Block(None, line_no, text.removesuffix("\n"))
-                line_no += text.count("\n", 0, -1) + 1
+    for text in texts:
+        yield Block(None, line_no, text.removesuffix("\n"))
+        line_no += text.count("\n", 0, -1) + 1
     if line_no == 1:
         yield Block(fault, 0, None)
 
@@ -98,7 +122,7 @@ def _with_labels(labels: pa.RecordBatch, blocks: list[tuple[int, Block]]) -> pa.
     return batch
 
 
-def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decode_batches(batches: Iterable[pa.RecordBatch], cut: Cutter = text_blocks) -> Iterator[pa.RecordBatch]:
     """Turn rows of ``content``, ``member`` and ``fault`` into blocks; other columns are repeated.
 
     A row that already has a fault is passed on unread.
@@ -107,7 +131,7 @@ def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         labels = batch.drop_columns(["content", "member", "fault"])
         pending, pending_chars = [], 0
         for row, (member, fault) in enumerate(zip(batch["member"].to_pylist(), batch["fault"].to_pylist())):
-            for block in [Block(fault, 0, None)] if fault else file_blocks(batch["content"][row].as_py(), member):
+            for block in [Block(fault, 0, None)] if fault else file_blocks(batch["content"][row].as_py(), member, cut):
                 pending.append((row, block))
                 pending_chars += len(block.text or "")
                 if pending_chars >= _BATCH_CHARS:

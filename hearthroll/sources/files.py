@@ -1,11 +1,18 @@
 """Register files and archives that lie in a folder rather than in a table."""
 
+import re
 from datetime import date
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthroll.schema import RAW_TYPES, ddl
+from hearthroll.errors import QualityError
+from hearthroll.operators.joins import join_lookup
+from hearthroll.schema import REGISTER_COLUMNS
+from hearthroll.sources.lines import WELL_FORMED_KINDS, parse_lines
+from hearthroll.storage.filesystem import read_bytes
 from hearthroll.storage.versions import VersionedFolder
 from hearthroll.storage.workspace import stage
 
@@ -19,16 +26,20 @@ CSV_DIALECT = {
 }
 
 
+def _listed_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file behind a scan. Unlike the scan, Spark's listing includes the empty ones."""
+    return rows.sparkSession.createDataFrame(pa.table({"uri": pa.array(rows.inputFiles(), pa.string())}))
+
+
 def _read_whole_files(spark: SparkSession, path: str, id_column: str) -> DataFrame:
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64("path").alias(id_column),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("received_at"),
-            "content",
-        )
+    files = spark.read.format("binaryFile").load(path).withColumn("uri", F.input_file_name())
+    empty_files = _listed_files(files).join(files.select("uri"), "uri", "left_anti")
+    escaped_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
+    return files.unionByName(empty_files.withColumn("content", F.lit(b"")), allowMissingColumns=True).select(
+        F.xxhash64("uri").alias(id_column),
+        F.url_decode(escaped_name).alias("file_name"),
+        F.col("modificationTime").alias("received_at"),
+        "content",
     )
 
 
@@ -53,21 +64,37 @@ def announce(archive: DataFrame, release: date, member_name: str, md5: str, expe
     )
 
 
+def _ends_lines_with_cr(spark: SparkSession, uri: str, encoding: str) -> bool:
+    """Whether a file's first line ends with a lone CR, and its last one not with LF."""
+    head, tail = (read_bytes(spark, unquote(uri), start) for start in (0, -2))
+    starts_so = re.match(r"[^\r\n]*\r[^\n]", head.decode(encoding, "replace"))
+    return bool(starts_so) and not tail.endswith("\n".encode(encoding))
+
+
+def _split_lines(spark: SparkSession, path: str, encoding: str, at_cr: bool) -> DataFrame:
+    """Each ``line`` with its file's ``uri``, and whether it is ``in_first_split``. Wrong bytes fail the read.
+
+    Tasks share a file out at LF, or ``at_cr``. The other line ends are found in what they read.
+    """
+    cut, other_end, rest_of_crlf = ("\r", "\n", r"\A\n") if at_cr else ("\n", "\r", r"\r\z")
+    text = F.decode(F.col("value").cast("binary"), encoding)
+    return spark.read.option("encoding", encoding).text(path, lineSep=cut).select(
+        F.input_file_name().alias("uri"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        F.explode(F.split(F.regexp_replace(text, rest_of_crlf, ""), other_end)).alias("line"),
+    )
+
+
 def read_unpacked_lines(spark: SparkSession, path: str, encoding: str = "UTF-16LE") -> DataFrame:
     """The lines of an unpacked register file of any size, read by many tasks, as ``lines.read_lines`` gives them.
 
     A task cannot know how many lines lie before its own, so only the header, which follows the byte
     order mark, has a ``line_no``. Bytes that are not in the ``encoding`` fail the read.
     """
-    pieces = spark.read.option("encoding", encoding).text(path, lineSep="\n")
-    text = F.decode(F.col("value").cast("binary"), encoding)
-    lines = pieces.select(
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.explode(F.split(F.regexp_replace(text, r"\r\z", ""), "\r")).alias("line"),
-    )
+    at_cr = all(_ends_lines_with_cr(spark, uri, encoding) for uri in spark.read.text(path).inputFiles())
     line = F.col("line")
     is_header = F.col("in_first_split") & line.startswith("\N{BYTE ORDER MARK}")
-    return lines.select(
+    return _split_lines(spark, path, encoding, at_cr).select(
         F.lit(None).cast("string").alias("fault"),
         F.when(is_header, 1).cast("bigint").alias("line_no"),
         F.when(is_header, F.substr(line, F.lit(2))).otherwise(line).alias("line"),
@@ -77,12 +104,24 @@ def read_unpacked_lines(spark: SparkSession, path: str, encoding: str = "UTF-16L
 def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-16LE", line_end: str = "\n") -> DataFrame:
     """Read unpacked register files of any size as twelve text columns, many tasks to a file.
 
-    A file can be split only if its byte order and line end are known beforehand. A misplaced column
-    name or a malformed record fails the read. Spark checks only the columns that a query uses, so
-    all of them are staged here.
+    A file can be split only if its byte order and ``line_end`` are known beforehand. Bytes that are not in the
+    ``encoding`` fail the read. A ``QualityError`` is raised if any file lacks the exact header or has a malformed
+    record, whichever columns the caller goes on to use.
     """
-    options = {**CSV_DIALECT, "encoding": encoding, "lineSep": line_end, "mode": "FAILFAST", "enforceSchema": False}
-    return stage(spark.read.schema(ddl(RAW_TYPES)).options(**options).csv(path))
+    # Rows are numbered in the order of reading, so a file's first line has the least number in its first split.
+    place = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
+    lines = stage(_split_lines(spark, path, encoding, line_end == "\r").select("uri", place.alias("place"), "line"))
+    starts = lines.where(F.isnotnull("place")).groupBy("uri").agg(F.min("place").alias("place"))
+    numbered = join_lookup(lines, starts.select("place", F.lit(1).alias("line_no")), ["place"], "left")
+    unmarked = F.when(F.col("line_no") == 1, F.regexp_replace("line", "\\A\N{BYTE ORDER MARK}", ""))
+    parsed = parse_lines(numbered.withColumn("line", F.coalesce(unmarked, "line")))
+    parsed, kind = stage(parsed.select("kind", *REGISTER_COLUMNS)), F.col("kind")
+
+    headers, malformed = parsed.agg(F.count_if(kind == "header"), F.count_if(kind == "malformed")).first()
+    findings = {"header": len(spark.read.text(path).inputFiles()) - headers, "malformed": malformed}
+    if any(findings.values()):
+        raise QualityError(path, {check: count for check, count in findings.items() if count})
+    return parsed.where(kind.isin(*WELL_FORMED_KINDS)).drop("kind")
 
 
 def write_utf8_csv(raw: DataFrame, folder: str) -> None:

@@ -5,6 +5,7 @@ record unless it holds only spaces and tabs. Only LF, CRLF and CR end a line, al
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,28 +13,34 @@ from pyspark.sql.types import StructType
 
 from hearthroll.functions.csv_fields import split_fields
 from hearthroll.schema import REGISTER_COLUMNS
-from hearthroll.sources.decoding import decode_batches
+from hearthroll.sources.decoding import Cutter, decode_batches, text_blocks
 
 # Unicode white space, and the four separator controls that are commonly stripped with it.
 _BLANK_LINE = r"\A[\p{IsWhite_Space}\x1c-\x1f]*+\z"
 _SKIPPED_LINE = r"\A[ \t]*+\z"
 
+# From about these sizes on, a plain file and a ZIP hold more than one block.
+_LARGE_FILE_BYTES, _LARGE_ZIP_BYTES = 512 * 1024, 64 * 1024
+
 WELL_FORMED_KINDS = ("record", "empty_record")
 RECORD_KINDS = (*WELL_FORMED_KINDS, "malformed")
 
 
-def read_blocks(files: DataFrame, member: Column | None = None, fault: Column | None = None) -> DataFrame:
+def read_blocks(
+    files: DataFrame, member: Column | None = None, fault: Column | None = None, cut: Cutter = text_blocks
+) -> DataFrame:
     """Replace ``content`` by ``fault``, ``first_line_no`` and ``text``: bounded blocks of lines.
 
     With ``member``, the content is a ZIP and that member is read. Where ``fault`` is not null, the
-    file is reported with that fault and not read.
+    file is reported with that fault and not read. ``cut`` says which text makes up the blocks.
     """
     no_text = F.lit(None).cast("string")
     inputs = files.withColumns(
         {"member": no_text if member is None else member, "fault": no_text if fault is None else fault}
     )
     block_fields = StructType.fromDDL("fault string, first_line_no bigint, text string").fields
-    return inputs.mapInArrow(decode_batches, StructType(files.drop("content").schema.fields + block_fields))
+    schema = StructType(files.drop("content").schema.fields + block_fields)
+    return inputs.mapInArrow(partial(decode_batches, cut=cut), schema)
 
 
 def cut_into_lines(blocks: DataFrame) -> DataFrame:
@@ -49,11 +56,12 @@ def cut_into_lines(blocks: DataFrame) -> DataFrame:
 def read_lines(files: DataFrame, member: Column | None = None, fault: Column | None = None) -> DataFrame:
     """Replace ``content`` by ``fault``, ``line_no`` and ``line``; arguments as for ``read_blocks``.
 
-    A compressed file cannot be split, so its blocks are shuffled: however large it is, all the work
-    after inflating it is shared by the whole cluster.
+    A compressed file cannot be split, so the blocks of a large one are shuffled: all the work after inflating
+    it is shared by the whole cluster. A small file's text stays in the task that read it.
     """
-    blocks = read_blocks(files, member, fault)
-    return cut_into_lines(blocks.repartition(*blocks.drop("text").columns))
+    is_large = F.length("content") > (_LARGE_FILE_BYTES if member is None else _LARGE_ZIP_BYTES)
+    large, small = (read_blocks(files.where(test), member, fault) for test in (is_large, ~is_large))
+    return cut_into_lines(small.unionByName(large.repartition(*large.drop("text").columns)))
 
 
 def is_blank(line: Column) -> Column:

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hearthroll.catalog import job
 from hearthroll.operators.inspection import inspect_archives
+from hearthroll.operators.joins import join_lookup
 from hearthroll.schema import REGISTER_TYPES, ddl
 from hearthroll.sources.tables import ARCHIVES, MANIFEST, read_table
 from hearthroll.storage.versions import VersionedTable
 from hearthroll.storage.workspace import output_folder, stage
-from hearthroll.streaming.runner import batch_writer, consume
+from hearthroll.streaming.runner import append_batch, batch_writer, consume
 
 
 def archive_records(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -25,6 +26,14 @@ def archive_verdicts(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/verdicts", "archive_id bigint, verdict string")
 
 
+def _once_each(archives: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """One row per archive. Only the content of those that were sent twice is shuffled."""
+    if repeated_ids.isEmpty():
+        return archives
+    single, repeated = (join_lookup(archives, repeated_ids, ["archive_id"], how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(repeated.dropDuplicates(["archive_id"]))
+
+
 def archive_writer(archives: DataFrame, output_dir: str, manifest: DataFrame) -> DataStreamWriter:
     """Judge each arriving archive on its own, record the verdict, and append its records if it is sound.
 
@@ -34,15 +43,14 @@ def archive_writer(archives: DataFrame, output_dir: str, manifest: DataFrame) ->
 
     def store(batch: DataFrame, version: int) -> None:
         spark = batch.sparkSession
-        verdicts = archive_verdicts(spark, output_dir)
-        arrived = batch.dropDuplicates(["archive_id"])
-        new_ids = stage(arrived.select("archive_id").join(verdicts.read(), "archive_id", "left_anti"))
+        records, verdicts = archive_records(spark, output_dir), archive_verdicts(spark, output_dir)
+        new_ids = stage(batch.groupBy("archive_id").count().join(verdicts.read(), "archive_id", "left_anti"))
+        arrived = _once_each(batch, repeated_ids=new_ids.where(F.col("count") > 1))
         inspection = inspect_archives(arrived, new_ids.join(manifest, "archive_id"), ids_unique_in="archive_id")
-        archive_records(spark, output_dir).append(inspection.sound_records(), version)
+        append_batch(records, inspection.sound_records(), version)
         # Verdicts come last: until they are stored, a replayed batch still counts its archives as new.
-        verdicts.append(
-            new_ids.join(inspection.verdicts, "archive_id", "left").fillna({"verdict": "unlisted"}), version
-        )
+        judged = new_ids.join(inspection.verdicts, "archive_id", "left").fillna({"verdict": "unlisted"})
+        append_batch(verdicts, judged, version)
 
     return batch_writer(archives, output_dir, store)
 

@@ -1,5 +1,6 @@
 import hashlib
 import re
+from functools import partial
 from itertools import product, zip_longest
 
 import pyarrow as pa
@@ -8,11 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hearthroll.errors import QualityError
 from hearthroll.functions.csv_fields import split_fields
+from hearthroll.operators.inspection import audit_checksums
 from hearthroll.plans.intake import files
 from hearthroll.schema import REGISTER_COLUMNS
-from hearthroll.sources.decoding import file_blocks, find_fault
-from hearthroll.sources.files import read_register_files, scan_csv, write_utf8_csv
+from hearthroll.sources import decoding
+from hearthroll.sources.decoding import file_blocks, first_line, text_blocks, verified_blocks
+from hearthroll.sources.files import read_archives, read_register_files, read_unpacked_lines, scan_csv, write_utf8_csv
 from hearthroll.storage.versions import VersionedFolder
 from tests import by_hand
 from tests.deliveries import MEMBER, record, text_of
@@ -154,8 +158,8 @@ def test_quarantine_without_broadcasts(spark, awkward_dir, as_if_large, tmp_path
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.text("а😀 \r\n\x85", max_size=30), st.sampled_from(["le", "be"]), st.integers(1, 8))
 def test_blocks_give_the_same_lines_wherever_they_are_cut(text, order, block_chars):
-    content = utf16(text, order)
-    blocks = [block for block in file_blocks(content, None, block_chars) if block.text is not None]
+    content, cut = utf16(text, order), partial(text_blocks, block_chars=block_chars)
+    blocks = [block for block in file_blocks(content, None, cut) if block.text is not None]
     numbered = [pair for block in blocks for pair in enumerate(block.text.split("\n"), start=block.first_line_no)]
     assert numbered == list(enumerate(by_hand.lines_of(content), start=1))
 
@@ -167,15 +171,51 @@ def test_no_damage_to_an_archive_raises(compression):
         for damaged in (
             archive[:place], *(archive[:place] + byte + archive[place + 1 :] for byte in (b"\x00", b"\x01", b"\xff"))
         ):
-            assert find_fault(damaged, MEMBER) == by_hand.member_lines(damaged, MEMBER)[1]
+            assert verified_blocks(damaged, MEMBER)[0] == by_hand.member_lines(damaged, MEMBER)[1]
 
 
 def test_files_in_a_folder_can_be_audited(spark, tmp_path):
     (tmp_path / "sound.csv").write_bytes(utf16(text_of(record(1), record(2))))
     (tmp_path / "gap.csv").write_bytes(utf16(text_of(record(1), "")))
+    (tmp_path / "empty + 100%.csv").touch()
     found = read_register_files(spark, str(tmp_path), expected_rows=2)
     verdicts = files.audit_lines(found).join(found, "file_id").select("file_name", "passed")
-    assert dict(verdicts.collect()) == {"sound.csv": True, "gap.csv": False}
+    assert dict(verdicts.collect()) == {"sound.csv": True, "gap.csv": False, "empty + 100%.csv": False}
+
+
+def test_an_empty_file_is_neither_missing_nor_overlooked(spark, tmp_path):
+    for name, content in {"sound +.zip": b"abc", "listed.zip": b"", "unlisted.zip": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    listed = [(name, hashlib.md5(b"abc").hexdigest()) for name in ("sound +.zip", "listed.zip", "absent.zip")]
+    manifest = spark.createDataFrame(listed, "file_name string, expected_md5 string")
+    audit = audit_checksums(read_archives(spark, str(tmp_path)), manifest, "file_name").select("file_name", "status")
+    expected = {"sound +.zip": "ok", "listed.zip": "mismatch", "unlisted.zip": "unlisted", "absent.zip": "missing"}
+    assert_same_rows(audit, list(expected.items()))
+
+
+def test_a_member_of_many_blocks_is_inflated_once_and_a_late_fault_withholds_all(monkeypatch):
+    text, cut = "".join(f"дом {number}\n" for number in range(500)), partial(text_blocks, block_chars=20)
+    opened, open_member = [], decoding._open
+    monkeypatch.setattr(decoding, "_open", lambda content, member: opened.append(member) or open_member(content, member))
+    assert "".join(f"{block.text}\n" for block in file_blocks(zipped({MEMBER: utf16(text)}), MEMBER, cut)) == text
+    assert opened == [MEMBER]
+    assert list(file_blocks(zipped({MEMBER: utf16(text * 9 + "\ud83d")}), MEMBER, cut)) == [("encoding", 0, None)]
+
+
+def test_a_header_is_given_alone_though_the_whole_file_is_checked():
+    text = text_of(*map(record, range(5_000)))
+    assert list(file_blocks(utf16(text), None, first_line)) == [(None, 1, HEADER)]
+    assert list(file_blocks(utf16(text)[:-1], None, first_line)) == [("encoding", 0, None)]
+
+
+@pytest.mark.parametrize("ending", ["\r", "", "\r\n\r", "\n\r\n"])
+def test_a_file_whose_lines_end_in_cr_is_shared_between_tasks(spark, tmp_path, ending):
+    content = utf16(text_of(*map(record, range(500)), end="\r") + "a\r\nb\n\rc" + ending)
+    (tmp_path / "old style.csv").write_bytes(content)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10001"}):
+        lines, tasks = zip(*tuples(read_unpacked_lines(spark, str(tmp_path)).select("line", F.spark_partition_id())))
+    assert sorted(lines) == sorted(by_hand.lines_of(content))
+    assert len(set(tasks)) > 4 or ending.endswith("\n")
 
 
 @pytest.mark.parametrize(("order", "line_end"), [("le", "\n"), ("le", "\r\n"), ("be", "\n"), ("be", "\r")])
@@ -193,16 +233,26 @@ def test_one_large_file_is_read_by_many_tasks_and_rewritten_as_utf8(spark, tmp_p
 
 
 @pytest.mark.parametrize(
-    "text",
+    ("check", "content"),
     [
-        text_of(record(1), "2,short"),
-        text_of(record(1) + ",long"),
-        text_of(record(1)).replace("latitude,longitude", "longitude,latitude"),
-        text_of(record(1)).replace(HEADER, HEADER + ",floors"),
+        ("malformed", utf16(text_of(record(1), "2,short"))),
+        ("malformed", utf16(text_of(record(1) + ",long"))),
+        ("header", utf16(text_of(record(1)).replace("latitude,longitude", "longitude,latitude"))),
+        ("header", utf16(text_of(record(1)).replace(HEADER, HEADER + ",floors"))),
+        ("header", utf16(text_of(record(1)).upper())),
+        ("header", b""),
     ],
-    ids=["short", "long", "swapped", "extended"],
+    ids=["short", "long", "swapped", "extended", "upper case", "empty"],
 )
-def test_split_scan_fails_on_a_flawed_file_even_if_only_counted(spark, tmp_path, text):
-    (tmp_path / "flawed.csv").write_bytes(utf16(text))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        scan_csv(spark, str(tmp_path / "flawed.csv")).count()
+def test_split_scan_fails_on_a_flawed_file_even_if_only_counted(spark, tmp_path, check, content):
+    (tmp_path / "sound.csv").write_bytes(utf16(text_of(record(1))))
+    (tmp_path / "flawed.csv").write_bytes(content)
+    with pytest.raises(QualityError) as failure:
+        scan_csv(spark, str(tmp_path)).count()
+    assert failure.value.failures == {check: 1}
+
+
+def test_split_scan_fails_on_a_lone_surrogate(spark, tmp_path):
+    (tmp_path / "flawed.csv").write_bytes(utf16(text_of(record(1, region="\ud83dСевер"))))
+    with pytest.raises(Exception, match="MALFORMED_CHARACTER_CODING"):
+        scan_csv(spark, str(tmp_path))
