@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthroll.functions.aggregates import histogram_mean, histogram_median
+from hearthroll.functions.aggregates import histogram_mean, histogram_median, total
 from hearthroll.functions.rows import sort_key
 from hearthroll.operators.cleaning import having, with_decade
 
@@ -41,6 +41,16 @@ def year_figures(houses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return houses.groupBy(*by, "maintenance_year").count().groupBy(*by).agg(*year_averages("count"))
 
 
+def year_tallies(houses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``missing_values`` for each region and year, with the ``decade``. Most of a report follows from these."""
+    return with_decade(missing_values(houses, [*by, "region", "maintenance_year"]))
+
+
+def tally_totals() -> list[Column]:
+    """Aggregates that add up the counts of ``missing_values``."""
+    return [total(name).alias(name) for name in ("row_count", *missing_value_tests())]
+
+
 def decade_counts(houses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``count`` of each ``decade`` in which a house was built."""
     return having(with_decade(houses), "decade").groupBy(*by, "decade").count()

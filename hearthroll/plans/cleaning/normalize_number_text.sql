@@ -1,4 +1,3 @@
 SELECT column_name, raw_value,
-       replace(regexp_replace(nullif(trim(raw_value, ' '), ''), '[ \t\n\x0b\f\r\x{a0}]', '', 'g'), ',', '.') AS value,
-       count(*) AS count
-FROM numeric_cells GROUP BY ALL
+       replace(regexp_replace(nullif(trim(raw_value, ' '), ''), '[ \t\n\x0b\f\r\x{a0}]', '', 'g'), ',', '.') AS value
+FROM numeric_cells

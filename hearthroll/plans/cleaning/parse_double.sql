@@ -1,2 +1,2 @@
-SELECT column_name, raw_value, number AS value, count(*) AS count
-FROM numeric_cells WHERE column_name IN ('latitude', 'longitude', 'square') GROUP BY ALL
+SELECT column_name, raw_value, number AS value
+FROM numeric_cells WHERE column_name IN ('latitude', 'longitude', 'square')

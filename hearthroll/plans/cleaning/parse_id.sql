@@ -1,2 +1,2 @@
-SELECT 'house_id' AS column_name, raw.house_id AS raw_value, house_id AS value, count(*) AS count
-FROM traced GROUP BY ALL
+SELECT 'house_id' AS column_name, raw.house_id AS raw_value, house_id AS value
+FROM traced

@@ -1,6 +1,7 @@
-"""What each cleaning rule makes of the export: every distinct input, its result and its row count.
+"""What each cleaning rule makes of the export: each input beside its result.
 
-These listings are the way to judge a rule, or a change to one, against real data.
+These listings are the way to judge a rule, or a change to one, against real data. Columns with few
+distinct values are tallied. The others are listed cell by cell, which needs no shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,10 +17,14 @@ from hearthroll.sources.tables import CURRENT_EXPORT, read_cleaned, read_table
 
 
 def rule_effects(raw: DataFrame, columns: Sequence[str], rule: Callable[[Column], Column]) -> DataFrame:
-    """``column_name``, ``raw_value``, the rule's ``value`` for it, and the ``count`` of such cells."""
-    cells = raw.unpivot([], list(columns), "column_name", "raw_value")
-    distinct = cells.groupBy("column_name", "raw_value").count()
-    return distinct.select("column_name", "raw_value", rule(F.col("raw_value")).alias("value"), "count")
+    """For each cell, its ``column_name`` and ``raw_value`` and the rule's ``value`` for it."""
+    return raw.unpivot([], list(columns), "column_name", "raw_value").withColumn("value", rule(F.col("raw_value")))
+
+
+def tallied_effects(raw: DataFrame, column: str, rule: Callable[[Column], Column]) -> DataFrame:
+    """``rule_effects`` with one row and a ``count`` for each distinct value."""
+    counts = raw.groupBy(F.lit(column).alias("column_name"), F.col(column).alias("raw_value")).count()
+    return counts.select("column_name", "raw_value", rule(F.col("raw_value")).alias("value"), "count")
 
 
 @job
@@ -44,7 +49,7 @@ def parse_double(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def parse_truncated_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how populations are read and cut to whole numbers."""
-    return rule_effects(read_table(spark, data_dir, CURRENT_EXPORT), ["population"], to_int)
+    return tallied_effects(read_table(spark, data_dir, CURRENT_EXPORT), "population", to_int)
 
 
 @job
@@ -57,7 +62,7 @@ def parse_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how years are read, and which are dropped as impossible."""
     rule = column_parsers(spark)["maintenance_year"]
-    return rule_effects(read_table(spark, data_dir, CURRENT_EXPORT), ["maintenance_year"], rule)
+    return tallied_effects(read_table(spark, data_dir, CURRENT_EXPORT), "maintenance_year", rule)
 
 
 @job

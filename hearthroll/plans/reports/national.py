@@ -22,12 +22,14 @@ LOG_AXIS_FLOOR = 0.01
 def report_on_export(raw: DataFrame) -> DataFrame:
     """The one-row report on a raw table. A table has no physical lines, so their counts are null."""
     unknown = F.lit(None).cast("bigint")
-    source_counts = raw.agg(
-        F.count_if(all_blank(REGISTER_COLUMNS)).alias("empty_record_count"),
+    typed = clean(raw.withColumn("is_empty", all_blank(REGISTER_COLUMNS)))
+    houses = stage(typed.select(*LISTING_COLUMNS, "latitude", "longitude", "is_empty"))
+    source_counts = houses.agg(
+        F.count_if("is_empty").alias("empty_record_count"),
         unknown.alias("physical_line_count_including_header"),
         unknown.alias("blank_line_count"),
     )
-    return build_report(clean(raw), source_counts)
+    return stage(build_report(houses, source_counts))
 
 
 def _figure(section: Column | str, label: Column | str, value: Column, house_id: Column | None = None) -> Column:
@@ -81,7 +83,7 @@ def area_ranges(houses: DataFrame, floor: float = LOG_AXIS_FLOOR) -> DataFrame:
 @job
 def analytics_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer all the standard questions, publish them as one JSON document, and list its figures."""
-    report = stage(report_on_export(read_table(spark, data_dir, CURRENT_EXPORT)))
+    report = report_on_export(read_table(spark, data_dir, CURRENT_EXPORT))
     with VersionedFolder(spark, f"{output_folder(spark, output_dir, 'report')}/results").draft() as results:
         write_report(report, CURRENT_EXPORT, results)
     return flatten_report(report)

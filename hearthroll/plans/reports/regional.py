@@ -4,7 +4,7 @@ A region can hold much of the register, so no window here runs over a region's h
 over counts, or behind a top-k limit that each task applies before the shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthroll.catalog import job
@@ -12,21 +12,24 @@ from hearthroll.operators.cleaning import having
 from hearthroll.operators.joins import join_null_safe, side_by_side
 from hearthroll.operators.medians import exact_medians
 from hearthroll.operators.ranking import largest_houses, most_frequent, top_rows
-from hearthroll.operators.statistics import decade_counts, missing_value_tests, missing_values, year_figures
+from hearthroll.operators.statistics import missing_value_tests, tally_totals, year_averages, year_tallies
+from hearthroll.schema import LOCALITY
 from hearthroll.sources.tables import read_cleaned, read_houses
+from hearthroll.storage.workspace import stage
 
 _REGION = ["region"]
 
 
 def score_regions(houses: DataFrame) -> DataFrame:
     """Size, gaps, typical year, typical area and busiest decade of each region, and of no region."""
-    busiest = F.min_by("decade", F.struct(-F.col("count"), "decade")).alias("busiest_decade")
+    houses = stage(houses.select(*LOCALITY, "maintenance_year", "square", "latitude", "longitude"))
+    in_decade = F.sum("row_count").over(Window.partitionBy("region", "decade"))
+    busiest = F.min_by("decade", F.when(F.isnotnull("decade"), F.struct(-F.col("in_decade"), "decade")))
+    tallies = year_tallies(houses).withColumn("in_decade", in_decade).groupBy(*_REGION)
     summaries = [
-        missing_values(houses, _REGION),
+        tallies.agg(*tally_totals(), *year_averages("row_count"), busiest.alias("busiest_decade")),
         houses.groupBy(*_REGION).agg(F.count_distinct("locality_name").alias("localities")),
-        year_figures(houses, _REGION),
         exact_medians(houses, _REGION, "square", "median_square"),
-        decade_counts(houses, _REGION).groupBy(*_REGION).agg(busiest),
     ]
     return side_by_side(summaries, _REGION).select(
         "region",
