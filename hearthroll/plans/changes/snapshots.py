@@ -9,8 +9,8 @@ from hearthroll.operators.cleaning import with_decade
 from hearthroll.operators.joins import union_all
 from hearthroll.schema import VALUE_COLUMNS
 from hearthroll.sources.tables import CURRENT_EXPORT, PRIOR_EXPORT, read_cleaned, read_houses
-from hearthroll.storage.versions import VersionedTable
-from hearthroll.storage.workspace import output_folder, stage
+from hearthroll.storage.versions import VersionedTable, content_digest
+from hearthroll.storage.workspace import output_folder, stage, temporary_stages
 
 _SIDES = ("prior", "current")
 _CELL = ("region", "decade")
@@ -80,12 +80,24 @@ class CellCounts:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = VersionedTable(spark, path, _COUNTS_SCHEMA)
 
-    def start_from(self, cells: DataFrame) -> None:
-        """Count the houses of export number 0."""
-        self.apply(cells.groupBy(*_CELL).agg(F.count("*").alias("moved_in"), F.lit(0).alias("moved_out")), 0)
-
-    def apply(self, moves: DataFrame, export_number: int) -> None:
-        """Add the ``cell_moves`` that lead from the export before to this one."""
+    def advance(self, prior_cells: DataFrame, current_cells: DataFrame, export_number: int) -> None:
+        """Go from the export before to this one, counting the one before first if the table is new.
+
+        A ``ChangedSourceError`` is raised if either number has been counted from other houses.
+        """
+        if not self.table.published():
+            arrivals = prior_cells.groupBy(*_CELL).agg(F.count("*").alias("moved_in"), F.lit(0).alias("moved_out"))
+            self._apply(arrivals, prior_cells, export_number - 1)
+        elif not self.table.has(export_number - 1) or self.table.has(export_number + 1):
+            raise ValueError(f"The counts stand at export {self.table.next_number() - 1}, so {export_number} is out of turn")
+        else:
+            self.table.require_source(export_number - 1, prior_cells)
+        if self.table.has(export_number):
+            self.table.require_source(export_number, current_cells)
+        else:
+            self._apply(cell_moves(prior_cells, current_cells), current_cells, export_number)
+
+    def _apply(self, moves: DataFrame, resulting_cells: DataFrame, export_number: int) -> None:
         occupied = self.table.read().where(F.col("current_count") > 0)
         counts = (
             union_all([occupied.select(*_CELL, F.col("current_count").alias("prior_count")), moves])
@@ -93,7 +105,8 @@ class CellCounts:
             .agg(*(total(name).alias(name) for name in ("prior_count", "moved_in", "moved_out")))
             .withColumn("current_count", F.col("prior_count") + F.col("moved_in") - F.col("moved_out"))
         )
-        self.table.replace(counts, export_number)
+        with self.table.draft(export_number, note=lambda: content_digest(resulting_cells)) as path:
+            counts.write.parquet(path)
 
 
 @job
@@ -115,13 +128,13 @@ def incremental_decade_counts(
     """Store the prior export's counts by region and decade, and update them from the houses that moved.
 
     To carry the counts on to a later export, give the same ``output_dir`` and the next ``export_number``.
+    Other exports under the numbers that the folder has seen are refused.
     """
     prior, current = (
         with_decade(read_houses(spark, data_dir, ["maintenance_year", "region"], export)).select("house_id", *_CELL)
         for export in (PRIOR_EXPORT, CURRENT_EXPORT)
     )
-    prior = stage(prior)
     counts = CellCounts(spark, f"{output_folder(spark, output_dir, 'counts')}/decade_counts")
-    counts.start_from(prior)
-    counts.apply(cell_moves(prior, current), export_number)
+    with temporary_stages():
+        counts.advance(stage(prior), stage(current), export_number)
     return counts.table.read()

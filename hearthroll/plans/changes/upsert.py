@@ -28,13 +28,14 @@ def merge_by_month(register: MergeTable, raw_updates: DataFrame) -> None:
 def serving_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the export, merge in the feed's corrections, new houses and withdrawals, and return the table.
 
-    Updates that name no house or no time go to ``<output_dir>/unusable_updates`` with their reason.
+    Updates that name no house or no time go to ``<output_dir>/unusable_updates`` with their reason. A folder
+    that was started from another export is refused with a ``ChangedSourceError``, and stays as it is.
     """
     folder = output_folder(spark, output_dir, "register")
+    register = stored_register(spark, f"{folder}/houses")
+    register.table.start_with(as_opening_state(read_houses(spark, data_dir)))
+
     updates = read_table(spark, data_dir, UPDATES)
     publish(unusable(updates), f"{folder}/unusable_updates")
-
-    register = stored_register(spark, f"{folder}/houses")
-    register.table.replace(as_opening_state(read_houses(spark, data_dir)), number=0)
     merge_by_month(register, updates)
     return with_decade(present(register.read())).select(*REGISTER_COLUMNS, "decade", "update_id")

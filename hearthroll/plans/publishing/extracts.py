@@ -7,7 +7,6 @@ from hearthroll.catalog import job
 from hearthroll.operators.cleaning import having, with_valid_id
 from hearthroll.operators.ranking import above_area
 from hearthroll.operators.statistics import missing_values
-from hearthroll.schema import REGISTER_TYPES, ddl
 from hearthroll.sinks.json_files import read_json_lines, write_json_lines
 from hearthroll.sinks.regional import RegionalTable
 from hearthroll.sources.tables import CURRENT_EXPORT, PRIOR_EXPORT, read_cleaned
@@ -24,8 +23,9 @@ def incomplete_regions(houses: DataFrame, tolerated_percent: int = 30) -> DataFr
 def json_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every cleaned row as JSON Lines without loss, and return what the files hold."""
     folder = f"{output_folder(spark, output_dir, 'export')}/houses_json"
-    write_json_lines(read_cleaned(spark, data_dir), folder)
-    return read_json_lines(spark, folder, ddl(REGISTER_TYPES))
+    cleaned = read_cleaned(spark, data_dir)
+    write_json_lines(cleaned, folder)
+    return read_json_lines(spark, folder, cleaned.schema)
 
 
 @job

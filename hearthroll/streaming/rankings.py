@@ -39,8 +39,8 @@ class RegionRanking:
         self.ranking = VersionedTable(spark, f"{output_dir}/ranking", _RANKING_SCHEMA)
 
     def open(self, houses: DataFrame) -> None:
-        """Start from the houses of an export, unless that has been done."""
-        self.register.table.replace(as_opening_state(houses), number=0)
+        """Start from the houses of an export, unless that has been done. Any other export is then refused."""
+        self.register.table.start_with(as_opening_state(houses))
         self._publish([self._signed(self.register.read(), +1)], version=0)
 
     def apply(self, updates: DataFrame, version: int) -> None:
@@ -81,8 +81,8 @@ class LargestHouses:
         self.shortlist = VersionedTable(spark, f"{output_dir}/shortlist", f"position int, {listing}")
 
     def open(self, houses: DataFrame) -> None:
-        """Start from the houses of an export, unless that has been done."""
-        self.register.table.replace(as_opening_state(houses), number=0)
+        """Start from the houses of an export, unless that has been done. Any other export is then refused."""
+        self.register.table.start_with(as_opening_state(houses))
         self.shortlist.replace(largest_houses(self.register.read(), self.length), number=0)
 
     def apply(self, updates: DataFrame, version: int) -> None:
