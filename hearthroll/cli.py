@@ -3,25 +3,28 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from hearthroll.catalog import all_jobs, job_options
-from hearthroll.errors import LoadError, QualityError
+from hearthroll.errors import ChangedSourceError, LoadError, QualityError
 from hearthroll.operators.ranking import LARGEST_HOUSES
-from hearthroll.plans.releases.refresh import refresh_release, refresh_unpacked, serving_table
+from hearthroll.plans.releases.refresh import refresh_release, refresh_unpacked
 from hearthroll.session import build_session
 from hearthroll.settings import REPORTING_YEAR
-from hearthroll.sinks.database import STANDARD_TYPES, DatabaseTable
-from hearthroll.sources.files import announce, read_archives, read_unpacked_lines
+from hearthroll.sinks.database import BATCH_ROWS, CONNECTIONS, STANDARD_TYPES, DatabaseTable, credentials
+from hearthroll.sources.files import announce, read_archives, read_unpacked_lines, scan_csv, write_utf8_csv
 from hearthroll.sources.tables import ARCHIVES, MANIFEST, read_table
 from hearthroll.storage.versions import publish
 
 log = logging.getLogger("hearthroll")
 
+# A command line is visible to other users of the machine, so a password comes from the environment.
+PASSWORD_VARIABLE = "HEARTHROLL_JDBC_PASSWORD"
+
 _OPTION_READERS = {int: int, float: float, date: date.fromisoformat}
 
 
@@ -51,7 +54,8 @@ def _describe(arguments: argparse.Namespace) -> None:
 def _chosen_options(arguments: argparse.Namespace) -> dict[str, object]:
     """The job's options from the command line, each read as the type of its default."""
     defaults = job_options(all_jobs()[arguments.job])
-    chosen = {"output_dir": arguments.output} if "output_dir" in defaults else {}
+    implied = {"output_dir": arguments.output, "password": os.getenv(PASSWORD_VARIABLE)}
+    chosen = {name: value for name, value in implied.items() if name in defaults}
     for name, text in arguments.set:
         if name not in defaults:
             raise SystemExit(f"{arguments.job} has no option {name}; it has: {', '.join(defaults) or 'none'}")
@@ -67,40 +71,43 @@ def _run(arguments: argparse.Namespace) -> None:
     result.show(LARGEST_HOUSES, truncate=40)
 
 
+def _targets(spark: SparkSession, arguments: argparse.Namespace) -> tuple[date, str, str, DatabaseTable | None]:
+    """The release, folder, serving table and database that every kind of refresh takes."""
+    database = DatabaseTable(
+        spark,
+        arguments.jdbc_url,
+        arguments.table,
+        properties={**dict(arguments.jdbc_property), **credentials(arguments.jdbc_user, os.getenv(PASSWORD_VARIABLE))},
+        column_types={**STANDARD_TYPES, **dict(arguments.jdbc_type)},
+        table_options=arguments.jdbc_table_options,
+        connections=arguments.jdbc_connections,
+        batch_rows=arguments.jdbc_batch_rows,
+    )
+    return arguments.release, arguments.output, arguments.table, database if arguments.jdbc_url else None
+
+
 def _refresh(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     archives, manifest = (read_table(spark, arguments.data_dir, table) for table in (ARCHIVES, MANIFEST))
-    answer = refresh_release(archives, manifest, arguments.release, arguments.output, arguments.table)
-    _finish_refresh(answer, arguments)
+    refresh_release(archives, manifest, *_targets(spark, arguments)).show(LARGEST_HOUSES, truncate=False)
 
 
 def _refresh_zip(arguments: argparse.Namespace) -> None:
-    archive = read_archives(_session(arguments), arguments.path)
+    spark = _session(arguments)
+    archive = read_archives(spark, arguments.path)
     manifest = announce(archive, arguments.release, arguments.member, arguments.md5, arguments.rows)
-    answer = refresh_release(archive, manifest, arguments.release, arguments.output, arguments.table)
-    _finish_refresh(answer, arguments)
+    refresh_release(archive, manifest, *_targets(spark, arguments)).show(LARGEST_HOUSES, truncate=False)
 
 
 def _refresh_csv(arguments: argparse.Namespace) -> None:
-    lines = read_unpacked_lines(_session(arguments), arguments.path, arguments.encoding)
-    file_name = arguments.path.rpartition("/")[2]
-    answer = refresh_unpacked(lines, file_name, arguments.rows, arguments.release, arguments.output, arguments.table)
-    _finish_refresh(answer, arguments)
-
-
-def _finish_refresh(answer: DataFrame, arguments: argparse.Namespace) -> None:
-    """Copy the serving table to the database, if one is named, and show the largest houses."""
-    spark = answer.sparkSession
-    if arguments.jdbc_url:
-        database = DatabaseTable(
-            spark,
-            arguments.jdbc_url,
-            arguments.table,
-            column_types={**STANDARD_TYPES, **dict(arguments.jdbc_type)},
-            table_options=arguments.jdbc_table_options,
-        )
-        database.load(serving_table(spark, arguments.output, arguments.table).read(), F.col("source_filename"))
-    answer.show(LARGEST_HOUSES, truncate=False)
+    spark, file_name = _session(arguments), arguments.path.rpartition("/")[2]
+    lines = read_unpacked_lines(spark, arguments.path, arguments.encoding)
+    refresh_unpacked(lines, file_name, arguments.rows, *_targets(spark, arguments)).show(LARGEST_HOUSES, truncate=False)
+
+
+def _to_utf8(arguments: argparse.Namespace) -> None:
+    line_end = "\r" if arguments.cr else "\n"
+    write_utf8_csv(scan_csv(_session(arguments), arguments.path, arguments.encoding, line_end), arguments.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -112,7 +119,11 @@ def _parser() -> argparse.ArgumentParser:
     targets = argparse.ArgumentParser(add_help=False, parents=[session])
     targets.add_argument("--output", required=True, help="folder for the table's files and the JSON results")
     targets.add_argument("--table", default="houses", help="serving table, as name or database.name")
-    targets.add_argument("--jdbc-url", help="also load the table of that name in this database")
+    targets.add_argument("--jdbc-url", help="first load the table of that name in this database, and query it")
+    targets.add_argument("--jdbc-user", help=f"the database user; the password is read from {PASSWORD_VARIABLE}")
+    targets.add_argument("--jdbc-property", **assignments, help="another property of the connections")
+    targets.add_argument("--jdbc-connections", type=int, default=CONNECTIONS, help="parallel connections")
+    targets.add_argument("--jdbc-batch-rows", type=int, default=BATCH_ROWS, help="rows per batch of inserts")
     targets.add_argument("--jdbc-type", **assignments, help="the database's name for a type, such as string=TEXT")
     targets.add_argument("--jdbc-table-options", default="", help="the end of its CREATE TABLE, such as a sort key")
 
@@ -147,19 +158,26 @@ def _parser() -> argparse.ArgumentParser:
     zipped.set_defaults(command=_refresh_zip)
 
     unpacked = commands.add_parser("refresh-csv", parents=[one_file], help="publish a release that is one CSV file")
-    unpacked.add_argument("--encoding", choices=["UTF-16LE", "UTF-16BE"], default="UTF-16LE")
     unpacked.set_defaults(command=_refresh_csv)
+
+    to_utf8 = commands.add_parser("to-utf8", parents=[session], help="check UTF-16 CSV files and rewrite them in UTF-8")
+    to_utf8.add_argument("path", help="a file, folder or glob")
+    to_utf8.add_argument("--output", required=True, help="folder for the copy")
+    to_utf8.add_argument("--cr", action="store_true", help="the lines end with CR alone")
+    to_utf8.set_defaults(command=_to_utf8)
+    for command in (unpacked, to_utf8):
+        command.add_argument("--encoding", choices=["UTF-16LE", "UTF-16BE"], default="UTF-16LE")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Exit with 1 if the input fails its checks or a load is incomplete."""
+    """Exit with 1 if the input fails its checks or does not fit the output, or if a load is incomplete."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (QualityError, LoadError) as error:
+    except (QualityError, ChangedSourceError, LoadError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -86,3 +86,23 @@ def test_one_unpacked_file_is_loaded_under_its_own_name(run, spark, tmp_path):
     path.write_bytes(utf16(text_of(record(1))))
     assert run("refresh-csv", path, "--rows", 1, "--output", tmp_path / "out", "--table", table) == 0
     assert [row.source_filename for row in spark.table(table).collect()] == [MEMBER]
+
+
+def test_database_settings_reach_the_load(run, spark, tmp_path, monkeypatch):
+    path, loaded, load = tmp_path / MEMBER, [], DatabaseTable.load
+    path.write_bytes(utf16(text_of(record(1))))
+    monkeypatch.setattr(DatabaseTable, "load", lambda table, *rows: loaded.append(table) or load(table, *rows))
+    # The credentials are made up.
+    monkeypatch.setenv(cli.PASSWORD_VARIABLE, "made up")
+    target = ["--output", tmp_path / "out", "--table", unused_table_name(), "--jdbc-url", embedded_database(spark)]
+    settings = ["--jdbc-user", "loader", "--jdbc-connections", 2, "--jdbc-batch-rows", 9]
+    assert run("refresh-csv", path, "--rows", 1, *target, *settings) == 0
+    (table,) = loaded
+    assert (table.properties, table.connections, table.batch_rows) == ({"user": "loader", "password": "made up"}, 2, 9)
+
+
+def test_files_are_rewritten_in_utf8(run, spark, tmp_path):
+    (tmp_path / MEMBER).write_bytes(utf16(text_of(record(1), end="\r\n")))
+    assert run("to-utf8", tmp_path / MEMBER, "--output", tmp_path / "out") == 0
+    (copy,) = latest_folder(spark, tmp_path / "out").glob("*.csv")
+    assert copy.read_text("utf-8") == text_of(record(1))

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the jobs behave on a large cluster."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,8 @@ from hearthroll.operators.updates import latest_per_house, usable
 from hearthroll.plans.quality.profiles import parse_outcome_profile
 from hearthroll.sources.lines import parse_lines, read_lines
 from hearthroll.sources.tables import FILES, UPDATES, read_cleaned, read_houses, read_table
-from tests.support import configured, physical_plan
+from hearthroll.storage.workspace import shared_folder
+from tests.support import configured, physical_plan, plans_run
 
 
 @pytest.fixture
@@ -85,5 +87,34 @@ def test_the_code_that_runs_for_every_row_is_small_enough_to_be_compiled(spark,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8_000
 
 
-def test_the_blocks_of_one_archive_are_shared_between_tasks(plan_of):
-    assert re.search(r"Exchange hashpartitioning\(.*first_line_no", plan_of("zip_member_scan"))
+def test_only_the_blocks_of_large_archives_are_shuffled(spark, plan_of):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of("zip_member_scan")
+    in_place, shuffled = re.split(r"Exchange hashpartitioning\(.*first_line_no", plan)
+    assert re.search(r"length\(content#\d+\) <=", in_place) and not _shuffles(in_place)
+    assert re.search(r"length\(content#\d+\) >", shuffled) and plan.count("BroadcastHashJoin") == 2
+
+
+@pytest.mark.parametrize("name", ["blank_to_null", "normalize_number_text", "parse_double", "parse_id"])
+def test_rules_are_shown_without_a_shuffle(plan_of, name):
+    assert not _shuffles(plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["analytics_report", "region_scorecard", "full_refresh_load", "database_batch_load"])
+def test_the_whole_job_parses_the_export_once(spark, awkward_dir, name):
+    with plans_run(spark) as plans:
+        all_jobs()[name](spark, awkward_dir).collect()
+    assert "".join(plans).count("houses_raw.parquet") == 1
+
+
+def test_the_archive_stream_looks_for_repeats_without_their_content(spark, awkward_dir):
+    with plans_run(spark) as plans:
+        all_jobs()["stream_archive_ingest"](spark, awkward_dir)
+    assert "MapInArrow" in "".join(plans) and not re.search(r"\) Exchange\nInput.*content#", "".join(plans))
+
+
+def test_a_finished_job_leaves_only_its_result(spark, awkward_dir):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*"))
+    result = all_jobs()["same_building_groups"](spark, awkward_dir)
+    assert len(set(shared.glob("*")) - before) == 1 and result.count() > 0

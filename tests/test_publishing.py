@@ -5,12 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hearthroll.errors import LoadError, QualityError
+from hearthroll.catalog import all_jobs
+from hearthroll.errors import ChangedSourceError, LoadError, QualityError
 from hearthroll.operators.checks import check_export, require_passed
 from hearthroll.operators.cleaning import with_decade
-from hearthroll.plans.changes.snapshots import CellCounts, cell_moves, incremental_decade_counts
+from hearthroll.plans.changes.snapshots import CellCounts, incremental_decade_counts
 from hearthroll.plans.changes.upsert import serving_table_upsert
 from hearthroll.plans.publishing.extracts import json_export
+from hearthroll.plans.publishing.tables import database_batch_load
 from hearthroll.plans.quality.gates import table_quality_gate
 from hearthroll.schema import REGISTER_COLUMNS, SERVING_TYPES
 from hearthroll.sinks import database, serving
@@ -128,6 +130,42 @@ def test_json_export_is_plain_to_read_and_replaces_itself(spark, awkward_dir, tm
     assert exported.count() == len(objects)
 
 
+def test_an_unchanged_export_adds_nothing_and_a_changed_one_is_found_by_name(spark, tmp_path):
+    before, after = (write_tables(tmp_path / name, houses_raw=[raw_row(1, **{name: "Юг"})]) for name in ("region", "address"))
+    output = tmp_path / "out"
+    json_export(spark, before, str(output))
+    files = files_under(output)
+    json_export(spark, before, str(output))
+    assert files_under(output) == files
+
+    json_export(spark, after, str(output))
+    current = output / "houses_json" / (output / "houses_json" / "CURRENT").read_text().strip()
+    assert [json.loads(path.read_text("utf-8"))["address"] for path in current.glob("*.json")] == ["Юг"]
+
+
+@pytest.mark.parametrize(
+    "name", ["serving_table_upsert", "incremental_decade_counts", "stream_region_statistics", "stream_top_25"]
+)
+def test_a_folder_started_from_one_export_refuses_another(spark, tmp_path, name):
+    job, output = all_jobs()[name], tmp_path / "out"
+    before = write_tables(tmp_path / "before", houses_raw=[raw_row(1, square=100, region="Юг")])
+    after = write_tables(tmp_path / "after", houses_raw=[raw_row(1, square=999, region="Юг"), raw_row(2, region="Юг")])
+    assert tuples(job(spark, before, str(output))) == tuples(job(spark, before, str(output)))
+    files = files_under(output)
+    with pytest.raises(ChangedSourceError, match="another export"):
+        job(spark, after, str(output))
+    assert files_under(output) == files
+
+
+def test_a_database_is_read_back_evenly_although_one_id_has_most_rows(spark, tmp_path):
+    data_dir = write_tables(tmp_path, houses_raw=[raw_row(max(number, 200)) for number in range(300)])
+    # Made-up credentials. Derby does not check them, but gives each user a schema of their own.
+    url = embedded_database(spark)
+    rows = database_batch_load(spark, data_dir, url, user="loader", password="made up", connections=3, batch_rows=7)
+    assert Counter(tuples(rows.select(F.spark_partition_id()))) == {(0,): 100, (1,): 100, (2,): 100}
+    assert DatabaseTable(spark, url, "loader.houses").count() == 300
+
+
 def test_regions_are_read_and_replaced_on_their_own(spark, tmp_path):
     schema = "region string, house_id int"
     old = spark.createDataFrame([("Север", 1), ("север", 2), ("Юг", 3), ("a/..", 4), (None, 5)], schema)
@@ -194,6 +232,8 @@ def test_differences_are_applied_once_and_can_be_followed_by_more(spark, awkward
         for export in (PRIOR_EXPORT, CURRENT_EXPORT)
     )
     counts = CellCounts(spark, str(tmp_path / "decade_counts"))
-    counts.apply(cell_moves(current, prior), export_number=2)
+    with pytest.raises(ValueError, match="out of turn"):
+        counts.advance(current, prior, export_number=3)
+    counts.advance(current, prior, export_number=2)
     occupied = counts.table.read().where("current_count > 0").select("region", "decade", "current_count")
     assert_same_rows(occupied, prior.groupBy("region", "decade").count())

@@ -1,23 +1,29 @@
+import hashlib
+import io
 import json
+import zipfile
 from collections import Counter
 from datetime import date
 
 import pytest
 
-from hearthroll.errors import QualityError
+from hearthroll.errors import LoadError, QualityError
 from hearthroll.operators.inspection import CHECKS
 from hearthroll.plans.intake.archives import zip_member_scan
 from hearthroll.plans.quality.gates import quality_gate, row_count_check
+from hearthroll.plans.releases.copies import release_working_copies
 from hearthroll.plans.releases.refresh import (
     publish_release,
     refresh_unpacked,
     registry_refresh,
     registry_refresh_restart,
+    release_database_refresh,
 )
 from hearthroll.plans.releases.salvage import partial_release_merge
 from hearthroll.plans.releases.turnover import release_turnover
 from hearthroll.plans.releases.validation import inspect_releases, release_ingest, release_quality_gate, release_report
 from hearthroll.schema import LISTING_COLUMNS
+from hearthroll.sinks.database import DatabaseTable, embedded_database
 from hearthroll.sinks.json_files import LARGEST_HOUSES_FILE, REPORT_FILE
 from hearthroll.sinks.serving import unused_table_name
 from hearthroll.sources.files import read_unpacked_lines
@@ -128,19 +134,27 @@ def test_gate_without_broadcasts(spark, awkward_dir, as_if_large):
 
 def test_checklist_counts_the_archives_that_fell_at_each_check(spark, data_dir, archives):
     fell = Counter((archive.release_date, archive.verdict) for archive in archives)
-    expected = [
-        (release, step, check, fell[release, check], fell[release, check] == 0)
-        for release in {archive.release_date for archive in archives}
-        for step, check in enumerate(CHECKS, start=1)
-    ]
+    expected = []
+    for release, left in Counter(archive.release_date for archive in archives).items():
+        for step, check in enumerate(CHECKS, start=1):
+            expected.append((release, step, check, fell[release, check], fell[release, check] == 0 if left else None, left))
+            left -= fell[release, check]
     assert_same_rows(quality_gate(spark, data_dir), expected)
 
 
+def test_a_check_that_never_ran_has_not_passed(spark, tmp_path):
+    checks = quality_gate(spark, write_tables(tmp_path, **Publisher().add(FIRST, record(1), received=False).tables()))
+    assert tuples(checks.orderBy("step").select("passed", "examined")) == [(False, 1)] + [(None, 0)] * (len(CHECKS) - 1)
+
+
 def test_row_count_check(spark, tmp_path):
     publisher = Publisher().add(FIRST, record(1), record(2)).add(FIRST, record(3))
     publisher.add(SECOND, record(1), rows=2).add(SECOND, record(3), received=False)
+    publisher.add(OVERLAPPING, record(1), record(2), record(3), rows=2).add(OVERLAPPING, record(4), rows=2)
+    publisher.add(DAMAGED, rows=0, content=b"not a ZIP")
     counts = row_count_check(spark, write_tables(tmp_path, **publisher.tables()))
-    assert_same_rows(counts, [(FIRST, 3, 3, True), (SECOND, 3, 1, False)])
+    expected = [(FIRST, 3, 3, True), (SECOND, 3, 1, False), (OVERLAPPING, 4, 4, False), (DAMAGED, 0, 0, False)]
+    assert_same_rows(counts, expected)
 
 
 def test_ingest_keeps_only_whole_releases(spark, data_dir, archives, tmp_path):
@@ -296,3 +310,60 @@ def test_salvage_without_any_sound_release_can_be_repeated(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", **publisher.tables())
     _check_salvage(spark, data_dir, tmp_path)
     _check_salvage(spark, data_dir, tmp_path)
+
+
+def test_the_database_answers_after_every_release(spark, data_dir, archives, tmp_path):
+    passing, expected, loaded = by_hand.passing_releases(archives), [], []
+    for release in sorted({archive.release_date for archive in archives}):
+        loaded = passing.get(release, loaded)
+        run = (release, "loaded" if release in passing else "refused", sum(len(archive.houses) for archive in loaded))
+        expected += [(*run, place, *house.values()) for place, house in enumerate(_top_25(loaded), start=1)]
+    assert_same_rows(release_database_refresh(spark, data_dir, str(tmp_path)), expected)
+    _assert_results_describe(spark, tmp_path, loaded)
+
+
+def test_a_refused_release_or_a_failed_database_load_publishes_nothing(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path / "data", **Publisher().add(FIRST, record(1)).add(SECOND, "bad").tables())
+    inspection, output = inspect_releases(spark, data_dir), str(tmp_path / "out")
+    database, table = DatabaseTable(spark, embedded_database(spark)), unused_table_name()
+    with pytest.raises(QualityError, match="malformed"):
+        publish_release(inspection, SECOND, output, table, database)
+    assert not database.has_column("house_id")
+
+    monkeypatch.setattr(DatabaseTable, "insert", lambda table, rows: None)
+    with pytest.raises(LoadError):
+        publish_release(inspection, FIRST, output, table, database)
+    assert not list(tmp_path.glob("out/*/_published/*")) and not spark.catalog.tableExists(table)
+
+
+def _check_working_copies(spark, data_dir, output):
+    expected = []
+    receipts = release_working_copies(spark, data_dir, str(output))
+    for archive in by_hand.judged_archives(data_dir):
+        receipt = (archive.verdict, None, None, None, None)
+        if archive.verdict not in CHECKS[: CHECKS.index("malformed")]:
+            member = zipfile.ZipFile(io.BytesIO(archive.content)).read(archive.member_name)
+            path, copy = f"{archive.release_date}/{archive.archive_id}.csv", by_hand.decode(member).encode()
+            assert (output / path).read_bytes() == copy
+            records = by_hand.records_of(by_hand.lines_of(member))
+            receipt = ("copied", path, len(copy), hashlib.md5(copy).hexdigest(), len(records))
+        expected.append((archive.archive_id, archive.release_date, *receipt))
+    assert_same_rows(receipts, expected)
+
+
+def test_working_copies_keep_every_character(spark, data_dir, tmp_path):
+    _check_working_copies(spark, data_dir, tmp_path)
+
+
+def test_only_missing_damaged_and_outdated_copies_are_written_again(spark, tmp_path):
+    def deliver(name, square):
+        publisher = Publisher().add(FIRST, record(1), " \t", "").add(FIRST, record(2)).add(FIRST, record(3))
+        return write_tables(tmp_path / name, **publisher.add(FIRST, record(4, square)).tables())
+
+    output = tmp_path / "working copies"
+    _check_working_copies(spark, deliver("before", "100"), output)
+    (output / f"{FIRST}/2.csv").unlink()
+    (output / f"{FIRST}/3.csv").write_bytes(b"\xff made-up damage")
+    before = files_under(output)
+    _check_working_copies(spark, deliver("after", "999"), output)
+    assert {path.name for path, _ in files_under(output).items() - before.items()} == {"2.csv", "3.csv", "4.csv"}
