@@ -40,6 +40,11 @@ def test_job_matches_its_statement(spark, data_dir, name):
     _compare(spark, name, data_dir)
 
 
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+def test_job_matches_its_statement_on_odd_tables(spark, odd_dir, name):
+    _compare(spark, name, odd_dir)
+
+
 @pytest.mark.parametrize("name", JOBS_WITH_LOOKUPS)
 def test_job_matches_its_statement_when_nothing_can_be_broadcast(spark, awkward_dir, as_if_large, name):
     _compare(spark, name, awkward_dir)
