@@ -1,6 +1,7 @@
 """Small array helpers for the code that runs inside tasks."""
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,12 @@ def as_objects(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def as_arrays(lists: pa.ListArray) -> list[np.ndarray]:
+    """Lists of numbers, none of them null, as views of their common buffer."""
+    values, offsets = lists.values.to_numpy(), lists.offsets.to_pylist()
+    return [values[start:end] for start, end in pairwise(offsets)]
+
+
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The maximal runs that half-open spans cover, in order."""
     merged: list[tuple[int, int]] = []

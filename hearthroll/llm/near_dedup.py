@@ -3,25 +3,25 @@
 1. Equal texts become one *node*. Each band of a node's signature puts it in a *bucket*.
 2. A node that shares buckets is compared with one other: its *home*, the best-connected node in them. If the
    two are similar, it joins its home's *family*. That settles a group of n near copies in n comparisons.
-3. A bucket that still holds several families is searched in full, so that no link is lost to step 2. It is cut
-   into tiles of bounded size, which compare signatures and skip the pairs within the largest family.
-4. Nodes with a plausible partner meet in tiles again, now with their shingles, and are compared exactly. A
-   tile gives only links that join what it has not joined yet, so pairs never become rows.
+3. A bucket that still holds several families is searched in full, so that no link is lost to step 2. If it is
+   crowded, it is first broken up by its members' rarest shingles, in a way that parts no similar pair.
+4. Signatures are compared in tiles of bounded size. Nodes with a plausible partner meet in tiles again, now with
+   their shingles. A tile gives only links that join what it has not joined yet, so pairs never become rows.
 5. The connected components of all links are the classes.
-
-Joins read staged tables on both sides, which lets adaptive execution split a hot bucket or home.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthroll.llm.arrays import as_objects, flat_bytes
+from hearthroll.llm.arrays import as_arrays, flat_bytes
 from hearthroll.llm.bag_minhash import as_set, shingle_bags, signatures, similarity
 from hearthroll.llm.documents import document_key
 from hearthroll.llm.tasks import annotate, group_slices, map_groups, unused_name
@@ -30,8 +30,13 @@ from hearthroll.storage.workspace import keeps_only_result, stage
 
 # Signatures this many standard deviations short of the threshold are not verified: one true link in 10^6 or fewer.
 _SCREEN_DEVIATIONS = 5.5
-# The text that one side of a tile may hold, per node that it has room for.
-_BYTES_PER_NODE = 1 << 16
+# The shingles that one side of a tile may hold, per node that it has room for.
+_SHINGLES_PER_NODE = 8_192
+_CROWDED_BUCKET = 16
+# ``overlap`` is the most shingles that a node can share with a partner it meets there.
+_TILE_COLUMNS = ("tile", "signature", "block", "family", "size", "overlap")
+
+Counts = TypeVar("Counts", np.ndarray, Column)
 
 
 @dataclass(frozen=True)
@@ -61,28 +66,36 @@ class Likeness:
             *(F.xxhash64(F.lit(band), F.substring(signature, band * width + 1, width)) for band in range(self.bands))
         )
 
-    def shingle(self, texts: pa.Array) -> list[list[bytes]]:
-        return [[as_set(bag).tobytes() for bag in shingle_bags(texts, self.shingle_words)]]
-
-    def are_similar(self, left: bytes, right: bytes) -> bool:
-        return similarity(np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)) >= self.threshold
-
-    def plausible_pairs(
-        self, tiles: pa.Array, blocks: pa.Array, families: pa.Array, packed_signatures: pa.Array
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each tile, the pairs of rows from its two blocks that are of different families and look alike."""
-        size, threshold = self.signature_size, self.threshold
-        least_agreement = size * threshold - _SCREEN_DEVIATIONS * math.sqrt(size * threshold * (1 - threshold))
-        hashes = flat_bytes(packed_signatures)[0].view("<u2").reshape(-1, size)
-        is_left, is_right = (side.to_numpy() == blocks.to_numpy() for side in map(tiles.field, ("left", "right")))
-        family = families.to_numpy()
+    def shingle(self, texts: pa.Array) -> list[list[np.ndarray]]:
+        return [[as_set(bag).view(np.int64) for bag in shingle_bags(texts, self.shingle_words)]]
+
+    def are_similar(self, left: np.ndarray, right: np.ndarray) -> bool:
+        return similarity(left.view(np.uint64), right.view(np.uint64)) >= self.threshold
+
+    def is_enough(self, overlap: Counts, sizes: Counts) -> Counts:
+        """Whether two bags with ``sizes`` shingles between them are similar if they share ``overlap`` of them."""
+        return overlap * (1 + self.threshold) >= sizes * (self.threshold - 1e-9)
+
+    def plausible_pairs(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each tile, the pairs of rows from its two blocks that are of different families and look alike.
+
+        The columns are those named in ``_TILE_COLUMNS``.
+        """
+        tiles, packed_signatures, *numbers = columns
+        block, family, size, overlap = (column.to_numpy() for column in numbers)
+        expected = self.signature_size * self.threshold
+        least_agreement = expected - _SCREEN_DEVIATIONS * math.sqrt(expected * (1 - self.threshold))
+        hashes = flat_bytes(packed_signatures)[0].view("<u2").reshape(-1, self.signature_size)
+        is_left, is_right = (tiles.field(side).to_numpy() == block for side in ("left", "right"))
         for rows in group_slices(tiles):
             left, right = (rows.start + np.flatnonzero(side[rows]) for side in (is_left, is_right))
-            agreement = (hashes[left, None] == hashes[right]).sum(axis=2, dtype=np.uint16)
             is_new = np.less if is_left[rows.start] and is_right[rows.start] else np.not_equal
-            at_left, at_right = np.nonzero((agreement >= least_agreement) & is_new(family[left, None], family[right]))
-            if len(at_left):
-                yield left[at_left], right[at_right]
+            most_shared = np.minimum(overlap[left, None], overlap[right])
+            could_match = self.is_enough(most_shared, size[left, None] + size[right])
+            at_left, at_right = np.nonzero(could_match & is_new(family[left, None], family[right]))
+            left, right = left[at_left], right[at_right]
+            if (alike := (hashes[left] == hashes[right]).sum(axis=1) >= least_agreement).any():
+                yield left[alike], right[alike]
 
 
 def _text_digest() -> Column:
@@ -97,62 +110,108 @@ def _members(nodes: DataFrame, *columns: str) -> DataFrame:
     return nodes.select(F.explode("buckets").alias("bucket"), *columns)
 
 
+def _join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows to one row per bigint ``key``, so that adaptive execution can split a hot key between tasks.
+
+    It does so only if both sides come straight from a shuffle. Joining on the key's complement gives the summary
+    a shuffle of its own, even where its aggregation has already partitioned it by the key.
+    """
+    complemented = summary.withColumn("complement", F.bitwise_not(key)).drop(key).hint("merge")
+    return rows.join(complemented, F.bitwise_not(key) == F.col("complement")).drop("complement")
+
+
 def _signed_nodes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """One row per distinct text, with its first ``doc``, that one's ``doc_id``, and its number of ``rows``."""
-    signed = annotate(texts, [F.col("text")], likeness.sign, "signature binary")
     return stage(
-        signed.groupBy(_text_digest().alias("digest"), F.octet_length("text").alias("size"), "signature")
+        annotate(texts, [F.col("text")], likeness.sign, "signature binary")
+        .groupBy(_text_digest().alias("digest"), "signature")
         .agg(F.min(F.struct("doc", "doc_id")).alias("first"), F.count("*").alias("rows"))
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "first.*", "rows", "size", "signature")
+        .select(F.monotonically_increasing_id().alias("node"), "digest", "first.*", "rows", "signature")
     )
 
 
 def _homes(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """Each ``node`` that shares a bucket, with those ``buckets`` and its ``home``."""
     members = _members(nodes.withColumn("buckets", likeness.buckets("signature")), "node")
-    shared = stage(members.groupBy("bucket").count().where("count > 1"))
+    shared = members.groupBy("bucket").count().where("count > 1")
     buckets = F.collect_list("bucket").alias("buckets")
     standing = F.struct(F.sum("count").alias("company"), "node").alias("standing")
-    sharers = stage(members.join(shared, "bucket").groupBy("node").agg(buckets, standing))
-    leaders = stage(_members(sharers, "standing").groupBy("bucket").agg(F.max("standing").alias("leader")))
+    sharers = stage(_join_summary(members, shared, "bucket").groupBy("node").agg(buckets, standing))
+    leaders = _members(sharers, "standing").groupBy("bucket").agg(F.max("standing").alias("leader"))
     home = F.max("leader")["node"].alias("home")
-    return stage(_members(sharers, "node").join(leaders, "bucket").groupBy("node").agg(buckets, home))
+    return _join_summary(_members(sharers, "node"), leaders, "bucket").groupBy("node").agg(buckets, home)
 
 
 def _with_shingles(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     once = texts.select("doc", "text").join(candidates, "doc").dropDuplicates(["node"])
-    shingled = annotate(once, [F.col("text")], likeness.shingle, "shingles binary")
-    return stage(shingled.select("node", "home", "buckets", "size", "signature", "shingles"))
+    shingled = annotate(once, [F.col("text")], likeness.shingle, "shingles array<bigint>")
+    return stage(shingled.select("node", "home", "buckets", "signature", "shingles", F.size("shingles").alias("size")))
 
 
 def _families(shingled: DataFrame, likeness: Likeness, block_nodes: int) -> DataFrame:
     """Each node's ``family``, and its ``parcel``: a bounded share of its home's nodes, which travel together."""
-    room = F.sum(F.greatest(F.col("size") / _BYTES_PER_NODE, F.lit(1))) / block_nodes
+    room = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_NODE, F.lit(1))) / block_nodes
     parcels = shingled.groupBy("home").agg(F.ceil(room).alias("parcels"))
-    homes = stage(shingled.select("node", "shingles").toDF("home", "home_shingles").join(parcels, "home"))
+    homes = shingled.select("node", "shingles").toDF("home", "home_shingles").join(parcels, "home")
 
     def compare(own: pa.Array, others: pa.Array) -> list[list[bool]]:
-        return [list(map(likeness.are_similar, as_objects(own), as_objects(others)))]
+        return [list(map(likeness.are_similar, as_arrays(own), as_arrays(others)))]
 
     inputs = [F.col("shingles"), F.col("home_shingles")]
-    compared = annotate(shingled.join(homes, "home"), inputs, compare, "similar boolean")
-    family = F.when(F.col("similar"), F.col("home")).otherwise(F.col("node"))
-    parcel = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parcels"))
-    return stage(compared.select("node", family.alias("family"), parcel.alias("parcel"), "buckets", "signature"))
+    compared = annotate(_join_summary(shingled, homes, "home"), inputs, compare, "similar boolean")
+    family = F.when(F.col("similar"), F.col("home")).otherwise(F.col("node")).alias("family")
+    parcel = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parcels")).alias("parcel")
+    return stage(compared.select("node", family, parcel, "size", "buckets", "signature"))
+
+
+def _rare_shingle_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Members of new buckets, one per shingle, such that any two similar nodes meet under their rarest common one.
+
+    They can share only that shingle and more common ones, which bounds their ``overlap``. A node stays out where
+    that is too little for even the bucket's smallest member. Loose variants of one text, or texts that share one
+    passage, thus stay out of the buckets of what they all have in common (Xiao, Wang, Lin and Yu, "Efficient
+    similarity joins for near duplicate detection", 2008).
+    """
+    size, overlap, member = F.col("size"), F.col("overlap"), ("node", "family", "size")
+    holders = nodes.select(F.explode("shingles").alias("bucket"), *member)
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)["bucket"]
+    members = stage(
+        _join_summary(holders, holders.groupBy("bucket").count().where("count > 1"), "bucket")
+        .groupBy(*member)
+        .agg(commonest_first.alias("shared"))
+        .select(*member, F.posexplode("shared").alias("overlap", "bucket"))
+        .withColumn("overlap", overlap + 1)
+        .where(likeness.is_enough(overlap, size + overlap))
+    )
+    smallest = members.groupBy("bucket").agg(F.min(size).alias("smallest"))
+    is_hopeful = likeness.is_enough(overlap, size + F.col("smallest"))
+    return _join_summary(members, smallest, "bucket").where(is_hopeful).drop("smallest")
 
 
-def _bucket_tiles(families: DataFrame, block_nodes: int) -> DataFrame:
-    """The members of buckets with several families, once for each tile that they are compared in.
+def _unsettled_members(families: DataFrame, shingled: DataFrame, likeness: Likeness) -> DataFrame:
+    """Rows of ``bucket`` and ``node`` in which all similar nodes meet that share a band but not a family."""
+    members = _members(families, "node", "family", "size")
+    is_mixed = F.min("family") != F.max("family")
+    mixed = members.groupBy("bucket").agg(F.when(is_mixed, F.count("*") > _CROWDED_BUCKET).alias("crowded")).dropna()
+    members = stage(_join_summary(members, mixed, "bucket"))
+    crowd = members.where("crowded").select("node", "family").distinct().join(shingled, "node")
+    others = members.where(~F.col("crowded")).withColumn("overlap", F.col("size")).drop("crowded")
+    return stage(others.unionByName(_rare_shingle_buckets(crowd, likeness)))
+
+
+def _bucket_tiles(members: DataFrame, block_nodes: int) -> DataFrame:
+    """The members of buckets with several families, once for each ``tile`` that they are compared in.
 
     Members outside the bucket's largest family are *strays* and fill its first blocks. Every tile has a block of
     strays on its left side. A bucket small enough to be one block is one tile.
     """
-    counts = _members(families, "family").groupBy("bucket", "family").count()
     total, largest = F.sum("count"), F.max("count")
-    mixed = stage(
-        counts.groupBy("bucket")
+    layouts = (
+        members.groupBy("bucket", "family")
+        .count()
+        .groupBy("bucket")
         .agg(
-            F.when(total > block_nodes, F.max_by("family", "count")).alias("main"),
+            F.when(total > block_nodes, F.max(F.struct("count", "family"))["family"]).alias("main"),
             F.when(total > block_nodes, F.ceil(largest / block_nodes)).otherwise(0).alias("main_blocks"),
             F.ceil((total - largest) / block_nodes).alias("stray_blocks"),
         )
@@ -161,55 +220,61 @@ def _bucket_tiles(families: DataFrame, block_nodes: int) -> DataFrame:
     is_main, strays, lot = F.col("family") == F.col("main"), F.col("stray_blocks"), F.xxhash64("node")
     block = F.when(is_main, strays + F.pmod(lot, "main_blocks")).otherwise(F.pmod(lot, strays))
     partners = F.when(is_main, strays).otherwise(strays + F.col("main_blocks"))
-    tile = _tile(F.col("block"), F.col("partner")).withField("bucket", F.col("bucket"))
-    carried = ("family", "signature", "node", "parcel")
     return (
-        _members(families, *carried)
-        .join(mixed, "bucket")
+        _join_summary(members, layouts, "bucket")
         .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
-        .select(tile.alias("tile"), "block", *carried)
+        .withColumn("tile", _tile(F.col("block"), F.col("partner")).withField("bucket", F.col("bucket")))
     )
 
 
+def _screen(nodes: pa.Array, parcels: pa.Array, *tile_columns: pa.Array, likeness: Likeness) -> tuple:
+    """Each node with the parcels in which it has a plausible partner."""
+    names, parcel = np.unique(parcels.to_numpy(), return_inverse=True)
+    visits = [np.empty(0, np.int64)]
+    for left, right in likeness.plausible_pairs(tile_columns):
+        visits += [np.unique(own * len(names) + parcel[other]) for own, other in ((left, right), (right, left))]
+    rows, visited = np.divmod(np.concatenate(visits), len(names))
+    return nodes.take(rows), names[visited]
+
+
+def _verify(shingles: pa.Array, *tile_columns: pa.Array, likeness: Likeness) -> tuple:
+    """Links between the families of similar nodes; none between families that earlier links have joined."""
+    sets, families = as_arrays(shingles), tile_columns[_TILE_COLUMNS.index("family")].to_pylist()
+    joined: dict[int, int] = {}
+
+    def root(family: int) -> int:
+        while (above := joined.get(family, family)) != family:
+            joined[family] = joined.get(above, above)
+            family = above
+        return family
+
+    for left, right in likeness.plausible_pairs(tile_columns):
+        for one, other in zip(left.tolist(), right.tolist()):
+            a, b = root(families[one]), root(families[other])
+            if a != b and likeness.are_similar(sets[one], sets[other]):
+                joined[a] = b
+    return list(joined), list(joined.values())
+
+
 def _links_between_families(
     families: DataFrame, shingled: DataFrame, likeness: Likeness, block_nodes: int
 ) -> DataFrame:
-    def screen(tiles: pa.Array, blocks: pa.Array, family: pa.Array, signature: pa.Array, *places: pa.Array) -> tuple:
-        node, parcel = (column.to_numpy() for column in places)
-        visits = [np.empty((0, 2), np.int64)]
-        for left, right in likeness.plausible_pairs(tiles, blocks, family, signature):
-            for own, other in ((left, right), (right, left)):
-                parcels, codes = np.unique(parcel[other], return_inverse=True)
-                rows, codes = np.divmod(np.unique(own * len(parcels) + codes), len(parcels))
-                visits.append(np.stack([node[rows], parcels[codes]], axis=1))
-        return tuple(np.concatenate(visits).T)
-
-    def verify(tiles: pa.Array, blocks: pa.Array, family: pa.Array, signature: pa.Array, shingles: pa.Array) -> tuple:
-        sets, families_of, joined = as_objects(shingles), family.to_pylist(), {}
-
-        def root(member: int) -> int:
-            while member in joined:
-                joined[member] = member = joined.get(joined[member], joined[member])
-            return member
-
-        links = []
-        for left, right in likeness.plausible_pairs(tiles, blocks, family, signature):
-            for one, other in zip(left.tolist(), right.tolist()):
-                a, b = root(families_of[one]), root(families_of[other])
-                if a != b and likeness.are_similar(sets[one], sets[other]):
-                    joined[a] = b
-                    links.append((a, b))
-        return tuple(np.array(links, np.int64).reshape(-1, 2).T)
-
-    visits = map_groups(_bucket_tiles(families, block_nodes), "tile", screen, "node bigint, visited bigint")
+    tiles = (
+        _bucket_tiles(_unsettled_members(families, shingled, likeness), block_nodes)
+        .join(families.select("node", "parcel", "signature"), "node")
+        .select("node", "parcel", *_TILE_COLUMNS)
+    )
     travellers = (
-        stage(visits.groupBy("node").agg(F.collect_set("visited").alias("visited")))
-        .join(families.select("node", "parcel", "family", "signature"), "node")
+        map_groups(tiles, "tile", partial(_screen, likeness=likeness), "node bigint, visited bigint")
+        .groupBy("node")
+        .agg(F.collect_set("visited").alias("visited"))
+        .join(families, "node")
         .join(shingled.select("node", "shingles"), "node")
-        .withColumn("visited", F.explode("visited"))
-        .select(_tile(F.col("parcel"), F.col("visited")).alias("tile"), "parcel", "family", "signature", "shingles")
+        .withColumns({"visited": F.explode("visited"), "block": F.col("parcel"), "overlap": F.col("size")})
+        .withColumn("tile", _tile(F.col("parcel"), F.col("visited")))
+        .select("shingles", *_TILE_COLUMNS)
     )
-    return map_groups(travellers, "tile", verify, "a bigint, b bigint")
+    return map_groups(travellers, "tile", partial(_verify, likeness=likeness), "a bigint, b bigint")
 
 
 @keeps_only_result
@@ -232,7 +297,7 @@ def duplicate_texts(docs: DataFrame, likeness: Likeness, block_nodes: int) -> Da
     classes = labelled.groupBy("component").agg(
         F.min("doc").alias("keeper"), F.min("doc_id").alias("class_id"), F.sum("rows").alias("class_size")
     )
-    return labelled.join(stage(classes), "component").select("digest", "keeper", "class_id", "class_size")
+    return _join_summary(labelled, classes, "component").select("digest", "keeper", "class_id", "class_size")
 
 
 def _with_class(docs: DataFrame, name: str, likeness: Likeness, block_nodes: int) -> DataFrame:
