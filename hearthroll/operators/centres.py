@@ -88,7 +88,9 @@ def _cut(cells: DataFrame) -> DataFrame:
     )
 
 
-def central_points(houses: DataFrame, by: Sequence[str], tolerance: float = 0.01, tolerance_m: float = 1.0) -> DataFrame:
+def central_points(
+    houses: DataFrame, by: Sequence[str], tolerance: float = 0.01, tolerance_m: float = 1.0
+) -> DataFrame:
     """Each group's ``houses``, central ``latitude`` and ``longitude``, and ``mean_distance_m`` from there.
 
     That mean exceeds the least possible by at most the share ``tolerance`` or by ``tolerance_m``, whichever

@@ -89,7 +89,7 @@ class CellCounts:
             arrivals = prior_cells.groupBy(*_CELL).agg(F.count("*").alias("moved_in"), F.lit(0).alias("moved_out"))
             self._apply(arrivals, prior_cells, export_number - 1)
         elif not self.table.has(export_number - 1) or self.table.has(export_number + 1):
-            raise ValueError(f"The counts stand at export {self.table.next_number() - 1}, so {export_number} is out of turn")
+            raise ValueError(f"Export {export_number} is out of turn: the next one is {self.table.next_number()}")
         else:
             self.table.require_source(export_number - 1, prior_cells)
         if self.table.has(export_number):

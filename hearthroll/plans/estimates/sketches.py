@@ -61,7 +61,8 @@ def area_quantiles(houses: DataFrame, percents: Sequence[int] = (1, 25, 50, 75,
     )
     group, goal = Window.partitionBy("scope", "region"), F.greatest(F.col("total") / 100 * F.col("percent"), F.lit(1))
     return (
-        weighted.withColumns({"total": F.sum("weight").over(group), "reach": F.sum("weight").over(group.orderBy("square"))})
+        weighted.withColumn("total", F.sum("weight").over(group))
+        .withColumn("reach", F.sum("weight").over(group.orderBy("square")))
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .where((F.col("reach") - F.col("weight") < goal) & (goal <= F.col("reach")))
         .select("scope", "region", "percent", (F.col("total") / shares).cast("bigint").alias("value_count"), "square")

@@ -96,4 +96,5 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         named = (figure.alias(name) for name, figure in figures.items())
         steps.append(F.struct(F.lit(step).alias("step"), F.lit(check).alias("check_name"), *named))
     verdicts = inspect_releases(spark, data_dir, columns=["house_id"]).verdicts
-    return verdicts.groupBy("release_date").agg(F.array(*steps).alias("steps")).select("release_date", F.inline("steps"))
+    checklists = verdicts.groupBy("release_date").agg(F.array(*steps).alias("steps"))
+    return checklists.select("release_date", F.inline("steps"))

@@ -24,7 +24,8 @@ def write_working_copies(archives: DataFrame, manifest: DataFrame, output_dir: s
     copy = partial(copy_batches, output_dir=qualified(archives.sparkSession, output_dir))
     listed = with_listing(archives, manifest, ["release_date", "member_name", "expected_md5"])
     receipts = stage(listed.mapInArrow(copy, from_arrow_schema(COPY_SCHEMA)))
-    return manifest.select("archive_id", "release_date").join(receipts, "archive_id", "left").fillna({"status": "missing"})
+    announced = manifest.select("archive_id", "release_date")
+    return announced.join(receipts, "archive_id", "left").fillna({"status": "missing"})
 
 
 @job

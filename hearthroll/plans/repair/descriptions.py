@@ -15,8 +15,9 @@ ROOF_RENEWAL = "кровля обновлена в ([0-9]{4}) году"
 
 
 def with_described_attributes(houses: DataFrame) -> DataFrame:
-    """Add ``floors``, ``wall_material`` and ``roof_year``, each from its first mention; null if absent or impossible."""
-    floors, walls, roof = (F.regexp_extract(F.lower("description"), phrase, 1) for phrase in (FLOORS, WALLS, ROOF_RENEWAL))
+    """Add ``floors``, ``wall_material`` and ``roof_year`` as first mentioned; null if absent or impossible."""
+    text = F.lower("description")
+    floors, walls, roof = (F.regexp_extract(text, phrase, 1) for phrase in (FLOORS, WALLS, ROOF_RENEWAL))
     read_year = column_parsers(houses.sparkSession)["maintenance_year"]
     return houses.withColumns(
         {"floors": floors.try_cast("int"), "wall_material": text_or_null(walls), "roof_year": read_year(roof)}

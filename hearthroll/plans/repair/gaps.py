@@ -66,7 +66,8 @@ def numbering_gaps(houses: DataFrame) -> DataFrame:
     numbers = stage(_registered_numbers(_numbered_houses(houses))).withColumns(
         {"parity": number % 2, "block": F.shiftright(number, _BLOCK_BITS)}
     )
-    within_blocks = numbers.select("shown", number, F.lead(number).over(Window.partitionBy(*_SIDE, "block").orderBy(number)))
+    along_block = Window.partitionBy(*_SIDE, "block").orderBy(number)
+    within_blocks = numbers.select("shown", number, F.lead(number).over(along_block))
     between_blocks = (
         numbers.groupBy(*_SIDE, "block")
         .agg(F.min(number).alias("first"), F.max(number).alias("last"))

@@ -196,7 +196,7 @@ def test_an_empty_file_is_neither_missing_nor_overlooked(spark, tmp_path):
 def test_a_member_of_many_blocks_is_inflated_once_and_a_late_fault_withholds_all(monkeypatch):
     text, cut = "".join(f"дом {number}\n" for number in range(500)), partial(text_blocks, block_chars=20)
     opened, open_member = [], decoding._open
-    monkeypatch.setattr(decoding, "_open", lambda content, member: opened.append(member) or open_member(content, member))
+    monkeypatch.setattr(decoding, "_open", lambda content, name: opened.append(name) or open_member(content, name))
     assert "".join(f"{block.text}\n" for block in file_blocks(zipped({MEMBER: utf16(text)}), MEMBER, cut)) == text
     assert opened == [MEMBER]
     assert list(file_blocks(zipped({MEMBER: utf16(text * 9 + "\ud83d")}), MEMBER, cut)) == [("encoding", 0, None)]

@@ -131,7 +131,8 @@ def test_json_export_is_plain_to_read_and_replaces_itself(spark, awkward_dir, tm
 
 
 def test_an_unchanged_export_adds_nothing_and_a_changed_one_is_found_by_name(spark, tmp_path):
-    before, after = (write_tables(tmp_path / name, houses_raw=[raw_row(1, **{name: "Юг"})]) for name in ("region", "address"))
+    before = write_tables(tmp_path / "before", houses_raw=[raw_row(1, region="Юг")])
+    after = write_tables(tmp_path / "after", houses_raw=[raw_row(1, address="Юг")])
     output = tmp_path / "out"
     json_export(spark, before, str(output))
     files = files_under(output)

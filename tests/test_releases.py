@@ -137,8 +137,9 @@ def test_checklist_counts_the_archives_that_fell_at_each_check(spark, data_dir,
     expected = []
     for release, left in Counter(archive.release_date for archive in archives).items():
         for step, check in enumerate(CHECKS, start=1):
-            expected.append((release, step, check, fell[release, check], fell[release, check] == 0 if left else None, left))
-            left -= fell[release, check]
+            fallen = fell[release, check]
+            expected.append((release, step, check, fallen, fallen == 0 if left else None, left))
+            left -= fallen
     assert_same_rows(quality_gate(spark, data_dir), expected)
 
 

@@ -89,4 +89,5 @@ def test_no_reported_number_is_registered_under_any_spelling(spark, data_dir):
     street = loose_name(F.col("street_name"))
     gaps = street_number_gaps(spark, data_dir).select(*locality, street, "street_type", "first_missing", "last_missing")
     for *street, kind, first, last in tuples(gaps):
-        assert not any(number in range(first, last + 1, 2) for number in registered[*street, kind] | registered[*street, None])
+        numbers = registered[*street, kind] | registered[*street, None]
+        assert not any(number in range(first, last + 1, 2) for number in numbers)

@@ -23,7 +23,7 @@ def test_daily_files_become_few_and_a_second_run_writes_nothing(spark, sample_di
     log, target = update_log(spark, str(tmp_path)), 200_000
     log_new_updates(log, read_table(spark, sample_dir, UPDATES))
     daily = _sizes(log.read().inputFiles())
-    compacted = _sizes(row.data_file for row in update_log_compaction(spark, sample_dir, str(tmp_path), target).collect())
+    compacted = _sizes(update_log_compaction(spark, sample_dir, str(tmp_path), target).inputFiles())
     assert len(daily) > 100
     assert 1 < len(compacted) <= math.ceil(sum(daily) / (target / 2)) and max(compacted) <= 2 * target
 

@@ -62,14 +62,15 @@ def test_duplicate_addresses(run):
     def house(house_id, address, square=None, locality="Бор"):
         return raw_row(house_id, region="Юг", locality_name=locality, address=address, square=square)
 
-    rows = [house(5, "ул. Мира, 7/2", 10), house(3, "УЛ МИРА 7/2", 10), house(9, "ул.Мира,7/2"), house(3, "ул. Мира 7/2")]
-    rows += [house(10, "ул. Мира, 72"), house(11, "ул. Мира, 7/2", locality="бор"), house(12, "—"), house(13, "—")]
+    rows = [house(5, "ул. Мира, 7/2", 10), house(3, "УЛ МИРА 7/2", 10), house(9, "ул.Мира,7/2")]
+    rows += [house(3, "ул. Мира 7/2"), house(10, "ул. Мира, 72"), house(11, "ул. Мира, 7/2", locality="бор")]
+    rows += [house(12, "—"), house(13, "—")]
     assert tuples(run("duplicate_addresses", rows)) == [("Юг", "Бор", "улмира7/2", 3, 3, 9, 1)]
 
 
 def test_duplicate_key_report(run):
-    rows = [raw_row("7", square="1,0"), raw_row(" 7", square=1), raw_row("7", square=1), raw_row(-2), raw_row(-2, square=1)]
-    rows += [raw_row(LARGE), raw_row(LARGE + 1), raw_row(), raw_row()]
+    rows = [raw_row("7", square="1,0"), raw_row(" 7", square=1), raw_row("7", square=1)]
+    rows += [raw_row(-2), raw_row(-2, square=1), raw_row(LARGE), raw_row(LARGE + 1), raw_row(), raw_row()]
     assert_same_rows(run("duplicate_key_report", rows), [(7, 3, 2, 1, False), (-2, 2, 1, 2, True)])
 
 
@@ -120,7 +121,7 @@ def test_each_cell_has_exactly_one_parse_outcome(run):
 
 def test_region_decade_growth_fills_in_empty_decades(run):
     houses = [(1800, 10), (1809, -5), (1820, None), (2025, 7), (None, 100)]
-    rows = [raw_row(number, region="Юг", maintenance_year=year, square=area) for number, (year, area) in enumerate(houses)]
+    rows = [raw_row(n, region="Юг", maintenance_year=year, square=area) for n, (year, area) in enumerate(houses)]
     expected = [("Юг", 1800, 2, 10.0, 2, 0.5), ("Юг", 1810, 0, 0.0, 2, 0.5), ("Юг", 1820, 1, 0.0, 3, 0.75)]
     expected += [*(("Юг", decade, 0, 0.0, 3, 0.75) for decade in range(1830, 2020, 10)), ("Юг", 2020, 1, 7.0, 4, 1.0)]
     assert_same_rows(run("region_decade_growth", [*rows, raw_row(9, maintenance_year=1900)]), expected)
@@ -171,7 +172,8 @@ def test_service_portfolio(run):
 def test_snapshot_diff_ignores_spelling_but_not_case(run):
     prior = [raw_row(1, square="1 000,5", region="Юг "), raw_row(2, square=5, region="Юг"), raw_row(3, square=3)]
     current = [raw_row("01", square=1000.5, region="Юг"), raw_row(2, region="юг"), raw_row(4)]
-    expected = [(2, "changed", "square,region", 5.0, None), (3, "removed", None, 3.0, None), (4, "added", None, None, None)]
+    expected = [(2, "changed", "square,region", 5.0, None), (3, "removed", None, 3.0, None)]
+    expected += [(4, "added", None, None, None)]
     assert_same_rows(run("snapshot_diff", current, houses_prior=prior), expected)
 
 
@@ -208,7 +210,8 @@ def test_top_houses_per_region_do_not_extend_a_tie(run):
 
 def test_a_locality_share_counts_rows_without_a_locality(run):
     rows = [raw_row(region="Юг", locality_name=name) for name in [*"яяабвгдежзиК", *[None] * 8]]
-    expected = [("Юг", 1, "я", 2, 0.1), *(("Юг", place, name, 1, 0.05) for place, name in enumerate("Кабвгдежз", start=2))]
+    expected = [("Юг", 1, "я", 2, 0.1)]
+    expected += [("Юг", place, name, 1, 0.05) for place, name in enumerate("Кабвгдежз", start=2)]
     ranking = run("top_localities_per_region", [*rows, raw_row(region="Север", locality_name="я")])
     assert_same_rows(ranking, [*expected, ("Север", 1, "я", 1, 1.0)])
 
