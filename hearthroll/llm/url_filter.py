@@ -126,7 +126,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[GlobRule], default: str = ALLOW
         raise ValueError(f"A verdict must be {ALLOW} or {BLOCK}, not {unknown.pop()}")
 
     def compile_rules() -> tuple[GlobAutomaton, list[pa.Array]]:
-        return GlobAutomaton([rule.glob for rule in rules]), [pa.array(values, pa.string()) for values in zip(*outcomes)]
+        columns = [pa.array(values, pa.string()) for values in zip(*outcomes)]
+        return GlobAutomaton([rule.glob for rule in rules]), columns
 
     compiled = PerWorker(pages.sparkSession, compile_rules)
 

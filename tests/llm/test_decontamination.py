@@ -2,7 +2,7 @@ import pytest
 
 from hearthroll.llm.decontamination import find_benchmark_passages
 from hearthroll.llm.queries import benchmark_contamination
-from tests.llm.corpus import docs_of, prose, stated_result, words, write_corpus
+from tests.llm.corpus import docs_of, stated_result, words, write_corpus
 from tests.support import assert_same_rows, physical_plan
 
 # Made-up benchmark items.
@@ -37,7 +37,8 @@ def test_spans_point_into_the_original_text(spark, automaton_bytes):
 
 def test_nine_words_are_no_hit_and_the_end_of_a_long_text_is_scanned(spark, tmp_path):
     item = words(15, "item")
-    documents = [(1, " ".join(item[:9]), "en"), (2, f"{prose(100_000, 1)} {' '.join(item[2:13])}", "en"), (3, None, None)]
+    long_text = " ".join(words(100_000, 1) + item[2:13])
+    documents = [(1, " ".join(item[:9]), "en"), (2, long_text, "en"), (3, None, None)]
     folder = write_corpus(tmp_path, documents, benchmark=[(7, " ".join(item)), (8, None)])
     result = benchmark_contamination(spark, folder)
     assert_same_rows(result.select("doc_id", "n_hit", "contaminated"), [(1, 0, False), (2, 11, True), (3, 0, False)])

@@ -82,7 +82,8 @@ def test_samples_are_distinct_and_the_library_decodes_them(spark, small_dir, pie
 
 
 def test_unusual_texts_survive_the_round_trip(spark, piece_model):
-    texts = [None, "", " ", " lead  and trail ", "a\r\n\tb\0c", "𐍈😀 漢字", "<s><0x41>", "a" * 3_000, prose(30_000, 1), "a▁b"]
+    texts = [None, "", " ", " lead  and trail ", "a\r\n\tb\0c", "𐍈😀 漢字", "<s><0x41>", "a▁b"]
+    texts += ["a" * 3_000, prose(30_000, 1)]
     encoded = sample_segmentations(docs_of(spark, texts), piece_model, count=3)
     rows = decode_pieces(encoded.withColumn("ids", F.explode("samples.ids")), piece_model).drop("samples").collect()
     assert all(row.decoded == (row.text or "").replace("▁", " ") for row in rows)
@@ -91,12 +92,14 @@ def test_unusual_texts_survive_the_round_trip(spark, piece_model):
 
 
 def test_the_draw_depends_on_the_key_and_not_on_the_neighbouring_rows(spark, piece_model):
+    def drawn(*documents):
+        encoded = sample_segmentations(docs_of(spark, documents), piece_model)
+        return dict(encoded.select("doc_id", "samples.ids").collect())
+
     text = prose(200, 1)
-    together = by_id(sample_segmentations(docs_of(spark, [(1, text), (2, text), (None, text)], 1), piece_model), "samples")
-    apart = by_id(sample_segmentations(docs_of(spark, [(7, prose(99, 2)), (None, text), (2, text)]), piece_model), "samples")
-    ids = {key: [sample.ids for sample in samples] for key, samples in together.items()}
-    assert ids[1] != ids[2]
-    assert all([sample.ids for sample in apart[key]] == ids[key] for key in (2, None))
+    together, apart = drawn((1, text), (2, text), (None, text)), drawn((7, prose(99, 2)), (None, text), (2, text))
+    assert together[1] != together[2]
+    assert (apart[2], apart[None]) == (together[2], together[None])
 
 
 def test_decoding_ids_that_no_encoder_gave(spark, piece_model):

@@ -52,7 +52,8 @@ def test_dense_repeats_equal_brute_force_however_anchors_are_split(spark, as_if_
     rng = random.Random(5)
     texts = ["".join(rng.choices("aé\0", [8, 5, 1], k=rng.randrange(150))) for _ in range(80)]
     documents = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    assert dict(_deduplicate(spark, documents, length=length, anchor_bytes=anchor_bytes)) == _brute_force(documents, length)
+    found = _deduplicate(spark, documents, length=length, anchor_bytes=anchor_bytes)
+    assert dict(found) == _brute_force(documents, length)
 
 
 def test_borders_overlaps_and_very_long_texts(spark):

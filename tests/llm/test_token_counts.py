@@ -19,7 +19,8 @@ def test_counts_equal_those_of_the_sentencepiece_library(spark, small_dir, unigr
 
 
 def test_unusual_and_very_long_texts(spark, piece_model, unigram_model):
-    texts = [None, "", " ", "  two  spaces ", "a\r\n\tb\0c", "▁mark", "𐍈😀 漢字 ﬁ", "<s><0x41>", "a" * 9_000, prose(40_000, 1)]
+    texts = [None, "", " ", "  two  spaces ", "a\r\n\tb\0c", "▁mark", "𐍈😀 漢字 ﬁ", "<s><0x41>"]
+    texts += ["a" * 9_000, prose(40_000, 1)]
     library = SentencePieceProcessor(model_proto=unigram_model())
     expected = {number: len(library.encode(text or "")) for number, text in enumerate(texts)}
     assert by_id(count_tokens(docs_of(spark, texts), piece_model), "n_tokens") == expected

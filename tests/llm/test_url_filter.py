@@ -40,7 +40,8 @@ def _as_regex(glob):
 @settings(deadline=None)
 @given(st.lists(st.text("ab/.é*?", max_size=9), max_size=40), st.lists(st.text("ab/.éж", max_size=9), max_size=30))
 def test_the_automaton_agrees_with_regular_expressions(globs, urls):
-    expected = [next((n for n, glob in enumerate(globs) if re.fullmatch(_as_regex(glob), url)), len(globs)) for url in urls]
+    patterns = [*map(_as_regex, globs), ".*"]
+    expected = [[bool(re.fullmatch(pattern, url)) for pattern in patterns].index(True) for url in urls]
     assert GlobAutomaton(globs).first_match(pa.array(urls, pa.string())).tolist() == expected
 
 
