@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from hearthroll.llm.tasks import Kernel, annotate, unused_name
 
+KEY_TYPE = "struct<id: bigint, digest: bigint>"
+
 _GREATEST_ID = 2**63 - 1
 
 
@@ -24,9 +26,6 @@ def document_key() -> Column:
     return F.struct(position.alias("id"), F.xxhash64(text_or_empty()).alias("digest"))
 
 
-KEY_TYPE = "struct<id: bigint, digest: bigint>"
-
-
 def apply_findings(docs: DataFrame, findings: DataFrame, kernel: Kernel, fields: str) -> DataFrame:
     """Add the ``fields`` that a kernel computes from each text and what was found in it.
 
@@ -34,6 +33,8 @@ def apply_findings(docs: DataFrame, findings: DataFrame, kernel: Kernel, fields:
     kernel's arguments, and are null for a document without findings.
     """
     names = {name: unused_name() for name in findings.columns}
-    joined = docs.join(findings.withColumnsRenamed(names), document_key() == F.col(names["doc"]), "left")
+    # Findings grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    lookup = findings.withColumnsRenamed(names).hint("shuffle_hash")
+    joined = docs.join(lookup, document_key() == F.col(names["doc"]), "left")
     inputs = [F.col("text").cast("string"), *(F.col(alias) for name, alias in names.items() if name != "doc")]
     return annotate(joined, inputs, kernel, fields).drop(*names.values())

@@ -175,7 +175,7 @@ def repeated_windows(docs: DataFrame, length: int, anchor_bytes: int) -> DataFra
     texts = docs.select(document_key().alias("doc"), text_or_empty().cast("binary").alias("content"))
     texts = texts.where(F.length("content") >= length)
     suspects = _suspect_ranges(texts, length, grams[0])
-    pieces = _pieces(_each_range(texts.join(suspects, "doc"), "content"), length)
+    pieces = _pieces(_each_range(texts.join(suspects.hint("shuffle_hash"), "doc"), "content"), length)
     segments = _bounded_segments(pieces, length, grams, anchor_bytes)
     originals = map_groups(segments, "anchor", partial(_find_originals, length=length), _RANGE_FIELDS, _SLICE_BYTES)
     # Originals lie inside suspect ranges. Turned round, they leave just the gaps between them.
