@@ -1,9 +1,7 @@
 """Each operator applied to a whole table of a data folder, with the settings used in production."""
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,6 @@ from hearthroll.llm.near_dedup import near_duplicate_classes
 from hearthroll.llm.neighbours import PermutationIndex
 from hearthroll.llm.segmentation import sample_segmentations
 from hearthroll.llm.substring_dedup import remove_repeated_substrings
-from hearthroll.llm.tasks import annotate
 from hearthroll.llm.token_counts import count_tokens
 from hearthroll.llm.token_store import TokenStore
 from hearthroll.llm.url_filter import ALLOW, BLOCK, GlobRule, judge_urls, site_rules
@@ -114,10 +111,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _checksums(ids: pa.ListArray) -> list[list[int]]:
-    return [[zlib.crc32(row.values.to_numpy().astype("<u4")) for row in ids]]
-
-
 def token_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -125,8 +118,8 @@ def token_files(
     docs = read_corpus_table(spark, data_dir, "documents")
     store = TokenStore(spark, output_folder(spark, output_dir, "tokens"))
     store.write(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, by_word=True)
-    stored = annotate(store.documents(), [F.col("ids")], _checksums, "ids_crc32 bigint")
-    return stored.select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), "ids_crc32")
+    n_tokens = (F.length("ids") / 4).cast("bigint")
+    return store.documents().select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

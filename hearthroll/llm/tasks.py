@@ -11,6 +11,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,18 +45,28 @@ class PerWorker(Generic[Resource]):
 
 
 class WordMemo:
-    """Remembers what ``compute`` gave for distinct words, and starts afresh once it holds ``capacity``."""
-
-    def __init__(self, compute: Callable[[list], Iterable], capacity: int = 1_000_000) -> None:
-        self._compute, self._capacity, self._known = compute, capacity, {}
-
-    def __call__(self, words: list) -> list:
-        known = self._known
-        if len(known) >= self._capacity:
-            known.clear()
-        missing = [word for word in words if word not in known]
-        known.update(zip(missing, self._compute(missing)))
-        return list(map(known.__getitem__, words))
+    """Remembers what ``compute`` gave for distinct words, and starts afresh once it holds ``most_bytes``.
+
+    It keeps two Arrow arrays, which take a quarter of the room of a dictionary of Python objects.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], most_bytes: int = 64 << 20) -> None:
+        self._compute, self._most_bytes, self._known = compute, most_bytes, None
+
+    def _solve(self, words: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"word": words, "value": self._compute(words)})
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        if self._known is None or self._known.nbytes > self._most_bytes:
+            self._known = self._solve(words)
+            return self._known["value"]
+        asked_at = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        place, remembered = np.full(len(words), -1), np.flatnonzero(asked_at >= 0)
+        place[asked_at[remembered]] = remembered
+        missing = np.flatnonzero(place < 0)
+        place[missing] = len(self._known) + np.arange(len(missing))
+        self._known = pa.concat_batches([self._known, self._solve(words.take(missing))])
+        return self._known["value"].take(place)
 
 
 def _slices(batch: pa.RecordBatch, cuts: Sequence[int], most_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ class TokenCounter:
         for spelling, score, unknown in sorted(entries, key=lambda entry: (len(entry[0]) == 1, -entry[1])):
             self._automaton.add_word(spelling.decode("latin-1"), (len(spelling), score, unknown))
         self._automaton.make_automaton()
-        self._memo = WordMemo(lambda words: map(self._count_word, words))
+        self._memo = WordMemo(lambda words: pa.array(map(self._count_word, as_objects(words)), pa.int32()))
 
     def _count_word(self, word: bytes) -> int:
         # For each last byte: the best score, its count, and whether it ends in the unknown piece.
@@ -40,7 +40,7 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         words = self._vocabulary.words(texts)
-        counts = np.array(self._memo(as_objects(words.distinct)), np.int64)
+        counts = self._memo(words.distinct).to_numpy()
         return np.diff(offsets_of(counts[words.codes])[words.text_bounds])
 
 

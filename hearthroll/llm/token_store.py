@@ -7,77 +7,39 @@ A store is a folder of ``.dac`` files and a Parquet ``manifest``. Each file hold
     the token ids, as directly addressable codes
 
 Every attempt of a task names its files anew, and only the manifest, which Spark commits last, says which
-files count. A lost or repeated task therefore cannot damage a store. Tasks reach the folder through
-``pyarrow.fs``, which covers shared mounts, HDFS, S3, GCS and Azure.
+files count. A lost or repeated task therefore cannot damage a store.
 """
 
-from array import array
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from hearthroll.llm.addressable_codes import CodeReader, encode
-from hearthroll.llm.arrays import as_objects, flat_bytes, offsets_of, run_bounds
+from hearthroll.llm.arrays import cut_bytes, offsets_of, run_bounds
 from hearthroll.llm.documents import document_key, text_or_empty
-from hearthroll.llm.tasks import PerWorker, WordMemo, group_slices, map_rows, row_slices
+from hearthroll.llm.tasks import PerWorker, group_slices, map_rows, row_slices
+from hearthroll.llm.text_encoder import TOKEN, TextEncoder
 from hearthroll.storage.filesystem import child_names, qualified
+from hearthroll.storage.task_files import TaskFolder
 from hearthroll.storage.workspace import stage, temporary_stages
 
 _ENTRY = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
-_TOKEN = np.dtype("<u4")
 _TOKENS_AT_ONCE = 1 << 18
 # Positions find their file by an equi-join on blocks of two to this power.
 _BLOCK_BITS = 22
 
 
-class TextEncoder:
-    """Encodes texts with the tokenizers library; ``by_word``, it is asked only once about each distinct word."""
-
-    def __init__(self, definition: str, by_word: bool) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._memo = WordMemo(self._packed_ids) if by_word else None
-
-    def _packed_ids(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            yield array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets of the texts in them."""
-        if self._memo is None:
-            packed, bounds = pa.array(self._packed_ids(as_objects(texts)), pa.large_binary()), slice(None)
-        else:
-            words = pc.ascii_split_whitespace(texts)
-            coded = words.flatten().dictionary_encode()
-            packed = pa.array(self._memo(as_objects(coded.dictionary)), pa.large_binary()).take(coded.indices)
-            bounds = words.offsets.to_numpy()
-        data, offsets = flat_bytes(packed)
-        return data.view(np.uint32), offsets[bounds] // _TOKEN.itemsize
-
-
-def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop does not escape the local paths that it prints, so they must not be read as URIs.
-    system, path = fs.FileSystem.from_uri(folder.removeprefix("file:"))
-    return system, f"{path}/{name}"
-
-
 def _write_file(folder: str, entries: np.ndarray, ids: np.ndarray) -> str:
     name = f"tokens-{TaskContext.get().partitionId():05d}-{uuid4().hex}.dac"
-    system, path = _locate(folder, name)
-    system.create_dir(path.rpartition("/")[0])
-    with system.open_output_stream(path) as file:
-        file.writelines([len(entries).to_bytes(8, "little"), entries.tobytes(), encode(ids)])
+    TaskFolder(folder).write(name, [len(entries).to_bytes(8, "little"), entries.tobytes(), encode(ids)])
     return name
 
 
@@ -93,8 +55,7 @@ class _TokenFile:
 
 @contextmanager
 def _open_file(folder: str, name: str) -> Iterator[_TokenFile]:
-    system, path = _locate(folder, name)
-    with system.open_input_file(path) as file:
+    with TaskFolder(folder).open(name) as file:
         yield _TokenFile(file)
 
 
@@ -120,11 +81,11 @@ def _documents_of(file: _TokenFile, first_token: int) -> Iterator[pa.RecordBatch
     entries = file.entries()
     offsets = offsets_of(entries["n_tokens"])
     cuts = run_bounds(offsets[:-1] // _TOKENS_AT_ONCE)
-    for low, high in zip(cuts, cuts[1:]):
+    for low, high in pairwise(cuts):
         ids = file.tokens.between(int(offsets[low]), int(offsets[high]))
         doc_ids = pa.array(entries["doc_id"][low:high].copy(), mask=entries["is_null"][low:high].copy())
-        lists = pa.ListArray.from_arrays(offsets[low : high + 1] - offsets[low], ids.view(np.int32))
-        yield pa.record_batch([doc_ids, first_token + offsets[low:high], lists], ["doc_id", "start", "ids"])
+        packed = cut_bytes(ids, (offsets[low : high + 1] - offsets[low]) * TOKEN.itemsize).cast(pa.binary())
+        yield pa.record_batch([doc_ids, first_token + offsets[low:high], packed], ["doc_id", "start", "ids"])
 
 
 class TokenStore:
@@ -180,7 +141,10 @@ class TokenStore:
         return self._spark.read.schema("file string, start bigint, n_tokens bigint").parquet(f"{self._folder}/manifest")
 
     def documents(self) -> DataFrame:
-        """Each stored document's ``doc_id``, the position of its first token (``start``) and its ``ids``."""
+        """Each stored document's ``doc_id``, the position of its first token (``start``) and its ``ids``.
+
+        The ids are packed as little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer``.
+        """
         folder = self._folder
 
         def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +155,7 @@ class TokenStore:
         # A fixed number of tasks: by the size of the manifest's rows, Spark would give all files to one.
         tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         files = self.manifest().repartitionByRange(tasks, "start")
-        return files.mapInArrow(read_files, "doc_id bigint, start bigint, ids array<int>")
+        return files.mapInArrow(read_files, "doc_id bigint, start bigint, ids binary")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """For each ``position`` in the whole store, its ``token``. Null and outlying positions give no row."""

@@ -72,7 +72,8 @@ def test_a_store_reads_back_by_document_and_by_token(spark, as_if_large, tmp_pat
     assert store.manifest().count() > 1
     # Made up: what a task that died would leave behind.
     (tmp_path / "token store" / "tokens-00000-lost.dac").write_bytes(b"half")
-    assert tuples(store.documents().orderBy("start")) == expected
+    stored = tuples(store.documents().orderBy("start"))
+    assert [(doc_id, start, np.frombuffer(ids, "<u4").tolist()) for doc_id, start, ids in stored] == expected
 
     tokens = [token for _, _, ids in expected for token in ids]
     wanted = [*range(0, len(tokens), 499), len(tokens) - 1]
