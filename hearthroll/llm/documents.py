@@ -1,6 +1,6 @@
 """What the operators that compare documents agree on: which rows are one document, and which comes first.
 
-A document is a distinct pair of ``doc_id`` and ``text``. Repeated rows are therefore the same
+A document is a distinct pair of an integer ``doc_id`` and a ``text``. Repeated rows are therefore the same
 document, not copies of each other, and each gets that document's result. Documents are ordered by
 id, a null id counting as the greatest, and different texts under one id by a hash of the text.
 """
@@ -15,9 +15,14 @@ KEY_TYPE = "struct<id: bigint, digest: bigint>"
 _GREATEST_ID = 2**63 - 1
 
 
+def valid_text() -> Column:
+    """The ``text`` column. Spark lets a string hold bytes that are not UTF-8; those read as U+FFFD."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def text_or_empty() -> Column:
-    """The ``text`` column, with null read as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """``valid_text``, with null read as the empty text."""
+    return F.coalesce(valid_text(), F.lit(""))
 
 
 def document_key() -> Column:
@@ -36,5 +41,5 @@ def apply_findings(docs: DataFrame, findings: DataFrame, kernel: Kernel, fields:
     # Findings grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
     lookup = findings.withColumnsRenamed(names).hint("shuffle_hash")
     joined = docs.join(lookup, document_key() == F.col(names["doc"]), "left")
-    inputs = [F.col("text").cast("string"), *(F.col(alias) for name, alias in names.items() if name != "doc")]
+    inputs = [valid_text(), *(F.col(alias) for name, alias in names.items() if name != "doc")]
     return annotate(joined, inputs, kernel, fields).drop(*names.values())

@@ -16,7 +16,7 @@ from hearthroll.llm.substring_dedup import remove_repeated_substrings
 from hearthroll.llm.token_counts import count_tokens
 from hearthroll.llm.token_store import TokenStore
 from hearthroll.llm.url_filter import ALLOW, BLOCK, GlobRule, judge_urls, site_rules
-from hearthroll.storage.workspace import output_folder
+from hearthroll.storage.workspace import keeps_only_result, output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -122,6 +122,7 @@ def token_files(
     return store.documents().select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+@keeps_only_result
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors by cosine, among all, for each vector whose id is divisible by 50."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")

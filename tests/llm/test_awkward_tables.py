@@ -83,3 +83,11 @@ def test_results_replace_their_namesakes_and_other_columns_pass_through(spark, p
     rows = count_tokens(remove_copied_lines(docs), piece_model).orderBy("doc_id").collect()
     changed = {"doc_id": 1, "text": "", "n_tokens": 0, "n_lines": 1, "n_removed_lines": 1}
     assert rows[1].asDict() == {**dict.fromkeys(CLASHING, "mine"), **changed}
+
+
+def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark, piece_model):
+    # Made-up damage: a text that is cut off inside a character.
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"caf\xc3").cast("string").alias("text"))
+    intact = docs.withColumn("text", F.lit("caf\N{REPLACEMENT CHARACTER}"))
+    counted, expected = (tuples(count_tokens(rows, piece_model).drop("text")) for rows in (docs, intact))
+    assert counted == expected
