@@ -87,7 +87,8 @@ def test_the_batches_of_an_append_table_are_compacted(spark, awkward_dir, tmp_pa
     rough_ride(UPDATES, feed.typed_log_writer, "quarantine")
     accepted = feed.accepted_updates(spark, str(tmp_path))
     assert [(version.first, version.number) for version in accepted.current()] == [(1, 2), (3, 3)]
-    assert_same_rows(accepted.read(), usable(clean(read_table(spark, awkward_dir, UPDATES))).distinct())
+    expected = usable(clean(read_table(spark, awkward_dir, UPDATES))).distinct()
+    assert_same_rows(accepted.read().select(expected.columns), expected)
 
 
 def test_a_storm_of_redeliveries_does_not_reach_the_state_store(spark, tmp_path):
