@@ -143,7 +143,7 @@ def _homes(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _with_shingles(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    once = texts.select("doc", "text").join(candidates, "doc").dropDuplicates(["node"])
+    once = texts.select("doc", "text").join(candidates.hint("shuffle_hash"), "doc").dropDuplicates(["node"])
     shingled = annotate(once, [F.col("text")], likeness.shingle, "shingles array<bigint>")
     return stage(shingled.select("node", "home", "buckets", "signature", "shingles", F.size("shingles").alias("size")))
 
@@ -302,14 +302,16 @@ def duplicate_texts(docs: DataFrame, likeness: Likeness, block_nodes: int) -> Da
 
 def _with_class(docs: DataFrame, name: str, likeness: Likeness, block_nodes: int) -> DataFrame:
     """Add a struct of ``class_id``, ``class_size`` and ``keep`` under this name."""
-    found, digest = F.col(name), unused_name()
+    found, key, digest = F.col(name), unused_name(), unused_name()
     duplicates = duplicate_texts(docs, likeness, block_nodes).select("digest", F.struct("*")).toDF(digest, name)
     result = F.struct(
         F.coalesce(found["class_id"], F.col("doc_id").cast("bigint")).alias("class_id"),
         F.coalesce(found["class_size"], F.lit(1)).alias("class_size"),
-        F.coalesce(found["keeper"] == document_key(), F.lit(True)).alias("keep"),
+        F.coalesce(found["keeper"] == F.col(key), F.lit(True)).alias("keep"),
     )
-    return docs.join(duplicates, _text_digest() == F.col(digest), "left").withColumn(name, result).drop(digest)
+    # Both digests are taken before the join, so texts are shuffled only if the caller goes on to use them.
+    digested = docs.withColumns({key: document_key(), digest: _text_digest()})
+    return digested.join(duplicates.hint("shuffle_hash"), digest, "left").withColumn(name, result).drop(key, digest)
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), block_nodes: int = 256) -> DataFrame:
