@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hearthroll.llm.arrays import as_arrays, flat_bytes
 from hearthroll.llm.bag_minhash import as_set, shingle_bags, signatures, similarity
-from hearthroll.llm.documents import document_key
+from hearthroll.llm.documents import document_key, valid_text
 from hearthroll.llm.tasks import annotate, group_slices, map_groups, unused_name
 from hearthroll.operators.components import connected_components
 from hearthroll.storage.workspace import keeps_only_result, stage
@@ -99,7 +99,7 @@ class Likeness:
 
 
 def _text_digest() -> Column:
-    return F.unhex(F.sha2(F.col("text").cast("string"), 256))
+    return F.unhex(F.sha2(valid_text(), 256))
 
 
 def _tile(one: Column, other: Column) -> Column:
@@ -281,7 +281,7 @@ def _links_between_families(
 def duplicate_texts(docs: DataFrame, likeness: Likeness, block_nodes: int) -> DataFrame:
     """The ``digest`` of each text in a class of several rows, with its ``keeper``, ``class_id`` and ``class_size``."""
     texts = docs.where(F.isnotnull("text")).select(
-        document_key().alias("doc"), F.col("doc_id").cast("bigint"), F.col("text").cast("string")
+        document_key().alias("doc"), F.col("doc_id").cast("bigint"), valid_text().alias("text")
     )
     nodes = _signed_nodes(texts, likeness)
     shingled = _with_shingles(texts, _homes(nodes, likeness).join(nodes, "node"), likeness)
