@@ -6,8 +6,8 @@ A store is a folder of ``.dac`` files and a Parquet ``manifest``. Each file hold
     per document:  doc_id (i64), whether the id is null (u8), number of tokens (u32)
     the token ids, as directly addressable codes
 
-Every attempt of a task names its files anew, and only the manifest, which Spark commits last, says which
-files count. A lost or repeated task therefore cannot damage a store.
+Every attempt of a task names its files anew, and only the manifest, which is published last, says which
+files count. Neither a repeated task nor a run that dies can therefore damage a store.
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,8 +27,9 @@ from hearthroll.llm.arrays import cut_bytes, offsets_of, run_bounds
 from hearthroll.llm.documents import document_key, text_or_empty
 from hearthroll.llm.tasks import PerWorker, group_slices, map_rows, row_slices
 from hearthroll.llm.text_encoder import TOKEN, TextEncoder
-from hearthroll.storage.filesystem import child_names, qualified
+from hearthroll.storage.filesystem import qualified
 from hearthroll.storage.task_files import TaskFolder
+from hearthroll.storage.versions import VersionedFolder, publish
 from hearthroll.storage.workspace import stage, temporary_stages
 
 _ENTRY = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
@@ -89,7 +90,7 @@ def _documents_of(file: _TokenFile, first_token: int) -> Iterator[pa.RecordBatch
 
 
 class TokenStore:
-    """The token files in one folder. A store is written once and can be read from any session."""
+    """The token files in one folder. They can be read from any session."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, qualified(spark, folder)
@@ -104,11 +105,9 @@ class TokenStore:
 
         Every row is stored, repeated ones too. A null text is empty and has just the end id. Null and tied
         ids are ordered as in ``hearthroll.llm.documents``. Other columns are ignored, and no rows make an
-        empty store. It is an error if the folder already holds one.
+        empty store. It takes the place of any earlier store in the folder, whose files stay.
         """
         folder, definition = self._folder, Path(tokenizer_path).read_text("utf-8")
-        if "manifest" in child_names(self._spark, folder):
-            raise FileExistsError(f"{folder} already holds a token store")
         encoder = PerWorker(self._spark, lambda: TextEncoder(definition, by_word))
 
         def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,11 +133,12 @@ class TokenStore:
             manifest = files.join(totals.withColumn("before", before), "task").select(
                 "file", (F.col("before") + F.col("offset")).alias("start"), "n_tokens"
             )
-            manifest.write.parquet(f"{folder}/manifest")
+            publish(manifest, f"{folder}/manifest")
 
     def manifest(self) -> DataFrame:
         """Each ``file`` with the position of its first token (``start``) and its ``n_tokens``."""
-        return self._spark.read.schema("file string, start bigint, n_tokens bigint").parquet(f"{self._folder}/manifest")
+        path = VersionedFolder(self._spark, f"{self._folder}/manifest").latest_path()
+        return self._spark.read.schema("file string, start bigint, n_tokens bigint").parquet(path)
 
     def documents(self) -> DataFrame:
         """Each stored document's ``doc_id``, the position of its first token (``start``) and its ``ids``.

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hearthroll.llm.addressable_codes import CodeReader, encode
@@ -79,8 +80,18 @@ def test_a_store_reads_back_by_document_and_by_token(spark, as_if_large, tmp_pat
     wanted = [*range(0, len(tokens), 499), len(tokens) - 1]
     positions = spark.createDataFrame([(position,) for position in [*wanted, -1, len(tokens), None]], "position bigint")
     assert_same_rows(store.tokens_at(positions), [(position, tokens[position]) for position in wanted])
-    with pytest.raises(FileExistsError):
-        store.write(docs_of(spark, []), tokenizer_file(name), 1)
+
+
+def test_a_store_is_replaced_only_by_a_write_that_finishes(spark, tmp_path):
+    store, tokenizer = TokenStore(spark, str(tmp_path)), tokenizer_file(WORD_TOKENIZER)
+    with pytest.raises(FileNotFoundError):
+        store.documents()
+    store.write(docs_of(spark, [(1, "old")]), tokenizer, 1)
+    with pytest.raises(Exception, match="made-up outage"):
+        store.write(docs_of(spark, [(2, "")]).withColumn("text", F.raise_error("made-up outage")), tokenizer, 1)
+    assert tuples(store.documents().select("doc_id")) == [(1,)]
+    store.write(docs_of(spark, [(3, "new")]), tokenizer, 1)
+    assert tuples(store.documents().select("doc_id")) == [(3,)]
 
 
 def test_query_equals_encoding_each_text_with_the_library(spark, small_dir):
