@@ -1,7 +1,8 @@
 """From raw documents to token ids that are fit to train on.
 
 Each stage is a function of ``(spark, docs, data_dir)`` and works on all that the one before it kept. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``. Every stage takes texts of any length whole, and gives no rows for
+none. Further columns pass through whatever their names, and a null outside ``text`` never costs a row its place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,20 @@ def _unpacked(packed: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents whose language is unclear, which includes null texts and texts without a letter."""
+    """Drop the documents whose language is unclear, which includes null texts and texts without a letter.
+
+    Languages are learned from the labelled documents, so if there are none, all are unclear. So is a tie between
+    two languages. Repeated rows stay or go together.
+    """
     return _unpacked(learn_and_identify_languages(_packed(docs)).where(~F.col("rejected")))
 
 
 def delete_copied_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete blocks of lines that earlier documents hold, and drop the documents that this leaves blank."""
+    """Delete blocks of lines that earlier documents hold, and drop the documents that this leaves blank.
+
+    ``n_chars`` follows an edit. Texts that were null or blank before stay. Repeated rows are no copies of each
+    other, and a null id counts as the greatest.
+    """
     is_edited = F.col("n_removed_lines") > 0
     kept = remove_copied_lines(_packed(docs)).where(~is_edited | F.col("text").rlike(r"\S"))
     n_chars = F.when(is_edited, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -38,18 +47,25 @@ def delete_copied_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies, once."""
+    """Keep the first document of each group of exact and near copies, and of its repeated rows only one.
+
+    All blank texts form one group, while every null text stays. A null id counts as the greatest.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that quote the ``benchmark`` table."""
+    """Drop the documents that quote the ``benchmark`` table. Null and empty texts stay, as do clean repeated rows."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     return _unpacked(find_benchmark_passages(_packed(docs), benchmark).where(F.col("n_hit") == 0))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by sampled SentencePiece encodings, and say whether they decode to it."""
+    """Replace each text by sampled SentencePiece encodings, and say whether they decode to it.
+
+    A null or empty text has one encoding, without ids, and repeated rows get equal samples. The results, ``samples``
+    and ``round_trip``, replace columns of those names.
+    """
     return sample_segmentations(docs, tokenizer_file(PIECE_MODEL)).drop("text")
 
 

@@ -104,9 +104,10 @@ def find_benchmark_passages(
     worker's memory per byte of benchmark. A benchmark beyond ``automaton_bytes`` is therefore split, at the
     price of one pass over the documents per part; the result is the same.
 
-    Every row is kept, repeated ones too. A null text has no words, in either table. Repeated items count
-    once. An item with a null id hits words but is not listed. Other columns of ``docs`` pass through,
-    except those named like the four results.
+    Each row gives one row, so repeated rows stay and an empty table stays empty. A null text has no words, in
+    either table. An empty benchmark hits nothing, and repeated items count once. An item with a null id hits
+    words but is not listed. Other columns of ``docs`` pass through, nulls included, except those named like the
+    four results, which are replaced.
     """
     texts = F.explode(F.array(*(F.col(name).cast("string") for name in item_texts)))
     items = benchmark.select(F.col("item_id").cast("string"), texts).toDF("item_id", "text").dropna(subset="text")

@@ -98,7 +98,8 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], least
     dictionary. A text that is null or has no letter is ``und``, with score 0, and rejected; so is every text
     if there is no dictionary.
 
-    Every row is kept, repeated ones too. Other columns pass through, except those named like the results.
+    Each row gives one row, so repeated rows stay and an empty table stays empty. Other columns pass through,
+    nulls included, except those named like the three results, which are replaced.
     """
     classifier = PerWorker(docs.sparkSession, lambda: CompressionClassifier(dictionaries))
 

@@ -107,9 +107,10 @@ def remove_copied_lines(
     An aligned block goes if it has ``least_block_chars`` characters or is all that the document says. As
     in any diff, of two blocks that changed places only one is aligned.
 
-    Every row is kept. Null and blank texts stay as they are, and a complete copy becomes empty. Null ids,
-    tied ids and repeated rows follow ``hearthroll.llm.documents``. Other columns pass through, except
-    those named like the results.
+    Each row gives one row, so an empty table stays empty. Texts of any length are aligned whole. Null and blank
+    texts stay as they are, and a complete copy becomes empty. Repeated rows are one document and get the same
+    result; a null id counts as the greatest, and different texts under one id are ordered by their hash. Other
+    columns pass through, nulls included, except those named like the results, which are replaced.
     """
     blocks = copied_blocks(docs, rare_docs, passage_chars, least_block_chars)
     return apply_findings(docs, blocks, _delete_blocks, "text string, n_lines bigint, n_removed_lines bigint")

@@ -321,10 +321,11 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), blo
     and a class is all that links connect. Every link is verified exactly. ``keep`` marks the first document
     of each class. ``block_nodes`` bounds how many texts are compared in one place, not which are.
 
-    Every row is kept. A text of fewer words than a shingle matches only the same words, so all blank texts form
-    one class. A row with a null text is a class of its own. ``class_id`` is null if all ids in the class are;
-    otherwise null ids, tied ids and repeated rows follow ``hearthroll.llm.documents``. Other columns pass through,
-    except those named like the three results.
+    Each row gives one row, so an empty table stays empty. Texts of any length are compared whole. One of fewer
+    words than a shingle matches only the same words, so all blank texts form one class. A row with a null text is
+    a class of its own. Repeated rows are one document and get the same result. A null id counts as the greatest,
+    so ``class_id`` is null only if all ids in the class are; different texts under one id are ordered by their
+    hash. Other columns pass through, nulls included, except those named like the three results, which are replaced.
     """
     name = unused_name()
     results = {field: F.col(name)[field] for field in ("class_id", "class_size", "keep")}
@@ -334,10 +335,10 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), blo
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), block_nodes: int = 256) -> DataFrame:
     """One row of each of the ``near_duplicate_classes``, with its columns unchanged.
 
-    It is a row of the first document; if that was repeated with differing other columns, any one of them.
+    It is a row of the first document. If that is repeated with differing other columns, the least as JSON.
     """
-    name = unused_name()
+    name, row = unused_name(), F.struct("*")
     keepers = _with_class(docs, name, likeness, block_nodes).where(F.col(name)["keep"])
     is_alone = F.col(name)["class_size"] == 1
-    in_company = keepers.where(~is_alone).dropDuplicates(["doc_id", "text"])
-    return keepers.where(is_alone).union(in_company).drop(name)
+    once = keepers.where(~is_alone).groupBy(document_key()).agg(F.min_by(row, F.to_json(row)).alias("row"))
+    return keepers.where(is_alone).union(once.select("row.*")).drop(name)

@@ -49,8 +49,8 @@ def sample_segmentations(
 
     The draw depends only on the text, ``seed`` and the ``key`` column, so retried tasks and repeated
     rows agree; a null key is a key like any other. A text with fewer segmentations gets them all, each
-    with inclusion 1. A null or empty text has one, without ids. Other columns pass through, except
-    those named like the two results, which are replaced.
+    with inclusion 1. A null or empty text has one, without ids. Each row gives one row, so an empty table
+    stays empty. Other columns pass through, except those named like the two results, which are replaced.
     """
     if count < 1:
         raise ValueError("count must be at least 1")

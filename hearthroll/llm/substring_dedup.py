@@ -201,8 +201,10 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100, anchor_bytes:
     fall inside a character, and ``removed``, the maximal runs of removed bytes as half-open ranges.
     ``anchor_bytes`` bounds the text that must be sorted together and has no effect on the result.
 
-    Every row is kept, and a null text counts as empty. Null ids, tied ids and repeated rows follow
-    ``hearthroll.llm.documents``. Other columns pass through, except those named like the two results.
+    Each row gives one row, so an empty table stays empty. A null text counts as empty, and a long one is searched
+    whole, in overlapping pieces. Repeated rows are one document and get the same result; a null id counts as the
+    greatest, and different texts under one id are ordered by their hash. Other columns pass through, nulls
+    included, except those named like the two results, which are replaced.
     """
     if length < 1:
         raise ValueError("length must be at least 1")

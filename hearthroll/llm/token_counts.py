@@ -55,8 +55,9 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     A BPE model's vocabulary is scored as ``unigram_scores`` says; the counts are then those of that
     unigram model, not of the merges.
 
-    Every row is kept, repeated ones too. A null or empty text has 0 tokens, and a text of any length
-    is counted whole. Other columns pass through, except one named ``n_tokens``, which is replaced.
+    Each row gives one row, so repeated rows stay and an empty table stays empty. A null or empty text has 0
+    tokens, and a text of any length is counted whole. Other columns pass through, nulls included, except one
+    named ``n_tokens``, which is replaced.
     """
     model = Path(model_path).read_bytes()
     counter = PerWorker(docs.sparkSession, lambda: TokenCounter(model))

@@ -103,9 +103,9 @@ class TokenStore:
         Set ``by_word`` if the tokenizer drops white space: each distinct word is then encoded only once.
         A file is closed once it has ``file_tokens`` ids. Texts are shuffled once, into ranges of ids.
 
-        Every row is stored, repeated ones too. A null text is empty and has just the end id. Null and tied
-        ids are ordered as in ``hearthroll.llm.documents``. Other columns are ignored, and no rows make an
-        empty store. It takes the place of any earlier store in the folder, whose files stay.
+        Every row is stored, repeated ones too. A null text is empty and has just the end id. A null id counts as
+        the greatest, and different texts under one id are ordered by their hash. Other columns are ignored, and
+        no rows make an empty store. It takes the place of any earlier store in the folder, whose files stay.
         """
         folder, definition = self._folder, Path(tokenizer_path).read_text("utf-8")
         encoder = PerWorker(self._spark, lambda: TextEncoder(definition, by_word))

@@ -118,8 +118,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[GlobRule], default: str = ALLOW
     A URL is read once, whatever its length, and never backtracked over. Nothing is shuffled.
 
     Where no rule matches, the verdict is ``default`` and the other two are null. A URL that is null or
-    lacks ``://`` has an empty host and path. A port or user name is part of the host. Every row is
-    kept, repeated ones too. Other columns pass through, except those named like the five results.
+    lacks ``://`` has an empty host and path. A port or user name is part of the host. Each row gives one
+    row, so repeated rows stay and an empty table stays empty. Other columns pass through, nulls included,
+    except those named like the five results, which are replaced.
     """
     outcomes = [(rule.name, rule.verdict, rule.glob) for rule in rules] + [(None, default, None)]
     if unknown := {verdict for _, verdict, _ in outcomes} - {ALLOW, BLOCK}:
