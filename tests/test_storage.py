@@ -1,3 +1,4 @@
+import time
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -118,7 +119,15 @@ def test_compaction_leaves_alone_what_is_large_enough(spark, tmp_path):
     assert _ids(table) == list(range(5_002))
 
 
-def test_staging_leaves_the_session_settings_as_they_were(spark):
-    before = spark.conf.getAll
-    stage(spark.range(3).distinct())
-    assert spark.conf.getAll == before
+def test_staging_frees_its_shuffle_files_and_leaves_the_settings_as_they_were(spark):
+    def shuffle_files():
+        folders = spark._jsc.sc().env().blockManager().getLocalDiskDirs()
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    settings, before = spark.conf.getAll, shuffle_files()
+    stage(spark.range(30).groupBy(F.col("id") % 2).count())
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+    assert spark.conf.getAll == settings
