@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from hearthroll.llm.arrays import as_arrays, flat_bytes
 from hearthroll.llm.bag_minhash import as_set, shingle_bags, signatures, similarity
 from hearthroll.llm.documents import document_key, valid_text
+from hearthroll.llm.shingle_counts import with_shared_shingles
 from hearthroll.llm.tasks import annotate, group_slices, map_groups, unused_name
 from hearthroll.operators.components import connected_components
 from hearthroll.storage.workspace import keeps_only_result, stage
@@ -33,6 +34,8 @@ _SCREEN_DEVIATIONS = 5.5
 # The shingles that one side of a tile may hold, per node that it has room for.
 _SHINGLES_PER_NODE = 8_192
 _CROWDED_BUCKET = 16
+# Filters allow this much below the threshold, so that rounding cannot cost a pair that lies exactly on it.
+_ROUNDING = 1e-9
 # ``overlap`` is the most shingles that a node can share with a partner it meets there.
 _TILE_COLUMNS = ("tile", "signature", "block", "family", "size", "overlap")
 
@@ -74,7 +77,7 @@ class Likeness:
 
     def is_enough(self, overlap: Counts, sizes: Counts) -> Counts:
         """Whether two bags with ``sizes`` shingles between them are similar if they share ``overlap`` of them."""
-        return overlap * (1 + self.threshold) >= sizes * (self.threshold - 1e-9)
+        return overlap * (1 + self.threshold) >= sizes * (self.threshold - _ROUNDING)
 
     def plausible_pairs(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each tile, the pairs of rows from its two blocks that are of different families and look alike.
@@ -172,17 +175,10 @@ def _rare_shingle_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     passage, thus stay out of the buckets of what they all have in common (Xiao, Wang, Lin and Yu, "Efficient
     similarity joins for near duplicate detection", 2008).
     """
-    size, overlap, member = F.col("size"), F.col("overlap"), ("node", "family", "size")
-    holders = nodes.select(F.explode("shingles").alias("bucket"), *member)
-    commonest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)["bucket"]
-    members = stage(
-        _join_summary(holders, holders.groupBy("bucket").count().where("count > 1"), "bucket")
-        .groupBy(*member)
-        .agg(commonest_first.alias("shared"))
-        .select(*member, F.posexplode("shared").alias("overlap", "bucket"))
-        .withColumn("overlap", overlap + 1)
-        .where(likeness.is_enough(overlap, size + overlap))
-    )
+    size, overlap = F.col("size"), F.col("overlap")
+    least_overlap = F.greatest(F.ceil(size * (likeness.threshold - _ROUNDING)).cast("int"), F.lit(1))
+    rarest = F.posexplode(F.slice("shared", least_overlap, size)).alias("overlap", "bucket")
+    members = stage(nodes.select("node", "family", "size", rarest).withColumn("overlap", least_overlap + overlap))
     smallest = members.groupBy("bucket").agg(F.min(size).alias("smallest"))
     is_hopeful = likeness.is_enough(overlap, size + F.col("smallest"))
     return _join_summary(members, smallest, "bucket").where(is_hopeful).drop("smallest")
@@ -190,12 +186,16 @@ def _rare_shingle_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _unsettled_members(families: DataFrame, shingled: DataFrame, likeness: Likeness) -> DataFrame:
     """Rows of ``bucket`` and ``node`` in which all similar nodes meet that share a band but not a family."""
-    members = _members(families, "node", "family", "size")
+    member = ("node", "family", "size", "parcel")
+    members = _members(families, *member)
     is_mixed = F.min("family") != F.max("family")
     mixed = members.groupBy("bucket").agg(F.when(is_mixed, F.count("*") > _CROWDED_BUCKET).alias("crowded")).dropna()
     members = stage(_join_summary(members, mixed, "bucket"))
-    crowd = members.where("crowded").select("node", "family").distinct().join(shingled, "node")
-    others = members.where(~F.col("crowded")).withColumn("overlap", F.col("size")).drop("crowded")
+    others = members.where(~F.col("crowded")).withColumn("overlap", F.col("size")).drop("crowded", "parcel")
+    crowd = members.where("crowded").select(*member).distinct()
+    if not (total_shingles := crowd.agg(F.sum("size")).first()[0]):
+        return others
+    crowd = with_shared_shingles(crowd.join(shingled.select("node", "shingles"), "node"), total_shingles)
     return stage(others.unionByName(_rare_shingle_buckets(crowd, likeness)))
 
 
