@@ -120,13 +120,15 @@ class PermutationIndex:
     def build(cls, rows: DataFrame, pivot_count: int = 2048, depth: int = 128) -> "PermutationIndex":
         """Index all ``usable_vectors`` of the most common dimension. Other columns are ignored.
 
-        The pivots are a sample of at most ``pivot_count`` distinct vectors, those with the least hashes.
+        The pivots are a sample of at most ``pivot_count`` distinct vectors: all are dealt into that many slots
+        by their hash, and the least hash of each slot wins.
         """
         vectors = stage(usable_vectors(rows))
         dimensions = vectors.groupBy(F.size("embedding").alias("dimension")).count()
         dimension, _ = dimensions.orderBy(F.desc("count"), "dimension").first() or (1, 0)
-        candidates = vectors.where(F.size("embedding") == dimension).select("embedding").distinct()
-        sample = candidates.orderBy(F.xxhash64("embedding"), "embedding").take(pivot_count)
+        digest = F.xxhash64("embedding")
+        slots = vectors.where(F.size("embedding") == dimension).groupBy(F.pmod(digest, pivot_count))
+        sample = sorted(slots.agg(F.min(F.struct(digest, "embedding"))["embedding"].alias("embedding")).collect())
         pivots, norms = _with_norms(np.array([row.embedding for row in sample]).reshape(-1, dimension))
         pivots, depth = pivots / norms[:, None], min(depth, len(pivots))
         return cls(pivots, depth, stage(_with_permutations(vectors, pivots, depth)))
