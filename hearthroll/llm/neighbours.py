@@ -22,6 +22,9 @@ from hearthroll.llm.arrays import offsets_of
 from hearthroll.llm.tasks import PerWorker, annotate
 from hearthroll.storage.workspace import stage
 
+# Within this share of the greatest footrule distance lie near copies, whose order the pivots cannot tell.
+_TOO_CLOSE_TO_RANK = 0.25
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """One ``embedding`` of doubles per ``vec_id``; of several under one id, the least.
@@ -47,6 +50,20 @@ def _with_norms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return scaled, np.sqrt((scaled * scaled).sum(axis=1))
 
 
+def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` of these unit vectors, each the furthest from those before it.
+
+    Near copies of a pivot would fill its neighbours' lists without telling them apart. So once the gaps have
+    shrunk to a fraction of what is usual, no more are taken.
+    """
+    chosen, gaps, gap = [], [], np.full(len(sample), 2.0)
+    for _ in range(min(count, len(sample))):
+        chosen.append(gap.argmax())
+        gaps.append(gap[chosen[-1]])
+        gap = np.minimum(gap, 1 - sample @ sample[chosen[-1]])
+    return sample[[row for row, width in zip(chosen, gaps) if width >= gaps[len(gaps) // 4] / 4]]
+
+
 def _order_pivots(embeddings: pa.Array, pivots: np.ndarray, depth: int) -> list[pa.Array]:
     remoteness = -(_with_norms(_matrix(embeddings))[0] @ pivots.T)
     nearest = np.argpartition(remoteness, depth - 1, axis=1)[:, :depth]
@@ -59,6 +76,7 @@ class InvertedFiles:
 
     def __init__(self, permutations: np.ndarray, pivot_count: int) -> None:
         self._size, self._depth = permutations.shape
+        self.greatest_distance = self._depth * (self._depth + 1)
         vector, place = np.divmod(np.argsort(permutations.ravel(), kind="stable"), self._depth)
         cuts = offsets_of(np.bincount(permutations.ravel(), minlength=pivot_count))[1:-1]
         self._vectors, self._leads = np.split(vector, cuts), np.split((self._depth - place).astype(float), cuts)
@@ -70,7 +88,7 @@ class InvertedFiles:
         """
         vectors = np.concatenate([self._vectors[pivot] for pivot in permutation])
         leads = [np.minimum(self._leads[pivot], self._depth - place) for place, pivot in enumerate(permutation)]
-        return self._depth * (self._depth + 1) - 2 * np.bincount(vectors, np.concatenate(leads), self._size)
+        return self.greatest_distance - 2 * np.bincount(vectors, np.concatenate(leads), self._size)
 
 
 def _search_shard(
@@ -84,7 +102,8 @@ def _search_shard(
         asked = zip(queries["vec_id"].to_numpy(), *_with_norms(_matrix(queries["embedding"])))
         for (query_id, query, norm), permutation in zip(asked, _matrix(queries["permutation"])):
             distance = files.footrule(permutation.tolist())
-            near = np.flatnonzero((distance <= np.partition(distance, last)[last]) & (ids != query_id))
+            reach = max(np.partition(distance, last)[last], _TOO_CLOSE_TO_RANK * files.greatest_distance)
+            near = np.flatnonzero((distance <= reach) & (ids != query_id))
             scores = (vectors[near] * query).sum(axis=1) / (norms[near] * norm)
             best = np.lexsort((ids[near], -scores))[:k]
             found.append((np.full(len(best), query_id), ids[near[best]], scores[best]))
@@ -120,17 +139,18 @@ class PermutationIndex:
     def build(cls, rows: DataFrame, pivot_count: int = 2048, depth: int = 128) -> "PermutationIndex":
         """Index all ``usable_vectors`` of the most common dimension. Other columns are ignored.
 
-        The pivots are a sample of at most ``pivot_count`` distinct vectors: all are dealt into that many slots
-        by their hash, and the least hash of each slot wins.
+        The pivots are spread out over a sample of at most twice ``pivot_count`` distinct vectors: all are dealt
+        into that many slots by their hash, and the least hash of each slot wins.
         """
         vectors = stage(usable_vectors(rows))
         dimensions = vectors.groupBy(F.size("embedding").alias("dimension")).count()
         dimension, _ = dimensions.orderBy(F.desc("count"), "dimension").first() or (1, 0)
         digest = F.xxhash64("embedding")
-        slots = vectors.where(F.size("embedding") == dimension).groupBy(F.pmod(digest, pivot_count))
+        slots = vectors.where(F.size("embedding") == dimension).groupBy(F.pmod(digest, 2 * pivot_count))
         sample = sorted(slots.agg(F.min(F.struct(digest, "embedding"))["embedding"].alias("embedding")).collect())
-        pivots, norms = _with_norms(np.array([row.embedding for row in sample]).reshape(-1, dimension))
-        pivots, depth = pivots / norms[:, None], min(depth, len(pivots))
+        drawn, norms = _with_norms(np.array([row.embedding for row in sample]).reshape(-1, dimension))
+        pivots = _spread_out(drawn / norms[:, None], pivot_count)
+        depth = min(depth, len(pivots))
         return cls(pivots, depth, stage(_with_permutations(vectors, pivots, depth)))
 
     def search(
@@ -144,8 +164,8 @@ class PermutationIndex:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``.
 
         In each shard the best ``rerank_share`` by footrule are reranked, at least ``least_reranked``, and all
-        that tie with the last of them. Being a share, that keeps recall level as the index grows. Shards and
-        query blocks have about ``tile_rows`` rows.
+        that tie with the last of them or are near copies of the query. Being a share, that keeps recall level as
+        the index grows. Shards and query blocks have about ``tile_rows`` rows.
 
         A query never finds its own id, and equal scores go to the smaller id. With fewer than ``k`` candidates
         it gets them all. Queries that are not ``usable_vectors`` of the index's dimension get no rows.

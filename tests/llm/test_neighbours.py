@@ -52,6 +52,17 @@ def test_ties_among_many_copies_go_to_the_smallest_ids_across_shards(spark):
     assert_same_rows(found.drop("score"), expected)
 
 
+def test_recall_holds_when_a_third_of_all_vectors_are_near_copies(spark):
+    random = np.random.default_rng(2)
+    matrix = random.normal(size=(3_000, 64))
+    matrix[::3] = matrix[0] + 0.01 * matrix[::3]
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    truth = {(query, other) for query in range(0, 3_000, 50) for other in np.argsort(-units @ units[query])[1:6]}
+    vectors = _vectors(spark, list(enumerate(matrix.tolist())))
+    found = PermutationIndex.build(vectors).search(vectors.where("vec_id % 50 = 0")).collect()
+    assert sum((row.query_id, row.vec_id) in truth for row in found) >= 0.95 * len(truth)
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e300]), (3, [-1e-300, 0.0]), (None, [1.0, 0.0])]
