@@ -5,8 +5,8 @@ any other characters beyond ASCII, so case, spacing and punctuation cannot hide
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthroll.llm.arrays import merge_spans
+from hearthroll.llm.arrays import merge_spans, spread
 from hearthroll.llm.documents import text_or_empty
 from hearthroll.llm.tasks import PerWorker, annotate
 from hearthroll.storage.workspace import stage
@@ -23,49 +23,92 @@ Item = tuple[str | None, str]
 
 # Lower-cases the bytes of words and turns all others into spaces.
 _FOLD = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
+# The automaton searches a state's transitions one by one, so its alphabet is kept small.
+_ALPHABET = 127
 _SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 _FIELDS = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS_TYPE}"
 
 
-def _spelled(words: Sequence[bytes]) -> str:
-    """Words between single spaces, so that a match can neither start nor end inside one."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+def _spelled(numbers: np.ndarray) -> str:
+    """One symbol per numbered word. Words may share a symbol, but only number 0 gets the first."""
+    return np.where(numbers, numbers % _ALPHABET + 1, 0).astype(np.uint8).tobytes().decode("ascii")
 
 
 class PassageScanner:
-    """An automaton over every window of ``window_words`` consecutive words of the items."""
+    """Finds every occurrence of a *window*: ``window_words`` consecutive words of an item, or all of a shorter one.
+
+    The automaton reads one symbol per word. It holds each item cut into *seeds* of half a window, so that every
+    window contains a whole seed, and it thus needs at most one state per word of the benchmark. The windows
+    around a match are then confirmed word for word.
+    """
 
     def __init__(self, items: Iterable[Item], window_words: int) -> None:
-        owners = defaultdict(set)
+        self._window_words, self._seed_words = window_words, (window_words + 1) // 2
+        self._numbers: dict[bytes, int] = {}
+        self._item_ids: list[str | None] = []
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        width, packed, counts = 4 * window_words, bytearray(), []
         for item_id, text in items:
             if words := text.encode().translate(_FOLD).split():
-                for start in range(max(1, len(words) - window_words + 1)):
-                    owners[_spelled(words[start : start + window_words])].add(item_id)
-        self._owners = [item_ids - {None} for item_ids in owners.values()]
-        self._automaton = ahocorasick.Automaton()
-        for number, window in enumerate(owners):
-            self._automaton.add_word(window, (number, window.count(" ") - 1))
+                numbers = np.array([self._numbers.setdefault(word, len(self._numbers) + 1) for word in words], "u4")
+                self._add_seeds(_spelled(numbers))
+                row = numbers.tobytes().ljust(width, b"\0")
+                starts = range(0, len(row) - width + 1, 4)
+                packed += b"".join(row[start : start + width] for start in starts)
+                counts.append(len(starts))
+                self._item_ids.append(item_id)
         self._automaton.make_automaton()
+        self._windows = np.frombuffer(packed, f"S{width}")
+        self._owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[np.argsort(self._windows)]
+        self._windows.sort()
+
+    @property
+    def states(self) -> int:
+        """The size of the automaton."""
+        return self._automaton.get_stats()["nodes_count"]
+
+    def _add_seeds(self, symbols: str) -> None:
+        length = len(symbols) if len(symbols) < self._window_words else self._seed_words
+        for start in range(0, len(symbols) - length + 1, length):
+            self._automaton.add_word(symbols[start : start + length])
+
+    def _quotations(self, words: list[bytes]) -> tuple[Sequence[int], Sequence[int], set[str]]:
+        """The first and the last word of each occurrence of a window, and the items that have those windows."""
+        numbers = np.fromiter(map(self._numbers.get, words, repeat(0)), "u4", len(words))
+        matches = list(self._automaton.iter(_spelled(numbers))) if self._item_ids else []
+        if not matches:
+            return [], [], set()
+
+        # A match may be a short item, or the first whole seed of a window that starts shortly before it.
+        last, length = np.array(matches).T
+        first = last + 1 - length
+        around = np.unique(first[length == self._seed_words, None] - np.arange(self._seed_words))
+        around = around[(around >= 0) & (around + self._window_words <= len(words))]
+        first, length = np.append(first, around), np.append(length, np.full(len(around), self._window_words))
+        places = range(self._window_words)
+        rows = np.column_stack([numbers.take(first + place, mode="clip") * (place < length) for place in places])
+        candidates = rows.view(self._windows.dtype).ravel()
+        low, high = (np.searchsorted(self._windows, candidates, side) for side in ("left", "right"))
+        confirmed = np.flatnonzero(low < high)
+        windows, once = np.unique(low[confirmed], return_index=True)
+        owners = np.unique(self._owners[spread(windows, high[confirmed[once]] - windows)])
+        return first[confirmed], (first + length - 1)[confirmed], {self._item_ids[owner] for owner in owners} - {None}
 
     def scan(self, text: bytes, item_ids: list[str], spans: list[tuple[int, int]]) -> tuple:
         """The number of words and of hit words, the items and the spans, added to those found before."""
         folded = text.translate(_FOLD)
         words = folded.split()
-        matches = list(self._automaton.iter(_spelled(words))) if self._owners else []
-        if not matches and not spans:
+        first, last, quoted = self._quotations(words)
+        if not len(first) and not spans:
             return len(words), 0, [], []
 
         # Without continuation bytes, one byte is left for each character of the original.
         codes = np.frombuffer(folded, np.uint8)
         in_word = codes[codes >> 6 != 2] != ord(" ")
         starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
-        spaces_after = np.cumsum([len(word) + 1 for word in words])
-        last = np.searchsorted(spaces_after, [position for position, _ in matches])
-        first = last + 1 - np.array([word_count for _, (_, word_count) in matches], np.int64)
         spans = merge_spans([*spans, *zip(starts[first].tolist(), ends[last].tolist())])
         hit_words = np.diff(np.searchsorted(starts, spans)).sum()
-        windows = {number for _, (number, _) in matches}
-        return len(words), hit_words, sorted(set(item_ids).union(*(self._owners[number] for number in windows))), spans
+        return len(words), hit_words, sorted(quoted.union(item_ids)), spans
 
 
 def _portions(items: DataFrame, most_bytes: int) -> Iterator[list[Item]]:
@@ -91,7 +134,7 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     window_words: int = 10,
     item_texts: Sequence[str] = ("text",),
-    automaton_bytes: int = 1 << 19,
+    automaton_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Find where each ``text`` quotes ``window_words`` consecutive words of a benchmark item.
 
@@ -100,7 +143,7 @@ def find_benchmark_passages(
     window; ``item_ids``, the quoted items as sorted strings; and ``spans``, the quotations as half-open
     character ranges of the original text, merged where they overlap.
 
-    Each text is scanned once, whole, and never shuffled. The automaton takes about 500 bytes of a
+    Each text is scanned once, whole, and never shuffled. The scanner takes about 15 bytes of a
     worker's memory per byte of benchmark. A benchmark beyond ``automaton_bytes`` is therefore split, at the
     price of one pass over the documents per part; the result is the same.
 

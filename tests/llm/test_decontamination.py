@@ -1,8 +1,10 @@
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from hearthroll.llm.decontamination import find_benchmark_passages
+from hearthroll.llm.decontamination import PassageScanner, find_benchmark_passages
 from hearthroll.llm.queries import benchmark_contamination
-from tests.llm.corpus import docs_of, stated_result, words, write_corpus
+from tests.llm.corpus import docs_of, prose, stated_result, words, write_corpus
 from tests.support import assert_same_rows, physical_plan
 
 # Made-up benchmark items.
@@ -35,6 +37,31 @@ def test_spans_point_into_the_original_text(spark, automaton_bytes):
     } == cases
 
 
+@given(st.lists(st.text("abc", max_size=14), max_size=4), st.text("abcd", max_size=40), st.integers(1, 7))
+def test_scanner_equals_trying_every_window_everywhere(items, text, width):
+    found = [
+        (str(item_id), range(start, start + len(window)))
+        for item_id, item in enumerate(items)
+        for window in (item[first : first + width] for first in range(max(1, len(item) - width + 1)))
+        for start in range(len(text))
+        if window and text.startswith(window, start)
+    ]
+    scanner = PassageScanner([(str(item_id), " ".join(item)) for item_id, item in enumerate(items)], width)
+    _, n_hit, item_ids, _ = scanner.scan(" ".join(text).encode(), [], [])
+    assert n_hit == len({place for _, places in found for place in places})
+    assert item_ids == sorted({item_id for item_id, _ in found})
+
+
+def test_words_that_share_a_symbol_are_told_apart():
+    known = [f"w{number}" for number in range(70_000)]
+    scanner = PassageScanner([("long", " ".join(known)), ("short", "w255")], 10)
+    assert scanner.scan(" ".join(reversed(known)).encode(), [], [])[:3] == (70_000, 1, ["short"])
+
+
+def test_the_automaton_has_at_most_one_state_per_benchmark_word():
+    assert PassageScanner([(str(number), prose(50, number)) for number in range(200)], 10).states <= 200 * 50
+
+
 def test_nine_words_are_no_hit_and_the_end_of_a_long_text_is_scanned(spark, tmp_path):
     item = words(15, "item")
     long_text = " ".join(words(100_000, 1) + item[2:13])
