@@ -3,6 +3,9 @@
 Documents are paired and aligned on their *outlines*, the hash and length of each line, so texts are
 shuffled only once, to be edited. Joins read staged tables on both sides, which lets adaptive execution
 split the partition of a very common line or a much-copied document.
+
+Of each pair the shorter outline, the *guest*, travels to the longer, its *host*. A very long document that
+overlaps very many others is therefore neither copied nor read once for each of them.
 """
 
 from functools import partial
@@ -11,20 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthroll.llm.arrays import merge_spans
+from hearthroll.llm.arrays import as_arrays, merge_spans
 from hearthroll.llm.documents import KEY_TYPE, apply_findings, document_key, text_or_empty
-from hearthroll.llm.patience import common_blocks
-from hearthroll.llm.tasks import map_rows
+from hearthroll.llm.patience import Indexed, common_blocks
+from hearthroll.llm.tasks import group_slices, map_groups
 from hearthroll.storage.workspace import keeps_only_result, stage
 
 _PADDING = " \t\r"
 
 
 def _outlines(docs: DataFrame) -> DataFrame:
-    """``hashes`` and ``lengths`` of the lines of each ``doc`` that is not blank."""
+    """``hashes`` and ``lengths`` of the lines of each ``doc`` that is not blank. That key also counts its ``lines``."""
     lines = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     outlines = docs.select(document_key().alias("doc"), lines.alias("lines")).select(
-        "doc",
+        F.col("doc").withField("lines", F.size("lines")).alias("doc"),
         F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
         F.transform("lines", lambda line: F.length(line)).alias("lengths"),
     )
@@ -52,30 +55,53 @@ def _overlapping_pairs(outlines: DataFrame, rare_docs: int, passage_chars: int)
     )
 
 
-def _align_pairs(docs: pa.Array, *outlines: pa.Array, least_block_chars: int) -> tuple:
+def _parcels(pairs: DataFrame, outlines: DataFrame, parcel_lines: int) -> DataFrame:
+    """Outlines by ``parcel``: a host, and guests with about ``parcel_lines`` lines in all, or as many as it has."""
+    doc, earlier = F.col("doc"), F.col("earlier")
+    sides = F.when(doc["lines"] > earlier["lines"], F.array(doc, earlier)).otherwise(F.array(earlier, doc))
+    visits = stage(pairs.select(sides[0].alias("host"), sides[1].alias("doc")))
+    room = F.greatest(F.max("host.lines"), F.lit(parcel_lines))
+    hosts = stage(visits.groupBy("host").agg(F.ceil(F.sum("doc.lines") / room).alias("parcels")))
+    guests = visits.join(hosts, "host").select("host", "doc", F.pmod(F.xxhash64("doc"), "parcels").alias("number"))
+    members = guests.union(hosts.select("host", "host", F.explode(F.sequence(F.lit(0), F.col("parcels") - 1))))
+    parcel, is_host = F.col("host").withField("number", F.col("number")), doc == F.col("host")
+    return members.join(outlines, "doc").select(
+        parcel.alias("parcel"), is_host.alias("is_host"), doc.dropFields("lines").alias("doc"), "hashes", "lengths"
+    )
+
+
+def _align_parcels(
+    parcels: pa.Array, is_host: pa.Array, docs: pa.Array, hashes: pa.Array, lengths: pa.Array, least_block_chars: int
+) -> tuple:
+    """The aligned blocks of each guest and its host, each with the later of the two documents."""
+    order = list(zip(*(field.to_pylist() for field in docs.flatten())))
+    roles, line_hashes, line_lengths = is_host.to_pylist(), as_arrays(hashes), as_arrays(lengths)
+    least_chars = [max(1, min(least_block_chars, chars.sum())) for chars in line_lengths]
+
+    def outline(row: int) -> tuple[int, Indexed]:
+        return row, Indexed(zip(line_hashes[row].tolist(), line_lengths[row].tolist()))
+
     rows, blocks = [], []
-    columns = (column.to_pylist() for column in outlines)
-    for row, (earlier_hashes, earlier_lengths, hashes, lengths) in enumerate(zip(*columns)):
-        least_chars = max(1, min(least_block_chars, sum(lengths)))
-        for start, end in common_blocks(list(zip(earlier_hashes, earlier_lengths)), list(zip(hashes, lengths))):
-            if sum(lengths[start:end]) >= least_chars:
-                rows.append(row)
-                blocks.append((start, end))
+    for parcel in group_slices(parcels):
+        host = outline(roles.index(True, parcel.start, parcel.stop))
+        for guest in (outline(row) for row in range(parcel.start, parcel.stop) if not roles[row]):
+            (_, earlier), (row, later) = sorted((host, guest), key=lambda side: order[side[0]])
+            for start, end in common_blocks(earlier, later):
+                if line_lengths[row][start:end].sum() >= least_chars[row]:
+                    rows.append(row)
+                    blocks.append((start, end))
     return docs.take(pa.array(rows, pa.int64())), blocks
 
 
 @keeps_only_result
-def copied_blocks(docs: DataFrame, rare_docs: int, passage_chars: int, least_block_chars: int) -> DataFrame:
+def copied_blocks(
+    docs: DataFrame, rare_docs: int, passage_chars: int, least_block_chars: int, parcel_lines: int
+) -> DataFrame:
     """Each ``doc`` that repeats earlier ones, with those ``blocks`` as half-open ranges of line numbers."""
     outlines = _outlines(docs)
-    pairs = (
-        stage(_overlapping_pairs(outlines, rare_docs, passage_chars))
-        .join(outlines.toDF("earlier", "earlier_hashes", "earlier_lengths"), "earlier")
-        .join(outlines, "doc")
-        .select("doc", "earlier_hashes", "earlier_lengths", "hashes", "lengths")
-    )
-    align = partial(_align_pairs, least_block_chars=least_block_chars)
-    blocks = map_rows(pairs, align, f"doc {KEY_TYPE}, block array<int>")
+    parcels = _parcels(_overlapping_pairs(outlines, rare_docs, passage_chars), outlines, parcel_lines)
+    align = partial(_align_parcels, least_block_chars=least_block_chars)
+    blocks = map_groups(parcels, "parcel", align, f"doc {KEY_TYPE}, block array<int>")
     return blocks.groupBy("doc").agg(F.collect_set("block").alias("blocks"))
 
 
@@ -94,7 +120,11 @@ def _delete_blocks(texts: pa.Array, blocks: pa.Array) -> tuple:
 
 
 def remove_copied_lines(
-    docs: DataFrame, rare_docs: int = 50, passage_chars: int = 200, least_block_chars: int = 40
+    docs: DataFrame,
+    rare_docs: int = 50,
+    passage_chars: int = 200,
+    least_block_chars: int = 40,
+    parcel_lines: int = 2048,
 ) -> DataFrame:
     """Delete from each ``text`` the blocks of lines that align with an earlier document.
 
@@ -105,12 +135,13 @@ def remove_copied_lines(
     So a shared footer pairs nobody, yet a passage or document is caught however often it is copied, and
     a group of n copies makes n - 1 pairs. Each pair is aligned by patience diff on the unedited texts.
     An aligned block goes if it has ``least_block_chars`` characters or is all that the document says. As
-    in any diff, of two blocks that changed places only one is aligned.
+    in any diff, of two blocks that changed places only one is aligned. ``parcel_lines`` bounds how much is aligned
+    in one place, and has no effect on the result.
 
     Each row gives one row, so an empty table stays empty. Texts of any length are aligned whole. Null and blank
     texts stay as they are, and a complete copy becomes empty. Repeated rows are one document and get the same
     result; a null id counts as the greatest, and different texts under one id are ordered by their hash. Other
     columns pass through, nulls included, except those named like the results, which are replaced.
     """
-    blocks = copied_blocks(docs, rare_docs, passage_chars, least_block_chars)
+    blocks = copied_blocks(docs, rare_docs, passage_chars, least_block_chars, parcel_lines)
     return apply_findings(docs, blocks, _delete_blocks, "text string, n_lines bigint, n_removed_lines bigint")

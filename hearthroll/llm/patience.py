@@ -1,24 +1,44 @@
-"""Patience diff: align two sequences on the items that occur once in each."""
+"""Patience diff: align two sequences on the items that occur once in each.
+
+Both sequences are indexed beforehand, so an alignment takes time for the shorter one only.
+"""
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable
 
 Pair = tuple[int, int]
 
 
-def _places(items: Sequence[Hashable], start: int, end: int) -> dict[Hashable, list[int]]:
-    places = defaultdict(list)
-    for index in range(start, end):
-        places[items[index]].append(index)
-    return places
+class Indexed:
+    """A sequence of ``items``, with the ascending ``places`` of each."""
+
+    def __init__(self, items: Iterable[Hashable]) -> None:
+        self.items = list(items)
+        self.places: dict[Hashable, list[int]] = defaultdict(list)
+        for place, item in enumerate(self.items):
+            self.places[item].append(place)
+
+    def occurrences(self, item: Hashable, start: int, end: int) -> range:
+        """Which of an item's places lie in a half-open range."""
+        places = self.places[item]
+        return range(bisect_left(places, start), bisect_left(places, end))
 
 
-def _anchors(left: dict[Hashable, list[int]], right: dict[Hashable, list[int]]) -> list[Pair]:
-    """The items unique to both sides. Failing any, each item's n-th occurrences are paired."""
-    shared = [(places, right[item]) for item, places in left.items() if item in right]
-    unique = [(here[0], there[0]) for here, there in shared if len(here) == len(there) == 1]
-    return unique or sorted(pair for here, there in shared for pair in zip(here, there))
+def _anchors(left: Indexed, right: Indexed, i: int, j: int, left_end: int, right_end: int) -> list[Pair]:
+    """The items unique to both sides of a gap. Failing any, each item's n-th occurrences are paired."""
+    shorter = left.items[i:left_end] if left_end - i < right_end - j else right.items[j:right_end]
+    shared = [
+        (item, left.occurrences(item, i, left_end), right.occurrences(item, j, right_end))
+        for item in set(shorter)
+        if item in left.places and item in right.places
+    ]
+    unique = [(item, here, there) for item, here, there in shared if len(here) == len(there) == 1]
+    return sorted(
+        (left.places[item][one], right.places[item][other])
+        for item, here, there in unique or shared
+        for one, other in zip(here, there)
+    )
 
 
 def _longest_chain(pairs: list[Pair]) -> list[Pair]:
@@ -36,19 +56,19 @@ def _longest_chain(pairs: list[Pair]) -> list[Pair]:
     return chain[::-1]
 
 
-def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Pair]:
+def align(left: Indexed, right: Indexed) -> list[Pair]:
     """The matched positions, ascending on both sides."""
     matched: list[Pair] = []
-    gaps = [(0, 0, len(left), len(right))]
+    gaps = [(0, 0, len(left.items), len(right.items))]
     while gaps:
         i, j, left_end, right_end = gaps.pop()
-        while i < left_end and j < right_end and left[i] == right[j]:
+        while i < left_end and j < right_end and left.items[i] == right.items[j]:
             matched.append((i, j))
             i, j = i + 1, j + 1
-        while i < left_end and j < right_end and left[left_end - 1] == right[right_end - 1]:
+        while i < left_end and j < right_end and left.items[left_end - 1] == right.items[right_end - 1]:
             left_end, right_end = left_end - 1, right_end - 1
             matched.append((left_end, right_end))
-        if chain := _longest_chain(_anchors(_places(left, i, left_end), _places(right, j, right_end))):
+        if chain := _longest_chain(_anchors(left, right, i, j, left_end, right_end)):
             matched += chain
             for next_i, next_j in [*chain, (left_end, right_end)]:
                 if i < next_i and j < next_j:
@@ -57,7 +77,7 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Pair]:
     return sorted(matched)
 
 
-def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Pair]:
+def common_blocks(left: Indexed, right: Indexed) -> list[Pair]:
     """The half-open ranges of ``right`` that are aligned with consecutive items of ``left``."""
     blocks: list[Pair] = []
     previous = None
