@@ -21,6 +21,8 @@ from hearthroll.llm.tasks import group_slices, map_groups
 from hearthroll.storage.workspace import keeps_only_result, stage
 
 _PADDING = " \t\r"
+# Every alignment has a fixed cost, so even the shortest guest takes up a share of its parcel.
+_GUESTS_PER_PARCEL = 64
 
 
 def _outlines(docs: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def _parcels(pairs: DataFrame, outlines: DataFrame, parcel_lines: int) -> DataFr
     sides = F.when(doc["lines"] > earlier["lines"], F.array(doc, earlier)).otherwise(F.array(earlier, doc))
     visits = stage(pairs.select(sides[0].alias("host"), sides[1].alias("doc")))
     room = F.greatest(F.max("host.lines"), F.lit(parcel_lines))
-    hosts = stage(visits.groupBy("host").agg(F.ceil(F.sum("doc.lines") / room).alias("parcels")))
+    needed = F.sum(F.greatest(doc["lines"], F.lit(parcel_lines // _GUESTS_PER_PARCEL)))
+    hosts = stage(visits.groupBy("host").agg(F.ceil(needed / room).alias("parcels")))
     guests = visits.join(hosts, "host").select("host", "doc", F.pmod(F.xxhash64("doc"), "parcels").alias("number"))
     members = guests.union(hosts.select("host", "host", F.explode(F.sequence(F.lit(0), F.col("parcels") - 1))))
     parcel, is_host = F.col("host").withField("number", F.col("number")), doc == F.col("host")
