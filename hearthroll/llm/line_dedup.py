@@ -36,10 +36,10 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return stage(outlines.distinct()).where(F.array_max("lengths") > 0)
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_docs: int, passage_chars: int) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
     """Each ``doc`` with the ``earlier`` documents that first held its lines: at most one pair per line."""
-    # The whole outline counts as one more line, long enough to pair a copy with its original in any case.
-    whole = F.struct(F.xxhash64("hashes").alias("hashes"), F.lit(max(passage_chars, 1)).alias("lengths"))
+    # The whole outline counts as one more line, to pair a copy with its original in any case.
+    whole = F.struct(F.xxhash64("hashes").alias("hashes"), F.lit(1).alias("lengths"))
     entries = F.array_append(F.arrays_zip("hashes", "lengths"), whole)
     lines = outlines.select("doc", F.inline(entries).alias("line", "chars")).where(F.col("chars") > 0)
     shared = stage(
@@ -47,14 +47,7 @@ def _overlapping_pairs(outlines: DataFrame, rare_docs: int, passage_chars: int)
         .agg(F.min("doc").alias("earlier"), F.count_distinct("doc").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    return (
-        lines.join(shared, "line")
-        .where(F.col("doc") != F.col("earlier"))
-        .groupBy("doc", "earlier")
-        .agg(((F.min("holders") <= rare_docs) | (F.sum("chars") >= passage_chars)).alias("overlaps"))
-        .where("overlaps")
-        .select("doc", "earlier")
-    )
+    return lines.join(shared, "line").where(F.col("doc") != F.col("earlier")).select("doc", "earlier").distinct()
 
 
 def _parcels(pairs: DataFrame, outlines: DataFrame, parcel_lines: int) -> DataFrame:
@@ -97,12 +90,10 @@ def _align_parcels(
 
 
 @keeps_only_result
-def copied_blocks(
-    docs: DataFrame, rare_docs: int, passage_chars: int, least_block_chars: int, parcel_lines: int
-) -> DataFrame:
+def copied_blocks(docs: DataFrame, least_block_chars: int, parcel_lines: int) -> DataFrame:
     """Each ``doc`` that repeats earlier ones, with those ``blocks`` as half-open ranges of line numbers."""
     outlines = _outlines(docs)
-    parcels = _parcels(_overlapping_pairs(outlines, rare_docs, passage_chars), outlines, parcel_lines)
+    parcels = _parcels(_overlapping_pairs(outlines), outlines, parcel_lines)
     align = partial(_align_parcels, least_block_chars=least_block_chars)
     blocks = map_groups(parcels, "parcel", align, f"doc {KEY_TYPE}, block array<int>")
     return blocks.groupBy("doc").agg(F.collect_set("block").alias("blocks"))
@@ -122,20 +113,12 @@ def _delete_blocks(texts: pa.Array, blocks: pa.Array) -> tuple:
     return tuple(zip(*map(_without_blocks, texts.to_pylist(), blocks.to_pylist())))
 
 
-def remove_copied_lines(
-    docs: DataFrame,
-    rare_docs: int = 50,
-    passage_chars: int = 200,
-    least_block_chars: int = 40,
-    parcel_lines: int = 2048,
-) -> DataFrame:
+def remove_copied_lines(docs: DataFrame, *, least_block_chars: int = 40, parcel_lines: int = 2048) -> DataFrame:
     """Delete from each ``text`` the blocks of lines that align with an earlier document.
 
     Adds ``n_lines`` and ``n_removed_lines``. Lines end at LF and are compared without their padding.
 
-    A document is paired with the first holder of each of its rare lines, those in at most ``rare_docs``
-    documents. More common lines pair it too once they add up to ``passage_chars`` or are the whole text.
-    So a shared footer pairs nobody, yet a passage or document is caught however often it is copied, and
+    A document is paired with the first holder of each of its lines, however many documents hold them, so
     a group of n copies makes n - 1 pairs. Each pair is aligned by patience diff on the unedited texts.
     An aligned block goes if it has ``least_block_chars`` characters or is all that the document says. As
     in any diff, of two blocks that changed places only one is aligned. ``parcel_lines`` bounds how much is aligned
@@ -146,5 +129,5 @@ def remove_copied_lines(
     result; a null id counts as the greatest, and different texts under one id are ordered by their hash. Other
     columns pass through, nulls included, except those named like the results, which are replaced.
     """
-    blocks = copied_blocks(docs, rare_docs, passage_chars, least_block_chars, parcel_lines)
+    blocks = copied_blocks(docs, least_block_chars, parcel_lines)
     return apply_findings(docs, blocks, _delete_blocks, "text string, n_lines bigint, n_removed_lines bigint")
