@@ -4,25 +4,34 @@ Documents are paired and aligned on their *outlines*, the hash and length of eac
 shuffled only once, to be edited. Joins read staged tables on both sides, which lets adaptive execution
 split the partition of a very common line or a much-copied document.
 
+Partners are found by *runs*, the shortest stretches of lines that are long enough to be deleted. Every line
+of a copied block lies in a run within that block, so only the earlier holders of a run can add to what is
+deleted, and none of them can once all its lines are gone.
+
 Of each pair the shorter outline, the *guest*, travels to the longer, its *host*. A very long document that
 overlaps very many others is therefore neither copied nor read once for each of them.
 """
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthroll.llm.arrays import as_arrays, merge_spans
-from hearthroll.llm.documents import KEY_TYPE, apply_findings, document_key, text_or_empty
+from hearthroll.llm.arrays import as_arrays, merge_spans, offsets_of
+from hearthroll.llm.documents import apply_findings, document_key, text_or_empty
 from hearthroll.llm.patience import Indexed, common_blocks
-from hearthroll.llm.tasks import group_slices, map_groups
+from hearthroll.llm.tasks import group_slices, map_groups, map_rows
 from hearthroll.storage.workspace import keeps_only_result, stage
 
 _PADDING = " \t\r"
 # Every alignment has a fixed cost, so even the shortest guest takes up a share of its parcel.
 _GUESTS_PER_PARCEL = 64
+# How many holders of a run are tried after the first, and by what factor that grows until all have been tried.
+_FIRST_CIRCLE, _CIRCLE_GROWTH = 16, 32
+_DOC_FIELD = "doc struct<id: bigint, digest: bigint, lines: int>"
+_RUN_FIELDS = f"{_DOC_FIELD}, run bigint, start int, end int, is_brief boolean"
 
 
 def _outlines(docs: DataFrame) -> DataFrame:
@@ -36,18 +45,78 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return stage(outlines.distinct()).where(F.array_max("lengths") > 0)
 
 
-def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
-    """Each ``doc`` with the ``earlier`` documents that first held its lines: at most one pair per line."""
-    # The whole outline counts as one more line, to pair a copy with its original in any case.
-    whole = F.struct(F.xxhash64("hashes").alias("hashes"), F.lit(1).alias("lengths"))
-    entries = F.array_append(F.arrays_zip("hashes", "lengths"), whole)
-    lines = outlines.select("doc", F.inline(entries).alias("line", "chars")).where(F.col("chars") > 0)
+def _cut_runs(docs: pa.Array, hashes: pa.Array, lengths: pa.Array, least_chars: int) -> tuple:
+    """The hash of the run that starts and of the run that ends at each line, and the lines at stake with it.
+
+    A whole outline is one more run, which pairs a copy with its original at once. A *brief* document, one too short
+    for a run, is found by its single lines. All documents list theirs, but only a brief one has something at stake.
+    """
+    sizes, chars = lengths.value_lengths().to_numpy(), lengths.flatten().to_numpy()
+    bounds, totals, line = offsets_of(sizes), offsets_of(chars), np.arange(len(chars))
+    owner = np.repeat(np.arange(len(docs)), sizes)
+    ahead = np.searchsorted(totals, totals[:-1] + least_chars)
+    behind = np.searchsorted(totals, totals[1:] - least_chars, "right") - 1
+    opens = ahead <= bounds[owner + 1]
+    closes = (behind >= bounds[owner]) & (ahead[behind] != line + 1)
+    short = line[(chars > 0) & (chars < least_chars)]
+    starts = np.concatenate([short, line[opens], behind[closes], bounds[:-1]])
+    ends = np.concatenate([short + 1, ahead[opens], line[closes] + 1, bounds[1:]])
+
+    # Line hashes are summed, weighted by their place in the run. A collision costs only a needless alignment.
+    values = hashes.flatten().to_numpy()
+    plain, weighted = offsets_of(values), offsets_of(values * (line + 1))
+    runs = weighted[ends] - weighted[starts] - starts * (plain[ends] - plain[starts])
+
+    rows, is_short = owner[starts], np.arange(len(starts)) < len(short)
+    is_brief = is_short & (np.diff(totals[bounds]) < least_chars)[rows]
+    stake_starts = np.where(is_short, 0, starts - bounds[rows])
+    stake_ends = np.where(is_short, sizes[rows] * is_brief, ends - bounds[rows])
+    return docs.take(rows), runs, stake_starts, stake_ends, is_brief
+
+
+def _shared_runs(outlines: DataFrame, least_block_chars: int) -> DataFrame:
+    """Each ``doc``'s runs that others hold too, and all of a brief one, with the ``first`` of so many ``holders``."""
+    runs = stage(map_rows(outlines, partial(_cut_runs, least_chars=max(least_block_chars, 1)), _RUN_FIELDS))
     shared = stage(
-        lines.groupBy("line")
-        .agg(F.min("doc").alias("earlier"), F.count_distinct("doc").alias("holders"))
+        runs.groupBy("run")
+        .agg(F.min("doc").alias("first"), F.count_distinct("doc").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    return lines.join(shared, "line").where(F.col("doc") != F.col("earlier")).select("doc", "earlier").distinct()
+    return stage(runs.join(shared, "run", "left").where(F.col("holders").isNotNull() | F.col("is_brief")))
+
+
+def _repeated_runs(runs: DataFrame) -> DataFrame:
+    """The runs that an earlier document holds. A brief document goes only whole, so its rarest line stands for it."""
+    rarest = F.min_by(F.struct(*runs.columns), F.coalesce("holders", F.lit(1)))
+    of_brief = runs.where("is_brief").groupBy("doc").agg(rarest.alias("rarest")).select("rarest.*")
+    of_others = runs.where(~F.col("is_brief") & (F.col("start") < F.col("end")))
+    return of_others.unionByName(of_brief).where(F.col("first") < F.col("doc"))
+
+
+def _outside_blocks(runs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The runs with a line that none of their document's blocks covers."""
+    spans = blocks.select("doc", F.col("block")[0].alias("start"), F.col("block")[1].alias("block_end")).distinct()
+    so_far = Window.partitionBy("doc").orderBy("start", F.desc("block_end"))
+    reach = F.max("block_end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.unionByName(spans, allowMissingColumns=True)
+        .withColumn("follows_gap", F.col("start") > F.coalesce(reach, F.lit(-1)))
+        .withColumn("gaps", F.count_if("follows_gap").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("covered_to", F.max("block_end").over(Window.partitionBy("doc", "gaps")))
+        .where(F.col("end") > F.coalesce("covered_to", F.lit(0)))
+        .select(*runs.columns)
+    )
+
+
+def _pairs_in_circles(sought: DataFrame, runs: DataFrame, circle_docs: int) -> DataFrame:
+    """Deal each run's holders into circles of about this size, and pair those who seek it with the ``earlier`` ones."""
+    # With a power of two, the runs of one passage mostly lead to the same partners.
+    circles = F.pow(2, F.ceil(F.log2(F.ceil(F.col("holders") / circle_docs)))).cast("bigint")
+    circle = F.pmod(F.xxhash64("doc"), circles).alias("circle")
+    seekers = sought.select("run", circle, "doc").distinct()
+    holders = runs.join(sought, "run", "semi").select("run", circle, F.col("doc").alias("earlier")).distinct()
+    pairs = seekers.join(holders, ["run", "circle"]).where(F.col("earlier") < F.col("doc"))
+    return pairs.select("doc", "earlier").distinct()
 
 
 def _parcels(pairs: DataFrame, outlines: DataFrame, parcel_lines: int) -> DataFrame:
@@ -62,7 +131,7 @@ def _parcels(pairs: DataFrame, outlines: DataFrame, parcel_lines: int) -> DataFr
     members = guests.union(hosts.select("host", "host", F.explode(F.sequence(F.lit(0), F.col("parcels") - 1))))
     parcel, is_host = F.col("host").withField("number", F.col("number")), doc == F.col("host")
     return members.join(outlines, "doc").select(
-        parcel.alias("parcel"), is_host.alias("is_host"), doc.dropFields("lines").alias("doc"), "hashes", "lengths"
+        parcel.alias("parcel"), is_host.alias("is_host"), "doc", "hashes", "lengths"
     )
 
 
@@ -93,10 +162,23 @@ def _align_parcels(
 def copied_blocks(docs: DataFrame, least_block_chars: int, parcel_lines: int) -> DataFrame:
     """Each ``doc`` that repeats earlier ones, with those ``blocks`` as half-open ranges of line numbers."""
     outlines = _outlines(docs)
-    parcels = _parcels(_overlapping_pairs(outlines), outlines, parcel_lines)
     align = partial(_align_parcels, least_block_chars=least_block_chars)
-    blocks = map_groups(parcels, "parcel", align, f"doc {KEY_TYPE}, block array<int>")
-    return blocks.groupBy("doc").agg(F.collect_set("block").alias("blocks"))
+
+    def aligned(pairs: DataFrame) -> DataFrame:
+        parcels = _parcels(pairs, outlines, parcel_lines)
+        return stage(map_groups(parcels, "parcel", align, f"{_DOC_FIELD}, block array<int>"))
+
+    runs = _shared_runs(outlines, least_block_chars)
+    sought = _repeated_runs(runs)
+    blocks = aligned(sought.select("doc", F.col("first").alias("earlier")).distinct())
+    # A run with two holders has no earlier one but the first.
+    exhausted, circle_docs = 2, _FIRST_CIRCLE
+    while not (untried := sought.where(F.col("holders") > exhausted)).isEmpty():
+        sought = stage(_outside_blocks(untried, blocks))
+        if not sought.isEmpty():
+            blocks = blocks.union(aligned(_pairs_in_circles(sought, runs, circle_docs)))
+        exhausted, circle_docs = circle_docs, circle_docs * _CIRCLE_GROWTH
+    return blocks.groupBy(F.col("doc").dropFields("lines").alias("doc")).agg(F.collect_set("block").alias("blocks"))
 
 
 def _without_blocks(text: str | None, blocks: list[list[int]] | None) -> tuple[str | None, int, int]:
@@ -118,11 +200,13 @@ def remove_copied_lines(docs: DataFrame, *, least_block_chars: int = 40, parcel_
 
     Adds ``n_lines`` and ``n_removed_lines``. Lines end at LF and are compared without their padding.
 
-    A document is paired with the first holder of each of its lines, however many documents hold them, so
-    a group of n copies makes n - 1 pairs. Each pair is aligned by patience diff on the unedited texts.
-    An aligned block goes if it has ``least_block_chars`` characters or is all that the document says. As
-    in any diff, of two blocks that changed places only one is aligned. ``parcel_lines`` bounds how much is aligned
-    in one place, and has no effect on the result.
+    The result is that of aligning each document with every earlier one, by patience diff on the unedited texts.
+    An aligned block goes if it has ``least_block_chars`` characters or is all that the document says, however
+    many documents hold it. As in any diff, of two blocks that changed places only one is aligned in a pair.
+
+    A document is first paired with the first holders of its lines, so a group of n copies makes n - 1 pairs. For
+    what that leaves, ever more of the other holders are tried, until it is aligned or none is left.
+    ``parcel_lines`` bounds how much is aligned in one place, and has no effect on the result.
 
     Each row gives one row, so an empty table stays empty. Texts of any length are aligned whole. Null and blank
     texts stay as they are, and a complete copy becomes empty. Repeated rows are one document and get the same
