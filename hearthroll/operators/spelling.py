@@ -7,41 +7,65 @@ similar names and no others.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthroll.functions.aggregates import total
 from hearthroll.functions.rows import short_form
 from hearthroll.operators.cleaning import having
-from hearthroll.operators.joins import join_lookup
+from hearthroll.operators.joins import join_lookup, join_sparse, partition_for
 from hearthroll.storage.workspace import stage
 
 # A name is taken for a misspelling if a name one edit away is this many times as frequent.
 MISSPELLING_RATIO = 4
 
 
-def with_edit_patterns(rows: DataFrame, column: str) -> DataFrame:
-    """Each row once per pattern of a name, case aside: where the wildcard is ``at``, and the ``remainder``."""
+def with_edit_patterns(rows: DataFrame, column: str, only: Column | bool = True) -> DataFrame:
+    """Each row once per pattern of a name, case aside: where the wildcard is ``at``, and the ``remainder``.
+
+    ``only`` picks among the patterns, by ``at`` and by the number of letters ``replaced``.
+    """
     folded, at = F.col("folded"), F.col("at")
     remainder = F.concat(F.left(folded, at), F.substr(folded, at + 1 + F.col("replaced")))
     return (
         rows.withColumn("folded", F.lower(column))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(folded))))
         .withColumn("replaced", F.explode(F.lit([0, 1])))
-        .where(at + F.col("replaced") <= F.length(folded))
+        .where((at + F.col("replaced") <= F.length(folded)) & only)
         .withColumn("remainder", remainder)
         .select(*rows.columns, "at", short_form(F.col("remainder")).alias("remainder"))
     )
 
 
+def _gathered_patterns(names: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """All patterns of the names, with equal ones in the same task.
+
+    A wildcard leaves one ``half`` of a name as it is, and equal patterns agree in that half. So a name is
+    shuffled four times, whatever its length, and its patterns are made on arrival.
+    """
+    folded, middle, keeps_start = F.lower(column), F.col("middle"), F.col("keeps_start")
+    (pattern_count,) = names.agg(total(2 * F.length(folded) + 1)).first()
+    letters = F.length(folded) - F.col("dropped")
+    half = F.when(keeps_start, F.left(folded, middle)).otherwise(F.right(folded, letters - middle))
+    halves = (
+        names.withColumn("dropped", F.explode(F.lit([0, 1])))
+        .withColumn("keeps_start", F.explode(F.lit([False, True])))
+        .withColumn("middle", F.shiftright(letters + 1, 1))
+        .withColumn("half", F.xxhash64(*by, letters, keeps_start, half))
+    )
+    belongs = (F.col("replaced") == F.col("dropped")) & ((F.col("at") >= middle) == keeps_start)
+    return with_edit_patterns(partition_for(halves, "half", pattern_count), column, belongs)
+
+
 def usual_spellings(counts: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``suggested_name`` and ``suggested_count`` to the names that have a more frequent similar one.
 
     ``counts`` has one ``count`` per group and name. Case is ignored in comparing. The most frequent
     similar name is suggested, and ties go to the smaller.
     """
-    patterns = with_edit_patterns(counts, column)
+    patterns = _gathered_patterns(stage(counts), column, by)
     # The rows are distinct names, so the alphabet limits how many can share a pattern.
-    sharing = Window.partitionBy(*by, "at", "remainder")
+    sharing = Window.partitionBy("half", *by, "at", "remainder")
     standing = F.struct((-F.col("count")).alias("rarity"), F.col(column).alias("name"))
     return (
         patterns.withColumn("best", F.min(standing).over(sharing))
@@ -68,7 +92,7 @@ def correct_spelling(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         names = names.withColumn(column, F.coalesce("suggested_name", column)).drop("suggested_name")
     changed = names.select("written", written.alias("meant")).where(F.col("written") != F.col("meant"))
     return (
-        join_lookup(rows.withColumn("written", written), changed, ["written"], "left")
+        join_sparse(rows.withColumn("written", written), changed, ["written"], "left")
         .withColumns({name: F.coalesce(f"meant.{name}", name) for name in columns})
         .drop("written", "meant")
     )

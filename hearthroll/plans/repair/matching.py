@@ -22,7 +22,7 @@ from hearthroll.functions.addresses import loose_address, loose_name
 from hearthroll.functions.geo import AXES, cartesian, distance_m, is_located, position
 from hearthroll.operators.cleaning import having
 from hearthroll.operators.components import group_members, link_equal_keys
-from hearthroll.operators.joins import join_lookup, union_all
+from hearthroll.operators.joins import join_sparse, partition_for
 from hearthroll.operators.spelling import correct_spelling, with_edit_patterns
 from hearthroll.schema import LOCALITY
 from hearthroll.sources.tables import CURRENT_EXPORT, PRIOR_EXPORT, read_houses
@@ -40,11 +40,15 @@ _KEY = ("rule", "high", "low")
 _COORDINATES = ("latitude", "longitude")
 # A record is numbered by its id, with the sign bit set in the current export so that those come first.
 _CURRENT_BIT = -(2**63)
+_GRIDS = 4
+# A district is this many cubes wide, so that all the cubes of most records lie in a single one.
+_DISTRICT_CUBES = 32
 
 
 def _normalize(houses: DataFrame, is_current: bool) -> DataFrame:
     parts = F.col("parts")
     return houses.withColumn("parts", loose_address(F.col("address"))).select(
+        "house_id",
         (F.col("house_id") + (_CURRENT_BIT if is_current else 0)).alias("record"),
         *(loose_name(F.col(name)).alias(name) for name in LOCALITY),
         F.nullif(F.get(parts, 0), F.lit("")).alias("street"),
@@ -54,6 +58,24 @@ def _normalize(houses: DataFrame, is_current: bool) -> DataFrame:
     )
 
 
+def _records(prior: DataFrame, current: DataFrame) -> DataFrame:
+    """The records of both exports. ``id_matched`` is null where corrections could still change the answer."""
+
+    def same(name: str) -> Column:
+        return F.col(f"prior.{name}") == F.col(f"current.{name}")
+
+    def packed(records: DataFrame, name: str) -> DataFrame:
+        return records.select("house_id", F.struct(*records.drop("house_id").columns).alias(name))
+
+    # Names that are written alike will also be corrected alike.
+    is_borne_out = same("region") & same("locality_name") & ((same("street") & same("number")) | same("square"))
+    id_matched = F.when(F.isnull("prior") | F.isnull("current"), False).when(is_borne_out, True)
+    twins = packed(_normalize(prior, is_current=False), "prior").join(
+        packed(_normalize(current, is_current=True), "current"), "house_id", "full"
+    )
+    return having(twins.select(F.inline(F.array("prior", "current")), id_matched.alias("id_matched")), "record")
+
+
 def _house_id(record: str) -> Column:
     return F.col(record).bitwiseAND(~_CURRENT_BIT)
 
@@ -65,13 +87,16 @@ def _export(record: str) -> Column:
 def _default_positions(records: DataFrame) -> DataFrame:
     """The positions that one export gives to many different addresses. Many ids of one address do not count."""
     export = _export("record").alias("export")
-    addresses = having(records, "latitude", "street").select(*_COORDINATES, export, "street", "number")
+    located = having(records, "latitude", "street").withColumn("point", F.xxhash64(*_COORDINATES))
+    # Few positions have that many records, and only their addresses are worth a shuffle.
+    crowded = located.groupBy("point").count().where(F.col("count") > MOST_ADDRESSES_AT_ONE_POSITION).select("point")
+    addresses = join_sparse(located, crowded, ["point"]).select(*_COORDINATES, export, "street", "number")
     per_export = addresses.distinct().groupBy(*_COORDINATES, "export").count()
     return per_export.where(F.col("count") > MOST_ADDRESSES_AT_ONE_POSITION).select(*_COORDINATES).distinct()
 
 
 def _forget_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    marked = join_lookup(records, positions.withColumn("forget", F.lit(True)), _COORDINATES, "left")
+    marked = join_sparse(records, positions.withColumn("forget", F.lit(True)), _COORDINATES, "left")
     return marked.withColumns({name: F.when(F.isnull("forget"), F.col(name)) for name in _COORDINATES}).drop("forget")
 
 
@@ -87,57 +112,103 @@ def _match_by_id(records: DataFrame) -> DataFrame:
         | (same("locality_name") & same("square"))
     )
     # An id has at most one record in each export.
-    pair = Window.partitionBy("house_id").orderBy("record")
+    pair = Window.partitionBy(_house_id("record")).orderBy("record")
     evidence = F.struct(*_COORDINATES, "street", "number", "locality_name", "square")
-    return (
-        records.withColumns({"house_id": _house_id("record"), "evidence": evidence})
-        .withColumn("twin", F.coalesce(F.lag("evidence").over(pair), F.lead("evidence").over(pair)))
+    judged = (
+        records.where(F.isnull("id_matched"))
+        .withColumn("twin", F.coalesce(F.lag(evidence).over(pair), F.lead(evidence).over(pair)))
         .withColumn("id_matched", is_borne_out.eqNullSafe(True))
-        .withColumn("node", F.when(F.col("id_matched"), F.col("house_id")).otherwise(F.col("record")))
-        .drop("evidence", "twin", "square")
+        .drop("twin")
     )
+    node = F.when(F.col("id_matched"), _house_id("record")).otherwise(F.col("record"))
+    return having(records, "id_matched").unionByName(judged).withColumn("node", node).drop("square")
+
+
+def _cell(tolerance_m: float) -> dict[str, Column]:
+    """A record's position on each axis, in whole steps of the tolerance."""
+    return {axis: F.floor(metres / tolerance_m) for axis, metres in cartesian(position()).items()}
+
 
+def _cubes() -> list[list[Column]]:
+    """A cell's cube in four grids, each shifted by a quarter: an axis parts two close points in only one."""
+    return [[F.lit(shift), *(F.floor((F.col(axis) + shift) / _GRIDS) for axis in AXES)] for shift in range(_GRIDS)]
 
-def _match_key(rule: str, fields: Sequence[Column | str], applies: Column) -> Column:
-    """A rule's name with a 128-bit digest of the fields that it compares."""
-    halves = (F.when(applies, F.xxhash64(F.lit(half), *fields)).alias(half) for half in ("high", "low"))
-    return F.struct(F.lit(rule).alias("rule"), *halves)
 
+def _district(cube: Sequence[Column]) -> list[Column]:
+    return [F.floor(index / _DISTRICT_CUBES) for index in cube[1:]]
 
-def _cubes(tolerance_m: float) -> list[list[Column]]:
-    """A record's cube in four grids, each shifted by a quarter: an axis parts two close points in only one."""
-    return [[F.lit(shift), *(F.floor((F.col(axis) / tolerance_m + shift) / 4) for axis in AXES)] for shift in range(4)]
+
+def _match_key(rule: str, fields: Sequence[Column | str], applies: Column, cube: Sequence[Column] = ()) -> Column:
+    """A rule's name with a 128-bit digest of the fields and the cube that it compares.
+
+    Equal keys also have an equal ``rough`` digest, which is shorter and has the district in place of the cube.
+    """
+    digests = {half: F.xxhash64(F.lit(half), *fields, *cube) for half in ("high", "low")}
+    digests["rough"] = F.xxhash64(F.lit(rule), *fields, *_district(cube))
+    return F.struct(F.lit(rule).alias("rule"), *(F.when(applies, value).alias(name) for name, value in digests.items()))
+
+
+def _each_rough_digest(keys: Sequence[Column]) -> Column:
+    return F.explode(F.array_distinct(F.array(*(key["rough"] for key in keys)))).alias("rough")
 
 
 def _match_by_keys(records: DataFrame) -> DataFrame:
     """Edges between the nodes that share a match key, each with its ``rule``."""
     has_street, has_position = F.isnotnull("street"), F.isnotnull("latitude")
-    grids = _cubes(SHIFT_TOLERANCE_M)
     keys = [
         _match_key("address", [*_NAMES, "number"], has_street & F.isnotnull("region") & F.isnotnull("locality_name")),
         _match_key("position", [*_COORDINATES, "number"], has_position),
-        *(_match_key("nearby", ["street", "number", *cube], has_street & has_position) for cube in grids),
+        *(_match_key("nearby", ["street", "number"], has_street & has_position, cube) for cube in _cubes()),
     ]
-    keyed = having(records, "number").withColumns(cartesian(position())).select("node", F.inline(F.array(*keys)))
-    return link_equal_keys(having(keyed, "high"), "node", _KEY).select("a", "b", "rule").distinct()
+    numbered = having(records, "number").withColumns(_cell(SHIFT_TOLERANCE_M))
+    # Most nodes share not even a rough digest, and their full keys are never shuffled.
+    shared = (
+        having(numbered.select("node", _each_rough_digest(keys)), "rough")
+        .groupBy("rough")
+        .agg((F.min("node") < F.max("node")).alias("is_shared"))
+        .where("is_shared")
+    )
+    keyed = join_sparse(numbered.select("node", F.inline(F.array(*keys))), shared.select("rough"), ["rough"])
+    return link_equal_keys(stage(keyed.drop("rough")), "node", _KEY).select("a", "b", "rule").distinct()
 
 
 def _match_by_typos(records: DataFrame) -> DataFrame:
     """Edges under the ``typo`` rule. Digits in a street's name are never a typo: 1st Lane is not 2nd Lane."""
     digits = F.regexp_replace("street", "[^0-9]+", "")
-    spots = [_match_key("typo", ["number", digits, *cube], F.lit(True)) for cube in _cubes(TYPO_TOLERANCE_M)]
+    spots = [_match_key("typo", ["number", "digits"], F.lit(True), cube) for cube in _cubes()]
+    spot, least_node = ("rough", *_KEY), F.min("node").alias("node")
     # Records with equal streets are matched already, so one of them stands for all.
-    streets = stage(
+    addresses = (
         having(records, "number", "street", "latitude")
-        .withColumns(cartesian(position()))
-        .select("node", "street", F.inline(F.array(*spots)))
-        .groupBy(*_KEY, "street")
-        .agg(F.min("node").alias("node"))
+        .withColumns(_cell(TYPO_TOLERANCE_M))
+        .groupBy("street", "number", *AXES)
+        .agg(least_node)
+        .withColumn("digits", digits)
+        .select("*", _each_rough_digest(spots))
+    )
+    # A district's addresses with one number meet in a task, so neither spots nor patterns are shuffled.
+    streets = (
+        partition_for(addresses, "rough", records.count() * _GRIDS)
+        .withColumn("spot", F.explode(F.array(*spots)))
+        .where(F.col("spot.rough") == F.col("rough"))
+        .select("rough", *(f"spot.{name}" for name in _KEY), "street", "node")
+        .groupBy(*spot, "street")
+        .agg(least_node)
     )
     # Few spots have a second street, and only those are worth the patterns.
-    contested = streets.groupBy(*_KEY).count().where(F.col("count") > 1)
-    patterns = with_edit_patterns(join_lookup(streets, contested, _KEY, "left_semi"), "street")
-    return link_equal_keys(patterns, "node", [*_KEY, "at", "remainder"]).select("a", "b", "rule").distinct()
+    contested = streets.withColumn("streets", F.count("*").over(Window.partitionBy(*spot))).where(F.col("streets") > 1)
+    hub = F.min("node").over(Window.partitionBy(*spot, "at", "remainder"))
+    edges = with_edit_patterns(contested, "street").select(F.col("node").alias("a"), hub.alias("b"), "rule")
+    return edges.where(F.col("a") != F.col("b")).distinct()
+
+
+def _linked_records(records: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``leader``, ``group_size`` and ``rules`` of each ``record`` whose node has an edge."""
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "rule")
+    rules = ends.groupBy("node").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    members = stage(join_sparse(records.select(F.col("record").alias("member"), "node"), rules, ["node"]))
+    groups = group_members(members.drop("rules"), edges)
+    return groups.join(members.drop("node"), "member").withColumnRenamed("member", "record")
 
 
 def match_buildings(prior: DataFrame, current: DataFrame) -> DataFrame:
@@ -147,20 +218,19 @@ def match_buildings(prior: DataFrame, current: DataFrame) -> DataFrame:
     lowest id in the current export, if it has one there. ``records`` is the building's number of
     records, and ``matched_by`` lists the rules that tie this record to others.
     """
-    records = stage(union_all([_normalize(prior, is_current=False), _normalize(current, is_current=True)]))
-    records = correct_spelling(records, _NAMES)
+    records = correct_spelling(stage(_records(prior, current)), _NAMES)
     records = stage(_match_by_id(_forget_positions(records, _default_positions(records))))
     edges = stage(_match_by_keys(records).unionByName(_match_by_typos(records)))
-    groups = group_members(records.select(F.col("record").alias("member"), "node"), edges)
 
-    rules = edges.select(F.explode(F.array("a", "b")).alias("node"), "rule").groupBy("node")
-    evidence = records.join(rules.agg(F.sort_array(F.collect_set("rule")).alias("rules")), "node", "left")
-    return evidence.join(groups, F.col("record") == F.col("member")).select(
+    # Without an edge, a building is a single record or the two records of one id.
+    own_leader = F.when(F.col("id_matched"), F.col("record").bitwiseOR(_CURRENT_BIT)).otherwise(F.col("record"))
+    grouped = join_sparse(records, _linked_records(records, edges), ["record"], "left")
+    return grouped.withColumn("leader", F.coalesce("leader", own_leader)).select(
         _export("record").alias("export"),
-        "house_id",
+        _house_id("record").alias("house_id"),
         _export("leader").alias("building_export"),
         _house_id("leader").alias("building_id"),
-        F.col("group_size").alias("records"),
+        F.coalesce("group_size", 1 + F.col("id_matched").cast("bigint")).alias("records"),
         F.nullif(F.concat_ws(",", F.when(F.col("id_matched"), "id"), "rules"), F.lit("")).alias("matched_by"),
     )
 

@@ -6,6 +6,7 @@ import zipfile
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -146,6 +147,23 @@ def plans_run(spark):
         plans.append(execution.physicalPlanDescription())
 
 
+def shuffled(spark, action):
+    """The result of ``action``, with the numbers of rows and of bytes that it shuffled."""
+    context = spark.sparkContext
+    status, tag = context._jsc.sc(), uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result = action()
+    finally:
+        context.removeJobTag(tag)
+    status.listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(job) for job in status.statusTracker().getJobIdsForTag(tag)]
+    # A long session soon forgets the stages that were skipped, and those shuffled nothing.
+    numbers = {number for job in jobs for number in job.stageIds if context.statusTracker().getStageInfo(number)}
+    stages = [status.statusStore().lastStageAttempt(number) for number in numbers]
+    return result, sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+
+
 def latest_folder(spark, output):
     """The local folder of an output's newest version."""
     return Path(VersionedFolder(spark, str(output)).latest_path().removeprefix("file:"))

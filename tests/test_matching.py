@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hearthroll.functions.addresses import loose_address, loose_name
 from hearthroll.plans.repair.matching import fuzzy_building_match
 from hearthroll.sources.tables import read_houses
-from tests.support import raw_row, read_rows, tuples, write_tables
+from tests.support import raw_row, read_rows, shuffled, tuples, write_tables
 
 ADDRESSES = {
     "ул. Мира, д. 7, к. 2": ["мира", "7к2"],
@@ -103,3 +103,16 @@ def test_houses_are_found_again_when_their_ids_are_hidden(spark, sample_dir, tmp
     ]
     assert sum(now == before for now, before in twins) > 0.97 * len(twins)
     assert len({now for now, _ in twins}) > 0.97 * len(twins)
+
+
+def test_the_patterns_of_long_street_names_are_not_shuffled(spark, tmp_path):
+    streets = ["Краснопролетарская", "Краснопролетарекая", "Староконюшенная"]
+    current = [
+        _house(3 * number + index, f"ул. {street}, д. {number}", 50 + number / 100 + index / 100_000)
+        for number in range(1, 201)
+        for index, street in enumerate(streets)
+    ]
+    data_dir = write_tables(tmp_path, houses_raw=current)
+    matches, rows, _ = shuffled(spark, lambda: fuzzy_building_match(spark, data_dir).collect())
+    assert Counter((row.records, row.matched_by) for row in matches) == {(2, "typo"): 400, (1, None): 200}
+    assert rows < 25 * len(current)
