@@ -10,7 +10,7 @@ from hearthroll.functions.csv_fields import split_fields
 from hearthroll.operators.cleaning import clean, has_valid_id
 from hearthroll.operators.joins import join_lookup, union_all
 from hearthroll.schema import REGISTER_COLUMNS
-from hearthroll.sources.decoding import first_line, utf8_copies
+from hearthroll.sources.decoding import first_line
 from hearthroll.sources.lines import (
     RECORD_KINDS,
     WELL_FORMED_KINDS,
@@ -26,6 +26,11 @@ from hearthroll.storage.versions import publish
 from hearthroll.storage.workspace import output_folder, stage, temporary_stages
 
 _FILE = ("file_id", "expected_rows", "fault")
+# The bytes of valid UTF-16 in either order: the mark, then units that are no surrogates, or a high and a low one.
+_UTF16_BYTES = (
+    r"(?s)\A(?:\xFF\xFE(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
+    r"|\xFE\xFF(?:[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+)\z"
+)
 
 
 class Sorted(NamedTuple):
@@ -37,8 +42,10 @@ class Sorted(NamedTuple):
 
 def transcode(files: DataFrame) -> DataFrame:
     """Replace each ``content`` by the same text in UTF-8, or by null if it is not UTF-16."""
-    to_utf8 = F.arrow_udf(utf8_copies, "binary")
-    return files.withColumns({"source_bytes": F.length("content").cast("bigint"), "content": to_utf8("content")})
+    # Decoding wrong bytes would fail the job, so they are tested first, read as one character each.
+    is_decodable = F.decode("content", "ISO-8859-1").rlike(_UTF16_BYTES)
+    copy = F.when(is_decodable, F.decode("content", "UTF-16").cast("binary"))
+    return files.withColumns({"source_bytes": F.length("content").cast("bigint"), "content": copy})
 
 
 def audit_headers(files: DataFrame) -> DataFrame:

@@ -141,17 +141,5 @@ def decode_batches(batches: Iterable[pa.RecordBatch], cut: Cutter = text_blocks)
             yield _with_labels(labels, pending)
 
 
-def utf8_copies(contents: pa.Array) -> pa.Array:
-    """Each UTF-16 file as UTF-8 without its byte order mark; null if it is not decodable."""
-
-    def transcode(content: bytes) -> bytes | None:
-        try:
-            return content.decode("utf-16").encode("utf-8") if content[:2] in _BYTE_ORDER_MARKS else None
-        except UnicodeError:
-            return None
-
-    return pa.array((transcode(content.as_py()) for content in contents), contents.type)
-
-
 # Tasks receive this module's code with their closure, so executors need not install the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,7 +20,7 @@ from hearthroll.sources.files import read_archives, read_register_files, read_un
 from hearthroll.storage.versions import VersionedFolder
 from tests import by_hand
 from tests.deliveries import MEMBER, record, text_of
-from tests.support import HEADER, assert_same_rows, configured, latest, read_rows, tuples, utf16, zipped
+from tests.support import HEADER, assert_same_rows, configured, latest, physical_plan, read_rows, tuples, utf16, zipped
 
 
 @pytest.fixture(scope="session")
@@ -256,3 +256,21 @@ def test_split_scan_fails_on_a_lone_surrogate(spark, tmp_path):
     (tmp_path / "flawed.csv").write_bytes(utf16(text_of(record(1, region="\ud83dСевер"))))
     with pytest.raises(Exception, match="MALFORMED_CHARACTER_CODING"):
         scan_csv(spark, str(tmp_path))
+
+
+def test_files_are_transcoded_strictly_without_passing_through_python(spark):
+    # Sound and broken sequences of code units, made up for the test.
+    units = ["", "д", "\x00", "\r", "\n", "\x85", "\xd8", "\ud83d", "\ude00", "\ufeff", "\ufffe", "\ufffd", "\uffff"]
+    texts = [*map("".join, product(units, repeat=3)), "дом 😀\r\n" * 200_000]
+    contents = [utf16(text, order) + rest for text in texts for order in ("le", "be") for rest in (b"", b"\n")]
+    contents += [b"", b"\xff", b"a\x00", b"\xef\xbb\xbfa"]
+
+    def copy_of(content):
+        try:
+            return content.decode("utf-16").encode() if content[:2] in (b"\xff\xfe", b"\xfe\xff") else None
+        except UnicodeError:
+            return None
+
+    copies = files.transcode(spark.createDataFrame(list(enumerate(contents)), "file_id bigint, content binary"))
+    assert_same_rows(copies, [(index, copy_of(content), len(content)) for index, content in enumerate(contents)])
+    assert "EvalPython" not in physical_plan(copies)
