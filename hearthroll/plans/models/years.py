@@ -74,18 +74,18 @@ def predict_years(houses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _peer_means(houses: DataFrame, carried: list[str], groupings: list[str], mean_year: float) -> DataFrame:
-    """Replace each group number by how far the group's other training houses lie from the mean year."""
-    memberships = houses.unpivot(carried, groupings, "grouping", "group").withColumn(
-        "own", F.when((F.col("role") == "training") & F.isnotnull("group"), F.col("maintenance_year") - mean_year)
-    )
-    totals = memberships.groupBy("grouping", "group").agg(F.sum("own").alias("sum"), F.count("own").alias("count"))
-    others = F.col("count") - F.isnotnull("own").cast("int")
-    feature = (F.zeroifnull("sum") - F.zeroifnull("own")) / (others + _PRIOR_HOUSES)
-    return (
-        join_lookup(memberships, totals, ["grouping", "group"])
-        .groupBy(*carried)
-        .agg(*(F.sum(F.when(F.col("grouping") == name, feature)).alias(name) for name in groupings))
-    )
+    """Replace each group number by how far the group's other training houses lie from the mean year.
+
+    A house stays one row throughout, so tasks hold the totals of groups and no state per house.
+    """
+    features = houses
+    for name in groupings:
+        own = F.when((F.col("role") == "training") & F.isnotnull(name), F.col("maintenance_year") - mean_year)
+        totals = houses.where(own.isNotNull()).groupBy(name).agg(F.sum(own).alias("sum"), F.count("*").alias("count"))
+        others = F.zeroifnull("count") - own.isNotNull().cast("int")
+        feature = (F.zeroifnull("sum") - F.zeroifnull(own)) / (others + _PRIOR_HOUSES)
+        features = join_lookup(features, totals, [name], "left").withColumn(name, feature).select(*carried, *groupings)
+    return features
 
 
 @job

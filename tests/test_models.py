@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from hearthroll.plans.models.anomalies import record_anomaly_scores
 from hearthroll.plans.models.regions import predict_regions, region_from_coordinates
 from hearthroll.plans.models.segments import house_segments
-from hearthroll.plans.models.years import predict_years, year_prediction
+from hearthroll.plans.models.years import _peer_means, predict_years, year_prediction
 from hearthroll.sources.tables import read_houses, read_located_houses
 from tests.by_hand import lower_middle
-from tests.support import assert_same_rows, latest, raw_row, tuples, write_tables
+from tests.support import assert_same_rows, latest, raw_row, shuffled, tuples, write_tables
 
 
 def _outside_training(houses, target):
@@ -185,3 +185,14 @@ def test_planted_errors_score_highest_for_the_right_reason(spark, tmp_path):
         house_id: reason for house_id, (reason, _) in errors.items()
     }
     assert next((row.score, row.main_reason) for row in scores if row.house_id == 3000) == (0, None)
+
+
+def test_peer_means_do_not_regroup_the_houses(spark):
+    rows = [(house_id, "training", 1950 + house_id % 2 * 20, house_id % 2, None) for house_id in range(2_000)]
+    schema = "house_id bigint, role string, maintenance_year int, street bigint, company bigint"
+    houses = spark.createDataFrame([*rows, (-1, "holdout", 1800, 1, 9)], schema)
+    carried, groupings = houses.columns[:3], houses.columns[3:]
+    features, shuffled_rows, _ = shuffled(spark, lambda: tuples(_peer_means(houses, carried, groupings, 1960.0)))
+    expected = [(*row[:3], (row[2] - 1960) * 999 / 999.5, 0.0) for row in rows]
+    assert_same_rows(features, [*expected, (-1, "holdout", 1800, 10 * 1000 / 1000.5, 0.0)])
+    assert shuffled_rows < len(rows) / 4
