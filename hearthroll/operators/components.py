@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +73,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _thin_batches(batches: Iterable[pa.RecordBatch], is_edge: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, positions = np.unique(np.concatenate([batch["a"], batch["b"]]), return_inverse=True)
+        (left, right), certain = np.split(positions, 2), batch[is_edge].to_numpy(zero_copy_only=False)
+        root = _least_connected(left[certain], right[certain], len(nodes))
+        yield batch.filter(root[left] != root[right])
+        leaves = np.flatnonzero(root != np.arange(len(nodes)))
+        stars = {field.name: pa.nulls(len(leaves), field.type) for field in batch.schema}
+        stars |= {"a": nodes[root[leaves]], "b": nodes[leaves], is_edge: np.ones(len(leaves), bool)}
+        yield pa.RecordBatch.from_pydict(stars, batch.schema)
+
+
+def without_redundant_pairs(pairs: DataFrame, is_edge: str) -> DataFrame:
+    """Thin out pairs ``(a, b)``, each an edge or still undecided, without a shuffle and without changing a component.
+
+    The edges of a batch give way to at most one per node, with null in any further column. An undecided pair
+    is dropped if they connect it anyway. This saves most where neighbouring rows are about the same nodes.
+    """
+    return pairs.mapInArrow(partial(_thin_batches, is_edge=is_edge), pairs.schema)
+
+
 def link_equal_keys(rows: DataFrame, node: str, keys: Sequence[str], most_sharers: int | None = None) -> DataFrame:
     """Edges ``(a, b)`` that connect all nodes with equal keys: one per node to the least, not all pairs.
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthroll.functions.geo import AXES, EARTH_RADIUS_M, cartesian, chord_m, cube, distance_m, position
-from hearthroll.operators.components import group_members
-from hearthroll.operators.joins import join_lookup, union_all
+from hearthroll.operators.components import group_members, without_redundant_pairs
+from hearthroll.operators.joins import join_lookup, join_sparse, partition_for, union_all
 from hearthroll.storage.workspace import stage
 
 # A cube is cut into this many parts along each axis, or into its sites if it has only a few.
@@ -23,6 +23,10 @@ _FEW_SITES = 32
 # Absorbs floating-point error when a bound is compared with a distance; no cube is cut finer.
 _SLACK_M = 1e-6
 _INDEX_BITS = 21
+# A tile is this many blocks wide. A power of two makes the two grids nest exactly.
+_BLOCKS_PER_TILE = 16
+# About this many blocks lie within reach of a cube.
+_BLOCKS_IN_REACH = 5
 
 _HOUSE = ("house_id", "latitude", "longitude")
 
@@ -73,10 +77,11 @@ def _prefixed(cubes: DataFrame, prefix: str) -> DataFrame:
 
 def _cut(sites: DataFrame, cells: DataFrame, side_m: float) -> DataFrame:
     """Move each site in ``cells``, rows of a cell and its size, to a smaller cube or a cell of its own."""
-    inside = join_lookup(sites, cells.toDF("cell", "sites").distinct(), ["cell"])
+    inside = join_sparse(sites.drop(*AXES), cells.toDF("cell", "sites").distinct(), ["cell"])
+    point = cartesian(position())
     stands_alone = (F.col("sites") <= _FEW_SITES) | F.lit(side_m < _SLACK_M)
-    smaller = F.when(stands_alone, F.array("house_id")).otherwise(_own_cube(side_m))
-    return stage(inside.withColumns({"parent": F.col("cell"), "cell": smaller}).drop("sites"))
+    smaller = F.when(stands_alone, F.array("house_id")).otherwise(cube(list(point.values()), side_m))
+    return stage(inside.withColumns({"parent": F.col("cell"), "cell": smaller}).drop("sites")).withColumns(point)
 
 
 def _with_blocks_in_reach(rows: DataFrame, box: _Box, reach_m: Column, block_m: float) -> DataFrame:
@@ -135,16 +140,32 @@ def _cube_number(cell: Column) -> Column:
     return sum(cell[index] * 2 ** (_INDEX_BITS * index) for index in range(3))
 
 
+def _neighbouring_cubes(sites: DataFrame, radius_m: float, block_m: float) -> DataFrame:
+    """Each cube, as ``one_``, beside every cube of the blocks within its reach, as ``other_``.
+
+    A cube is shuffled to the tiles within its reach, usually one, and is repeated for their blocks only there.
+    The grid bounds the cubes of a tile and of a block, however many houses they hold.
+    """
+    cubes, reach_m = _cubes(sites).withColumnRenamed("parent", "home"), F.lit(radius_m)
+    tiled = _with_blocks_in_reach(cubes, _box(""), reach_m, block_m * _BLOCKS_PER_TILE)
+    tiled = partition_for(tiled.withColumnRenamed("parent", "tile"), "tile", sites.count() * _BLOCKS_IN_REACH)
+    block, names = F.col("parent"), cubes.drop("home").columns
+    resident = F.when(block == F.col("home"), F.struct(*(F.col(name).alias(f"other_{name}") for name in names)))
+    return (
+        _with_blocks_in_reach(tiled, _box(""), reach_m, block_m)
+        .where(cube([block[index] for index in range(3)], _BLOCKS_PER_TILE) == F.col("tile"))
+        .withColumn("residents", F.collect_list(resident).over(Window.partitionBy("tile", "parent")))
+        .select(*(F.col(name).alias(f"one_{name}") for name in names), F.inline("residents"))
+    )
+
+
 def _touching_cubes(houses: DataFrame, radius_m: float, side_m: float) -> DataFrame:
     """Edges ``(a, b)`` between the numbers of cubes that have houses within the radius of each other."""
     cells_per_block, sides = 5, ("one_", "other_")
     sites = _sites_on_grid(houses, side_m, cells_per_block)
-    cubes = stage(_cubes(sites).withColumn("number", _cube_number(F.col("cell"))))
-    one, other = (_prefixed(cubes, side) for side in sides)
     pairs = (
-        _with_blocks_in_reach(one, _box("one_"), F.lit(radius_m), side_m * cells_per_block)
-        .join(other, "parent")
-        .withColumnsRenamed({"one_number": "a", "other_number": "b"})
+        _neighbouring_cubes(sites, radius_m, side_m * cells_per_block)
+        .withColumns({"a": _cube_number(F.col("one_cell")), "b": _cube_number(F.col("other_cell"))})
         .where(F.col("a") < F.col("b"))
     )
 
@@ -154,11 +175,13 @@ def _touching_cubes(houses: DataFrame, radius_m: float, side_m: float) -> DataFr
     ]
     edges = []
     while True:
-        judged = stage(
+        judged = (
             pairs.where(_gap_m(_box("one_"), _box("other_")) <= radius_m)
             .withColumn("touch", distance_m(position("one_"), position("other_")) <= radius_m)
             .select("a", "b", "touch", *still_needed)
         )
+        # In a town, most neighbouring cubes are connected through others and need no closer look.
+        judged = stage(judged if edges else without_redundant_pairs(judged, "touch"))
         edges.append(judged.where(touch).select("a", "b"))
         undecided = judged.where(~touch & (F.greatest("one_sites", "other_sites") > 1))
         if undecided.isEmpty():
