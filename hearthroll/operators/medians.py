@@ -1,24 +1,31 @@
 """Exact medians of groups of any size, without sorting a group or gathering it in one task.
 
 The median is found as in radix selection. Values are counted in coarse bins, which shows the bin
-that holds the middle rank. Only that bin is counted again in fine bins, and only one fine bin value
-by value. Each window therefore runs over bin counts, whose number does not grow with the group.
+that holds the middle rank. Only that bin is counted again in medium bins, only one of those in fine
+bins, and only one fine bin value by value. Each window therefore runs over bin counts, whose number
+does not grow with the group.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthroll.operators.cleaning import having
-from hearthroll.operators.joins import join_lookup, join_null_safe
+from hearthroll.operators.joins import join_lookup, join_null_safe, join_sparse
+from hearthroll.storage.workspace import stage
 
 # Bins per unit of log(1 + |value|). All doubles fit in 364,000 coarse bins, and each of those holds
 # 2^20 fine ones. Powers of two make the bins nest exactly.
 _COARSE_BINS = 2.0**8
+_MEDIUM_BINS = 2.0**15
 _FINE_BINS = 2.0**28
 
 
+def _bin(column: str, bins: float) -> Column:
+    return F.floor(F.signum(column) * F.log1p(F.abs(column)) * bins)
+
+
 def _bin_holding_rank(counts: DataFrame, by: Sequence[str], bin_column: str) -> DataFrame:
     """Each group's bin in which ``rank`` falls, with the rank counted anew from that bin's start."""
     up_to_here = Window.partitionBy(*by).orderBy(bin_column).rowsBetween(Window.unboundedPreceding, 0)
@@ -35,14 +42,8 @@ def exact_medians(rows: DataFrame, by: Sequence[str], column: str, alias: str, f
 
     ``rows`` is read more than once, so it should be a scan or staged.
     """
-    value = F.col(column)
-    magnitude = F.signum(value) * F.log1p(F.abs(value))
-    binned = having(rows, column).select(
-        *by,
-        value.alias(alias),
-        F.floor(magnitude * _COARSE_BINS).alias("coarse_bin"),
-        F.floor(magnitude * _FINE_BINS).alias("fine_bin"),
-    )
+    values = having(rows, column).select(*by, F.col(column).alias(alias))
+    binned = values.withColumn("coarse_bin", _bin(alias, _COARSE_BINS))
 
     coarse_counts = (
         binned.groupBy(*by, "coarse_bin")
@@ -51,11 +52,18 @@ def exact_medians(rows: DataFrame, by: Sequence[str], column: str, alias: str, f
         .where(F.col("size") >= fewest_values)
         .withColumn("rank", F.shiftright(F.col("size") + 1, 1))
     )
-    coarse = _bin_holding_rank(coarse_counts, by, "coarse_bin")
+    # From here on a number stands for the group, whose own key may be much longer than a value.
+    coarse = _bin_holding_rank(coarse_counts, by, "coarse_bin").withColumn("_group", F.monotonically_increasing_id())
+    coarse, group = stage(coarse), ["_group"]
+
+    inside = stage(join_lookup(binned, coarse, [*by, "coarse_bin"]).select(*group, "rank", alias))
+    inside = inside.withColumn("medium_bin", _bin(alias, _MEDIUM_BINS))
+    medium = _bin_holding_rank(inside.groupBy(*group, "rank", "medium_bin").count(), group, "medium_bin")
 
-    value_counts = join_lookup(binned, coarse, [*by, "coarse_bin"]).groupBy(*by, "rank", "fine_bin", alias).count()
-    fine_counts = value_counts.groupBy(*by, "rank", "fine_bin").agg(F.sum("count").alias("count"))
-    fine = _bin_holding_rank(fine_counts, by, "fine_bin")
+    close = join_sparse(inside.drop("rank"), medium, [*group, "medium_bin"])
+    value_counts = close.groupBy(*group, "rank", alias).count().withColumn("fine_bin", _bin(alias, _FINE_BINS))
+    fine_counts = value_counts.groupBy(*group, "rank", "fine_bin").agg(F.sum("count").alias("count"))
+    fine = _bin_holding_rank(fine_counts, group, "fine_bin")
 
-    finalists = join_null_safe(value_counts.drop("rank"), fine, [*by, "fine_bin"])
-    return _bin_holding_rank(finalists, by, alias).drop("rank")
+    finalists = join_null_safe(value_counts.drop("rank"), fine, [*group, "fine_bin"])
+    return coarse.join(_bin_holding_rank(finalists, group, alias), group).select(*by, alias)

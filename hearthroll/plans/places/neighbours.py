@@ -32,7 +32,7 @@ def wrong_positions(houses: DataFrame, tolerance_m: float = 100_000.0) -> DataFr
     def is_near_centre(point: Position) -> Column:
         return distance_m(point, position("centre_")) <= tolerance_m
 
-    houses = stage(having(houses, *_COORDINATES))
+    houses = stage(having(houses, *_COORDINATES).select("house_id", *_COORDINATES, *LOCALITY))
     latitude, longitude = given = position()
     swapped = (longitude, latitude)
     reason = (

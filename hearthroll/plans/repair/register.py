@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthroll.catalog import job
+from hearthroll.operators.joins import join_sparse
 from hearthroll.operators.spelling import correct_spelling
 from hearthroll.plans.places.neighbours import wrong_positions
 from hearthroll.plans.repair.values import fill_years, implausible_areas
@@ -46,7 +47,8 @@ def repair_houses(houses: DataFrame) -> DataFrame:
         "maintenance_year": F.coalesce("maintenance_year", "filled_year"),
         "repairs": F.nullif(repairs, F.lit("")),
     }
-    return houses.join(_findings(houses), "house_id", "left").withColumns(repaired).select(*REGISTER_COLUMNS, "repairs")
+    judged = join_sparse(houses, _findings(houses), ["house_id"], "left")
+    return judged.withColumns(repaired).select(*REGISTER_COLUMNS, "repairs")
 
 
 @job

@@ -1,16 +1,20 @@
 """The faulty records here are made up for the tests."""
 
+import random
 import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from hearthroll.functions.addresses import loose_address, loose_name, loose_street_type
+from hearthroll.plans.places.neighbours import median_centres
 from hearthroll.plans.repair.gaps import street_number_gaps
-from hearthroll.plans.repair.register import repaired_register
+from hearthroll.plans.repair.register import repair_houses, repaired_register
 from hearthroll.schema import LOCALITY, VALUE_COLUMNS
 from hearthroll.sources.tables import read_houses
-from tests.support import assert_same_rows, raw_row, tuples, write_tables
+from hearthroll.storage.workspace import stage
+from tests.by_hand import lower_middle
+from tests.support import assert_same_rows, configured, raw_row, shuffled, tuples, write_tables
 
 SOUND = {
     "latitude": 55.5,
@@ -91,3 +95,24 @@ def test_no_reported_number_is_registered_under_any_spelling(spark, data_dir):
     for *street, kind, first, last in tuples(gaps):
         numbers = registered[*street, kind] | registered[*street, None]
         assert not any(number in range(first, last + 1, 2) for number in numbers)
+
+
+def test_a_locality_s_centre_is_found_without_shuffling_its_positions(spark):
+    chance = random.Random(1)
+    points = [(55.5 + chance.uniform(0, 0.02), 37.5 + chance.uniform(0, 0.02)) for _ in range(5_000)]
+    houses = spark.createDataFrame([("Север", "Яр", *point) for point in points], [*LOCALITY, "latitude", "longitude"])
+    centres, rows, _ = shuffled(spark, lambda: tuples(median_centres(houses.coalesce(2))))
+    assert centres == [("Север", "Яр", *(lower_middle(list(axis)) for axis in zip(*points)))]
+    assert rows < len(points)
+
+
+def test_repairs_are_applied_without_shuffling_the_descriptions(spark, tmp_path):
+    # Random digits, made up for the test, stand for descriptions that do not compress.
+    chance = random.Random(2)
+    texts = {house_id: chance.randbytes(1_000).hex() for house_id in range(1, 501)}
+    data_dir = write_tables(tmp_path, houses_raw=[raw_row(key, description=text) for key, text in texts.items()])
+    houses = stage(read_houses(spark, data_dir))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        repaired, _, size = shuffled(spark, lambda: repair_houses(houses).collect())
+    assert {row.house_id: row.description for row in repaired} == texts
+    assert size < 100 * len(texts)
