@@ -84,6 +84,8 @@ class PassageScanner:
         first = last + 1 - length
         around = np.unique(first[length == self._seed_words, None] - np.arange(self._seed_words))
         around = around[(around >= 0) & (around + self._window_words <= len(words))]
+        # Unknown words have number 0, which also pads the short items, so no full window may end with one.
+        around = around[numbers[around + self._window_words - 1] != 0]
         first, length = np.append(first, around), np.append(length, np.full(len(around), self._window_words))
         places = range(self._window_words)
         rows = np.column_stack([numbers.take(first + place, mode="clip") * (place < length) for place in places])

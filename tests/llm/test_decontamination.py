@@ -76,3 +76,8 @@ def test_query_matches_its_statement_without_a_shuffle(spark, sample_dir):
     assert_same_rows(result, stated_result(benchmark_contamination, sample_dir))
     assert "Exchange" not in physical_plan(result)
     assert physical_plan(result.where("contaminated")).count("ArrowEvalPython") == 1
+
+
+def test_unknown_words_after_a_short_item_are_not_hit():
+    scanner = PassageScanner([("1", "a b c d e")], 10)
+    assert scanner.scan(b"a b c d e v w x y z", [], [])[:3] == (10, 5, ["1"])
