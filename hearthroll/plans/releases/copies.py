@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from hearthroll.catalog import job
 from hearthroll.operators.inspection import with_listing
 from hearthroll.sinks.working_copies import COPY_SCHEMA, copy_batches
+from hearthroll.sources.lines import few_files_at_a_time
 from hearthroll.sources.tables import ARCHIVES, MANIFEST, read_table
 from hearthroll.storage.filesystem import qualified
 from hearthroll.storage.workspace import output_folder, stage
@@ -23,7 +24,8 @@ def write_working_copies(archives: DataFrame, manifest: DataFrame, output_dir: s
     """
     copy = partial(copy_batches, output_dir=qualified(archives.sparkSession, output_dir))
     listed = with_listing(archives, manifest, ["release_date", "member_name", "expected_md5"])
-    receipts = stage(listed.mapInArrow(copy, from_arrow_schema(COPY_SCHEMA)))
+    with few_files_at_a_time(archives.sparkSession):
+        receipts = stage(listed.mapInArrow(copy, from_arrow_schema(COPY_SCHEMA)))
     announced = manifest.select("archive_id", "release_date")
     return announced.join(receipts, "archive_id", "left").fillna({"status": "missing"})
 
