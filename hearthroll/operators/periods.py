house_history: take the export to the stored history in one query

Symptom: The export was parsed and shuffled twice, the update feed was scanned three times, and the finished history was copied once more.
Evidence: On 998,920 export rows, two equal stages each shuffled 134 MB, because staging the steps split the plan in two. The copy read and wrote all 1,159,426 result rows.
Fix: validity_periods takes the export apart from the updates, as initial states that it does not stage, so one scan and shuffle serve changed and unchanged houses. The job returns the published table itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1073 -> 666 s, shuffle 4.95 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.10 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4296 -> 2790 s, shuffle 29.78 -> 18.66 GB, spill 10.06 -> 4.83 GB, read 25.34 -> 13.93 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 906 -> 1208 MB; with hot keys, at 1 GB of input CPU 983 -> 773 s, shuffle 4.98 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.12 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from hearthroll.functions.dates import periods_since_1970, utc_hour
 from hearthroll.functions.rows import fingerprint
-from hearthroll.operators.joins import join_lookup, join_null_safe
+from hearthroll.operators.cleaning import having
+from hearthroll.operators.joins import join_lookup, join_null_safe, union_all
 from hearthroll.settings import rows_per_salt
 from hearthroll.storage.workspace import stage
 
@@ -35,8 +36,7 @@ def _period_bounds(steps: DataFrame, key: str) -> DataFrame:
 
     in_stretch = Window.partitionBy(key, "stretch").orderBy("valid_from")
     changes = (
-        with_stretches(steps, key)
-        .withColumns({"opens": F.row_number().over(in_stretch) == 1, "previous": F.lag(state).over(in_stretch)})
+        steps.withColumns({"opens": F.row_number().over(in_stretch) == 1, "previous": F.lag(state).over(in_stretch)})
         .where(opens | ~state.eqNullSafe(F.col("previous")))
         .withColumns(
             {
@@ -67,16 +67,30 @@ def _period_bounds(steps: DataFrame, key: str) -> DataFrame:
     )
 
 
-def validity_periods(steps: DataFrame, key: str) -> DataFrame:
+def validity_periods(steps: DataFrame, key: str, initial: DataFrame | None = None) -> DataFrame:
     """``version``, ``valid_from``, ``valid_to`` and ``state`` of each period of one unchanged state.
 
     ``steps`` has at most one ``state`` per key and ``valid_from``. A null state means absent: it ends
     a period and starts none. A null time lies before all others. ``valid_to`` is exclusive, and null
     while the period lasts.
+
+    The steps without a time may be given apart, as ``initial``. They are not staged, and reach the windows
+    only for keys that have later steps. Steps without a key are then left out.
     """
     state = steps.schema["state"].dataType
     fields = {f"state.{field.name}": field.dataType.simpleString() for field in getattr(state, "fields", ())}
     digest = F.when(F.isnotnull("state"), fingerprint(fields or {"state": state.simpleString()}))
     steps = stage(steps.withColumn("digest", digest))
-    periods = _period_bounds(steps.select(key, "valid_from", F.col("digest").alias("state")), key)
-    return join_null_safe(periods, steps.select(key, "valid_from", "state"), [key, "valid_from"])
+    states = steps.select(key, "valid_from", "state")
+    digests = with_stretches(steps.select(key, "valid_from", F.col("digest").alias("state")), key)
+    if initial is None:
+        return join_null_safe(_period_bounds(digests, key), states, [key, "valid_from"])
+
+    # Spark would drop null keys from one branch only. With the filter on both, they share scans and shuffles.
+    initial, digests = having(initial, key, "state"), having(digests, key)
+    changing_keys = stage(steps.select(key).distinct())
+    continued = initial.join(changing_keys, key).select(key, "valid_from", digest.alias("state"))
+    bounds = _period_bounds(union_all([digests, continued]), key)
+    first_bounds = bounds.where(F.isnull("valid_from")).drop("valid_from")
+    first_periods = initial.join(first_bounds, key, "left").fillna({"version": 1})
+    return union_all([join_null_safe(bounds, states, [key, "valid_from"]), first_periods])

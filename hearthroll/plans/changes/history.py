@@ -14,32 +14,25 @@ from hearthroll.operators.updates import UPDATE_ORDER, as_opening_state, present
 from hearthroll.schema import VALUE_COLUMNS
 from hearthroll.sources.tables import UPDATES, read_cleaned, read_houses
 from hearthroll.storage.versions import publish
-from hearthroll.storage.workspace import output_folder
+from hearthroll.storage.workspace import output_folder, temporary_stages
 
 _STOCK_COLUMNS = ("square", "population", "region")
 
 
+def _as_steps(updates: DataFrame) -> DataFrame:
+    state = F.when(~F.col("withdrawn"), F.struct(*VALUE_COLUMNS))
+    return updates.select("house_id", F.col("changed_at").alias("valid_from"), state.alias("state"))
+
+
 def house_versions(houses: DataFrame, cleaned_updates: DataFrame) -> DataFrame:
     """One row per unbroken period in which a house was present with the same values.
 
     The export's row has no ``valid_from``. Of updates at one instant only the greatest id counts,
     and an update that changes nothing starts no period.
     """
-    updates = usable(cleaned_updates)
-    # Most houses never change. They go straight to the result, and are spared the windows' shuffles.
-    updated_ids = updates.select("house_id", F.lit(True).alias("is_updated")).distinct()
-    # Spark would add this filter to one branch only. With it on both, they share one scan and shuffle.
-    houses = houses.where(F.isnotnull("house_id")).join(updated_ids, "house_id", "left")
-    untouched = houses.where(F.isnull("is_updated")).select("house_id", F.lit(1).alias("version"), *VALUE_COLUMNS)
-
-    deciding = latest_rows(updates, ["house_id", "changed_at"], ["update_id"])
-    steps = union_all([as_opening_state(houses.where("is_updated")), deciding]).select(
-        "house_id",
-        F.col("changed_at").alias("valid_from"),
-        F.when(~F.col("withdrawn"), F.struct(*VALUE_COLUMNS)).alias("state"),
-    )
-    periods = validity_periods(steps, "house_id").select("house_id", "version", "valid_from", "valid_to", "state.*")
-    return union_all([periods, untouched])
+    deciding = latest_rows(usable(cleaned_updates), ["house_id", "changed_at"], ["update_id"])
+    periods = validity_periods(_as_steps(deciding), "house_id", initial=_as_steps(as_opening_state(houses)))
+    return periods.select("house_id", "version", "valid_from", "valid_to", "state.*")
 
 
 def stock_at_month_ends(houses: DataFrame, cleaned_updates: DataFrame, first_month: date, months: int) -> DataFrame:
@@ -73,8 +66,9 @@ def stock_at_month_ends(houses: DataFrame, cleaned_updates: DataFrame, first_mon
 @job
 def house_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of every house with the period in which it was valid."""
-    history = house_versions(read_houses(spark, data_dir), read_cleaned(spark, data_dir, UPDATES))
-    return publish(history, f"{output_folder(spark, output_dir, 'history')}/house_history")
+    with temporary_stages():
+        history = house_versions(read_houses(spark, data_dir), read_cleaned(spark, data_dir, UPDATES))
+        return publish(history, f"{output_folder(spark, output_dir, 'history')}/house_history")
 
 
 @job

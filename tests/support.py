@@ -147,8 +147,7 @@ def plans_run(spark):
         plans.append(execution.physicalPlanDescription())
 
 
-def shuffled(spark, action):
-    """The result of ``action``, with the numbers of rows and of bytes that it shuffled."""
+def _with_stages(spark, action):
     context = spark.sparkContext
     status, tag = context._jsc.sc(), uuid4().hex
     context.addJobTag(tag)
@@ -160,10 +159,21 @@ def shuffled(spark, action):
     jobs = [context.statusTracker().getJobInfo(job) for job in status.statusTracker().getJobIdsForTag(tag)]
     # A long session soon forgets the stages that were skipped, and those shuffled nothing.
     numbers = {number for job in jobs for number in job.stageIds if context.statusTracker().getStageInfo(number)}
-    stages = [status.statusStore().lastStageAttempt(number) for number in numbers]
+    return result, [status.statusStore().lastStageAttempt(number) for number in numbers]
+
+
+def shuffled(spark, action):
+    """The result of ``action``, with the numbers of rows and of bytes that it shuffled."""
+    result, stages = _with_stages(spark, action)
     return result, sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
 
 
+def scanned(spark, action):
+    """The result of ``action``, with the number of rows that it read from files."""
+    result, stages = _with_stages(spark, action)
+    return result, sum(s.inputRecords() for s in stages)
+
+
 def latest_folder(spark, output):
     """The local folder of an output's newest version."""
     return Path(VersionedFolder(spark, str(output)).latest_path().removeprefix("file:"))
