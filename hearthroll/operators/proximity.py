@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hearthroll.functions.geo import AXES, EARTH_RADIUS_M, cartesian, chord_m, cube, distance_m, position
 from hearthroll.operators.components import group_members, without_redundant_pairs
 from hearthroll.operators.joins import join_lookup, join_sparse, partition_for, union_all
-from hearthroll.storage.workspace import stage
+from hearthroll.storage.workspace import stage, stage_and_measure, stage_by_flag
 
 # A cube is cut into this many parts along each axis, or into its sites if it has only a few.
 _CUTS = 4
@@ -100,34 +100,40 @@ def nearest_within(seekers: DataFrame, targets: DataFrame, radius_m: float) -> D
     """
     side_m, cells_per_block = radius_m / 4, 4
     sites = _sites_on_grid(targets, side_m, cells_per_block)
+    cubes, size = stage_and_measure(_prefixed(_cubes(sites), "target_"))
     seeker, best_m = (*_HOUSE, *AXES, "best_m"), F.col("best_m")
     to_witness = distance_m(position(), position("target_"))
 
     # In a town, the witness of a seeker's own cube already rules out nearly all the cubes around.
-    at_home = _prefixed(_cubes(sites), "target_").select("target_cell", "target_latitude", "target_longitude")
+    at_home = cubes.select("target_cell", "target_latitude", "target_longitude")
     searches = seekers.withColumns(cartesian(position())).withColumn("target_cell", _own_cube(side_m))
-    searches = join_lookup(searches, at_home, ["target_cell"], "left")
-    searches = searches.withColumn("best_m", F.least(to_witness + _SLACK_M, F.lit(radius_m))).select(*seeker)
+    # A cell and a position are five of a cube's sixteen or more numbers, so less than a third of its size.
+    searches = join_lookup(searches, at_home, ["target_cell"], "left", size=size // 3)
+    searches = stage(searches.withColumn("best_m", F.least(to_witness + _SLACK_M, F.lit(radius_m))).select(*seeker))
     searches = _with_blocks_in_reach(searches, _own_point(), best_m, side_m * cells_per_block)
 
-    may_win = _gap_m(_own_point(), _box("target_")) <= best_m
+    may_win = F.col("gap_m") <= best_m
     closest_witness = F.min("distance_m").over(Window.partitionBy("house_id"))
     witnesses = []
     while True:
-        candidates = stage(
-            join_lookup(searches, _prefixed(_cubes(sites), "target_"), ["parent"])
+        candidates = (
+            join_lookup(searches, cubes, ["parent"], size=size)
+            .withColumn("gap_m", _gap_m(_own_point(), _box("target_")))
             .where(may_win)
             .withColumn("distance_m", to_witness)
             .withColumn("best_m", F.least(best_m, closest_witness))
             .where(may_win)
             .select(*seeker, "distance_m", *(f"target_{name}" for name in ("cell", "sites", *targets.columns)))
         )
-        witnesses.append(candidates.where(F.col("distance_m") <= best_m))
-        undecided = candidates.where(F.col("target_sites") > 1)
+        candidates = stage_by_flag(candidates.withColumn("settled", F.col("target_sites") == 1), "settled")
+        # The witness of an undecided cube comes back as the witness of one of its parts.
+        witnesses.append(candidates.where(F.col("settled") & (F.col("distance_m") <= best_m)))
+        undecided = candidates.where(~F.col("settled"))
         if undecided.isEmpty():
             break
         side_m /= _CUTS
         sites = _cut(sites, undecided.select("target_cell", "target_sites"), side_m)
+        cubes, size = stage_and_measure(_prefixed(_cubes(sites), "target_"))
         searches = undecided.select(*seeker, F.col("target_cell").alias("parent"))
 
     neighbour = F.struct(*(F.col(f"target_{name}").alias(name) for name in targets.columns))

@@ -11,7 +11,7 @@ from hearthroll.operators.medians import exact_medians
 from hearthroll.operators.proximity import nearest_within
 from hearthroll.schema import LOCALITY
 from hearthroll.sources.tables import read_houses, read_located_houses
-from hearthroll.storage.workspace import stage
+from hearthroll.storage.workspace import stage, stage_by_flag
 
 _COORDINATES = ["latitude", "longitude"]
 
@@ -50,9 +50,9 @@ def wrong_positions(houses: DataFrame, tolerance_m: float = 100_000.0) -> DataFr
 
 def dated_neighbours(located: DataFrame, radius_m: float = 500.0) -> DataFrame:
     """For each house without a year, the nearest one with a year; nulls if none is within the radius."""
-    located = stage(located)
-    undated = located.where(F.isnull("maintenance_year"))
-    nearest = nearest_within(undated, having(located, "maintenance_year"), radius_m)
+    located = stage_by_flag(located.withColumn("dated", F.when(F.isnotnull("maintenance_year"), True)), "dated")
+    undated = located.where(F.isnull("dated"))
+    nearest = nearest_within(undated, having(located, "dated").drop("dated"), radius_m)
     return undated.join(nearest, "house_id", "left").select(
         "house_id",
         F.col("neighbour.house_id").alias("neighbour_id"),
