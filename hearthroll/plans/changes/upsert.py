serving_table_upsert: do not read tables back just to describe them

Symptom: The initial table and the staged batches were each scanned again right after being written.
Evidence: On 998,920 export rows, one scan read all 984,385 stored houses for the digest in the table's marker, and another read 223,994 staged updates to list six months.
Fix: The same digest is taken while the table is written, and the months come from the names of the staged folders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 629 -> 581 s, shuffle 3.92 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.25 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 2455 -> 2453 s, shuffle 23.64 -> 23.64 GB, spill 5.03 -> 4.62 GB, read 21.18 -> 14.47 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 906 -> 1242 MB; with hot keys, at 1 GB of input CPU 641 -> 667 s, shuffle 3.94 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.25 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -1,5 +1,7 @@
 """Keep the stored register current by merging batches of updates into it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,14 @@ from hearthroll.sources.tables import UPDATES, read_houses, read_table
 from hearthroll.storage.versions import MergeTable, publish
 from hearthroll.storage.workspace import output_folder, stage
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _staged_months(batches: DataFrame) -> set[date | None]:
+    """The months by which the batches were staged. Their folders' names tell them, so no row is read."""
+    names = {path.split("/")[-2].removeprefix("month=") for path in batches.inputFiles()}
+    return {None if name == _NULL_PARTITION else date.fromisoformat(name) for name in names}
+
 
 def merge_by_month(register: MergeTable, raw_updates: DataFrame) -> None:
     """Merge the usable updates in one batch per month of publication, oldest first.
@@ -20,7 +30,7 @@ def merge_by_month(register: MergeTable, raw_updates: DataFrame) -> None:
     """
     cleaned = clean(raw_updates).withColumn("month", utc_month(F.col("published_at")))
     batches = stage(usable(cleaned, [*VALUE_COLUMNS, "month"]), partition_by=["month"])
-    for (month,) in sorted(batches.select("month").distinct().collect()):
+    for month in sorted(_staged_months(batches)):
         register.merge(batches.where(F.col("month") == month))
 
 

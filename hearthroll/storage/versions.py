@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,11 +43,21 @@ class Version(NamedTuple):
         return self.first == 0 and not self.is_patch
 
 
-def content_digest(rows: DataFrame) -> str:
-    """A digest of a table's rows that does not depend on their order."""
+def content_digest(rows: DataFrame, write: Callable[[DataFrame], None] | None = None) -> str:
+    """A digest of a table's rows that does not depend on their order.
+
+    With ``write``, the rows are handed to it and digested as they are written, which saves a pass over them.
+    """
     # A hash skips nulls, so without the flags a value could change columns unnoticed.
     row = F.xxhash64(*map(F.isnull, rows.columns), *rows.columns).cast("decimal(20)")
-    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(row)).first())
+    totals = F.count("*").alias("rows"), F.sum(row).alias("hashes")
+    if write is None:
+        figures = rows.agg(*totals).first()
+    else:
+        written = Observation()
+        write(rows.observe(written, *totals))
+        figures = written.get
+    return f"{figures['rows']}:{figures['hashes']}"
 
 
 class VersionedFolder:
@@ -132,8 +142,8 @@ class VersionedTable(VersionedFolder):
         if self.has(0):
             self.require_source(0, rows)
             return
-        with self.draft(0, note=lambda: content_digest(read_folders(self.spark, self.schema, [path]))) as path:
-            rows.write.parquet(path)
+        with self.draft(0, note=lambda: digest) as path:
+            digest = content_digest(rows, write=lambda observed: observed.write.parquet(path))
 
     def append(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Add rows. ``partition_by`` names columns outside the schema, which only decide each row's file."""
